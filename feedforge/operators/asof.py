@@ -70,14 +70,13 @@ def join_every_action(actions: DataFrame, snapshots: DataFrame) -> DataFrame:
 def _carry_forward(actions: DataFrame, history: DataFrame) -> DataFrame:
     """Sort each pair's actions and snapshots together, and hand each snapshot on to later rows."""
     both = actions.unionByName(history, allowMissingColumns=True)
-    # Actions sort ahead of the snapshots of their own second, which makes the join strict.
-    timeline = f"PARTITION BY user_id, item_id ORDER BY event_ts, is_snapshot {_EARLIER_ROWS}"
-    carried = f"last(snapshot, true) OVER ({timeline}) AS snapshot"
+    # An action has no `_tie`, so it sorts ahead of the snapshots of its second: the join is strict.
+    timeline = f"PARTITION BY user_id, item_id ORDER BY event_ts, _tie NULLS FIRST {_EARLIER_ROWS}"
     return (
-        both.selectExpr("*", "snapshot IS NOT NULL AS is_snapshot")
-        .selectExpr(*actions.columns, "is_snapshot", carried)
-        .where("NOT is_snapshot")
-        .drop("is_snapshot")
+        both.selectExpr("*", "snapshot.snapshot_id AS _tie")
+        .selectExpr(*actions.columns, "_tie", f"last(snapshot, true) OVER ({timeline}) AS snapshot")
+        .where("_tie IS NULL")
+        .drop("_tie")
     )
 
 

@@ -58,7 +58,7 @@ def _take_batch(batch: DataFrame, draft: Draft) -> None:
         arrived = batch.selectExpr("action IS NOT NULL", hour_text()).distinct().collect()
         actions = labels.label_actions(batch.where("action IS NOT NULL").select("action.*"))
         buffers = {
-            _WINNERS: labels.pick_winners(actions, ["log_hour", *PAIR]).drop("action"),
+            _WINNERS: labels.pick_winners(actions, ["log_hour", *PAIR]),
             _SNAPSHOTS: with_key(batch.select("snapshot.*")),
         }
         parts = side_by_side(draft.spark, lambda t: draft.append(t, buffers[t]), list(buffers))
