@@ -14,6 +14,8 @@ from feedforge.schemas import FEATURE_TYPES, FEATURES, default_of
 # Stands in the encoded arrays for a block in which no position is set.
 UNSET = -1
 ENCODED_COLUMNS = ("numbers", "indicators", "slots", "buckets")
+# Brings the logarithm of a typical counter to about 1.
+LOG_SCALE = 4
 
 
 def with_defaults(examples: DataFrame) -> DataFrame:
@@ -135,59 +137,60 @@ def encode(examples: DataFrame, layout: FeatureLayout, keep: Sequence[str]) -> D
     `numbers` enter the network. `indicators` has one position per one-hot block and `slots` one
     per block and cross of the linear input, or `UNSET`. `buckets` has one per embedded id.
     """
-    return _assemble(_with_lookups(examples, layout), layout, keep)
+    hashed = [*layout.embedded, *layout.crosses]
+    return _assemble(examples, layout, keep, {key.name: _bucket(key, layout) for key in hashed})
 
 
-def encode_ablations(examples: DataFrame, layout: FeatureLayout, keep: Sequence[str]) -> DataFrame:
-    """Encode each example once per `feature`, with that feature set to its default.
+def encode_ablations(encoded: DataFrame, layout: FeatureLayout, keep: Sequence[str]) -> DataFrame:
+    """Encode each example again once per `feature`, with that feature set to its default.
 
-    Only the lookups that read the feature are made again.
+    `encoded` holds the features beside their encoding, so that only the buckets which read the
+    changed feature are hashed again.
     """
-    variants = _with_lookups(examples, layout).selectExpr(
-        "*", f"explode({text_array(FEATURES)}) AS feature"
+    known = {feature.name: f"buckets[{n}]" for n, feature in enumerate(layout.embedded)}
+    crosses = with_offsets(layout.crosses, layout.first_cross_slot)
+    for n, (cross, start) in enumerate(crosses, len(layout.linear_blocks)):
+        known[cross.name] = f"slots[{n}] - {start}"
+    buckets = {}
+    for key in [*layout.embedded, *layout.crosses]:
+        changed = f"array_contains({text_array(key.columns)}, feature)"
+        buckets[key.name] = f"IF({changed}, {_bucket(key, layout)}, {known[key.name]})"
+    blanked = [f"IF(feature = '{name}', NULL, {name}) AS {name}" for name in FEATURES]
+    variants = encoded.selectExpr("*", f"explode({text_array(FEATURES)}) AS feature").selectExpr(
+        *keep, "feature", "slots", "buckets", *blanked
     )
-    blanked = [f"IF(feature = '{n}', {default_of(n)}, {n}) AS {n}" for n in FEATURES]
-    others = [name for name in variants.columns if name not in FEATURES]
-    redone = [
-        f"IF(array_contains({text_array(reads)}, feature), {sql}, {name}) AS {name}"
-        for name, (reads, sql) in _lookups(layout).items()
-    ]
-    keep = [*keep, "feature"]
-    changed = variants.selectExpr(*others, *blanked).selectExpr(*keep, *layout.numbers, *redone)
-    return _assemble(changed, layout, keep)
-
+    return _assemble(variants, layout, [*keep, "feature"], buckets)
 
-def _lookups(layout: FeatureLayout) -> dict[str, tuple[Sequence[str], str]]:
-    """Every index and bucket of the layout, by column name: the features it reads and its SQL."""
-    blocks = [*layout.indicators, *layout.linear_blocks]
-    indices = {f"_index_{block.name}": ([block.name], index_in(block)) for block in blocks}
-    return indices | {
-        f"_bucket_{key.name}": (key.columns, bucket_of(key.columns, key.buckets, layout.hash_name))
-        for key in [*layout.embedded, *layout.crosses]
-    }
 
+def _bucket(key: Embedded | Cross, layout: FeatureLayout) -> str:
+    return bucket_of(key.columns, key.buckets, layout.hash_name)
 
-def _with_lookups(examples: DataFrame, layout: FeatureLayout) -> DataFrame:
-    lookups = [f"{sql} AS {name}" for name, (_, sql) in _lookups(layout).items()]
-    return with_defaults(examples).selectExpr("*", *lookups)
 
+def _assemble(
+    examples: DataFrame, layout: FeatureLayout, keep: Sequence[str], buckets: Mapping[str, str]
+) -> DataFrame:
+    """Build the four arrays, given the SQL for the bucket of each id and cross.
 
-def _assemble(looked_up: DataFrame, layout: FeatureLayout, keep: Sequence[str]) -> DataFrame:
-    def placed(blocks: Sequence[Categorical], first: int = 0) -> list[str]:
-        starts = with_offsets(blocks, first)
-        return [f"coalesce({start} + _index_{block.name}, {UNSET})" for block, start in starts]
-
-    crosses = with_offsets(layout.crosses, layout.first_cross_slot)
-    number = "signum({0}) * log1p(abs(double({0}))) / 4" if layout.log_numbers else "double({0})"
-    arrays = {
-        "numbers": [number.format(name) for name in layout.numbers],
-        "indicators": placed(layout.indicators),
-        "slots": [
-            *placed(layout.linear_blocks),
-            *(f"{start} + _bucket_{cross.name}" for cross, start in crosses),
-            *placed(layout.indicators, layout.first_indicator_slot),
-        ],
-        "buckets": [f"_bucket_{feature.name}" for feature in layout.embedded],
-    }
-    columns = [f"array({', '.join(items)}) AS {name}" for name, items in arrays.items()]
-    return looked_up.selectExpr(*keep, *columns)
+    The hashes stand inside `zip_with` on purpose. As plain columns, Spark would fuse them into one
+    generated method that is too large for the JVM to compile, and runs three times slower.
+    """
+    blocks = [*layout.linear_blocks, *layout.indicators]
+    indices = {block.name: f"{index_in(block)} AS _{block.name}" for block in blocks}
+    places = {name: f"_{name}" for name in indices} | dict(buckets)
+
+    def positions(parts: Sequence[Categorical | Cross]) -> str:
+        found = ", ".join(places[part.name] for part in parts)
+        starts = ", ".join(str(start) for _, start in with_offsets(parts))
+        return f"zip_with(array({found}), array({starts}), (i, start) -> nvl(start + i, {UNSET}))"
+
+    numbers = f"CAST(array({', '.join(layout.numbers)}) AS ARRAY<DOUBLE>)"
+    if layout.log_numbers:
+        numbers = f"transform({numbers}, x -> signum(x) * log1p(abs(x)) / {LOG_SCALE})"
+    indexed = with_defaults(examples).selectExpr("*", *indices.values())
+    return indexed.selectExpr(
+        *keep,
+        f"{numbers} AS numbers",
+        f"{positions(layout.indicators)} AS indicators",
+        f"{positions([*layout.linear_blocks, *layout.crosses, *layout.indicators])} AS slots",
+        f"array({', '.join(buckets[feature.name] for feature in layout.embedded)}) AS buckets",
+    )

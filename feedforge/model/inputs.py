@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedforge.features.encoding import hash_ids, set_positions
-from feedforge.features.layout import Embedded
+from feedforge.features.encoding import UNSET, hash_ids, set_positions
+from feedforge.features.layout import Embedded, with_offsets
 from feedforge.model.stored import StoredModel
 from feedforge.operators.skew import HotKeys
 
@@ -94,13 +94,12 @@ def linear_input(encoded: DataFrame, model: StoredModel, keep: Sequence[str]) ->
 
 def network_input(encoded: DataFrame, model: StoredModel, keep: Sequence[str]) -> DataFrame:
     """The dense network input as `features`: numbers, indicators and embeddings."""
-    blocks, start = [], 0
-    for place, block in enumerate(model.architecture.layout.indicators):
-        before = f"(indicators[{place}] - {start})"
-        one_hot = f"concat({_zeros(before)}, array(1F), {_zeros(f'{block.width - 1} - {before}')})"
-        blocks.append(f"IF({before} < 0, {_zeros(block.width)}, {one_hot})")
-        start += block.width
-    features = f"concat(CAST(numbers AS ARRAY<FLOAT>), {', '.join(blocks)}, vectors) AS features"
+    blocks = with_offsets(model.architecture.layout.indicators)
+    spans = ", ".join(f"struct({start} AS start, {block.width} AS width)" for block, start in blocks)
+    before, after = _zeros("one - span.start"), _zeros("span.start + span.width - 1 - one")
+    one_hot = f"IF(one = {UNSET}, {_zeros('span.width')}, concat({before}, array(1F), {after}))"
+    indicators = f"flatten(zip_with(indicators, array({spans}), (one, span) -> {one_hot}))"
+    features = f"concat(CAST(numbers AS ARRAY<FLOAT>), {indicators}, vectors) AS features"
     return with_vectors(encoded, model, "network_vector").selectExpr(*keep, features)
 
 

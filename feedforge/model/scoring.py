@@ -32,12 +32,13 @@ class Scorer(ABC):
 
     def score(self, examples: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The `keep` columns, `logit` and `probability` of every example."""
-        return self.score_encoded(encode(examples, self.architecture.layout, keep))
+        encoded = encode(examples, self.architecture.layout, keep)
+        return self.score_encoded(encoded).select(*keep, "logit", "probability")
 
     def score_encoded(self, encoded: DataFrame) -> DataFrame:
-        keep = [name for name in encoded.columns if name not in ENCODED_COLUMNS]
-        scored = self._with_logit(encoded)
-        return scored.selectExpr(*keep, "logit", f"{sigmoid('logit')} AS probability")
+        """Add `logit` and `probability` to examples that are already encoded."""
+        probability = f"{sigmoid('logit')} AS probability"
+        return self._with_logit(encoded).selectExpr(*encoded.columns, "logit", probability)
 
     @abstractmethod
     def _with_logit(self, encoded: DataFrame) -> DataFrame: ...
@@ -120,8 +121,9 @@ def recommend(snapshots: DataFrame, scorer: Scorer, limit: int) -> DataFrame:
 
 def ablate_features(examples: DataFrame, scorer: Scorer) -> DataFrame:
     """Per feature, the loss and the mean change of probability if it took its default."""
-    base = scorer.score(examples, ["label", *FEATURES]).withColumnRenamed("probability", "base")
-    variants = encode_ablations(base, scorer.architecture.layout, ["label", "base"])
+    layout = scorer.architecture.layout
+    base = scorer.score_encoded(encode(examples, layout, ["label", *FEATURES]))
+    variants = encode_ablations(base.withColumnRenamed("probability", "base"), layout, ["label", "base"])
     return (
         scorer.score_encoded(variants)
         .groupBy("feature")
