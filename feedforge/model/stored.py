@@ -6,7 +6,7 @@ A bucket or slot without a row is zero, and slot -1 is the bias.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -69,7 +69,7 @@ class StoredModel:
 
     def check_shapes(self) -> None:
         """Fail unless every row has a place of its own in the model and no unit is missing."""
-        counts = self._placed_rows().groupBy("source").agg(
+        counts = self._placed_rows.groupBy("source").agg(
             F.expr("count(*)"), F.expr("count(DISTINCT start)")
         )
         found = {source: (rows, placed) for source, rows, placed in counts.collect()}
@@ -84,7 +84,7 @@ class StoredModel:
         """The checked tables as one vector. A model above the broadcast limit is refused."""
         require_broadcastable(self.architecture.size, "the model")
         self.check_shapes()
-        rows = self._placed_rows().select("start", "entries").toArrow()
+        rows = self._placed_rows.select("start", "entries").toArrow()
         entries = rows["entries"].combine_chunks()
         lengths = entries.value_lengths().to_numpy()
         values = entries.flatten().to_numpy()
@@ -105,6 +105,7 @@ class StoredModel:
             layer_table(spark, architecture, values[architecture.layer_starts[0] :]),
         )
 
+    @cached_property
     def _placed_rows(self) -> DataFrame:
         """Every row's `entries` and their `start` in the flat vector; null if it has no place."""
         shape = self.architecture

@@ -7,10 +7,10 @@ from feedforge.hours import Run
 from feedforge.jobs import ingest, sets
 from feedforge.operators import asof, diagnostics, examples, labels, snapshots
 from feedforge.plans.defaults import BACKFILL_HOURS, DEFAULT_RUN
-from feedforge.runtime import scratch_folder, use_all_cores
+from feedforge.runtime import scratch_folder
 from feedforge.schemas import PAIR
 from feedforge.sources.example_files import SETS, example_line
-from feedforge.sources.tables import read_parsed_logs, read_table
+from feedforge.sources.tables import read_parsed_logs, read_spread, read_table
 
 
 def label_actions(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -87,14 +87,14 @@ def slide_train_window(spark: SparkSession, table_dir: str, run: Run = DEFAULT_R
 
 def write_example_csv(spark: SparkSession, table_dir: str) -> DataFrame:
     """Export the examples as gzip CSV, and return the line that was written for each."""
-    rows = use_all_cores(read_table(spark, table_dir, "examples"))
+    rows = read_spread(spark, table_dir, "examples")
     sets.export_as_csv(rows, scratch_folder(spark, "csv"))
     return rows.selectExpr("example_id", "split", f"{example_line()} AS line")
 
 
 def read_example_csv(spark: SparkSession, table_dir: str) -> DataFrame:
     """The acceptable CSV lines as typed examples, empty fields as their defaults."""
-    lines = use_all_cores(read_table(spark, table_dir, "example_lines"))
+    lines = read_spread(spark, table_dir, "example_lines")
     return ingest.ingest_example_lines(lines, scratch_folder(spark, "examples")).read("examples")
 
 

@@ -6,10 +6,10 @@ from feedforge.features import encoding, profiles, vocabularies
 from feedforge.features.layout import CODE_FEATURES, CROSSES, ID_FEATURES, INDICATOR_NAMES, NUMBERS
 from feedforge.model.training import DEFAULT_SETTINGS
 from feedforge.operators import ordering
-from feedforge.runtime import scratch_folder, use_all_cores
+from feedforge.runtime import scratch_folder
 from feedforge.schemas import PAIR
 from feedforge.sources.outputs import publish_table
-from feedforge.sources.tables import read_table
+from feedforge.sources.tables import read_spread, read_table
 
 _ID = ["example_id"]
 
@@ -29,7 +29,7 @@ def hash_id_buckets(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def feature_crosses(spark: SparkSession, table_dir: str) -> DataFrame:
     """The hash bucket of each of every example's 17 crosses of a user and an item feature."""
-    return encoding.hash_crosses(use_all_cores(_examples(spark, table_dir)), CROSSES, _ID)
+    return encoding.hash_crosses(read_spread(spark, table_dir, "examples"), CROSSES, _ID)
 
 
 def vocabulary_indices(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def approx_distinct_keys(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def hash_collisions(spark: SparkSession, table_dir: str) -> DataFrame:
     """Exactly how many ids and crossed values share a bucket under the MD5 hash."""
-    rows = use_all_cores(_examples(spark, table_dir))
+    rows = read_spread(spark, table_dir, "examples")
     return profiles.hash_collisions(rows, [*ID_FEATURES, *CROSSES])
 
 

@@ -7,14 +7,14 @@ from feedforge.jobs import models
 from feedforge.model import inputs, scoring
 from feedforge.model.stored import StoredModel
 from feedforge.operators import metrics
-from feedforge.runtime import checkpoint, scratch_folder, use_all_cores
-from feedforge.sources.tables import read_table, table_path
+from feedforge.runtime import checkpoint, scratch_folder
+from feedforge.sources.tables import read_spread, read_table, table_path
 
 SEGMENTED_BY = ("user_country", "item_lang")
 
 
 def _examples(spark: SparkSession, table_dir: str) -> DataFrame:
-    return use_all_cores(read_table(spark, table_dir, "examples"))
+    return read_spread(spark, table_dir, "examples")
 
 
 def _scorer(spark: SparkSession, table_dir: str) -> scoring.Scorer:

@@ -62,10 +62,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def use_all_cores(scan: DataFrame) -> DataFrame:
+def use_all_cores(scan: DataFrame, row_id: str) -> DataFrame:
     """Spread a small scan ahead of costly per-row work. A scan with enough splits is untouched."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores, row_id) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
 def small_frame(

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedforge.runtime import use_all_cores
 from feedforge.schemas import TABLE_SCHEMAS
 
 
@@ -13,6 +14,12 @@ def read_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(table_dir, name))
 
 
+def read_spread(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
+    """A table whose first column is a row id, in enough partitions to keep all cores busy."""
+    table = read_table(spark, table_dir, name)
+    return use_all_cores(table, table.columns[0])
+
+
 def read_parsed_logs(spark: SparkSession, table_dir: str) -> tuple[DataFrame, DataFrame]:
     """The actions and the snapshots."""
     actions = read_table(spark, table_dir, "interactions")

@@ -73,7 +73,7 @@ def _follow_log(
 
     def merge(batch: DataFrame, draft: Draft) -> None:
         numbered = batch if "line_id" in batch.columns else with_line_ids(batch)
-        with cached(parsing.parse_log(use_all_cores(numbered), log_name)) as parsed:
+        with cached(parsing.parse_log(use_all_cores(numbered, "line_id"), log_name)) as parsed:
             draft.upsert(table, combine(project(parsing.accepted(parsed))), combine)
             draft.append(QUARANTINE, parsing.rejected(parsed))
 

@@ -23,7 +23,7 @@ def follow_snapshot_scores(
     scorer = scorer_for(model)
 
     def score(batch: DataFrame, draft: Draft) -> None:
-        with cached(use_all_cores(batch)) as rows:
+        with cached(use_all_cores(batch, "snapshot_id")) as rows:
             valid = flatten(rows, "snapshot_id")
             scored = scorer.score(valid, ["snapshot_id", "user_id", "item_id"])
             draft.append("scores", scored.drop("logit"))
@@ -51,7 +51,7 @@ def follow_with_training(
         trainer.restore(saved)
 
     def score_then_learn(batch: DataFrame, draft: Draft) -> None:
-        with cached(use_all_cores(batch)) as rows:
+        with cached(use_all_cores(batch, "example_id")) as rows:
             scorer = trainer.scorer()
             scored = scorer.score(rows, ["example_id", "split", "label"]).drop("logit")
             draft.append("scores", scored.selectExpr("*", f"{trainer.epoch} AS batches_learned"))
