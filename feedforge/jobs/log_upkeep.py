@@ -60,6 +60,7 @@ def rebalance_log(lines: DataFrame, output: str) -> DataFrame:
 def read_rebalanced(version: Version, window: HourWindow | None = None) -> DataFrame:
     """`log_hour`, `line` and `shard` of what `rebalance_log` published, or of a window of it."""
     hours = [format_hour(hour) for hour in window.hours] if window else None
-    shard = f"int(split_part(_metadata.file_name, '-', 2)) % {SHARDS_PER_HOUR} AS shard"
+    task = "int(regexp_extract(input_file_name(), '/part-([0-9]+)[^/]*$'))"
+    shard = f"{task} % {SHARDS_PER_HOUR} AS shard"
     log_hour = f"{hour_from_text('hour')} AS log_hour"
     return version.read("lines", hours).selectExpr(log_hour, "line", shard)
