@@ -15,6 +15,7 @@ from feedforge.features.encoding import UNSET, hash_ids, set_positions
 from feedforge.features.layout import Embedded, with_offsets
 from feedforge.model.stored import StoredModel
 from feedforge.operators.skew import HotKeys
+from feedforge.operators.totals import total_for_each
 
 MAX_BROADCAST_BYTES = 128 * 2**20
 # What a row costs in a broadcast table, apart from its weights.
@@ -62,6 +63,22 @@ def embedding_rows(examples: DataFrame, model: StoredModel, keep: Sequence[str])
     )
 
 
+def embedding_coverage(examples: DataFrame, model: StoredModel) -> DataFrame:
+    """Per id feature: the buckets that are stored, used, or both, and the examples they cover."""
+    layout, bucket = model.architecture.layout, ["feature", "hash_bucket"]
+    used = hash_ids(examples, layout.embedded, [], layout.hash_name).groupBy(*bucket).count()
+    return total_for_each(
+        used.join(model.embeddings.selectExpr(*bucket, "true AS stored"), bucket, "full"),
+        "feature STRING",
+        [feature.name for feature in layout.embedded],
+        stored_buckets="count(stored)",
+        used_buckets="count(count)",
+        covered_buckets="count(count) FILTER (WHERE stored)",
+        examples="sum(count)",
+        covered_examples="sum(count) FILTER (WHERE stored)",
+    )
+
+
 def with_vectors(encoded: DataFrame, model: StoredModel, column: str) -> DataFrame:
     """Add `vectors`: one side's embeddings of all id features, end to end."""
     features = model.architecture.layout.embedded

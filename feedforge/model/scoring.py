@@ -17,9 +17,9 @@ from feedforge.model import inputs, kernels, vectors
 from feedforge.model.architecture import MAX_BROADCAST_PARAMETERS, Architecture
 from feedforge.model.stored import StoredModel
 from feedforge.operators.ordering import top_per_key
-from feedforge.operators.snapshots import flatten, latest_per_key, with_key
+from feedforge.operators.snapshots import current_features
 from feedforge.runtime import checkpoint
-from feedforge.schemas import FEATURES, PAIR
+from feedforge.schemas import FEATURES
 
 # Rows per matrix product: few enough for the activations to stay in the processor's cache.
 CHUNK_ROWS = 512
@@ -66,8 +66,7 @@ class BroadcastScorer(Scorer):
                 yield pa.array(np.concatenate([weights.forward(batch)[0] for batch in batches]))
 
         needed = [name for name in ENCODED_COLUMNS if name != "slots" or shape.has_linear]
-        logit = F.arrow_udf(logits, "double", F.ArrowUDFType.SCALAR_ITER)
-        return encoded.withColumn("logit", logit(F.struct(*needed)))
+        return encoded.withColumn("logit", F.arrow_udf(logits, "double")(F.struct(*needed)))
 
 
 class JoinScorer(Scorer):
@@ -110,29 +109,28 @@ def scorer_for(model: StoredModel, network_only: bool = False) -> Scorer:
 
 def recommend(snapshots: DataFrame, scorer: Scorer, limit: int) -> DataFrame:
     """Each user's `limit` best items. An item is a candidate if its latest snapshot is valid."""
-    pair = ["user_id AS pair_user_id", "item_id AS pair_item_id"]
-    candidates = flatten(latest_per_key(with_key(snapshots), PAIR), *pair, "snapshot_id")
-    scored = scorer.score(candidates, ["pair_user_id", "pair_item_id", "snapshot_id"])
-    best = top_per_key(scored, "pair_user_id", "logit DESC, pair_item_id", limit, "item_rank")
-    return best.selectExpr(
-        "pair_user_id AS user_id", "item_rank", "pair_item_id AS item_id", "snapshot_id", "probability"
+    keep = ["pair_user_id", "pair_item_id", "snapshot_id"]
+    scored = scorer.score(current_features(snapshots), keep).withColumnsRenamed(
+        {"pair_user_id": "user_id", "pair_item_id": "item_id"}
     )
+    best = top_per_key(scored, "user_id", "logit DESC, item_id", limit, "item_rank")
+    return best.select("user_id", "item_rank", "item_id", "snapshot_id", "probability")
 
 
 def ablate_features(examples: DataFrame, scorer: Scorer) -> DataFrame:
     """Per feature, the loss and the mean change of probability if it took its default."""
     layout = scorer.architecture.layout
-    base = scorer.score_encoded(encode(examples, layout, ["label", *FEATURES]))
-    variants = encode_ablations(base.withColumnRenamed("probability", "base"), layout, ["label", "base"])
+    scored = scorer.score_encoded(encode(examples, layout, ["label", *FEATURES]))
+    # A decimal sum is exact, so the same rows give the very same base loss for every feature.
+    base_loss = f"CAST({log_loss()} AS DECIMAL(28, 16)) AS base_loss"
+    base = scored.selectExpr("*", "probability AS base_probability", base_loss)
+    variants = encode_ablations(base, layout, ["label", "base_probability", "base_loss"])
     return (
         scorer.score_encoded(variants)
         .groupBy("feature")
         .agg(
-            # A decimal sum is exact, so the same rows give the same mean in every group.
-            F.expr(f"double(sum(CAST({log_loss('base')} AS DECIMAL(20, 18)))) / count(*)").alias(
-                "base_log_loss"
-            ),
+            F.expr("double(sum(base_loss)) / count(*) AS base_log_loss"),
             F.expr(f"avg({log_loss()}) AS log_loss"),
-            F.expr("avg(abs(probability - base)) AS mean_shift"),
+            F.expr("avg(abs(probability - base_probability)) AS mean_shift"),
         )
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import timezone
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,13 @@ from pyspark.sql import functions as F
 from feedforge.hours import HOUR, HourWindow, Run, hour_literal
 from feedforge.operators import asof, labels
 from feedforge.operators.labels import DEFAULT_RULE, LabelRule
-from feedforge.operators.snapshots import FIRST_DEFECT, IS_VALID
+from feedforge.operators.snapshots import (
+    FEATURE_SOURCES,
+    FIRST_DEFECT,
+    IS_VALID,
+    latest_per_key,
+    with_key,
+)
 from feedforge.operators.totals import total_for_each
 from feedforge.schemas import PAIR
 
@@ -63,7 +70,7 @@ def lost_pairs(
     actions: DataFrame, snapshots: DataFrame, rule: LabelRule = DEFAULT_RULE
 ) -> DataFrame:
     """The winning actions that yield no example, each with the first `reason` that applies."""
-    winners = labels.pick_winners(labels.label_actions(actions, rule), rule=rule).drop("action")
+    winners = labels.winning_labels(actions, rule)
     outline = snapshots.selectExpr(*_SNAPSHOT_KEY, f"{FIRST_DEFECT} AS defect")
     reason = """CASE
         WHEN NOT has_snapshots THEN 'no_snapshot'
@@ -77,6 +84,51 @@ def lost_pairs(
     )
 
 
+def staleness(
+    actions: DataFrame, snapshots: DataFrame, ages: Sequence[int], rule: LabelRule = DEFAULT_RULE
+) -> DataFrame:
+    """Pairs and positives by how many seconds old their snapshot was when the user acted.
+
+    `ages` are the ascending lower bounds of the bands. The first band also takes what is younger.
+    """
+    winners = labels.winning_labels(actions, rule)
+    matched = asof.join_winners(winners, snapshots.select(*_SNAPSHOT_KEY))
+    age = "double(event_ts) - feature_ts"
+    bands = " ".join(f"WHEN {age} < {upper} THEN {lower}" for lower, upper in pairwise(ages))
+    return total_for_each(
+        matched.selectExpr("label", f"CASE {bands} ELSE {ages[-1]} END AS min_age_seconds"),
+        "min_age_seconds INT",
+        ages,
+        pairs="count(*)",
+        positives="count_if(label = 1)",
+    )
+
+
+def hindsight(
+    actions: DataFrame, snapshots: DataFrame, rule: LabelRule = DEFAULT_RULE
+) -> DataFrame:
+    """Per label, what joining each pair's latest snapshot, not its earlier one, would let in.
+
+    `leaky_pairs` have a snapshot from the action's second or later. If their `mean_like_gain`
+    differs between the labels, the counter would give the label away.
+    """
+    likes = snapshots.selectExpr(*_SNAPSHOT_KEY, f"double({FEATURE_SOURCES['like_num']}) AS likes")
+    latest = latest_per_key(with_key(likes), PAIR).selectExpr(
+        *PAIR, "feature_ts AS latest_ts", "likes AS latest_likes"
+    )
+    leaky = "latest_ts >= event_ts"
+    return (
+        asof.join_winners(labels.winning_labels(actions, rule), likes)
+        .join(latest, list(PAIR))
+        .groupBy("label")
+        .agg(
+            F.expr("count(*) AS pairs"),
+            F.expr(f"count_if({leaky}) AS leaky_pairs"),
+            F.expr(f"avg(latest_likes - likes) FILTER (WHERE {leaky}) AS mean_like_gain"),
+        )
+    )
+
+
 def lookback_sweep(
     actions: DataFrame,
     snapshots: DataFrame,
@@ -85,16 +137,15 @@ def lookback_sweep(
     rule: LabelRule = DEFAULT_RULE,
 ) -> DataFrame:
     """What the run's train winners would find if its snapshots reached further back."""
-    labelled = labels.label_actions(run.train.select(actions), rule)
+    starts = {extra: run.snapshots.first - extra * HOUR for extra in extra_hours}
     reaches = ", ".join(
-        f"struct({extra} AS extra_hours, {hour_literal(run.snapshots.first - extra * HOUR)} AS since)"
-        for extra in extra_hours
-    )
-    winners = labels.pick_winners(labelled, rule=rule).selectExpr(
-        *PAIR, "label", "event_ts", f"inline(array({reaches}))"
+        f"struct({extra} AS extra_hours, {hour_literal(start)} AS since)"
+        for extra, start in starts.items()
     )
-    widest = replace(run.snapshots, first=run.snapshots.first - max(extra_hours) * HOUR)
-    outline = widest.select(snapshots).selectExpr(*_SNAPSHOT_KEY, "log_hour", f"{IS_VALID} AS valid")
+    winners = labels.winning_labels(run.train.select(actions), rule)
+    winners = winners.selectExpr("*", f"inline(array({reaches}))")
+    in_reach = HourWindow(min(starts.values()), run.snapshots.last).select(snapshots)
+    outline = in_reach.selectExpr(*_SNAPSHOT_KEY, "log_hour", f"{IS_VALID} AS valid")
     return total_for_each(
         asof.join_winners(winners, outline, visible="log_hour >= since", keep_unmatched=True),
         "extra_hours INT",

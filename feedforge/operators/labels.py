@@ -54,7 +54,8 @@ _WINNER_COLUMNS = ("1 - winner.passive AS label", "~winner.age AS event_ts", "wi
 
 
 def _action_in(names: Sequence[str]) -> str:
-    return "(" + (" OR ".join(f"action <=> {text_literal(name)}" for name in names) or "false") + ")"
+    tests = " OR ".join(f"action <=> {text_literal(name)}" for name in names)
+    return f"({tests or 'false'})"
 
 
 def _precedence(rule: LabelRule) -> str:
@@ -85,6 +86,11 @@ def pick_winners(
     return labelled.groupBy(*keys).agg(winner, *sums).selectExpr(*keys, *_WINNER_COLUMNS, *totals)
 
 
+def winning_labels(actions: DataFrame, rule: LabelRule = DEFAULT_RULE) -> DataFrame:
+    """From unlabelled actions to the `label` and `event_ts` of each pair's winner."""
+    return pick_winners(label_actions(actions, rule), rule=rule).drop("action")
+
+
 def winners_by_window(
     labelled: DataFrame, windows: Sequence[HourWindow], rule: LabelRule = DEFAULT_RULE
 ) -> DataFrame:

@@ -7,6 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedforge.schemas import PAIR
+
+# A flat row's own user_id and item_id are the payload's, so the top-level pair takes other names.
+PAIR_ALIASES = ("user_id AS pair_user_id", "item_id AS pair_item_id")
+
 RECORDING = "item_info.recording"
 SONG = f"{RECORDING}.song_info"
 NO_GENRE = 36
@@ -75,3 +80,9 @@ def latest_per_key(
     latest = F.expr(f"max_by(struct({carried}), struct(feature_ts, {tie_break})) AS latest")
     sums = [F.expr(f"sum({name}) AS {name}") for name in totals]
     return snapshots.groupBy(*keys).agg(latest, *sums).select(*keys, "latest.*", *totals)
+
+
+def current_features(snapshots: DataFrame) -> DataFrame:
+    """The features of each pair's latest snapshot. If that is invalid, no older one stands in."""
+    latest = latest_per_key(with_key(snapshots).drop("log_hour"), PAIR)
+    return flatten(latest, *PAIR_ALIASES, "snapshot_id", "feature_ts")

@@ -30,6 +30,11 @@ def flatten_snapshots(spark: SparkSession, table_dir: str) -> DataFrame:
     return snapshots.flatten(read_table(spark, table_dir, "feature_snapshots"), "snapshot_id")
 
 
+def latest_features_per_pair(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The features that each pair would be served with now: those of its latest snapshot."""
+    return snapshots.current_features(read_table(spark, table_dir, "feature_snapshots"))
+
+
 def asof_snapshot_join(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each pair's winning action with the last snapshot from strictly before it."""
     winners = winning_action_per_pair(spark, table_dir).drop("action")
@@ -108,6 +113,17 @@ def lost_pairs(spark: SparkSession, table_dir: str) -> DataFrame:
     return diagnostics.lost_pairs(*read_parsed_logs(spark, table_dir))
 
 
+def snapshot_staleness(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How old the features behind the labelled pairs are, to judge if the join needs a limit."""
+    ages = (0, 10, 60, 600, 3_600, 21_600, 86_400)
+    return diagnostics.staleness(*read_parsed_logs(spark, table_dir), ages)
+
+
+def hindsight_leakage(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How much of the label would leak into the like counter without the point-in-time join."""
+    return diagnostics.hindsight(*read_parsed_logs(spark, table_dir))
+
+
 def snapshot_lookback_sweep(
     spark: SparkSession, table_dir: str, run: Run = DEFAULT_RUN
 ) -> DataFrame:

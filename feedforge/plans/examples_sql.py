@@ -102,6 +102,17 @@ WINNING_ACTIONS = f"SELECT user_id, item_id, label, event_ts, action FROM ({winn
 
 FLAT_SNAPSHOTS = f"SELECT snapshot_id, {FLAT_FEATURES} FROM feature_snapshots WHERE {IS_VALID}"
 
+LATEST_FEATURES = f"""
+SELECT s.user_id AS pair_user_id, s.item_id AS pair_item_id, snapshot_id, feature_ts,
+    {FLAT_FEATURES}
+FROM (
+    SELECT * FROM feature_snapshots
+    WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND feature_ts IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY user_id, item_id ORDER BY feature_ts DESC, snapshot_id DESC) = 1) s
+WHERE {IS_VALID}
+"""
+
 WINNERS_WITH_SNAPSHOTS = f"""
 SELECT user_id, item_id, label, event_ts, snapshot_id, feature_ts
 FROM ({matched(WINNING_ACTIONS)}) WHERE snapshot_id IS NOT NULL
@@ -203,6 +214,27 @@ LEFT JOIN (SELECT user_id, item_id, max(feature_ts) AS logged FROM feature_snaps
 WHERE reason IS NOT NULL
 """
 
+SNAPSHOT_STALENESS = f"""
+WITH bands AS (SELECT unnest([0, 10, 60, 600, 3600, 21600, 86400]) AS min_age_seconds)
+SELECT min_age_seconds, count(label) AS pairs, count(*) FILTER (label = 1) AS positives
+FROM bands LEFT JOIN (
+    FROM (SELECT label, event_ts::HUGEINT - feature_ts AS age FROM ({WINNERS_WITH_SNAPSHOTS}))
+    ASOF JOIN bands ON age >= min_age_seconds) USING (min_age_seconds)
+GROUP BY min_age_seconds
+"""
+
+HINDSIGHT_LEAKAGE = f"""
+SELECT label, count(*) AS pairs, count(gain) AS leaky_pairs, avg(gain) AS mean_like_gain
+FROM (
+    SELECT label, (
+        SELECT coalesce(s.item_info.like_num, 0)::DOUBLE FROM feature_snapshots s
+        WHERE s.user_id = m.user_id AND s.item_id = m.item_id AND s.feature_ts >= m.event_ts
+        ORDER BY s.feature_ts DESC, s.snapshot_id DESC LIMIT 1
+    ) - coalesce(m.item_info.like_num, 0) AS gain
+    FROM ({matched(WINNING_ACTIONS)}) m WHERE snapshot_id IS NOT NULL)
+GROUP BY label
+"""
+
 _REACHES = f"""
 SELECT *, unnest([0, 1, 2, 4, 8, 12]) AS extra_hours
 FROM ({winners("FROM labelled WHERE split = 'train'")})"""

@@ -37,6 +37,12 @@ def embedding_lookup(spark: SparkSession, table_dir: str) -> DataFrame:
     return inputs.embedding_rows(_examples(spark, table_dir), model, ["example_id"])
 
 
+def embedding_coverage(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How many of the examples' ids the stored model has a vector for: a sign of its age."""
+    model = StoredModel.from_tables(spark, table_dir)
+    return inputs.embedding_coverage(_examples(spark, table_dir), model)
+
+
 def linear_input(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every example's sparse input to the linear side."""
     return inputs.linear_input(*_encoded(spark, table_dir), ["example_id", "label"])

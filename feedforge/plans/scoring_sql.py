@@ -1,6 +1,6 @@
 """The results of `plans.scoring` in DuckDB SQL."""
 
-from feedforge.plans.examples_sql import FLAT_FEATURES, IS_VALID
+from feedforge.plans.examples_sql import LATEST_FEATURES
 from feedforge.plans.features_sql import encoded
 from feedforge.schemas import FEATURES, default_of
 
@@ -70,6 +70,14 @@ SELECT row_key AS example_id, feature, hash_bucket, found, linear_vector, networ
 FROM looked_up
 """
 
+EMBEDDING_COVERAGE = f"""{scored()}
+SELECT feature, (SELECT count(*) FROM model_embeddings WHERE feature = l.feature) AS stored_buckets,
+    count(DISTINCT hash_bucket) AS used_buckets,
+    count(DISTINCT hash_bucket) FILTER (found) AS covered_buckets,
+    count(*) AS examples, count(*) FILTER (found) AS covered_examples
+FROM looked_up l GROUP BY feature
+"""
+
 LINEAR_INPUT = f"""{scored()}
 SELECT example_id, label, list(slot::INT ORDER BY slot) AS slots,
     list(amount ORDER BY slot) AS slot_values
@@ -89,18 +97,11 @@ EXAMPLE_SCORES = f"""{scored()}
 SELECT example_id, user_id, item_id, logit, probability, (logit > 0)::INT AS predicted FROM scored
 """
 
-_CANDIDATES = f"""(
-    SELECT snapshot_id, s.user_id AS pair_user, s.item_id AS pair_item, 0 AS label, {FLAT_FEATURES}
-    FROM (
-        SELECT * FROM feature_snapshots
-        WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND feature_ts IS NOT NULL
-        QUALIFY row_number() OVER (
-            PARTITION BY user_id, item_id ORDER BY feature_ts DESC, snapshot_id DESC) = 1) s
-    WHERE {IS_VALID})"""
-TOP_ITEMS_PER_USER = f"""{scored(_CANDIDATES, 'snapshot_id')}
-SELECT pair_user AS user_id,
-    row_number() OVER (PARTITION BY pair_user ORDER BY logit DESC, pair_item)::INT AS item_rank,
-    pair_item AS item_id, snapshot_id, probability
+TOP_ITEMS_PER_USER = f"""{scored(f'(SELECT *, 0 AS label FROM ({LATEST_FEATURES}))', 'snapshot_id')}
+SELECT pair_user_id AS user_id,
+    row_number() OVER (PARTITION BY pair_user_id ORDER BY logit DESC, pair_item_id)::INT
+        AS item_rank,
+    pair_item_id AS item_id, snapshot_id, probability
 FROM scored QUALIFY item_rank <= 10
 """
 

@@ -23,13 +23,26 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def find(spark: SparkSession, folder: str, pattern: str) -> list[Entry]:
-    """What matches a glob pattern below `folder`, in path order. A missing folder has nothing."""
+def _glob(spark: SparkSession, folder: str, pattern: str):
+    """Hadoop's matches, in path order. A missing folder has none."""
     literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
     system, location = _locate(spark, f"{literal}/{pattern}")
-    matches = system.globStatus(location) or []
-    statuses = (matches[index] for index in range(len(matches)))
-    return sorted(Entry(status.getPath().toString(), status.getLen()) for status in statuses)
+    return system.globStatus(location) or []
+
+
+def _entry(status) -> Entry:
+    return Entry(status.getPath().toString(), status.getLen())
+
+
+def find(spark: SparkSession, folder: str, pattern: str) -> list[Entry]:
+    """What matches a glob pattern below `folder`, in path order."""
+    matches = _glob(spark, folder, pattern)
+    return [_entry(matches[index]) for index in range(len(matches))]
+
+
+def find_last(spark: SparkSession, folder: str, pattern: str) -> Entry | None:
+    matches = _glob(spark, folder, pattern)
+    return _entry(matches[-1]) if matches else None
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -14,10 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedforge.functions.times import hour_from_text, hours_since_epoch
 from feedforge.hours import format_hour, parse_hour
+from feedforge.runtime import use_all_cores
 from feedforge.sources import filesystem
 
-# Gzip can't be split. A file above this size is only unpacked in one task, and parsed in many.
-GZIP_BYTES_PER_TASK = 16 * 2**20
+# Gzip can't be split, so the lines of a file that is too much for one task are dealt out to many.
+# A task's share is that of one core, but within these bounds.
+MIN_GZIP_BYTES_PER_TASK = 2**20
+MAX_GZIP_BYTES_PER_TASK = 16 * 2**20
 
 _HOUR_DIGITS = "[0-9]" * 10
 _FILE_HOUR = hour_from_text("left(_metadata.file_name, 10)")
@@ -59,9 +62,10 @@ def read_log_files(spark: SparkSession, files: Sequence[LogFile], spread: bool =
     text = spark.read.text([file.path for file in files])
     lines = with_line_ids(text.selectExpr(f"{_FILE_HOUR} AS log_hour", "value AS line"))
     sizes = [file.size for file in files]
-    if spread and max(sizes, default=0) > GZIP_BYTES_PER_TASK:
-        tasks = math.ceil(sum(sizes) / GZIP_BYTES_PER_TASK)
-        return lines.repartition(max(tasks, spark.sparkContext.defaultParallelism), "line_id")
+    per_core = sum(sizes) / spark.sparkContext.defaultParallelism
+    share = min(max(per_core, MIN_GZIP_BYTES_PER_TASK), MAX_GZIP_BYTES_PER_TASK)
+    if spread and max(sizes, default=0) > share:
+        return lines.repartition(math.ceil(sum(sizes) / share), "line_id")
     return lines
 
 
@@ -81,7 +85,8 @@ def read_flat_log(spark: SparkSession, path: str) -> DataFrame:
         "named_struct('file', _metadata.file_name, 'block', _metadata.file_block_start,"
         " 'row', monotonically_increasing_id())"
     )
-    return spark.read.text(path).selectExpr(f"{line_id} AS line_id", "value AS line")
+    lines = spark.read.text(path).selectExpr(f"{line_id} AS line_id", "value AS line")
+    return use_all_cores(lines, "line_id")
 
 
 def stream_hourly_log(

@@ -19,8 +19,8 @@ from pyspark.sql.types import StructType
 from feedforge.runtime import small_frame
 from feedforge.sources import filesystem
 
-# An upserted table is rewritten as one part once it has this many.
-MAX_PARTS = 8
+# This many equally large parts of an upserted table are folded into one.
+PARTS_PER_FOLD = 8
 
 Combine = Callable[[DataFrame], DataFrame]
 
@@ -77,13 +77,23 @@ class Draft(Version):
     def upsert(self, table: str, rows: DataFrame, combine: Combine) -> None:
         """Merge `rows` into a keyed table, which is then read as `combine(read(table))`.
 
-        `combine` folds the rows of each key into one, in any order and grouping. Most merges only
-        write their own rows; every so often the parts are folded, so that reads stay cheap.
+        `combine` folds the rows of each key into one, in any order and grouping. Most merges write
+        only their own rows. Parts are folded like the digits of a counter, so the number of parts,
+        and how often a row is rewritten, grow with the logarithm of the number of merges.
         """
-        if table in self.tables and len(self.folders(table)) >= MAX_PARTS:
-            self.replace(table, combine(self.read(table).unionByName(rows)))
-        else:
-            self.append(table, rows)
+        self.declare(table, rows)
+        stored = self.tables[table]
+        merges = stored["merges"] = stored.get("merges", 0) + 1
+        due = 0
+        while merges % PARTS_PER_FOLD == 0:
+            merges //= PARTS_PER_FOLD
+            due += PARTS_PER_FOLD - 1
+        if due:
+            newest = list(stored["parts"])[-due:]
+            rows = combine(self.read(table, newest).unionByName(rows))
+            for name in newest:
+                del stored["parts"][name]
+        self.append(table, rows)
 
     def replace_partitions(
         self,
@@ -143,7 +153,7 @@ class OutputFolder:
         filesystem.create_text(self.spark, self._listing_path(draft.number), listing)
 
     def stale_folders(self) -> list[str]:
-        """Folders that only earlier or unfinished runs use, for a retention job to remove."""
+        """Folders that the current version does not use. A running job's own are among them."""
         tables = self.current().tables.values()
         used = {part.split("/")[0] for stored in tables for part in stored["parts"].values()}
         written = filesystem.find(self.spark, self.root, "*/version=*")
@@ -157,8 +167,8 @@ class OutputFolder:
         return number, listing["tables"], listing["notes"]
 
     def _newest(self) -> tuple[int, dict, dict]:
-        listings = filesystem.find(self.spark, self.root, "_versions/*.json")
-        return self._load(int(listings[-1].name.removesuffix(".json"))) if listings else (0, {}, {})
+        listing = filesystem.find_last(self.spark, self.root, "_versions/*.json")
+        return self._load(int(listing.name.removesuffix(".json"))) if listing else (0, {}, {})
 
 
 def publish_table(rows: DataFrame, root: str, table: str) -> DataFrame:

@@ -70,7 +70,8 @@ def planted_examples(count: int, seed: int = 0) -> list[tuple]:
     dice = random.Random(seed)
     rows = []
     for number in range(count):
-        gender, song = dice.randrange(2), dice.randrange(4)
+        # These four songs fall into four different buckets of the small layout.
+        gender, song = dice.randrange(2), 2 + dice.randrange(4)
         label = int((gender == song % 2) != (dice.random() < 0.05))
         features = {
             "user_id": dice.randrange(40),

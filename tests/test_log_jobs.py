@@ -28,7 +28,7 @@ def test_only_the_files_of_the_wanted_hours_are_read(spark, roots):
 
 @pytest.mark.parametrize("bytes_per_task", [200, 2**24])
 def test_line_ids_follow_the_order_of_the_log(spark, roots, monkeypatch, bytes_per_task):
-    monkeypatch.setattr(log_files, "GZIP_BYTES_PER_TASK", bytes_per_task)
+    monkeypatch.setattr(log_files, "MAX_GZIP_BYTES_PER_TASK", bytes_per_task)
     written = [[f"{at} {n}" for n in range(30 * (at + 1))] for at in range(9)]
     for at, lines in enumerate(written):
         write_hour(roots[ACTION_LOG], ACTION_LOG, at, lines)

@@ -40,17 +40,17 @@ def test_reading_an_unpublished_table_says_so(spark, output):
         OutputFolder(spark, output).current().read("numbers")
 
 
-def test_upserts_are_folded_once_there_are_many_parts(spark, output, monkeypatch):
+def test_upserts_are_folded_like_the_digits_of_a_counter(spark, output, monkeypatch):
     def add_up(rows):
         return rows.groupBy("id").sum("amount").toDF("id", "amount")
 
-    monkeypatch.setattr(outputs, "MAX_PARTS", 2)
+    monkeypatch.setattr(outputs, "PARTS_PER_FOLD", 2)
     folder, parts = OutputFolder(spark, output), []
     for size in range(1, 5):
         with folder.publish() as draft:
             draft.upsert("totals", spark.range(size).selectExpr("id", "1L AS amount"), add_up)
         parts.append(len(draft.folders("totals")))
-    assert parts == [1, 2, 1, 2]
+    assert parts == [1, 1, 2, 1]
     assert tuples(add_up(folder.current().read("totals"))) == [(0, 4), (1, 3), (2, 2), (3, 1)]
 
 

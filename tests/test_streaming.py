@@ -114,7 +114,7 @@ def test_streamed_examples_equal_the_batch_result(spark, arrive, output, action_
 
 @either_side
 def test_waiting_examples_are_released_once(arrive, output, monkeypatch, once_published):
-    monkeypatch.setattr(outputs, "MAX_PARTS", 2)
+    monkeypatch.setattr(outputs, "PARTS_PER_FOLD", 2)
     arrivals = [(0, 1, 0), (0, 2, 0), (0, 3, 0), (1, 1, 1), (2, 1, 1), (2, 1, 0), (3, 2, 1)]
     batches = defaultdict(list, {0: [example(99, "test", 1, user_id=3)]})
     for number, (batch, user, label) in enumerate(arrivals):
