@@ -58,7 +58,7 @@ class BroadcastScorer(Scorer):
     def _with_logit(self, encoded: DataFrame) -> DataFrame:
         shape, shared = self.architecture, self._weights
 
-        def logits(chunks: Iterator[pa.StructArray]) -> Iterator[pa.Array]:
+        def logits(chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
             (values,) = vectors.dense(shared.value, shape.size)
             weights = kernels.Weights(shape, values, values[shape.layer_starts[0] :].astype(float))
             for chunk in chunks:
