@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedforge.hours import TEST_HOURS, TRAIN_HOURS, Run
 from feedforge.jobs import ingest, log_upkeep, models, sets, winners
 from feedforge.model.architecture import SIDES
-from feedforge.model.training import DEFAULT_SETTINGS, TrainingSettings
+from feedforge.model.settings import DEFAULT_SETTINGS, TrainingSettings
 from feedforge.plans import examples, features, logs, scoring, training
 from feedforge.runtime import build_session
 from feedforge.schemas import ACTION_LOG, FEATURE_LOG
@@ -157,7 +157,9 @@ def _roots(args: Namespace) -> dict[str, str]:
 
 
 def _run(args: Namespace) -> Run:
-    return Run.plan(**{name: getattr(args, name) for name in inspect.signature(Run.plan).parameters})
+    return Run.plan(
+        **{name: getattr(args, name) for name in inspect.signature(Run.plan).parameters}
+    )
 
 
 def _settings(args: Namespace) -> TrainingSettings:

@@ -112,7 +112,9 @@ def linear_input(encoded: DataFrame, model: StoredModel, keep: Sequence[str]) ->
 def network_input(encoded: DataFrame, model: StoredModel, keep: Sequence[str]) -> DataFrame:
     """The dense network input as `features`: numbers, indicators and embeddings."""
     blocks = with_offsets(model.architecture.layout.indicators)
-    spans = ", ".join(f"struct({start} AS start, {block.width} AS width)" for block, start in blocks)
+    spans = ", ".join(
+        f"struct({start} AS start, {block.width} AS width)" for block, start in blocks
+    )
     before, after = _zeros("one - span.start"), _zeros("span.start + span.width - 1 - one")
     one_hot = f"IF(one = {UNSET}, {_zeros('span.width')}, concat({before}, array(1F), {after}))"
     indicators = f"flatten(zip_with(indicators, array({spans}), (one, span) -> {one_hot}))"
@@ -133,7 +135,9 @@ def linear_logits(encoded: DataFrame, model: StoredModel, row_id: str) -> DataFr
     END"""
     terms = (
         with_vectors(encoded, model, "linear_vector")
-        .selectExpr("*", f"posexplode(array({BIAS_SLOT}) || slots || {vector_slots}) AS (place, slot)")
+        .selectExpr(
+            "*", f"posexplode(array({BIAS_SLOT}) || slots || {vector_slots}) AS (place, slot)"
+        )
         .selectExpr(row_id, "bigint(slot) AS slot", f"{value} AS value")
     )
     weights = model.linear.where(f"slot BETWEEN {BIAS_SLOT} AND {layout.linear_width - 1}")

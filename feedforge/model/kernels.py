@@ -55,7 +55,8 @@ def adam_move(
     first, second = ADAM_DECAYS
     means += (1 - first) * (gradient - means)
     squares += (1 - second) * (gradient * gradient - squares)
-    return -rate / (1 - first**step) * means / (np.sqrt(squares / (1 - second**step)) + ADAM_EPSILON)
+    spread = np.sqrt(squares / (1 - second**step)) + ADAM_EPSILON
+    return -rate / (1 - first**step) * means / spread
 
 
 def network_activations(
@@ -94,10 +95,23 @@ def split_layers(architecture: Architecture, flat: np.ndarray) -> list[np.ndarra
     return [piece.reshape(shape) for piece, shape in zip(pieces, architecture.layer_shapes)]
 
 
+def embedding_cells(architecture: Architecture, buckets: Iterable[np.ndarray]) -> list[np.ndarray]:
+    """For each id feature's buckets, where their vectors lie within one side's embeddings."""
+    tables = zip(buckets, architecture.layout.embedded, architecture.table_starts)
+    return [start + rows[:, None] * f.width + np.arange(f.width) for rows, f, start in tables]
+
+
 class Weights:
-    """A model's flat parameter vector. Arithmetic follows the precision of `layer_values`."""
+    """A model's flat parameter vector.
+
+    `layer_values`, if given, take the place of the vector's layers and set the precision.
+    """
 
-    def __init__(self, architecture: Architecture, values: np.ndarray, layer_values: np.ndarray):
+    def __init__(
+        self, architecture: Architecture, values: np.ndarray, layer_values: np.ndarray | None = None
+    ):
+        if layer_values is None:
+            layer_values = values[architecture.layer_starts[0] :]
         self.architecture = architecture
         self.values = values
         self.precision = layer_values.dtype
@@ -106,18 +120,10 @@ class Weights:
         self.vector_weights = self.slot_weights[architecture.layout.first_embedding_slot :]
         self.linear_vectors = values[architecture.linear_vectors_start :]
         self.network_vectors = values[architecture.network_vectors_start :]
-        self._tables = list(zip(architecture.layout.embedded, architecture.table_starts))
-
-    def cells(self, buckets_by_feature: Iterable[np.ndarray]) -> list[np.ndarray]:
-        """Per id feature, where the values of its buckets' vectors lie in a side's embeddings."""
-        return [
-            start + buckets[:, None] * feature.width + np.arange(feature.width)
-            for buckets, (feature, start) in zip(buckets_by_feature, self._tables)
-        ]
 
     def forward(self, batch: Batch) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
         """Each row's logit and, for the gradient, its linear embeddings and the activations."""
-        cells = np.hstack(self.cells(batch["buckets"].T))
+        cells = np.hstack(embedding_cells(self.architecture, batch["buckets"].T))
         logits, linear_vectors, activations = np.zeros(len(cells), self.precision), None, []
         if self.architecture.has_linear:
             slots = batch["slots"]
@@ -155,12 +161,12 @@ class Weights:
             layer_gradients[0][:, : len(shape.layout.numbers)] = 0
         pulls = pull @ self.layers[0][:, -1 - shape.layout.embedding_width : -1]
         yield "network", shape.network_vectors_start + cells, np.bincount(owners, pulls.ravel())
-        yield "layers", slice(shape.layer_starts[0], None), np.concatenate(layer_gradients, None)
+        yield "network", slice(shape.layer_starts[0], None), np.concatenate(layer_gradients, None)
 
     def _distinct_cells(self, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The embedding cells that a batch reads, and for each read the index of its cell."""
         distinct, reads = zip(*(np.unique(column, return_inverse=True) for column in buckets.T))
-        cells = self.cells(distinct)
+        cells = embedding_cells(self.architecture, distinct)
         firsts = np.cumsum([0, *(table.size for table in cells)])
         owners = [
             first + read[:, None] * table.shape[1] + np.arange(table.shape[1])

@@ -22,7 +22,7 @@ from feedforge.runtime import checkpoint
 from feedforge.schemas import FEATURES
 
 # Rows per matrix product: few enough for the activations to stay in the processor's cache.
-CHUNK_ROWS = 512
+CHUNK_ROWS = 480
 
 
 class Scorer(ABC):
@@ -63,12 +63,21 @@ class BroadcastScorer(Scorer):
             weights = kernels.Weights(shape, values, values[shape.layer_starts[0] :].astype(float))
             for chunk in chunks:
                 batches = kernels.batches_of([pa.RecordBatch.from_struct_array(chunk)], CHUNK_ROWS)
-                yield pa.array(np.concatenate([weights.forward(batch)[0] for batch in batches]))
+                yield pa.array(np.concatenate([_logits(weights, batch) for batch in batches]))
 
         needed = [name for name in ENCODED_COLUMNS if name != "slots" or shape.has_linear]
         return encoded.withColumn("logit", F.arrow_udf(logits, "double")(F.struct(*needed)))
 
 
+def _logits(weights: kernels.Weights, batch: kernels.Batch) -> np.ndarray:
+    """Fills a short batch up, as a matrix product rounds its leftover rows differently.
+
+    Examples with equal features so get exactly equal scores, wherever they stand.
+    """
+    filled = {name: np.resize(rows, (CHUNK_ROWS, rows.shape[1])) for name, rows in batch.items()}
+    return weights.forward(filled)[0][: len(batch["buckets"])]
+
+
 class JoinScorer(Scorer):
     """Joins the examples to the embeddings and linear weights, and broadcasts only the layers."""
 

@@ -17,7 +17,7 @@ from feedforge.features.vocabularies import read_layout
 from feedforge.model.architecture import Architecture, require_broadcastable
 from feedforge.model.kernels import split_layers
 from feedforge.model.vectors import Sparse
-from feedforge.runtime import side_by_side, small_frame
+from feedforge.runtime import arrow_frame, side_by_side, small_frame
 from feedforge.schemas import TABLE_SCHEMAS
 from feedforge.sources.outputs import Draft, Version
 from feedforge.sources.tables import read_table
@@ -100,8 +100,8 @@ class StoredModel:
         linear = pa.table({"slot": used - 1, "weight": values[used]})
         return cls(
             architecture,
-            spark.createDataFrame(_embedding_rows(architecture, values)),
-            spark.createDataFrame(linear),
+            arrow_frame(spark, _embedding_rows(architecture, values)),
+            arrow_frame(spark, linear),
             layer_table(spark, architecture, values[architecture.layer_starts[0] :]),
         )
 

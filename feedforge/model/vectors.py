@@ -18,20 +18,24 @@ BLOCK_SCHEMA = "block INT, offsets BINARY, payload BINARY"
 _BLOCK_FIELDS = pa.schema({"block": pa.int32(), "offsets": pa.binary(), "payload": pa.binary()})
 
 
-def sparse(dense: np.ndarray) -> Sparse:
-    """The columns of a matrix that are not all zero."""
-    places = np.flatnonzero(dense.any(axis=0)).astype(np.int32)
-    return places, dense.take(places, axis=1)
+def sparse(matrix: np.ndarray, wanted: np.ndarray | None = None) -> Sparse:
+    """The columns of a matrix that the mask `wanted` selects; by default those not all zero."""
+    places = np.flatnonzero(matrix.any(axis=0) if wanted is None else wanted)
+    return places.astype(np.int32), matrix.take(places, axis=1)
 
 
-def dense(vector: Sparse, size: int) -> np.ndarray:
+def put(matrix: np.ndarray, vector: Sparse) -> np.ndarray:
+    """Write a vector's columns into the first rows of a matrix, and return the matrix."""
     places, values = vector
-    matrix = np.zeros((len(values), size), values.dtype)
     for row, row_values in zip(matrix, values):
         row[places] = row_values
     return matrix
 
 
+def dense(vector: Sparse, size: int) -> np.ndarray:
+    return put(np.zeros((len(vector[1]), size), vector[1].dtype), vector)
+
+
 def to_blocks(vector: Sparse) -> pa.RecordBatch:
     places, values = vector
     blocks = places // BLOCK_SIZE
@@ -42,18 +46,16 @@ def to_blocks(vector: Sparse) -> pa.RecordBatch:
     return pa.record_batch([blocks[starts].tolist(), offsets, payloads], schema=_BLOCK_FIELDS)
 
 
-def _unpack(blocks: pa.RecordBatch | pa.Table, dtype: type) -> Iterator[tuple]:
+def from_blocks(blocks: pa.RecordBatch | pa.Table, dtype: np.dtype) -> Iterator[Sparse]:
     for block, offsets, payload in zip(*blocks.columns):
         offsets = np.frombuffer(offsets.as_buffer(), np.uint16).astype(np.int64)
         values = np.frombuffer(payload.as_buffer(), dtype).reshape(-1, len(offsets))
-        yield block.as_py() * BLOCK_SIZE, offsets, values
+        yield block.as_py() * BLOCK_SIZE + offsets, values
 
 
-def add_blocks(total: np.ndarray, blocks: pa.Table) -> None:
-    """Add blocks of `total`'s type to that dense matrix."""
-    for start, offsets, values in _unpack(blocks, total.dtype):
-        for row, row_values in zip(total, values):
-            row[start + offsets] += row_values
+def _add(matrix: np.ndarray, places: np.ndarray, values: np.ndarray) -> None:
+    for row, row_values in zip(matrix, values):
+        row[places] += row_values
 
 
 def add_over_partitions(
@@ -62,19 +64,20 @@ def add_over_partitions(
     """Add `contribute(partition)` to `total` for every partition of `rows`, and return `total`."""
     depth, dtype = len(total), total.dtype
 
-    def emit(batches):
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield to_blocks(contribute(batches))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Double precision makes a sum of single-precision values all but independent of order.
         block_sum = np.zeros((depth, BLOCK_SIZE))
         for batch in batches:
-            for start, offsets, values in _unpack(batch, dtype):
-                for row, row_values in zip(block_sum, values):
-                    row[offsets] += row_values
+            start = batch["block"][0].as_py() * BLOCK_SIZE
+            for places, values in from_blocks(batch, dtype):
+                _add(block_sum, places - start, values)
         offsets, values = sparse(block_sum)
         yield to_blocks((start + offsets, values.astype(dtype)))
 
     sums = rows.mapInArrow(emit, BLOCK_SCHEMA).groupBy("block").applyInArrow(add_up, BLOCK_SCHEMA)
-    add_blocks(total, sums.toArrow())
+    for places, values in from_blocks(sums.toArrow(), dtype):
+        _add(total, places, values)
     return total

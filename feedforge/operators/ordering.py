@@ -20,7 +20,9 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataF
     A range sort numbers each partition by itself, and the partitions' sizes give their offsets.
     Range bounds are sampled anew whenever a sort is computed, so its result is checkpointed.
     """
-    placed = checkpoint(rows.orderBy(*order).selectExpr("*", "monotonically_increasing_id() AS _id"))
+    placed = checkpoint(
+        rows.orderBy(*order).selectExpr("*", "monotonically_increasing_id() AS _id")
+    )
     placed = placed.selectExpr("*", f"shiftright(_id, {_ROW_BITS}) AS _part")
     sizes = dict(sorted(placed.groupBy("_part").count().collect()))
     starts = zip(sizes, accumulate(sizes.values(), initial=0))

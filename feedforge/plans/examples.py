@@ -60,7 +60,9 @@ def keep_users_with_positives(spark: SparkSession, table_dir: str) -> DataFrame:
     return examples.keep_engaged_users(rows, "example_id")
 
 
-def build_sets_from_tables(spark: SparkSession, table_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
+def build_sets_from_tables(
+    spark: SparkSession, table_dir: str, run: Run = DEFAULT_RUN
+) -> DataFrame:
     """The point-in-time train and test sets of one run."""
     logs = read_parsed_logs(spark, table_dir)
     return sets.build_from_tables(*logs, scratch_folder(spark, "sets"), run).read(SETS)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedforge.features import encoding, profiles, vocabularies
 from feedforge.features.layout import CODE_FEATURES, CROSSES, ID_FEATURES, INDICATOR_NAMES, NUMBERS
-from feedforge.model.training import DEFAULT_SETTINGS
+from feedforge.model.settings import DEFAULT_SETTINGS
 from feedforge.operators import ordering
 from feedforge.runtime import scratch_folder
 from feedforge.schemas import PAIR
@@ -40,9 +40,11 @@ def vocabulary_indices(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def oov_bucket_indices(spark: SparkSession, table_dir: str, extra_buckets: int = 3) -> DataFrame:
-    """Vocabulary positions under which unlisted values share a few buckets instead of being lost."""
+    """Vocabulary positions, with a few shared buckets for the values that are not listed."""
     listed = vocabularies.read_layout(spark, table_dir).listed_features
-    return encoding.index_with_extra_buckets(_examples(spark, table_dir), listed, _ID, extra_buckets)
+    return encoding.index_with_extra_buckets(
+        _examples(spark, table_dir), listed, _ID, extra_buckets
+    )
 
 
 def identity_indices(spark: SparkSession, table_dir: str, fallback: int | None = -1) -> DataFrame:
@@ -66,7 +68,9 @@ def shuffle_examples(spark: SparkSession, table_dir: str, seed: int = 0) -> Data
 def epoch_batches(spark: SparkSession, table_dir: str) -> DataFrame:
     """The batch of each train example in each epoch, with shuffling off."""
     rows = _train(spark, table_dir).select("example_id", "label")
-    return ordering.cut_into_batches(rows, _ID, DEFAULT_SETTINGS.epochs, DEFAULT_SETTINGS.batch_size)
+    return ordering.cut_into_batches(
+        rows, _ID, DEFAULT_SETTINGS.epochs, DEFAULT_SETTINGS.batch_size
+    )
 
 
 def approx_distinct_keys(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -102,7 +106,9 @@ def vocabulary_coverage(spark: SparkSession, table_dir: str) -> DataFrame:
     return vocabularies.coverage(_examples(spark, table_dir), layout.indicators)
 
 
-def rebuild_vocabularies(spark: SparkSession, table_dir: str, output: str | None = None) -> DataFrame:
+def rebuild_vocabularies(
+    spark: SparkSession, table_dir: str, output: str | None = None
+) -> DataFrame:
     """Extend the vocabularies by the train set's new terms, and publish them at `output`."""
     lists = read_table(spark, table_dir, "vocabularies")
     terms = vocabularies.extend(lists, _train(spark, table_dir))

@@ -40,7 +40,8 @@ def encoded(rows: str = "examples", key: str = "example_id") -> str:
         JOIN blocks USING (feature) LEFT JOIN known USING (feature, term)
     ), hashed AS (
         SELECT *, (('0x' || md5(term)[:15])::BIGINT % buckets)::INT AS hash_bucket FROM (
-            SELECT row_key, unnest(['user_id', 'item_id', 'pub_id', 'song_id', 'artist_id']) AS feature,
+            SELECT row_key,
+                unnest(['user_id', 'item_id', 'pub_id', 'song_id', 'artist_id']) AS feature,
                 unnest([user_id, item_id, pub_id, song_id, artist_id]::TEXT[]) AS term,
                 unnest([200000, 100000, 100000, 20000, 20000]) AS buckets,
                 unnest([16, 16, 16, 10, 10]) AS width, unnest(range(5)) AS place
@@ -132,7 +133,8 @@ EXTENDED_VOCABULARIES = f"""{encoded()}, seen AS (
     WHERE split = 'train' AND term <> '' GROUP BY ALL
 )
 SELECT feature, term,
-    (row_number() OVER (PARTITION BY feature ORDER BY place NULLS LAST, term) - 1)::INT AS term_index,
+    (row_number() OVER (PARTITION BY feature ORDER BY place NULLS LAST, term) - 1)::INT
+        AS term_index,
     coalesce(holders, 0) AS train_rows, place IS NULL AS is_new
 FROM known FULL JOIN seen USING (feature, term)
 WHERE feature IN (SELECT feature FROM vocabularies)

@@ -108,8 +108,9 @@ UNION ALL
 SELECT 'feature_log', line_id, log_hour, line, reason FROM ({PARSED_FEATURE_LINES})
 """
 
-ACCEPTED_ACTIONS = f"SELECT * EXCLUDE (line, reason) FROM ({PARSED_ACTION_LINES}) WHERE reason IS NULL"
-ACCEPTED_FEATURES = f"SELECT * EXCLUDE (line, reason) FROM ({PARSED_FEATURE_LINES}) WHERE reason IS NULL"
+_ACCEPTED = "SELECT * EXCLUDE (line, reason) FROM ({}) WHERE reason IS NULL"
+ACCEPTED_ACTIONS = _ACCEPTED.format(PARSED_ACTION_LINES)
+ACCEPTED_FEATURES = _ACCEPTED.format(PARSED_FEATURE_LINES)
 REJECTED_LINES = f"SELECT * FROM ({LINE_VERDICTS}) WHERE reason IS NOT NULL"
 
 SNAPSHOT_DEFECTS_BY_HOUR = """

@@ -7,8 +7,10 @@ from feedforge.schemas import FEATURES, default_of
 
 def _layer(number: int, inputs: str) -> str:
     output = "bias + list_dot_product(weights::DOUBLE[], signal)"
+    if number < 4:
+        output = f"greatest({output}, 0)"
     return f"""
-    SELECT row_key, list({output if number == 4 else f'greatest({output}, 0)'} ORDER BY unit) AS signal
+    SELECT row_key, list({output} ORDER BY unit) AS signal
     FROM ({inputs}) JOIN model_layers ON layer = {number} GROUP BY row_key"""
 
 
@@ -36,7 +38,8 @@ def scored(rows: str = "examples", key: str = "example_id") -> str:
             || [list_contains(ones, place)::DOUBLE FOR place IN range(331)]
             || network_values::DOUBLE[] AS signal
         FROM filled JOIN embedded USING (row_key)
-        JOIN (SELECT row_key, list(start + place) AS ones FROM categories GROUP BY ALL) USING (row_key)
+        JOIN (SELECT row_key, list(start + place) AS ones FROM categories GROUP BY ALL)
+            USING (row_key)
     ), linear_side AS (
         SELECT row_key, coalesce(sum(weight::DOUBLE * amount::DOUBLE), 0)
                 + coalesce((SELECT weight FROM model_linear WHERE slot = -1), 0) AS linear_logit,
@@ -48,7 +51,8 @@ def scored(rows: str = "examples", key: str = "example_id") -> str:
     ), scored AS (
         SELECT filled.*, linear_logit + network_logit AS logit, round(logit, 8) AS score,
             1 / (1 + exp(least(-logit, 700))) AS probability,
-            -ln(least(greatest(IF(label = 1, probability, 1 - probability), 1e-7), 1 - 1e-7)) AS loss
+            -ln(least(greatest(IF(label = 1, probability, 1 - probability), 1e-7), 1 - 1e-7))
+                AS loss
         FROM filled JOIN linear_side USING (row_key) JOIN network_side USING (row_key)
     )"""
 
@@ -89,7 +93,9 @@ SELECT example_id, label, signal::FLOAT[] AS features
 FROM filled JOIN network_inputs USING (row_key)
 """
 
-LINEAR_LOGITS = f"{scored()} SELECT row_key AS example_id, linear_logit, cross_logit FROM linear_side"
+LINEAR_LOGITS = f"""{scored()}
+SELECT row_key AS example_id, linear_logit, cross_logit FROM linear_side
+"""
 
 NETWORK_LOGITS = f"{scored()} SELECT row_key AS example_id, network_logit FROM network_side"
 

@@ -9,12 +9,13 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+ARROW_BYTES_PER_PARTITION = 4 * 2**20
 
 
 def build_session(app_name: str = "feedforge") -> SparkSession:
@@ -62,6 +63,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def broadcast(spark: SparkSession, value: object) -> Iterator[Broadcast]:
+    """Keep a value on the executors for the length of a `with` block."""
+    shared = spark.sparkContext.broadcast(value)
+    try:
+        yield shared
+    finally:
+        shared.destroy()
+
+
 def use_all_cores(scan: DataFrame, row_id: str) -> DataFrame:
     """Spread a small scan ahead of costly per-row work. A scan with enough splits is untouched."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
@@ -77,6 +88,11 @@ def small_frame(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def arrow_frame(spark: SparkSession, table: pa.Table) -> DataFrame:
+    """A DataFrame of an Arrow table, in no more partitions than its size calls for."""
+    return spark.createDataFrame(table).coalesce(1 + table.nbytes // ARROW_BYTES_PER_PARTITION)
+
+
 def side_by_side(spark: SparkSession, work: Callable, items: Sequence, at_once: int = 4) -> list:
     """Submit the Spark jobs of `work(item)` for several items at the same time."""
     with ThreadPoolExecutor(max_workers=at_once) as pool:

@@ -52,7 +52,9 @@ def follow_item_counters(lines: DataFrame, output: str, every: str | None = None
 
     def per_snapshot(snapshots: DataFrame) -> DataFrame:
         counters = [f"{FEATURE_SOURCES[name]} AS {name}" for name in COUNTERS]
-        return snapshots.selectExpr("item_id", "line_id", "feature_ts", *counters, "1L AS snapshots")
+        return snapshots.selectExpr(
+            "item_id", "line_id", "feature_ts", *counters, "1L AS snapshots"
+        )
 
     def newest(rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, ["item_id"], tie_break="line_id", totals=["snapshots"])

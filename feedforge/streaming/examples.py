@@ -88,7 +88,9 @@ def _build(draft: Draft, hours: Sequence[str]) -> None:
         chosen = hours[start : start + HOURS_PER_PASS]
         first = parse_hour(chosen[0]) - (SNAPSHOT_HOURS - 1) * HOUR
         reach = [format_hour(hour) for hour in HourWindow(first, parse_hour(chosen[-1])).hours]
-        built = _examples_of(_buffered(draft, _WINNERS, chosen), _buffered(draft, _SNAPSHOTS, reach))
+        built = _examples_of(
+            _buffered(draft, _WINNERS, chosen), _buffered(draft, _SNAPSHOTS, reach)
+        )
         draft.replace_partitions("examples", built, "hour", ["hour"], covered=chosen)
     draft.notes["due"] = sorted(set(draft.notes["due"]) - set(hours))
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from feedforge.model.scoring import scorer_for
+from feedforge.model.settings import DEFAULT_SETTINGS, TrainingSettings
+from feedforge.model.shards import sharded
 from feedforge.model.stored import StoredModel
-from feedforge.model.training import DEFAULT_SETTINGS, Trainer, TrainingSettings, sharded
+from feedforge.model.training import Trainer
 from feedforge.operators.snapshots import FIRST_DEFECT, flatten
 from feedforge.runtime import cached, use_all_cores
 from feedforge.sources.outputs import Draft, OutputFolder
@@ -45,8 +47,8 @@ def follow_with_training(
     No score has seen its own label, so the scores measure the model as it would have served. Each
     batch publishes a model version with its optimizer state, from which a restart goes on.
     """
-    trainer = Trainer.from_model(model, settings)
     saved = OutputFolder(examples.sparkSession, output).current()
+    trainer = Trainer.from_model(StoredModel.load(saved) if saved.number else model, settings)
     if saved.number:
         trainer.restore(saved)
 

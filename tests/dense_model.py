@@ -46,8 +46,12 @@ def logit_of(row: tuple, values: np.ndarray) -> float:
         for cross in layout.crosses
     ]
     indicators, linear_vectors = one_hot(layout.indicators), embeddings(SHAPE.linear_vectors_start)
-    linear = np.concatenate([[1], one_hot(layout.linear_blocks), *crosses, indicators, linear_vectors])
-    signal = [*(raw[n] for n in layout.numbers), *indicators, *embeddings(SHAPE.network_vectors_start)]
+    linear = np.concatenate(
+        [[1], one_hot(layout.linear_blocks), *crosses, indicators, linear_vectors]
+    )
+    signal = [
+        *(raw[n] for n in layout.numbers), *indicators, *embeddings(SHAPE.network_vectors_start)
+    ]
     for start, shape in zip(SHAPE.layer_starts, SHAPE.layer_shapes):
         output = values[start : start + shape[0] * shape[1]].reshape(shape) @ np.append(signal, 1)
         signal = np.maximum(output, 0)

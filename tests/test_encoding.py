@@ -17,7 +17,9 @@ def examples_with(spark, name, values):
 
 def test_the_engagement_layout_has_its_widths_and_survives_saving(spark, table_dir):
     layout = vocabularies.read_layout(spark, table_dir)
-    assert (layout.indicator_width, layout.network_width, layout.linear_width) == (331, 404, 850_425)
+    assert (layout.indicator_width, layout.network_width, layout.linear_width) == (
+        331, 404, 850_425
+    )
     assert FeatureLayout.from_dict(json.loads(json.dumps(layout.to_dict()))) == layout
 
 
@@ -62,25 +64,36 @@ def test_unlisted_terms_share_the_extra_buckets(spark, extra_buckets, spare_plac
 def test_listed_terms_keep_their_index_beside_the_extra_buckets(spark, table_dir):
     indexed = features.oov_bucket_indices(spark, table_dir).where("feature = 'user_country'")
     plain = features.vocabulary_indices(spark, table_dir).select(*ID, "user_country_index")
-    assert tuples(indexed.selectExpr(*ID, "IF(final_index < 151, final_index, -1)")) == tuples(plain)
+    assert tuples(
+        indexed.selectExpr(*ID, "IF(final_index < 151, final_index, -1)")
+    ) == tuples(plain)
 
 
 @pytest.mark.parametrize(
     "query, hashed",
-    [(features.hash_id_buckets, features.ID_FEATURES), (features.feature_crosses, features.CROSSES)],
+    [
+        (features.hash_id_buckets, features.ID_FEATURES),
+        (features.feature_crosses, features.CROSSES),
+    ],
 )
-def test_a_bucket_depends_on_the_value_alone_and_buckets_fill_evenly(spark, table_dir, query, hashed):
+def test_a_bucket_depends_on_the_value_alone_and_buckets_fill_evenly(
+    spark, table_dir, query, hashed
+):
     distinct = tuples(query(spark, table_dir).drop(*ID).distinct())
     assert len({row[:-1] for row in distinct}) == len(distinct)
     for key in hashed:
         buckets = [row[-1] for row in distinct if row[0] == key.name]
         assert 0 <= min(buckets) and max(buckets) < key.buckets
-        assert len(set(buckets)) >= 0.95 * key.buckets * -math.expm1(-len(buckets) / key.buckets) - 2
+        assert len(set(buckets)) >= 0.95 * key.buckets * -math.expm1(
+            -len(buckets) / key.buckets
+        ) - 2
 
 
 def test_extended_vocabularies_keep_old_indices_and_sort_new_terms(spark, monkeypatch):
     lists = table(spark, "vocabularies", VOCABULARIES.items())
-    terms = vocabularies.extend(lists, examples_with(spark, "grade", ["é", "a", "C", "", None, "Z"]))
+    terms = vocabularies.extend(
+        lists, examples_with(spark, "grade", ["é", "a", "C", "", None, "Z"])
+    )
     rebuilt = dict(vocabularies.as_lists(terms).collect())
     assert rebuilt["grade"] == ["A", "B", "C", "Z", "a", "é"]
     assert rebuilt["song_src"] == ["-1", "10", "2", "0"]

@@ -46,7 +46,9 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark, table_dir, example
 
 def test_a_quantile_beyond_the_precision_of_doubles_is_still_a_real_value(spark):
     rows = table(spark, "examples", [example(n, like_num=2**62 + 1) for n in range(3)])
-    assert tuples(profiles.numeric_quantiles(rows, ["like_num"], [50]), "estimate") == [(2**62 + 1,)]
+    assert tuples(profiles.numeric_quantiles(rows, ["like_num"], [50]), "estimate") == [
+        (2**62 + 1,)
+    ]
 
 
 def test_window_reach_is_within_five_percent(spark, table_dir):

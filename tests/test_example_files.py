@@ -8,7 +8,9 @@ from feedforge.schemas import EXAMPLE_COLUMNS
 from feedforge.sources.example_files import SETS, example_line, parse_example_lines, read_sets
 from tests.builders import example, in_order, table, tuples
 
-AWKWARD = ["a,b", 'say "hi"', '"', " padded ", "back\\", '\\"', "NA", "null", "#", "日本", "", "x" * 9000]
+AWKWARD = [
+    "a,b", 'say "hi"', '"', " padded ", "back\\", '\\"', "NA", "null", "#", "日本", "", "x" * 9000
+]
 
 
 def csv_line(**fields: str) -> str:

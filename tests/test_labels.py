@@ -25,7 +25,9 @@ def test_each_kind_of_action_gets_its_label_or_is_dropped(spark):
         ("duration", None, 5.0, None),
         ("duration", 200.0, None, None),
     ]
-    rows = [action(1, n, name, 10, length, played) for n, (name, length, played, _) in enumerate(cases)]
+    rows = [
+        action(1, n, name, 10, length, played) for n, (name, length, played, _) in enumerate(cases)
+    ]
     found = dict(tuples(labelled(spark, rows), "item_id", "label"))
     assert [found.get(n) for n in range(len(cases))] == [case[-1] for case in cases]
 

@@ -42,7 +42,9 @@ def test_coverage_counts_every_line_and_reports_gaps(spark, roots):
     write_hour(roots[ACTION_LOG], ACTION_LOG, 2, [])
     write_hour(roots[ACTION_LOG], ACTION_LOG, 3, ["outside"])
     found = tuples(log_upkeep.hour_coverage(spark, roots, HourWindow(hour(1), hour(2))))
-    assert found[0] == (ACTION_LOG, "2024022923", "dt=20240229/2024022923-action_log.log.gz", 3, False)
+    assert found[0] == (
+        ACTION_LOG, "2024022923", "dt=20240229/2024022923-action_log.log.gz", 3, False
+    )
     assert [row[3:] for row in found[1:]] == [(0, True)] * 3
 
 

@@ -6,7 +6,9 @@ from tests.builders import tuples
 
 
 def test_rows_are_numbered_without_gaps_however_their_keys_cluster(spark):
-    rows = spark.range(5000, numPartitions=7).selectExpr(f"IF(id % 9 = 0, -id, id + {2**60}) AS key")
+    rows = spark.range(5000, numPartitions=7).selectExpr(
+        f"IF(id % 9 = 0, -id, id + {2**60}) AS key"
+    )
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     try:
         numbered, count = ordering.number_rows(rows, ["key"], "rank")

@@ -57,7 +57,10 @@ def test_the_scoring_job_reads_a_saved_model_and_replaces_its_table(spark, model
     "part, damage",
     [
         ("layers", lambda rows: rows.where("unit != 3")),
-        ("layers", lambda rows: rows.selectExpr("layer", "unit", "bias", "slice(weights, 1, 8) weights")),
+        (
+            "layers",
+            lambda rows: rows.selectExpr("layer", "unit", "bias", "slice(weights, 1, 8) weights"),
+        ),
         ("linear", lambda rows: rows.selectExpr("slot * 2 AS slot", "weight")),
         ("embeddings", lambda rows: rows.union(rows.limit(1))),
         ("embeddings", lambda rows: rows.replace("song_id", "album_id")),

@@ -57,14 +57,20 @@ def test_label_counts_count_each_line_once(spark, tmp_path, output, once_publish
     stream = stream_hourly_log(spark, root, ACTION_LOG, files_per_batch=1)
     with stopped(1, once_published):
         counters.follow_label_counts(stream, output)
-    assert tuples(counters.follow_label_counts(stream, output)) == [(-3600, 1, 0, 1), (start, 4, 2, 2)]
+    assert tuples(counters.follow_label_counts(stream, output)) == [
+        (-3600, 1, 0, 1), (start, 4, 2, 2)
+    ]
     assert tuples(OutputFolder(spark, output).current().read(QUARANTINE), "line") == [("noise",)]
 
 
-def test_item_counters_come_from_the_newest_line_even_if_older_ones_arrive_later(spark, tmp_path, output):
+def test_item_counters_come_from_the_newest_line_even_if_older_ones_arrive_later(
+    spark, tmp_path, output
+):
     root = str(tmp_path / "log")
     for at, lines in [(1, [(1, 20, 5), (1, 20, None), (2, 10, 3)]), (0, [(1, 20, 9), (2, 11, 4)])]:
-        builders.write_hour(root, FEATURE_LOG, at, [builders.feature_line(7, *line) for line in lines])
+        builders.write_hour(
+            root, FEATURE_LOG, at, [builders.feature_line(7, *line) for line in lines]
+        )
         stored = counters.follow_item_counters(stream_hourly_log(spark, root, FEATURE_LOG), output)
     assert tuples(stored, "item_id", "like_num", "snapshots") == [(1, 0, 3), (2, 4, 2)]
 
@@ -77,7 +83,9 @@ def test_winners_start_empty_and_never_fall_back_to_a_negative(arrive, output):
 
 
 @pytest.mark.parametrize("action_batches, snapshot_batches", [(2, 3), (3, 1)])
-def test_streamed_examples_equal_the_batch_result(spark, arrive, output, action_batches, snapshot_batches):
+def test_streamed_examples_equal_the_batch_result(
+    spark, arrive, output, action_batches, snapshot_batches
+):
     dice = random.Random(5)
     hours = sorted(dice.choices([0, 1, 2, 24, 25, 26], k=120))
     actions = [
@@ -140,13 +148,19 @@ def test_streamed_scores_equal_batch_scores(spark, arrive, model, output):
     assert tuples(invalid, "snapshot_id", "defect") == [(2, "no_song_info")]
 
 
-def test_online_training_scores_before_it_learns_and_survives_a_stop(spark, arrive, model, tmp_path):
+def test_online_training_scores_before_it_learns_and_survives_a_stop(
+    spark, arrive, model, tmp_path
+):
     rows = [example(n, label=1, user_id=5) for n in range(3)]
     stream = arrive("examples", *([row] for row in rows))
     with stopped(after_versions=1):
         models.follow_with_training(stream, model, str(tmp_path / "stopped"))
     resumed, unbroken = (
-        tuples(models.follow_with_training(stream, model, str(tmp_path / name)), "example_id", "probability")
+        tuples(
+            models.follow_with_training(stream, model, str(tmp_path / name)),
+            "example_id",
+            "probability",
+        )
         for name in ("stopped", "unbroken")
     )
     assert resumed == unbroken

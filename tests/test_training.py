@@ -6,8 +6,10 @@ import pytest
 from feedforge.features.encoding import encode
 from feedforge.model import kernels, vectors
 from feedforge.model.scoring import scorer_for
+from feedforge.model.settings import TrainingSettings
+from feedforge.model.shards import sharded
 from feedforge.model.stored import StoredModel
-from feedforge.model.training import Trainer, TrainingSettings, sharded, train
+from feedforge.model.training import Trainer, train
 from feedforge.operators.metrics import overall_quality
 from feedforge.sources.outputs import OutputFolder
 from tests import dense_model
@@ -31,7 +33,7 @@ def test_gradients_match_finite_differences(spark):
     encoded = encode(table(spark, "examples", rows), shape.layout, ["label"]).toArrow()
     (batch,) = kernels.batches_of(encoded.to_batches(), len(rows))
     gradient = np.zeros(shape.size)
-    weights = kernels.Weights(shape, values, values[shape.layer_starts[0] :])
+    weights = kernels.Weights(shape, values)
     for _, places, piece in weights.gradients(batch):
         gradient[places] += piece
 
