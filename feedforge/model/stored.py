@@ -5,6 +5,7 @@ A bucket or slot without a row is zero, and slot -1 is the bias.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
@@ -69,22 +70,17 @@ class StoredModel:
 
     def check_shapes(self) -> None:
         """Fail unless every row has a place of its own in the model and no unit is missing."""
-        counts = self._placed_rows.groupBy("source").agg(
-            F.expr("count(*)"), F.expr("count(DISTINCT start)")
-        )
-        found = {source: (rows, placed) for source, rows, placed in counts.collect()}
-        for source, (rows, placed) in found.items():
-            if rows != placed:
-                raise ModelShapeError(f"{source} has rows that repeat or don't fit the layout")
-        units = sum(units for units, _ in self.architecture.layer_shapes)
-        if found.get("model_layers", (0, 0))[0] != units:
-            raise ModelShapeError(f"model_layers does not have all of its {units} units")
+        counts = [F.expr("count(*)"), F.expr("count(DISTINCT start)")]
+        self._check_counts(self._placed_rows.groupBy("source").agg(*counts).collect())
 
     def collect_weights(self) -> Sparse:
-        """The checked tables as one vector. A model above the broadcast limit is refused."""
+        """The tables as one vector, checked like `check_shapes`. An oversized model is refused."""
         require_broadcastable(self.architecture.size, "the model")
-        self.check_shapes()
-        rows = self._placed_rows.select("start", "entries").toArrow()
+        if self._placed_rows.count() > self.architecture.size:
+            raise ModelShapeError("the model's tables have more rows than it has parameters")
+        rows = self._placed_rows.toArrow()
+        counts = rows.group_by("source").aggregate([([], "count_all"), ("start", "count_distinct")])
+        self._check_counts(row.values() for row in counts.to_pylist())
         entries = rows["entries"].combine_chunks()
         lengths = entries.value_lengths().to_numpy()
         values = entries.flatten().to_numpy()
@@ -105,6 +101,17 @@ class StoredModel:
             layer_table(spark, architecture, values[architecture.layer_starts[0] :]),
         )
 
+    def _check_counts(self, counts: Iterable) -> None:
+        """`counts` has each table's name, its rows, and the distinct places that they take."""
+        units = 0
+        for table, rows, places in counts:
+            if rows != places:
+                raise ModelShapeError(f"{table} has rows that repeat or don't fit the layout")
+            if table == "model_layers":
+                units = rows
+        if units != sum(height for height, _ in self.architecture.layer_shapes):
+            raise ModelShapeError("model_layers lacks some of its units")
+
     @cached_property
     def _placed_rows(self) -> DataFrame:
         """Every row's `entries` and their `start` in the flat vector; null if it has no place."""
