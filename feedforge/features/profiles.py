@@ -16,7 +16,9 @@ from feedforge.operators.totals import total_for_each
 from feedforge.schemas import SPLITS
 
 # Quantiles are off by at most this inverse share of the rows.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 2_000
+# About the most sketches that one task is given to merge, however many files the table has.
+SKETCHES_PER_MERGE = 2_000
 _EXACT_DOUBLES = 2**53
 
 
@@ -25,10 +27,17 @@ def distinct_keys(examples: DataFrame, hashed: Sequence[Embedded | Cross]) -> Da
     sketches = [F.expr(f"{distinct_sketch(*key.columns)} AS {key.name}") for key in hashed]
     rows = ", ".join(
         f"struct('{key.name}' AS feature, {key.buckets} AS buckets,"
-        f" hll_sketch_estimate({key.name}) AS distinct_estimate)"
+        f" hll_sketch_estimate(hll_union_agg({key.name})) AS distinct_estimate)"
         for key in hashed
     )
-    return with_defaults(examples).agg(*sketches).selectExpr(f"inline(array({rows}))")
+    return (
+        with_defaults(examples)
+        .selectExpr("*", f"spark_partition_id() DIV {SKETCHES_PER_MERGE} AS merge")
+        .groupBy("merge")
+        .agg(*sketches)
+        .selectExpr(f"array({rows}) AS report")
+        .selectExpr("inline(report)")
+    )
 
 
 def hash_collisions(examples: DataFrame, hashed: Sequence[Embedded | Cross]) -> DataFrame:
@@ -75,6 +84,7 @@ def numeric_quantiles(examples: DataFrame, names: Sequence[str], pcts: Sequence[
     )
     estimates = (
         with_defaults(examples)
+        .coalesce(max(SKETCHES_PER_MERGE, examples.sparkSession.sparkContext.defaultParallelism))
         .groupBy("split")
         .agg(F.expr("count(*) AS row_count"), F.expr(f"array({sketched}) AS features"))
         .selectExpr("split", "row_count", "inline(features)")

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 Sparse = tuple[np.ndarray, np.ndarray]
 
 BLOCK_SIZE = 2**16
+# With more partitions than this, blocks are added up in two stages.
+VECTORS_PER_SUM = 128
 BLOCK_SCHEMA = "block INT, offsets BINARY, payload BINARY"
 _BLOCK_FIELDS = pa.schema({"block": pa.int32(), "offsets": pa.binary(), "payload": pa.binary()})
 
@@ -47,7 +49,7 @@ def to_blocks(vector: Sparse) -> pa.RecordBatch:
 
 
 def from_blocks(blocks: pa.RecordBatch | pa.Table, dtype: np.dtype) -> Iterator[Sparse]:
-    for block, offsets, payload in zip(*blocks.columns):
+    for block, offsets, payload in zip(*blocks.select(_BLOCK_FIELDS.names).columns):
         offsets = np.frombuffer(offsets.as_buffer(), np.uint16).astype(np.int64)
         values = np.frombuffer(payload.as_buffer(), dtype).reshape(-1, len(offsets))
         yield block.as_py() * BLOCK_SIZE + offsets, values
@@ -59,9 +61,12 @@ def _add(matrix: np.ndarray, places: np.ndarray, values: np.ndarray) -> None:
 
 
 def add_over_partitions(
-    total: np.ndarray, rows: DataFrame, contribute: Callable[[Iterator[pa.RecordBatch]], Sparse]
+    total: np.ndarray,
+    rows: DataFrame,
+    partitions: int,
+    contribute: Callable[[Iterator[pa.RecordBatch]], Sparse],
 ) -> np.ndarray:
-    """Add `contribute(partition)` to `total` for every partition of `rows`, and return `total`."""
+    """Add `contribute(partition)` to `total` for each of the `partitions` of `rows`."""
     depth, dtype = len(total), total.dtype
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,7 +82,11 @@ def add_over_partitions(
         offsets, values = sparse(block_sum)
         yield to_blocks((start + offsets, values.astype(dtype)))
 
-    sums = rows.mapInArrow(emit, BLOCK_SCHEMA).groupBy("block").applyInArrow(add_up, BLOCK_SCHEMA)
+    blocks = rows.mapInArrow(emit, BLOCK_SCHEMA)
+    if partitions > VECTORS_PER_SUM:
+        grouped = blocks.selectExpr("*", f"spark_partition_id() DIV {VECTORS_PER_SUM} AS team")
+        blocks = grouped.groupBy("block", "team").applyInArrow(add_up, BLOCK_SCHEMA)
+    sums = blocks.groupBy("block").applyInArrow(add_up, BLOCK_SCHEMA)
     for places, values in from_blocks(sums.toArrow(), dtype):
         _add(total, places, values)
     return total

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import reduce
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from feedforge.functions.hashing import joined_key
 from feedforge.functions.sketches import distinct_sketch
 from feedforge.functions.times import hours_since_epoch, whole_hours
 from feedforge.operators.snapshots import DEFECTS, IS_VALID
+from feedforge.runtime import checkpoint
 from feedforge.schemas import PAIR
 
 KEY_KINDS = {"user": ("user_id",), "item": ("item_id",), "pair": PAIR}
+_FREQUENT_FIELDS = pa.schema({"kind": pa.string(), "key_text": pa.string(), "rows": pa.int64()})
 
 
 def snapshot_defects(snapshots: DataFrame) -> DataFrame:
@@ -51,34 +55,34 @@ def lateness(logs: Mapping[str, tuple[DataFrame, str]], longest: int = 25) -> Da
     return counts.selectExpr("*", f"{so_far} / {in_all} AS cumulative_share")
 
 
-def heavy_keys(actions: DataFrame, min_share: float) -> DataFrame:
-    """The users, items and pairs that hold at least `min_share` of the rows that have their ids.
+def heavy_keys(actions: DataFrame, min_share: float, error: float) -> DataFrame:
+    """The users, items and pairs that hold `min_share` or more of the rows that have their ids.
 
-    A frequent-items summary of fixed size names at most 2 / `min_share` candidates of each kind,
-    and misses no heavy key. A second pass counts only those, so the long tail is never shuffled.
+    Each batch of rows passes on only the keys that hold at least the share `error` of it, so the
+    long tail is never shuffled, and an estimate is too low by less than that share of all rows.
+    Keys within `error` below `min_share` may be reported too.
     """
-    keys = {
-        kind: f"IF({' OR '.join(f'{c} IS NULL' for c in columns)}, NULL, {joined_key(*columns)})"
-        for kind, columns in KEY_KINDS.items()
-    }
-    keyed = actions.selectExpr(*(f"{sql} AS {kind}_key" for kind, sql in keys.items()))
-    totals = keyed.selectExpr(*(f"count({name})" for name in keyed.columns)).first()
-    summaries = ", ".join(
-        f"struct('{kind}' AS kind, {total}L AS total_rows, {kind}_key_freqItems AS found)"
-        for kind, total in zip(keys, totals)
-    )
-    candidates = (
-        keyed.freqItems(keyed.columns, support=min_share / 2)
-        .selectExpr(f"inline(array({summaries}))")
-        .selectExpr("kind", "explode(found) AS key_text", "total_rows")
+
+    def frequent_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for kind, ids in KEY_KINDS.items():
+                keys = pa.table(batch.select(ids)).drop_null()
+                counts = keys.group_by(list(ids), use_threads=False).aggregate([([], "count_all")])
+                kept = counts.filter(pc.field("count_all") >= error * len(keys)).to_pylist()
+                # A row without a key carries the batch's total.
+                texts = [None, *("|".join(str(row[name]) for name in ids) for row in kept)]
+                rows = [len(keys), *(row["count_all"] for row in kept)]
+                yield pa.record_batch([[kind] * len(rows), texts, rows], schema=_FREQUENT_FIELDS)
+
+    frequent = actions.select(*PAIR).mapInArrow(
+        frequent_in_batches, from_arrow_schema(_FREQUENT_FIELDS)
     )
-    each_kind = ", ".join(f"struct('{kind}' AS kind, {kind}_key AS key_text)" for kind in keys)
+    counts = checkpoint(frequent.groupBy("kind", "key_text").agg(F.expr("sum(rows) AS rows")))
+    totals = counts.where("key_text IS NULL").selectExpr("kind", "rows AS total_rows")
     return (
-        keyed.selectExpr(f"inline(array({each_kind}))")
-        .join(F.broadcast(candidates), ["kind", "key_text"])
-        .groupBy("kind", "key_text", "total_rows")
-        .agg(F.expr("count(*) AS rows_estimate"))
-        .where(f"rows_estimate >= total_rows * {min_share}D")
+        counts.join(F.broadcast(totals), "kind")
+        .where(f"key_text IS NOT NULL AND rows >= total_rows * {min_share - error}D")
+        .selectExpr("kind", "key_text", "total_rows", "rows AS rows_estimate")
     )
 
 

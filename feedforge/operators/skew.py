@@ -5,15 +5,12 @@ A sample only decides how rows are spread over tasks. Results never depend on it
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedforge.runtime import small_frame
-
 SALT = "_salt"
 SAMPLE_FRACTION = 0.01
 # Below this many sampled rows a key is too small to matter, whatever its share.
@@ -38,19 +35,15 @@ class HotKeys:
         spark, keys = rows.sparkSession, list(keys)
         pieces = PIECES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
         sample = rows.select(*keys).dropna().sample(SAMPLE_FRACTION, seed=0)
-        counts = sample.groupingSets([keys, []], *keys).agg(F.expr("count(*) AS _rows"))
-        largest = counts.orderBy("_rows", ascending=False).take(pieces + 1)
-        # The grand total, whose keys are null, is among the largest counts.
-        piece = max((row[-1] for row in largest), default=0) / pieces
-        hot = [
-            (*key, math.ceil(count / piece))
-            for *key, count in largest
-            if key[0] is not None and count > max(piece, MIN_SAMPLED_ROWS)
-        ]
-        if not hot:
-            return cls(keys, None)
-        schema = ", ".join(f"{name} {kind}" for name, kind in [*sample.dtypes, ("_ways", "INT")])
-        return cls(keys, F.broadcast(small_frame(spark, hot, schema)))
+        counts = sample.groupBy(*keys).count()
+        hot = (
+            counts.where(f"count > {MIN_SAMPLED_ROWS}")
+            .withColumn("_total", counts.selectExpr("sum(count)").scalar())
+            .selectExpr(*keys, f"int(ceil(count / _total * {pieces})) AS _ways")
+            .where("_ways > 1")
+            .toArrow()
+        )
+        return cls(keys, F.broadcast(spark.createDataFrame(hot)) if len(hot) else None)
 
     def __bool__(self) -> bool:
         return self.table is not None

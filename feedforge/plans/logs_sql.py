@@ -143,16 +143,3 @@ SELECT *, sum(row_count) OVER (PARTITION BY log_name ORDER BY hours_late)
     / sum(row_count) OVER (PARTITION BY log_name) AS cumulative_share
 FROM counted
 """
-
-HEAVY_KEYS = """
-WITH keyed AS (
-    UNPIVOT (
-        SELECT user_id::TEXT AS "user", item_id::TEXT AS item, user_id || '|' || item_id AS pair
-        FROM interactions)
-    ON COLUMNS(*) INTO NAME kind VALUE key_text
-)
-SELECT kind, key_text, (sum(count(*)) OVER (PARTITION BY kind))::BIGINT AS total_rows,
-    count(*) AS rows_estimate
-FROM keyed GROUP BY kind, key_text
-QUALIFY rows_estimate >= total_rows * 0.0015::DOUBLE
-"""

@@ -52,6 +52,7 @@ def read_sets(version: Version) -> DataFrame:
         folder,
         schema=f"{EXAMPLE_SCHEMA}, split STRING",
         escape='"',
+        charToEscapeQuoteEscaping='"',
         multiLine=True,
         lineSep="\n",
         mode="FAILFAST",

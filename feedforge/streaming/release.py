@@ -22,16 +22,16 @@ def follow_engaged_users(examples: DataFrame, output: str, every: str | None = N
 
 
 def _release(batch: DataFrame, draft: Draft) -> None:
-    with cached(batch):
-        draft.declare("engaged", batch.select(*_USER))
-        draft.declare("waiting", batch)
-        positive = batch.where("label = 1").select(*_USER).distinct()
-        first_time = positive.join(draft.read("engaged"), _USER, "left_anti")
-        newly_engaged = draft.read("engaged", [draft.append("engaged", first_time)])
+    draft.declare("engaged", batch.select(*_USER))
+    draft.declare("waiting", batch)
+    positive = batch.where("label = 1").select(*_USER).distinct()
+    first_time = positive.join(draft.read("engaged"), _USER, "left_anti")
+    with cached(batch), cached(first_time) as newly_engaged:
+        draft.upsert("engaged", newly_engaged, lambda users: users)
         engaged = draft.read("engaged")
 
         # A user is newly engaged in one batch only, so a waiting row is released only once, even
-        # though it stays in `waiting` until that table is next folded.
+        # though it stays in `waiting` until its part of that table is next folded.
         woken = salted_join(draft.read("waiting"), newly_engaged, _USER, "left_semi", "example_id")
         hot = HotKeys.find(batch, _USER)
         passing = hot.join(batch, engaged, "left_semi", "example_id")

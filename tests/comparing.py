@@ -1,4 +1,4 @@
-"""Comparing a DataFrame with the result of DuckDB SQL over the same tables."""
+"""Judging a DataFrame: against DuckDB SQL over the same tables, or by its AUC."""
 
 import math
 from pathlib import Path
@@ -37,7 +37,8 @@ def _in_order(table: pa.Table) -> list[dict]:
 
 def _close(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)
+        both_nan = math.isnan(left) and math.isnan(right)
+        return both_nan or math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)
     return left == right
 
 
@@ -47,3 +48,10 @@ def assert_matches_sql(result: DataFrame, sql: str, table_dir: str) -> None:
     assert found.num_rows == expected.num_rows
     for left, right in zip(_in_order(found), _in_order(expected)):
         assert all(map(_close, left.values(), right.values())), f"{left} != {right}"
+
+
+def auc(rows: DataFrame, score: str = "probability") -> float:
+    """By the rank-sum formula, independent of the library's own measure."""
+    scored = rows.select("label", score).toArrow().to_pandas()
+    ranks = scored[score].rank()[scored.label == 1]
+    return (ranks.mean() - (len(ranks) + 1) / 2) / (len(scored) - len(ranks))

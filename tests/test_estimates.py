@@ -1,6 +1,7 @@
 """The approximate queries against exact answers."""
 
 from bisect import bisect_left, bisect_right
+from collections import Counter
 from datetime import timedelta
 
 import pytest
@@ -68,10 +69,23 @@ def test_hours_without_rows_use_up_their_place_in_a_window(spark):
     assert tuples(reach) == [(hour(0), 1, 1, 1, 1), (hour(2), 2, 2, 1, 2), (hour(3), 2, 2, 1, 2)]
 
 
+def test_heavy_keys_are_all_reported_with_nearly_their_counts(spark, table_dir):
+    pairs = tuples(read_table(spark, table_dir, "interactions"), "user_id", "item_id")
+    reported = tuples(logs.approx_heavy_keys(spark, table_dir))
+    for kind, ids in {"user": slice(0, 1), "item": slice(1, 2), "pair": slice(0, 2)}.items():
+        counts = Counter("|".join(map(str, pair[ids])) for pair in pairs if None not in pair[ids])
+        total = counts.total()
+        found = {key: numbers for own_kind, key, *numbers in reported if own_kind == kind}
+        assert {key for key, count in counts.items() if count >= 0.002 * total} <= set(found)
+        for key, numbers in found.items():
+            assert counts[key] >= 0.001 * total
+            assert numbers == [total, pytest.approx(counts[key], abs=0.0005 * total)]
+
+
 def test_a_heavy_key_is_found_in_a_long_tail_and_nulls_are_left_out(spark):
     user = "CASE WHEN id % 50 = 0 THEN -1 WHEN id % 2 = 1 THEN NULL ELSE id END AS user_id"
     actions = spark.range(20_000, numPartitions=4).selectExpr(user, "id AS item_id")
-    assert tuples(log_health.heavy_keys(actions, 0.03)) == [("user", "-1", 10_000, 400)]
+    assert tuples(log_health.heavy_keys(actions, 0.03, 0.01)) == [("user", "-1", 10_000, 400)]
 
 
 def test_profiles_of_no_examples_are_zeros(spark):

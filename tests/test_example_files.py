@@ -1,6 +1,7 @@
 """The CSV lines here, broken ones included, are made up for the tests."""
 
 import gzip
+from itertools import product
 from pathlib import Path
 
 from feedforge.jobs import ingest, sets
@@ -29,7 +30,7 @@ def test_only_fields_that_need_it_are_quoted(spark):
 
 
 def test_written_sets_read_back_with_defaults_for_nulls(spark, output):
-    texts = [*AWKWARD, "two\nlines", "one\r\ntwo", "return\r", "NA"]
+    texts = [*AWKWARD, "NA", *map("".join, product('",\\\n\r \0a', repeat=3))]
     rows = [example(n, user_province=text, user_id=2**62 + 1) for n, text in enumerate(texts)]
     with_nulls = example(99, "test", 1, grade=None, pub_id=None)
     version = sets.export_as_csv(table(spark, "examples", [*rows, with_nulls]), output)

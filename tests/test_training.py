@@ -45,7 +45,9 @@ def test_gradients_match_finite_differences(spark):
         assert gradient[place] == pytest.approx(dense_model.slope(rows, values, place), abs=1e-6)
 
 
-def test_vectors_of_all_partitions_add_up_across_block_borders(spark):
+@pytest.mark.parametrize("vectors_per_sum", [2, 128])
+def test_vectors_of_all_partitions_add_up_across_block_borders(spark, monkeypatch, vectors_per_sum):
+    monkeypatch.setattr(vectors, "VECTORS_PER_SUM", vectors_per_sum)
     size = 2 * vectors.BLOCK_SIZE + 3
 
     def contribute(batches):
@@ -55,7 +57,7 @@ def test_vectors_of_all_partitions_add_up_across_block_borders(spark):
         return vectors.sparse(matrix)
 
     rows = spark.range(300_000, numPartitions=3).union(spark.range(1, numPartitions=2))
-    total = vectors.add_over_partitions(np.zeros((2, size)), rows, contribute)
+    total = vectors.add_over_partitions(np.zeros((2, size)), rows, 5, contribute)
     counts = np.bincount(np.append(np.arange(300_000) * 7919 % size, 0))
     np.testing.assert_array_equal(total, [counts, counts / 2])
 
