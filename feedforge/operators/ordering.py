@@ -8,10 +8,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedforge.runtime import checkpoint, small_frame
-
-# Spark's increasing id holds the partition above these bits and the row within it below them.
-_ROW_BITS = 33
+from feedforge.runtime import ROW_BITS, checkpoint, small_frame
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataFrame, int]:
@@ -23,12 +20,12 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataF
     placed = checkpoint(
         rows.orderBy(*order).selectExpr("*", "monotonically_increasing_id() AS _id")
     )
-    placed = placed.selectExpr("*", f"shiftright(_id, {_ROW_BITS}) AS _part")
+    placed = placed.selectExpr("*", f"shiftright(_id, {ROW_BITS}) AS _part")
     sizes = dict(sorted(placed.groupBy("_part").count().collect()))
     starts = zip(sizes, accumulate(sizes.values(), initial=0))
     offsets = small_frame(rows.sparkSession, starts, "_part BIGINT, _start BIGINT")
     numbered = placed.join(F.broadcast(offsets), "_part").selectExpr(
-        *rows.columns, f"_start + (_id & {2**_ROW_BITS - 1}) AS {name}"
+        *rows.columns, f"_start + (_id & {2**ROW_BITS - 1}) AS {name}"
     )
     return numbered, sum(sizes.values())
 

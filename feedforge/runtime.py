@@ -16,6 +16,8 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 ARROW_BYTES_PER_PARTITION = 4 * 2**20
+# `monotonically_increasing_id` holds the partition above these bits, and the row within it below.
+ROW_BITS = 33
 
 
 def build_session(app_name: str = "feedforge") -> SparkSession:

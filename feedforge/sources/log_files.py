@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedforge.functions.times import hour_from_text, hours_since_epoch
 from feedforge.hours import format_hour, parse_hour
-from feedforge.runtime import use_all_cores
+from feedforge.runtime import ROW_BITS, use_all_cores
 from feedforge.sources import filesystem
 
 # Gzip can't be split, so the lines of a file that is too much for one task are dealt out to many.
@@ -24,8 +24,6 @@ MAX_GZIP_BYTES_PER_TASK = 16 * 2**20
 
 _HOUR_DIGITS = "[0-9]" * 10
 _FILE_HOUR = hour_from_text("left(_metadata.file_name, 10)")
-# The low 33 bits of Spark's increasing id count the rows of one task.
-_ROW_BITS = 33
 
 
 class LogFile(NamedTuple):
@@ -52,8 +50,8 @@ def find_log_files(
 
 def with_line_ids(lines: DataFrame) -> DataFrame:
     """Number the lines of hourly files as they are read: unique, with gaps, and in log order."""
-    row = f"monotonically_increasing_id() & {2**_ROW_BITS - 1}"
-    line_id = f"shiftleft({hours_since_epoch()}, {_ROW_BITS}) + ({row})"
+    row = f"monotonically_increasing_id() & {2**ROW_BITS - 1}"
+    line_id = f"shiftleft({hours_since_epoch()}, {ROW_BITS}) + ({row})"
     return lines.selectExpr(f"{line_id} AS line_id", "log_hour", "line")
 
 

@@ -7,7 +7,7 @@ from feedforge.features.encoding import encode
 from feedforge.model import kernels, vectors
 from feedforge.model.scoring import scorer_for
 from feedforge.model.settings import TrainingSettings
-from feedforge.model.shards import sharded
+from feedforge.model.shards import shard_count, sharded
 from feedforge.model.stored import StoredModel
 from feedforge.model.training import Trainer, train
 from feedforge.operators.metrics import overall_quality
@@ -91,6 +91,15 @@ def test_a_stopped_run_resumes_and_ends_like_an_unbroken_one(spark, planted, out
     assert progress.current().number == 2 * QUICK.epochs
 
 
+@pytest.mark.parametrize(
+    "rows, batch_size, shards", [
+        (0, 5120, 1), (1600, 8, 3), (50_000, 5120, 8), (10**11, 5120, 4420)
+    ]
+)
+def test_shards_grow_with_the_rows_but_never_get_tiny(rows, batch_size, shards):
+    assert shard_count(rows, TrainingSettings(batch_size=batch_size)) == shards
+
+
 def test_copies_of_one_example_do_not_fill_one_shard(spark):
     others = [example(n, user_id=n + 1) for n in range(8000)]
     rows = table(spark, "examples", others + [example(0)] * 8000).repartition(16)
