@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -19,13 +20,15 @@ ARROW_BYTES_PER_PARTITION = 4 * 2**20
 # `monotonically_increasing_id` holds the partition above these bits, and the row within it below.
 ROW_BITS = 33
 
+_ADAPTIVE_CACHE_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_SETTINGS_LOCK = threading.Lock()
+
 
 def build_session(app_name: str = "feedforge") -> SparkSession:
     """A session for the command line. The master and the resources come from `spark-submit`."""
     return (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
         .config("spark.sql.codegen.hugeMethodLimit", "8000")
         .getOrCreate()
     )
@@ -58,9 +61,21 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` on the executors for the length of a `with` block."""
+    """Keep `rows` on the executors for the length of a `with` block.
+
+    Unless the session says otherwise, their partitions are sized adaptively. By default Spark
+    caches every shuffle partition however small, and each would later become a file.
+    """
+    settings = rows.sparkSession.conf
+    with _SETTINGS_LOCK:
+        unset = settings.get(_ADAPTIVE_CACHE_SETTING, None) is None
+        if unset:
+            settings.set(_ADAPTIVE_CACHE_SETTING, True)
+        rows.persist()
+        if unset:
+            settings.unset(_ADAPTIVE_CACHE_SETTING)
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 

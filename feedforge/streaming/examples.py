@@ -7,20 +7,14 @@ Should rows for it arrive after all, the hour is built again and replaces its pa
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import timedelta
+from itertools import batched
 
 from pyspark.sql import DataFrame
 
 from feedforge.functions.times import hour_text
-from feedforge.hours import (
-    HOUR,
-    TEST_HOURS,
-    TRAIN_HOURS,
-    HourWindow,
-    format_hour,
-    hour_literal,
-    parse_hour,
-)
+from feedforge.hours import HOUR, TEST_HOURS, TRAIN_HOURS, format_hour, hour_literal, parse_hour
 from feedforge.operators import examples, labels
 from feedforge.operators.snapshots import with_key
 from feedforge.runtime import cached, side_by_side
@@ -53,48 +47,50 @@ def follow_examples(
 
 
 def _take_batch(batch: DataFrame, draft: Draft) -> None:
-    """Buffer a batch, note which hours each part of the buffers has, and build what is complete."""
-    with cached(batch):
-        arrived = batch.selectExpr("action IS NOT NULL", hour_text()).distinct().collect()
-        actions = labels.label_actions(batch.where("action IS NOT NULL").select("action.*"))
-        buffers = {
-            _WINNERS: labels.pick_winners(actions, ["log_hour", *PAIR]),
-            _SNAPSHOTS: with_key(batch.select("snapshot.*")),
-        }
-        parts = side_by_side(draft.spark, lambda t: draft.append(t, buffers[t]), list(buffers))
-    new = {
-        _WINNERS: sorted(hour for is_action, hour in arrived if is_action),
-        _SNAPSHOTS: sorted(hour for is_action, hour in arrived if not is_action),
-    }
-    for table, part in zip(buffers, parts):
-        draft.notes.setdefault(table, {})[part] = new[table]
-    seen = {table: set().union(*draft.notes[table].values()) for table in buffers}
-
-    in_reach = {
-        format_hour(parse_hour(hour) + age * HOUR)
-        for hour in new[_SNAPSHOTS]
-        for age in range(SNAPSHOT_HOURS)
-    }
-    due = sorted({*draft.notes.get("due", []), *new[_WINNERS], *(in_reach & seen[_WINNERS])})
-    draft.notes["due"] = due
+    """Buffer a batch, note the hours that it affects as `due`, and build the complete ones."""
+    new = _buffer(batch, draft)
+    seen = {table: set().union(*draft.notes[table].values()) for table in new}
+    affected = _with_neighbours(new[_SNAPSHOTS], HOUR) & seen[_WINNERS]
+    due = draft.notes["due"] = sorted({*draft.notes.get("due", []), *new[_WINNERS], *affected})
+    if "examples" not in draft.tables:
+        draft.declare("examples", _examples_of(*(draft.read(table, []) for table in new)))
     slower_head = min(max(hours, default="") for hours in seen.values())
     _build(draft, [hour for hour in due if hour < slower_head])
-    if "examples" not in draft.tables:
-        draft.declare("examples", _examples_of(*buffers.values()))
+
+
+def _buffer(batch: DataFrame, draft: Draft) -> dict[str, list[str]]:
+    """Append both sides of a batch to their tables. Notes, and returns, the hours of each part."""
+    with cached(batch):
+        actions = labels.label_actions(batch.select("action.*"))
+        sides = {
+            _WINNERS: (labels.pick_winners(actions, ["log_hour", *PAIR]), "action"),
+            _SNAPSHOTS: (with_key(batch.select("snapshot.*")), "snapshot"),
+        }
+
+        def append(table: str) -> list[str]:
+            rows, side = sides[table]
+            found = batch.where(f"{side} IS NOT NULL").select("log_hour").distinct().collect()
+            hours = sorted(format_hour(row.log_hour) for row in found)
+            draft.notes.setdefault(table, {})[draft.append(table, rows)] = hours
+            return hours
+
+        return dict(zip(sides, side_by_side(draft.spark, append, list(sides))))
 
 
 def _build(draft: Draft, hours: Sequence[str]) -> None:
-    for start in range(0, len(hours), HOURS_PER_PASS):
-        chosen = hours[start : start + HOURS_PER_PASS]
-        first = parse_hour(chosen[0]) - (SNAPSHOT_HOURS - 1) * HOUR
-        reach = [format_hour(hour) for hour in HourWindow(first, parse_hour(chosen[-1])).hours]
-        built = _examples_of(
-            _buffered(draft, _WINNERS, chosen), _buffered(draft, _SNAPSHOTS, reach)
-        )
+    for chosen in batched(hours, HOURS_PER_PASS):
+        winners = _buffered(draft, _WINNERS, chosen)
+        snapshots = _buffered(draft, _SNAPSHOTS, _with_neighbours(chosen, -HOUR))
+        built = _examples_of(winners, snapshots)
         draft.replace_partitions("examples", built, "hour", ["hour"], covered=chosen)
     draft.notes["due"] = sorted(set(draft.notes["due"]) - set(hours))
 
 
+def _with_neighbours(hours: Collection[str], step: timedelta) -> set[str]:
+    """The hours and all that lie within a snapshot window of them, in the direction of `step`."""
+    return {format_hour(parse_hour(h) + n * step) for h in hours for n in range(SNAPSHOT_HOURS)}
+
+
 def _examples_of(winners: DataFrame, snapshots: DataFrame) -> DataFrame:
     built = examples.hourly_examples(winners, snapshots, SNAPSHOT_HOURS).selectExpr(
         "log_hour", examples.PAIR_KEY, "snapshot_id", *EXAMPLE_COLUMNS, f"{hour_text()} AS hour"
@@ -102,7 +98,7 @@ def _examples_of(winners: DataFrame, snapshots: DataFrame) -> DataFrame:
     return built.hint("rebalance", "hour")
 
 
-def _buffered(draft: Draft, table: str, hours: Sequence[str]) -> DataFrame:
+def _buffered(draft: Draft, table: str, hours: Collection[str]) -> DataFrame:
     """The given hours of a buffer, read from only the parts that have any of them."""
     parts = [part for part, held in draft.notes[table].items() if set(held) & set(hours)]
     listed = ", ".join(hour_literal(parse_hour(hour)) for hour in hours)
