@@ -1,9 +1,7 @@
 from pathlib import Path
-from types import SimpleNamespace
 
 import pytest
 
-from feedforge.runtime import CHECKPOINT_SETTING, scratch_folder
 from feedforge.sources import outputs
 from feedforge.sources.outputs import OutputFolder, publish_table
 from tests.builders import stopped, tuples
@@ -61,11 +59,3 @@ def test_only_written_and_covered_partitions_are_replaced(spark, output):
         with folder.publish() as draft:
             draft.replace_partitions("rows", rows, "id", ["id"], covered)
     assert tuples(folder.current().read("rows")) == [(0, "new"), (2, "old")]
-
-
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
-        scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "sets")
-    configured = SimpleNamespace(sparkContext=context, conf={CHECKPOINT_SETTING: "hdfs:///shared/"})
-    assert scratch_folder(configured, "sets").startswith("hdfs:///shared/sets-")

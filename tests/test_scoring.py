@@ -35,6 +35,11 @@ def test_a_small_model_is_broadcast(spark, model):
     assert_scores_like_the_dense_model(scorer.score(table(spark, "examples", ROWS), ["example_id"]))
 
 
+def test_equal_examples_get_exactly_equal_scores_wherever_they_stand(spark, model):
+    copies = table(spark, "examples", ROWS * 37).repartition(3)
+    assert scoring.scorer_for(model).score(copies, ["example_id"]).distinct().count() == len(ROWS)
+
+
 def test_a_model_above_the_limits_gives_the_same_scores_by_joins(spark, model, monkeypatch):
     monkeypatch.setattr(scoring, "MAX_BROADCAST_PARAMETERS", 10)
     monkeypatch.setattr(inputs, "MAX_BROADCAST_BYTES", 10)
