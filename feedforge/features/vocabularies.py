@@ -81,9 +81,8 @@ def extend(vocabularies: DataFrame, examples: DataFrame) -> DataFrame:
     terms = listed.join(seen, ["feature", "term"], "full").selectExpr(
         "*", "term_index IS NULL AS is_new"
     )
-    numbered, _ = number_rows(
-        checkpoint(terms), ["feature", "is_new", "term_index", "term"], "rank"
-    )
+    order = ["feature", "is_new", "term_index", "term"]
+    numbered, _ = number_rows(checkpoint(terms), order, "rank")
     starts = numbered.groupBy("feature").agg(F.expr("min(rank) AS start"))
     return numbered.join(F.broadcast(starts), "feature").selectExpr(
         "feature",

@@ -127,6 +127,7 @@ def linear_logits(encoded: DataFrame, model: StoredModel, row_id: str) -> DataFr
     layout = model.architecture.layout
     sparse_terms = len(layout.linear_blocks) + len(layout.crosses) + len(layout.indicators)
     vector_slots = f"sequence({layout.first_embedding_slot}, {layout.linear_width - 1})"
+    all_slots = f"array({BIAS_SLOT}) || slots || {vector_slots}"
     # The bias comes first. A later -1 is a block in which nothing is set.
     value = f"""CASE
         WHEN place > {sparse_terms} THEN double(vectors[place - {sparse_terms + 1}])
@@ -135,9 +136,7 @@ def linear_logits(encoded: DataFrame, model: StoredModel, row_id: str) -> DataFr
     END"""
     terms = (
         with_vectors(encoded, model, "linear_vector")
-        .selectExpr(
-            "*", f"posexplode(array({BIAS_SLOT}) || slots || {vector_slots}) AS (place, slot)"
-        )
+        .selectExpr("*", f"posexplode({all_slots}) AS (place, slot)")
         .selectExpr(row_id, "bigint(slot) AS slot", f"{value} AS value")
     )
     weights = model.linear.where(f"slot BETWEEN {BIAS_SLOT} AND {layout.linear_width - 1}")

@@ -80,7 +80,10 @@ class StoredModel:
             raise ModelShapeError("the model's tables have more rows than it has parameters")
         rows = self._placed_rows.toArrow()
         counts = rows.group_by("source").aggregate([([], "count_all"), ("start", "count_distinct")])
-        self._check_counts(row.values() for row in counts.to_pylist())
+        self._check_counts(
+            (row["source"], row["count_all"], row["start_count_distinct"])
+            for row in counts.to_pylist()
+        )
         entries = rows["entries"].combine_chunks()
         lengths = entries.value_lengths().to_numpy()
         values = entries.flatten().to_numpy()
