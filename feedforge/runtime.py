@@ -21,6 +21,7 @@ ARROW_BYTES_PER_PARTITION = 4 * 2**20
 ROW_BITS = 33
 
 _ADAPTIVE_CACHE_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SETTINGS_LOCK = threading.Lock()
 
 
@@ -59,6 +60,36 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute `rows` once into a Parquet table in the shared folder, and return a scan of it.
+
+    Unlike a checkpoint, the table can be read column by column and Spark knows its size. The
+    shuffle files that led to it are released at once, since nothing will need them again.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, purpose)
+    with _enabled_unless_set(spark, _SHUFFLE_CLEANUP_SETTING):
+        rows.write.parquet(folder, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def _enabled_unless_set(spark: SparkSession, setting: str) -> Iterator[None]:
+    with _SETTINGS_LOCK:
+        unset = spark.conf.get(setting, None) is None
+        if unset:
+            spark.conf.set(setting, True)
+    try:
+        yield
+    finally:
+        if unset:
+            spark.conf.unset(setting)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the length of a `with` block.
@@ -66,14 +97,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     Unless the session says otherwise, their partitions are sized adaptively. By default Spark
     caches every shuffle partition however small, and each would later become a file.
     """
-    settings = rows.sparkSession.conf
-    with _SETTINGS_LOCK:
-        unset = settings.get(_ADAPTIVE_CACHE_SETTING, None) is None
-        if unset:
-            settings.set(_ADAPTIVE_CACHE_SETTING, True)
+    with _enabled_unless_set(rows.sparkSession, _ADAPTIVE_CACHE_SETTING):
         rows.persist()
-        if unset:
-            settings.unset(_ADAPTIVE_CACHE_SETTING)
     try:
         yield rows
     finally:
