@@ -11,14 +11,13 @@ from feedforge.features.encoding import as_text, unpivot, with_defaults
 from feedforge.features.layout import Cross, Embedded
 from feedforge.features.vocabularies import terms_of
 from feedforge.functions.hashing import md5_hash
-from feedforge.functions.sketches import distinct_sketch
+from feedforge.functions.sketches import SKETCHES_PER_MERGE, distinct_sketch, for_sketching
 from feedforge.operators.totals import total_for_each
+from feedforge.runtime import checkpoint
 from feedforge.schemas import SPLITS
 
 # Quantiles are off by at most this inverse share of the rows.
 QUANTILE_ACCURACY = 2_000
-# About the most sketches that one task is given to merge, however many files the table has.
-SKETCHES_PER_MERGE = 2_000
 _EXACT_DOUBLES = 2**53
 
 
@@ -82,28 +81,43 @@ def numeric_quantiles(examples: DataFrame, names: Sequence[str], pcts: Sequence[
         f" percentile_approx(double({name}), array({shares}), {QUANTILE_ACCURACY}) AS quantiles)"
         for name in names
     )
-    estimates = (
-        with_defaults(examples)
-        .coalesce(max(SKETCHES_PER_MERGE, examples.sparkSession.sparkContext.defaultParallelism))
+    estimates = checkpoint(
+        for_sketching(with_defaults(examples))
         .groupBy("split")
         .agg(F.expr("count(*) AS row_count"), F.expr(f"array({sketched}) AS features"))
         .selectExpr("split", "row_count", "inline(features)")
         .selectExpr("*", "posexplode(quantiles) AS (place, rounded)")
+        .selectExpr(
+            "split",
+            "feature",
+            f"array({', '.join(map(str, pcts))})[place] AS pct",
+            "row_count",
+            "rounded",
+        )
     )
-    # The sketch holds doubles. Where those can't tell integers apart, look up a real value.
-    is_huge = " OR ".join(f"{n} >= {_EXACT_DOUBLES} OR {n} <= -{_EXACT_DOUBLES}" for n in names)
-    values = ({"feature": f"'{name}'", "value": name} for name in names)
-    huge = (
-        unpivot(examples.where(is_huge), ["split"], values)
-        .groupBy("split", "feature", F.expr("double(value) AS rounded"))
-        .agg(F.expr("min(value) AS value"))
-    )
-    return estimates.join(huge, ["split", "feature", "rounded"], "left").selectExpr(
-        "split",
-        "feature",
-        f"array({', '.join(map(str, pcts))})[place] AS pct",
-        "row_count",
-        "coalesce(value, CAST(rounded AS BIGINT)) AS estimate",
+    is_huge = F.abs("rounded") >= _EXACT_DOUBLES
+    huge = estimates.where(is_huge)
+    exact = estimates.where(~is_huge).withColumn("estimate", F.col("rounded").cast("bigint"))
+    if not huge.isEmpty():
+        exact = exact.unionByName(_among_equal_doubles(examples, names, huge))
+    return exact.drop("rounded")
+
+
+def _among_equal_doubles(examples: DataFrame, names: Sequence[str], huge: DataFrame) -> DataFrame:
+    """Of the integers that round to the sketch's answer, a double, pick that of the right rank.
+
+    There are at most 2,048 of them, and all smaller values are counted together as null.
+    """
+    values = unpivot(examples, ["split"], ({"feature": f"'{n}'", "value": n} for n in names))
+    so_far = "sum(count) OVER (PARTITION BY split, feature, pct ORDER BY value NULLS FIRST)"
+    return (
+        values.join(F.broadcast(huge), ["split", "feature"])
+        .where("double(value) <= rounded")
+        .groupBy(*huge.columns, F.expr("IF(double(value) = rounded, value, NULL) AS value"))
+        .count()
+        .selectExpr("*", f"{so_far} >= row_count * pct / 100 AS reached")
+        .groupBy(*huge.columns)
+        .agg(F.expr("coalesce(min(value) FILTER (WHERE reached), max(value)) AS estimate"))
     )
 
 

@@ -1,11 +1,20 @@
-"""Mergeable sketches of distinct values."""
+"""Mergeable sketches."""
+
+from pyspark.sql import DataFrame
 
 from feedforge.functions.hashing import fast_hash
 
 # 2^14 registers: a standard error of 0.8% from 16 kB.
 REGISTER_BITS = 14
+# About the most sketches that one task is given to merge, however many files the table has.
+SKETCHES_PER_MERGE = 2_000
 
 
 def distinct_sketch(*values: str) -> str:
     """An aggregate that builds the HyperLogLog sketch of a value, or of several together."""
     return f"hll_sketch_agg({fast_hash(*values)}, {REGISTER_BITS})"
+
+
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """The rows in few enough partitions for one task to merge a sketch of each."""
+    return rows.coalesce(max(SKETCHES_PER_MERGE, rows.sparkSession.sparkContext.defaultParallelism))

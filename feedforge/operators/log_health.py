@@ -2,23 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+import math
+from collections.abc import Mapping
 from functools import reduce
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from feedforge.functions.sketches import distinct_sketch
+from feedforge.functions.hashing import joined_key
+from feedforge.functions.sketches import distinct_sketch, for_sketching
 from feedforge.functions.times import hours_since_epoch, whole_hours
 from feedforge.operators.snapshots import DEFECTS, IS_VALID
-from feedforge.runtime import checkpoint
 from feedforge.schemas import PAIR
 
 KEY_KINDS = {"user": ("user_id",), "item": ("item_id",), "pair": PAIR}
-_FREQUENT_FIELDS = pa.schema({"kind": pa.string(), "key_text": pa.string(), "rows": pa.int64()})
 
 
 def snapshot_defects(snapshots: DataFrame) -> DataFrame:
@@ -58,31 +55,23 @@ def lateness(logs: Mapping[str, tuple[DataFrame, str]], longest: int = 25) -> Da
 def heavy_keys(actions: DataFrame, min_share: float, error: float) -> DataFrame:
     """The users, items and pairs that hold `min_share` or more of the rows that have their ids.
 
-    Each batch of rows passes on only the keys that hold at least the share `error` of it, so the
-    long tail is never shuffled, and an estimate is too low by less than that share of all rows.
-    Keys within `error` below `min_share` may be reported too.
+    Spark's frequent-items sketch counts them in one pass, so the long tail is never shuffled. An
+    estimate is off by less than the share `error` of all rows, and keys within twice that below
+    `min_share` may be reported too.
     """
-
-    def frequent_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for kind, ids in KEY_KINDS.items():
-                keys = pa.table(batch.select(ids)).drop_null()
-                counts = keys.group_by(list(ids), use_threads=False).aggregate([([], "count_all")])
-                kept = counts.filter(pc.field("count_all") >= error * len(keys)).to_pylist()
-                # A row without a key carries the batch's total.
-                texts = [None, *("|".join(str(row[name]) for name in ids) for row in kept)]
-                rows = [len(keys), *(row["count_all"] for row in kept)]
-                yield pa.record_batch([[kind] * len(rows), texts, rows], schema=_FREQUENT_FIELDS)
-
-    frequent = actions.select(*PAIR).mapInArrow(
-        frequent_in_batches, from_arrow_schema(_FREQUENT_FIELDS)
-    )
-    counts = checkpoint(frequent.groupBy("kind", "key_text").agg(F.expr("sum(rows) AS rows")))
-    totals = counts.where("key_text IS NULL").selectExpr("kind", "rows AS total_rows")
+    most, tracked = math.ceil(1 / (min_share - error)), math.ceil(4 / error)
+    sketches = []
+    for kind, ids in KEY_KINDS.items():
+        known = f"FILTER (WHERE {' AND '.join(f'{name} IS NOT NULL' for name in ids)})"
+        frequent = f"approx_top_k({joined_key(*ids)}, {most}, {tracked}) {known} AS frequent"
+        sketches.append(f"struct('{kind}' AS kind, count(*) {known} AS total_rows, {frequent})")
     return (
-        counts.join(F.broadcast(totals), "kind")
-        .where(f"key_text IS NOT NULL AND rows >= total_rows * {min_share - error}D")
-        .selectExpr("kind", "key_text", "total_rows", "rows AS rows_estimate")
+        for_sketching(actions)
+        .selectExpr(f"array({', '.join(sketches)}) AS kinds")
+        .selectExpr("inline(kinds)")
+        .selectExpr("kind", "total_rows", "inline(frequent)")
+        .where(f"count >= total_rows * {min_share - error}D")
+        .selectExpr("kind", "item AS key_text", "total_rows", "count AS rows_estimate")
     )
 
 

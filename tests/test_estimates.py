@@ -52,6 +52,14 @@ def test_a_quantile_beyond_the_precision_of_doubles_is_still_a_real_value(spark)
     ]
 
 
+def test_quantiles_tell_apart_integers_that_share_a_double(spark):
+    rows = table(spark, "examples", [example(n, like_num=2**62 + n % 500) for n in range(1000)])
+    found = tuples(
+        profiles.numeric_quantiles(rows, ["like_num", "duration"], [1, 50, 99]), "estimate"
+    )
+    assert [value for (value,) in found] == [0, 0, 0, 2**62 + 4, 2**62 + 249, 2**62 + 494]
+
+
 def test_window_reach_is_within_five_percent(spark, table_dir):
     actions = read_table(spark, table_dir, "interactions").select("log_hour", "user_id", "item_id")
     actions = tuples(actions.dropna())
