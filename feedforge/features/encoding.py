@@ -1,14 +1,17 @@
-"""Encoders from example columns to indices and buckets. All are row-wise and stay in the JVM."""
+"""Encoders from example columns to indices and buckets. All of them stay in the JVM."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from feedforge.features.layout import Categorical, Cross, Embedded, FeatureLayout, with_offsets
 from feedforge.functions.hashing import bucket_of
 from feedforge.functions.literals import text_array
+from feedforge.operators.skew import BROADCAST_ROW_BYTES, look_up
+from feedforge.runtime import arrow_frame
 from feedforge.schemas import FEATURE_TYPES, FEATURES, default_of
 
 # Stands in the encoded arrays for a block in which no position is set.
@@ -16,6 +19,8 @@ UNSET = -1
 ENCODED_COLUMNS = ("numbers", "indicators", "slots", "buckets")
 # Brings the logarithm of a typical counter to about 1.
 LOG_SCALE = 4
+# A list of up to this many terms is searched within the row. A longer one is joined as a table.
+MAX_INLINE_TERMS = 256
 
 
 def with_defaults(examples: DataFrame) -> DataFrame:
@@ -41,12 +46,46 @@ def unpivot(examples: DataFrame, keep: Sequence[str], rows: Iterable[Mapping]) -
     return with_defaults(examples).selectExpr(*keep, f"inline(array({listed}))")
 
 
-def index_in(block: Categorical) -> str:
-    """SQL for a value's position in its block; null if it is unlisted or out of range."""
-    if block.terms is None:
-        return f"IF({block.name} >= 0 AND {block.name} < {block.width}, {block.name}, NULL)"
-    place = f"array_position({text_array(block.terms)}, {as_text(block.name)})"
-    return f"CAST(nullif({place}, 0) - 1 AS INT)"
+def with_indices(examples: DataFrame, blocks: Iterable[Categorical]) -> DataFrame:
+    """Fill in defaults, and add `_<name>`, each value's position in its block, or null.
+
+    An unlisted value other than '' takes one of the block's extra buckets, if it has any.
+    """
+    rows, indices = with_defaults(examples), []
+    for name, block in {block.name: block for block in blocks}.items():
+        if block.terms is None:
+            index = f"IF({name} >= 0 AND {name} < {block.width}, {name}, NULL)"
+        elif len(block.terms) <= MAX_INLINE_TERMS:
+            place = f"array_position({text_array(block.terms)}, {as_text(name)})"
+            index = f"int(nullif({place}, 0) - 1)"
+        else:
+            index = f"_listed_{name}"
+            terms = pa.table(
+                {"_term": block.terms, index: pa.array(range(len(block.terms)), "int32")}
+            )
+            size = terms.nbytes + len(terms) * BROADCAST_ROW_BYTES
+            keyed = rows.selectExpr("*", f"{as_text(name)} AS _term")
+            rows = look_up(
+                keyed, arrow_frame(rows.sparkSession, terms), ["_term"], size
+            ).drop("_term")
+        if block.extra_buckets:
+            index = f"coalesce({index}, {_extra_index(block, block.extra_buckets)})"
+        indices.append(f"{index} AS _{name}")
+    return rows.selectExpr(*examples.columns, *indices)
+
+
+def _extra_index(block: Categorical, buckets: int) -> str:
+    text = as_text(block.name)
+    return f"IF({text} = '', NULL, {len(block.terms)} + {bucket_of([text], buckets)})"
+
+
+def unknown_values(layout: FeatureLayout) -> str:
+    """SQL for how many of an encoded example's `indicators` lie in extra buckets."""
+    ends = (
+        start + block.width - block.extra_buckets
+        for block, start in with_offsets(layout.indicators)
+    )
+    return " + ".join(f"int(indicators[{n}] >= {end})" for n, end in enumerate(ends))
 
 
 def index_features(
@@ -62,11 +101,9 @@ def index_features(
         return failure if fallback is None else str(fallback)
 
     names = [block.name for block in blocks]
-    found = [f"{index_in(block)} AS _{block.name}" for block in blocks]
     indices = [f"coalesce(_{name}, {otherwise(name)}) AS {name}_index" for name in names]
     misses = " + ".join(f"IF(_{name} IS NULL, 1, 0)" for name in names)
-    indexed = with_defaults(examples).selectExpr("*", *found)
-    return indexed.selectExpr(*keep, *indices, f"{misses} AS out_of_range")
+    return with_indices(examples, blocks).selectExpr(*keep, *indices, f"{misses} AS out_of_range")
 
 
 def index_with_extra_buckets(
@@ -76,23 +113,18 @@ def index_with_extra_buckets(
 
     The empty text is a missing value, not an unlisted one, and gets no place.
     """
-
-    def spare_index(block: Categorical) -> str:
-        if not extra_buckets:
-            return str(UNSET)
-        return f"{block.width} + {bucket_of([as_text(block.name)], extra_buckets)}"
-
     rows = (
         {
             "feature": f"'{block.name}'",
             "term": as_text(block.name),
-            "listed_index": index_in(block),
-            "spare_index": spare_index(block),
+            "listed_index": f"_{block.name}",
+            "spare_index": _extra_index(block, extra_buckets) if extra_buckets else str(UNSET),
         }
         for block in blocks
     )
-    final = f"coalesce(listed_index, IF(term = '', {UNSET}, spare_index)) AS final_index"
-    return unpivot(examples, keep, rows).selectExpr(*keep, "feature", "term", "listed_index", final)
+    final = f"coalesce(listed_index, spare_index, {UNSET}) AS final_index"
+    terms = unpivot(with_indices(examples, blocks), keep, rows)
+    return terms.selectExpr(*keep, "feature", "term", "listed_index", final)
 
 
 def hash_ids(
@@ -175,8 +207,7 @@ def _assemble(
     generated method that is too large for the JVM to compile, and runs three times slower.
     """
     blocks = [*layout.linear_blocks, *layout.indicators]
-    indices = {block.name: f"{index_in(block)} AS _{block.name}" for block in blocks}
-    places = {name: f"_{name}" for name in indices} | dict(buckets)
+    places = {block.name: f"_{block.name}" for block in blocks} | dict(buckets)
 
     def positions(parts: Sequence[Categorical | Cross]) -> str:
         found = ", ".join(places[part.name] for part in parts)
@@ -186,8 +217,7 @@ def _assemble(
     numbers = f"CAST(array({', '.join(layout.numbers)}) AS ARRAY<DOUBLE>)"
     if layout.log_numbers:
         numbers = f"transform({numbers}, x -> signum(x) * log1p(abs(x)) / {LOG_SCALE})"
-    indexed = with_defaults(examples).selectExpr("*", *indices.values())
-    return indexed.selectExpr(
+    return with_indices(examples, blocks).selectExpr(
         *keep,
         f"{numbers} AS numbers",
         f"{positions(layout.indicators)} AS indicators",

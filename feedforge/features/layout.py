@@ -10,14 +10,21 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from itertools import accumulate
 
+# The hash of a model whose tables come without feature settings.
+STORED_HASH = "md5"
+
 
 @dataclass(frozen=True)
 class Categorical:
-    """A one-hot block, indexed by position in `terms` or, without terms, by the code itself."""
+    """A one-hot block, indexed by position in `terms` or, without terms, by the code itself.
+
+    The last `extra_buckets` places of its `width` are shared by the values that `terms` lacks.
+    """
 
     name: str
     width: int
     terms: Sequence[str] | None = None
+    extra_buckets: int = 0
 
     @classmethod
     def listed(cls, name: str, terms: Sequence[str]) -> Categorical:
@@ -76,7 +83,7 @@ class FeatureLayout:
     linear_blocks: Sequence[Categorical]
     crosses: Sequence[Cross]
     embedded: Sequence[Embedded]
-    hash_name: str = "md5"
+    hash_name: str = STORED_HASH
     log_numbers: bool = False
 
     @property
@@ -111,6 +118,21 @@ class FeatureLayout:
     def listed_features(self) -> list[Categorical]:
         return [block for block in self.indicators if block.terms is not None]
 
+    def with_extra_buckets(self, count: int) -> FeatureLayout:
+        """The layout with `count` more buckets for unlisted values in each block that has terms."""
+
+        def widened(block: Categorical) -> Categorical:
+            more = 0 if block.terms is None else count
+            return replace(
+                block, width=block.width + more, extra_buckets=block.extra_buckets + more
+            )
+
+        return replace(
+            self,
+            indicators=list(map(widened, self.indicators)),
+            linear_blocks=list(map(widened, self.linear_blocks)),
+        )
+
     def for_fresh_model(self) -> FeatureLayout:
         """The settings that train best when no stored weights dictate them."""
         return replace(self, hash_name="xxhash64", log_numbers=True)

@@ -13,15 +13,10 @@ from feedforge.operators.ordering import number_rows
 from feedforge.runtime import checkpoint, small_frame
 from feedforge.sources.tables import read_table
 
-# Every term is an input of the network. A feature with more values than this should be hashed.
-MAX_TERMS = 100_000
-
 
 def load_layout(vocabularies: DataFrame) -> FeatureLayout:
     """The engagement layout over the lists of a `(feature, terms)` table."""
-    lists = vocabularies.where(F.col("feature").isin(*LISTED_NAMES)).selectExpr(
-        "feature", f"IF(size(terms) <= {MAX_TERMS}, terms, {_too_long('feature')})"
-    )
+    lists = vocabularies.where(F.col("feature").isin(*LISTED_NAMES)).select("feature", "terms")
     return engagement_layout(dict(lists.collect()))
 
 
@@ -29,10 +24,6 @@ def read_layout(spark: SparkSession, table_dir: str) -> FeatureLayout:
     return load_layout(read_table(spark, table_dir, "vocabularies"))
 
 
-def _too_long(feature: str) -> str:
-    return f"raise_error(concat({feature}, ' has over {MAX_TERMS} terms; hash it instead'))"
-
-
 def terms_of(examples: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per example and named `feature`, with its value as the text `term`."""
     return unpivot(examples, keep, ({"feature": f"'{n}'", "term": as_text(n)} for n in names))
@@ -56,7 +47,7 @@ def coverage(examples: DataFrame, blocks: Sequence[Categorical]) -> DataFrame:
     return (
         terms.groupBy("split", "feature", "term")
         .count()
-        .join(F.broadcast(known), ["feature", "term"], "left")
+        .join(known, ["feature", "term"], "left")
         .groupBy("split", "feature")
         .agg(
             F.expr("sum(IF(known, count, 0)) AS known_rows"),
@@ -94,6 +85,6 @@ def extend(vocabularies: DataFrame, examples: DataFrame) -> DataFrame:
 
 
 def as_lists(terms: DataFrame) -> DataFrame:
-    """The result of `extend` as a `(feature, terms)` table. An overlong list fails the job."""
-    entry = f"IF(term_index < {MAX_TERMS}, struct(term_index, term), {_too_long('feature')})"
-    return terms.groupBy("feature").agg(F.expr(f"sort_array(collect_list({entry})).term AS terms"))
+    """The result of `extend` as a `(feature, terms)` table, in which each list is one row."""
+    ordered = "sort_array(collect_list(struct(term_index, term))).term AS terms"
+    return terms.groupBy("feature").agg(F.expr(ordered))

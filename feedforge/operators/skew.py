@@ -17,6 +17,9 @@ SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 20
 # A hot key is cut into pieces of this share of a task, so that they hash evenly over the tasks.
 PIECES_PER_TASK = 4
+MAX_BROADCAST_BYTES = 128 * 2**20
+# What a row costs in a broadcast table, apart from its values.
+BROADCAST_ROW_BYTES = 96
 
 
 @dataclass(frozen=True)
@@ -92,3 +95,19 @@ def salted_join(
     aggregation next to it shares the join's partitioning.
     """
     return HotKeys.find(many, keys).join(many, few, how, row_id)
+
+
+def look_up(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: list[str],
+    most_bytes: int,
+    sample: DataFrame | None = None,
+) -> DataFrame:
+    """Left join to a table of at most `most_bytes`: broadcast if that is small, and else salted.
+
+    `sample` is a cheaper source of the rows' keys.
+    """
+    if most_bytes <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), keys, "left")
+    return HotKeys.find(rows if sample is None else sample, keys).join(rows, table, "left")

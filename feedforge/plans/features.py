@@ -65,12 +65,10 @@ def shuffle_examples(spark: SparkSession, table_dir: str, seed: int = 0) -> Data
     return ordering.shuffle_rows(rows, "example_id", seed)
 
 
-def epoch_batches(spark: SparkSession, table_dir: str) -> DataFrame:
+def epoch_batches(spark: SparkSession, table_dir: str, batch_size: int = 5120) -> DataFrame:
     """The batch of each train example in each epoch, with shuffling off."""
     rows = _train(spark, table_dir).select("example_id", "label")
-    return ordering.cut_into_batches(
-        rows, _ID, DEFAULT_SETTINGS.epochs, DEFAULT_SETTINGS.batch_size
-    )
+    return ordering.cut_into_batches(rows, _ID, DEFAULT_SETTINGS.epochs, batch_size)
 
 
 def approx_distinct_keys(spark: SparkSession, table_dir: str) -> DataFrame:

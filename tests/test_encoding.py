@@ -89,7 +89,7 @@ def test_a_bucket_depends_on_the_value_alone_and_buckets_fill_evenly(
         ) - 2
 
 
-def test_extended_vocabularies_keep_old_indices_and_sort_new_terms(spark, monkeypatch):
+def test_extended_vocabularies_keep_old_indices_and_sort_new_terms(spark):
     lists = table(spark, "vocabularies", VOCABULARIES.items())
     terms = vocabularies.extend(
         lists, examples_with(spark, "grade", ["é", "a", "C", "", None, "Z"])
@@ -97,6 +97,17 @@ def test_extended_vocabularies_keep_old_indices_and_sort_new_terms(spark, monkey
     rebuilt = dict(vocabularies.as_lists(terms).collect())
     assert rebuilt["grade"] == ["A", "B", "C", "Z", "a", "é"]
     assert rebuilt["song_src"] == ["-1", "10", "2", "0"]
-    monkeypatch.setattr(vocabularies, "MAX_TERMS", 5)
-    with pytest.raises(Exception, match="grade has over 5 terms"):
-        vocabularies.as_lists(terms).collect()
+
+
+def test_a_vocabulary_of_any_length_is_rebuilt_and_indexes_examples(spark):
+    province = "format_string('p%06d', example_id) AS user_province"
+    one = table(spark, "examples", [example(0)]).drop("example_id", "user_province")
+    rows = one.selectExpr(
+        "explode(sequence(0L, 199999L)) AS example_id", "*"
+    ).selectExpr("*", province)
+    terms = vocabularies.extend(table(spark, "vocabularies", VOCABULARIES.items()), rows)
+    layout = vocabularies.load_layout(vocabularies.as_lists(terms))
+    indexed = encoding.index_features(rows, layout.listed_features, ID, fallback=-1)
+    assert indexed.where("user_province_index = example_id + 2").count() == 200_000
+    encoded = encoding.encode(examples_with(spark, "user_province", ["p199999", "new"]), layout, ID)
+    assert [row[1][1] for row in tuples(encoded, *ID, "indicators")] == [3 + 2 + 199_999, -1]
