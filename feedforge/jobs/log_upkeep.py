@@ -9,14 +9,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedforge.functions.hashing import bucket_of
-from feedforge.functions.times import day_text, hour_from_text, hour_text, hours_since_epoch
+from feedforge.functions.times import day_text, hour_text, hours_since_epoch
 from feedforge.hours import HourWindow, format_hour
-from feedforge.runtime import small_frame
+from feedforge.runtime import cached, shuffle_partitions, small_frame, stored
 from feedforge.sources.log_files import find_log_files, hourly_path, read_log_files
-from feedforge.sources.outputs import OutputFolder, Version
+from feedforge.sources.outputs import OutputFolder
 
 SHARDS_PER_HOUR = 20
+LINES = "lines"
 
 
 def hour_coverage(spark: SparkSession, roots: Mapping[str, str], window: HourWindow) -> DataFrame:
@@ -24,7 +24,7 @@ def hour_coverage(spark: SparkSession, roots: Mapping[str, str], window: HourWin
 
     def count(name: str) -> DataFrame:
         files = find_log_files(spark, roots[name], name, window.hours)
-        hours = read_log_files(spark, files, spread=False).groupBy("log_hour").count()
+        hours = read_log_files(spark, files, partitions=0).groupBy("log_hour").count()
         return hours.selectExpr(f"'{name}' AS log_name", f"{hour_text()} AS hour_text", "count")
 
     needed = small_frame(
@@ -39,28 +39,27 @@ def hour_coverage(spark: SparkSession, roots: Mapping[str, str], window: HourWin
 
 
 def rebalance_log(lines: DataFrame, output: str) -> DataFrame:
-    """Publish each hour as even gzip files under `dt=.../hour=...`, and return each line's `shard`.
+    """Publish each hour as even gzip files, and return each line's `shard`.
 
-    The shard follows from the line's id, so lines of equal content spread like any others. Hours
-    that `lines` does not have keep the files of earlier runs.
+    `<output>/lines` is then the root of a log that every job can read. A shard is a run of
+    consecutive lines, so their order is kept. Hours that `lines` does not have keep their files.
     """
-    spark = lines.sparkSession
-    dealt = lines.selectExpr("*", f"{bucket_of(['line_id'], SHARDS_PER_HOUR)} AS shard")
-    lanes = math.ceil(int(spark.conf.get("spark.sql.shuffle.partitions")) / SHARDS_PER_HOUR)
-    # A task writes one shard of some hours. Its number, which the file's name holds, tells which.
-    task = F.expr(f"int(pmod({hours_since_epoch()}, {lanes}) * {SHARDS_PER_HOUR} + shard)")
-    files = dealt.repartitionById(lanes * SHARDS_PER_HOUR, task).selectExpr(
-        "line", f"{day_text()} AS dt", f"{hour_text()} AS hour"
-    )
-    with OutputFolder(spark, output).publish() as draft:
-        draft.replace_partitions("lines", files, "hour", ["dt", "hour"], as_text=True)
+    shares = ", ".join(f"{n}D / {SHARDS_PER_HOUR}" for n in range(1, SHARDS_PER_HOUR))
+    lanes = math.ceil(shuffle_partitions(lines.sparkSession) / SHARDS_PER_HOUR)
+    with cached(lines), OutputFolder(lines.sparkSession, output).publish() as draft:
+        # Counted from an hour's first line, ids are exact in the doubles that the sketch holds.
+        firsts = lines.groupBy("log_hour").agg(F.expr("min(line_id) AS first_id"))
+        placed = lines.join(stored(firsts, "first-lines"), "log_hour")
+        cuts = F.expr(f"percentile_approx(line_id - first_id, array({shares})) AS cuts")
+        hours = stored(placed.groupBy("log_hour", "first_id").agg(cuts), "cuts")
+        shard = "size(filter(cuts, cut -> cut < line_id - first_id)) AS shard"
+        dealt = lines.join(hours, "log_hour").selectExpr(*lines.columns, shard)
+        # A task writes one shard of some hours, and the names of files follow the tasks' numbers.
+        task = F.expr(f"int(pmod({hours_since_epoch()}, {lanes}) * {SHARDS_PER_HOUR} + shard)")
+        files = (
+            dealt.repartitionById(lanes * SHARDS_PER_HOUR, task)
+            .selectExpr("line_id", "line", f"{day_text()} AS dt", f"{hour_text()} AS hour")
+            .sortWithinPartitions("dt", "hour", "line_id")
+        )
+        draft.replace_partitions(LINES, files.drop("line_id"), "hour", ["dt", "hour"], as_text=True)
     return dealt
-
-
-def read_rebalanced(version: Version, window: HourWindow | None = None) -> DataFrame:
-    """`log_hour`, `line` and `shard` of what `rebalance_log` published, or of a window of it."""
-    hours = [format_hour(hour) for hour in window.hours] if window else None
-    task = "int(regexp_extract(input_file_name(), '/part-([0-9]+)[^/]*$'))"
-    shard = f"{task} % {SHARDS_PER_HOUR} AS shard"
-    log_hour = f"{hour_from_text('hour')} AS log_hour"
-    return version.read("lines", hours).selectExpr(log_hour, "line", shard)

@@ -33,25 +33,29 @@ _STORED_COLUMNS = ("split", examples.PAIR_KEY, *EXAMPLE_COLUMNS)
 
 def build_from_logs(
     spark: SparkSession,
-    action_root: str,
-    feature_root: str,
+    action_log: str,
+    feature_log: str,
     output: str,
     run: Run | None = None,
     *,
     single_file: bool = False,
     strict: bool = False,
+    partitions: int | None = None,
     rule: LabelRule = DEFAULT_RULE,
 ) -> Version:
     """Turn hourly gzip logs into a train and a test set of gzip CSV, and quarantine bad lines.
 
-    Without a `run`, the windows follow from the clock. Hours without lines are skipped; the notes
-    list them, and `build_report` sums the run up.
+    Each log is a root or a path template, and is parsed in `partitions` tasks if given. Without a
+    `run`, the windows follow from the clock. Hours without lines are skipped; the notes list them,
+    and `build_report` sums the run up. A log without any file fails the job.
     """
     run = run or Run.plan()
     _announce(run)
     action_hours = sorted({*run.train.hours, *run.test.hours})
-    action_lines = read_hourly_log(spark, action_root, ACTION_LOG, action_hours)
-    feature_lines = read_hourly_log(spark, feature_root, FEATURE_LOG, run.snapshots.hours)
+    action_lines = read_hourly_log(spark, action_log, ACTION_LOG, action_hours, partitions)
+    feature_lines = read_hourly_log(
+        spark, feature_log, FEATURE_LOG, run.snapshots.hours, partitions
+    )
     with (
         _parsed_logs(action_lines, feature_lines) as (parsed, actions, snapshots),
         OutputFolder(spark, output).publish(run=str(run)) as draft,
@@ -67,11 +71,11 @@ def build_from_logs(
         if strict:
             parsing.refuse_any(parsing.rejected_by_log(parsed))
         draft.replace(QUARANTINE, parsing.rejected_by_log(parsed))
-        with examples.finished_sets(actions, snapshots, [run], rule) as sets:
-            write_sets(draft, sets, single_file)
-            sizes = _measure(sets, [run])
+        with cached(examples.run_examples(actions, snapshots, [run], rule)) as built:
+            write_sets(draft, examples.finish(built), single_file)
+            sizes = _measure(built, [run])
         report = [_report_row(size, run.splits[size.split], missing[ACTION_LOG]) for size in sizes]
-        draft.notes.update(missing_hours=missing, report=report, logs=[action_root, feature_root])
+        draft.notes.update(missing_hours=missing, report=report, logs=[action_log, feature_log])
     return draft
 
 
@@ -149,12 +153,12 @@ def backfill(
         runs = due[start : start + runs_per_pass]
         finished = finished + [run.test_hour for run in runs]
         with (
-            examples.finished_sets(actions, snapshots, runs, rule) as sets,
+            cached(examples.run_examples(actions, snapshots, runs, rule)) as built,
             folder.publish(finished=finished) as draft,
         ):
-            stored = sets.selectExpr("test_hour", *_STORED_COLUMNS)
+            stored = examples.finish(built).selectExpr("test_hour", *_STORED_COLUMNS)
             draft.replace_partitions(SETS, stored, "test_hour", ["test_hour", "split"])
-            draft.append("runs", small_frame(spark, _measure(sets, runs), RUNS_SCHEMA).coalesce(1))
+            draft.append("runs", small_frame(spark, _measure(built, runs), RUNS_SCHEMA).coalesce(1))
     return folder.current()
 
 
@@ -194,8 +198,8 @@ def _announce(run: Run) -> None:
         logger.warning(warning)
 
 
-def _measure(sets: DataFrame, runs: Sequence[Run]) -> list[examples.SetSize]:
-    sizes = examples.set_sizes(sets, runs)
+def _measure(built: DataFrame, runs: Sequence[Run]) -> list[examples.SetSize]:
+    sizes = examples.set_sizes(built, runs)
     for size in sizes:
         logger.info("%s", size)
     return sizes

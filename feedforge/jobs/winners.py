@@ -5,31 +5,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from feedforge.operators import labels
-from feedforge.sources.outputs import Draft, OutputFolder, Version
+from feedforge.schemas import PAIR
+from feedforge.sources.outputs import KEY_BUCKETS, Draft, OutputFolder, Version
 
 WINNERS = "winners"
 
 
-def upsert_batch(actions: DataFrame, batch_name: str, output: str) -> Version:
-    """Merge a batch of actions, unless a batch of that name has been merged before."""
+def upsert_batch(
+    actions: DataFrame, batch_name: str, output: str, buckets: int = KEY_BUCKETS
+) -> Version:
+    """Merge a batch of actions, unless a batch of that name has been merged before.
+
+    The first batch cuts the table into `buckets` of pairs. Later ones rewrite those they touch.
+    """
     folder = OutputFolder(actions.sparkSession, output)
     current = folder.current()
     merged = current.notes.get("batches", [])
     if batch_name in merged:
         return current
     with folder.publish(batches=[*merged, batch_name]) as draft:
-        merge_actions(actions, draft)
+        merge_actions(actions, draft, buckets)
     return draft
 
 
-def merge_actions(actions: DataFrame, draft: Draft) -> None:
+def merge_actions(actions: DataFrame, draft: Draft, buckets: int = KEY_BUCKETS) -> None:
     counted = labels.label_actions(actions).selectExpr("*", "1L AS action_count")
-    draft.upsert(WINNERS, _combine(counted), _combine)
+    draft.upsert(WINNERS, _combine(counted), PAIR, _combine, buckets)
 
 
 def read_winners(version: Version) -> DataFrame:
     """One row per pair: its winner over all batches, and its labelled rows as `action_count`."""
-    return _combine(version.read(WINNERS))
+    return version.read(WINNERS)
 
 
 def _combine(rows: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from feedforge.functions import csv_fields
@@ -14,7 +14,9 @@ from feedforge.schemas import (
     default_of,
     is_text,
 )
-from feedforge.sources.outputs import Draft, Version
+from feedforge.sources import filesystem
+from feedforge.sources.log_files import FLAT_LINE_ID, read_flat_log
+from feedforge.sources.outputs import Draft, Version, is_published_text
 
 SETS = "sets"
 
@@ -31,6 +33,7 @@ def example_line() -> str:
 def write_sets(draft: Draft, examples: DataFrame, single_file: bool = False) -> dict[str, int]:
     """Write one folder of gzip CSV files per split, and return the rows written to each.
 
+    Once published they lie at `<output>/sets/split=train` and `split=test`, even if they are empty.
     `single_file` is for consumers that need one file per split; one task then writes each.
     """
     lines = examples.selectExpr(f"{example_line()} AS line", "split")
@@ -39,6 +42,9 @@ def write_sets(draft: Draft, examples: DataFrame, single_file: bool = False) ->
     written = Observation()
     counts = [F.expr(f"count_if(split = '{split}') AS {split}") for split in SPLITS]
     draft.replace(SETS, lines.observe(written, *counts), partition_by=["split"], as_text=True)
+    (folder,) = draft.folders(SETS)
+    for split in SPLITS:
+        filesystem.write_text(draft.spark, f"{folder}/split={split}/_SUCCESS", "")
     return {split: written.get.get(split, 0) for split in SPLITS}
 
 
@@ -48,17 +54,33 @@ def read_sets(version: Version) -> DataFrame:
     These files are trusted: a bad record fails the read, and quoted text may span lines.
     """
     (folder,) = version.folders(SETS)
-    rows = version.spark.read.csv(
-        folder,
-        schema=f"{EXAMPLE_SCHEMA}, split STRING",
+    filled = [f"coalesce({name}, {default_of(name)}) AS {name}" for name in EXAMPLE_COLUMNS]
+    rows = _read_trusted(version.spark, folder, f"{EXAMPLE_SCHEMA}, split STRING")
+    return rows.selectExpr("split", *filled)
+
+
+def read_example_lines(spark: SparkSession, path: str) -> DataFrame:
+    """`line_id` and `line` of each record in CSV files, plain or gzip.
+
+    In a split that `write_sets` wrote, a record may span lines. In other files it may not, so that
+    one stray quote can't swallow the records after it.
+    """
+    if not is_published_text(spark, path.rpartition("/split=")[0] or path):
+        return read_flat_log(spark, path)
+    rows = _read_trusted(spark, path, EXAMPLE_SCHEMA)
+    return rows.selectExpr(f"{FLAT_LINE_ID} AS line_id", f"{example_line()} AS line")
+
+
+def _read_trusted(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    return spark.read.csv(
+        path,
+        schema=schema,
         escape='"',
         charToEscapeQuoteEscaping='"',
         multiLine=True,
         lineSep="\n",
         mode="FAILFAST",
     )
-    filled = [f"coalesce({name}, {default_of(name)}) AS {name}" for name in EXAMPLE_COLUMNS]
-    return rows.selectExpr("split", *filled)
 
 
 def parse_example_lines(lines: DataFrame) -> DataFrame:

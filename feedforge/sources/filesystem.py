@@ -40,9 +40,9 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[Entry]:
     return [_entry(matches[index]) for index in range(len(matches))]
 
 
-def find_last(spark: SparkSession, folder: str, pattern: str) -> Entry | None:
-    matches = _glob(spark, folder, pattern)
-    return _entry(matches[-1]) if matches else None
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.exists(location)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -55,19 +55,30 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
-    """Give a file a name that is not taken yet."""
+    """Give a file or folder a name that is not taken yet."""
     system, target = _locate(spark, new_path)
+    system.mkdirs(target.getParent())
     if system.exists(target) or not system.rename(_locate(spark, path)[1], target):
         raise FileExistsError(new_path)
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a file that readers see whole or not at all. Fails if it exists."""
-    draft = f"{path}.{uuid.uuid4().hex}.draft"
-    system, location = _locate(spark, draft)
-    stream = system.create(location, False)
+def remove(spark: SparkSession, folder: str) -> None:
+    """Only for a folder that the caller itself has named and written in this run."""
+    system, location = _locate(spark, folder)
+    system.delete(location, True)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    system, location = _locate(spark, path)
+    stream = system.create(location, True)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a file that readers see whole or not at all. Fails if it exists."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    write_text(spark, draft, text)
     rename(spark, draft, path)

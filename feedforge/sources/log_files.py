@@ -1,20 +1,27 @@
 """Raw logs as DataFrames of lines.
 
-An hourly log has one gzip file per hour: `<root>/dt=YYYYMMDD/YYYYMMDDHH-<log name>.log.gz`.
+An hourly log is given by its root or by a path template. Below a root, an hour is the file
+`dt=YYYYMMDD/YYYYMMDDHH-<log name>.log.gz`, or the files in `dt=YYYYMMDD/hour=YYYYMMDDHH`. A
+template such as `/logs/{day}/clicks-{hour}-*.gz` says where they lie itself. An hour's lines are
+those of its gzip files in the order of their paths.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterable, Sequence
 from datetime import datetime
+from itertools import groupby
+from operator import attrgetter
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedforge.functions.times import hour_from_text, hours_since_epoch
 from feedforge.hours import format_hour, parse_hour
-from feedforge.runtime import ROW_BITS, use_all_cores
+from feedforge.runtime import ROW_BITS, small_frame, use_all_cores
 from feedforge.sources import filesystem
 
 # Gzip can't be split, so the lines of a file that is too much for one task are dealt out to many.
@@ -22,6 +29,15 @@ from feedforge.sources import filesystem
 MIN_GZIP_BYTES_PER_TASK = 2**20
 MAX_GZIP_BYTES_PER_TASK = 16 * 2**20
 
+FLAT_LINE_ID = (
+    "named_struct('file', _metadata.file_name, 'block', _metadata.file_block_start,"
+    " 'row', monotonically_increasing_id())"
+)
+
+# A line id holds its hour above these bits, and its file and its place there below them.
+_HOUR_SHIFT = 43
+_SCHEME_AND_HOST = "^[^/]*:(//[^/]*)?"
+_WILDCARDS = {"{day}": "[0-9]{8}", "{hour}": "([0-9]{10})", "*": "[^/]*?", "?": "[^/]"}
 _HOUR_DIGITS = "[0-9]" * 10
 _FILE_HOUR = hour_from_text("left(_metadata.file_name, 10)")
 
@@ -38,40 +54,86 @@ def hourly_path(log_name: str, hour: datetime) -> str:
 
 
 def find_log_files(
-    spark: SparkSession, root: str, log_name: str, hours: Iterable[datetime] | None = None
+    spark: SparkSession, log: str, log_name: str, hours: Iterable[datetime] | None = None
 ) -> list[LogFile]:
     """The files that exist, of all hours or of the given ones. Only their days are listed."""
     wanted = None if hours is None else set(hours)
-    days = "*" if wanted is None else "{" + ",".join({f"{hour:%Y%m%d}" for hour in wanted}) + "}"
-    entries = filesystem.find(spark, root, f"dt={days}/{_HOUR_DIGITS}-{log_name}.log.gz")
-    files = [LogFile(parse_hour(entry.name[:10]), *entry) for entry in entries]
-    return [file for file in files if wanted is None or file.hour in wanted]
-
-
-def with_line_ids(lines: DataFrame) -> DataFrame:
+    days = "[0-9]" * 8 if wanted is None else "{" + ",".join({f"{h:%Y%m%d}" for h in wanted}) + "}"
+    globs = {"{day}": days, "{hour}": f"{days}[0-9][0-9]"}
+    layouts = f"{{hour}}-{log_name}.log.gz", "hour={hour}/*"
+    templates = [log] if "{hour}" in log else [f"{log}/dt={{day}}/{layout}" for layout in layouts]
+    files = []
+    for template in templates:
+        head, *parts = re.split(r"(\{day\}|\{hour\}|[*?])", template)
+        folder, _, start = head.rpartition("/")
+        pattern = start + "".join(globs.get(part, part) for part in parts)
+        named = "".join(_WILDCARDS.get(part, re.escape(part)) for part in ["/", start, *parts])
+        for entry in filesystem.find(spark, folder or ".", pattern):
+            if entry.name.endswith(".gz") and (found := re.search(f"{named}$", entry.path)):
+                files.append(LogFile(parse_hour(found[1]), *entry))
+    return sorted(file for file in files if wanted is None or file.hour in wanted)
+
+
+def require_log(spark: SparkSession, log: str, log_name: str) -> None:
+    """Fail if a log has no file of any hour, since its path is then most likely wrong."""
+    if not find_log_files(spark, log, log_name):
+        raise FileNotFoundError(f"{log} holds no hourly files of {log_name}")
+
+
+def with_line_ids(lines: DataFrame, file_offset: str = "0") -> DataFrame:
     """Number the lines of hourly files as they are read: unique, with gaps, and in log order."""
     row = f"monotonically_increasing_id() & {2**ROW_BITS - 1}"
-    line_id = f"shiftleft({hours_since_epoch()}, {ROW_BITS}) + ({row})"
+    line_id = f"shiftleft({hours_since_epoch()}, {_HOUR_SHIFT}) + {file_offset} + ({row})"
     return lines.selectExpr(f"{line_id} AS line_id", "log_hour", "line")
 
 
-def read_log_files(spark: SparkSession, files: Sequence[LogFile], spread: bool = True) -> DataFrame:
-    """`line_id`, `log_hour` and `line` of hourly files. `spread` deals out those of large files."""
+def read_log_files(
+    spark: SparkSession, files: Sequence[LogFile], partitions: int | None = None
+) -> DataFrame:
+    """`line_id`, `log_hour` and `line` of hourly files, dealt out to `partitions` tasks.
+
+    By default lines are dealt out only if a file is too large for one task, and with 0 never.
+    """
+    listed = []
+    for hour, own in groupby(sorted(files), attrgetter("hour")):
+        paths = [re.sub(_SCHEME_AND_HOST, "", file.path) for file in own]
+        listed += [(path, hour, n * 2**_HOUR_SHIFT // len(paths)) for n, path in enumerate(paths)]
     text = spark.read.text([file.path for file in files])
-    lines = with_line_ids(text.selectExpr(f"{_FILE_HOUR} AS log_hour", "value AS line"))
-    sizes = [file.size for file in files]
-    per_core = sum(sizes) / spark.sparkContext.defaultParallelism
-    share = min(max(per_core, MIN_GZIP_BYTES_PER_TASK), MAX_GZIP_BYTES_PER_TASK)
-    if spread and max(sizes, default=0) > share:
-        return lines.repartition(math.ceil(sum(sizes) / share), "line_id")
-    return lines
+    if all(
+        not offset and path.rpartition("/")[2].startswith(format_hour(h))
+        for path, h, offset in listed
+    ):
+        lines = with_line_ids(text.selectExpr(f"{_FILE_HOUR} AS log_hour", "value AS line"))
+    else:
+        known = small_frame(
+            spark, listed, "path STRING, log_hour TIMESTAMP_NTZ, file_offset BIGINT"
+        )
+        encoded = f"regexp_replace(_metadata.file_path, '{_SCHEME_AND_HOST}', '')"
+        named = text.selectExpr(
+            f"url_decode(replace({encoded}, '+', '%2B')) AS path", "value AS line"
+        )
+        offset = "coalesce(file_offset, raise_error(concat('no hour is known for ', path)))"
+        lines = with_line_ids(named.join(F.broadcast(known), "path", "left"), offset)
+    if partitions is None:
+        sizes = [file.size for file in files]
+        per_core = sum(sizes) / spark.sparkContext.defaultParallelism
+        share = min(max(per_core, MIN_GZIP_BYTES_PER_TASK), MAX_GZIP_BYTES_PER_TASK)
+        partitions = math.ceil(sum(sizes) / share) if max(sizes, default=0) > share else 0
+    return lines.repartition(partitions, "line_id") if partitions else lines
 
 
 def read_hourly_log(
-    spark: SparkSession, root: str, log_name: str, hours: Iterable[datetime] | None = None
+    spark: SparkSession,
+    log: str,
+    log_name: str,
+    hours: Iterable[datetime] | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
-    """The lines of the given hours. An hour without a file is skipped."""
-    return read_log_files(spark, find_log_files(spark, root, log_name, hours))
+    """The lines of the given hours. A missing hour is skipped, but a log without files fails."""
+    files = find_log_files(spark, log, log_name, hours)
+    if not files:
+        require_log(spark, log, log_name)
+    return read_log_files(spark, files, partitions)
 
 
 def read_flat_log(spark: SparkSession, path: str) -> DataFrame:
@@ -79,11 +141,7 @@ def read_flat_log(spark: SparkSession, path: str) -> DataFrame:
 
     The id is a struct that sorts in log order however the text is divided among tasks.
     """
-    line_id = (
-        "named_struct('file', _metadata.file_name, 'block', _metadata.file_block_start,"
-        " 'row', monotonically_increasing_id())"
-    )
-    lines = spark.read.text(path).selectExpr(f"{line_id} AS line_id", "value AS line")
+    lines = spark.read.text(path).selectExpr(f"{FLAT_LINE_ID} AS line_id", "value AS line")
     return use_all_cores(lines, "line_id")
 
 

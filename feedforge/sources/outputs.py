@@ -3,24 +3,34 @@
 Spark's overwrite mode deletes the old files first, so a job that stops leaves nothing readable.
 Here a job writes to new folders, `<root>/<table>/version=<tag>`, and then adds one small file to
 `<root>/_versions` that lists the folders which now make up each table. Readers follow the newest
-list. An output folder has one writer at a time, and nothing in it is ever deleted by a job.
+list. An output folder has one writer at a time, and no run deletes what another has written.
+
+Gzip text is for other tools, which know nothing of the lists. It is written below `<root>/_<table>`
+and, once it is published, changes places with the last version at the fixed path `<root>/<table>`.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from feedforge.runtime import small_frame
+from feedforge.runtime import cached, small_frame
 from feedforge.sources import filesystem
 
-# This many equally large parts of an upserted table are folded into one.
-PARTS_PER_FOLD = 8
+# A keyed table is cut into this many parts, unless its first upsert says otherwise.
+KEY_BUCKETS = 16
+BUCKET = "key_bucket"
+# A list names at most this many appended parts of a table, and an older list for the rest.
+PARTS_PER_LIST = 64
+
+# In a folder at a fixed path, this file names the place to which it goes back when it is replaced.
+_ORIGIN = "_origin"
 
 Combine = Callable[[DataFrame], DataFrame]
 
@@ -35,22 +45,45 @@ class Version:
         self.tables = tables
         self.notes = notes
 
-    def folders(self, table: str, parts: Iterable[str] | None = None) -> list[str]:
-        """The folders that hold a table, or only the named parts of it."""
+    def parts(self, table: str) -> dict[str, str]:
+        """The name of each part of a table, with its folder below the table's."""
         if table not in self.tables:
             raise FileNotFoundError(f"{self.root} has no published table {table!r}")
-        stored = self.tables[table]["parts"]
-        names = stored if parts is None else [name for name in parts if name in stored]
-        return [f"{self.root}/{table}/{stored[name]}" for name in names]
+        lists = [self.tables[table]]
+        while older := lists[0].get("continues"):
+            lists.insert(0, OutputFolder(self.spark, self.root).version(older).tables[table])
+        return {name: folder for listed in lists for name, folder in listed["parts"].items()}
+
+    def folders(self, table: str, parts: Iterable[str] | None = None) -> list[str]:
+        """The folders that hold a table, or only the named parts of it."""
+        stored = self.parts(table)
+        chosen = stored.values() if parts is None else [stored[n] for n in parts if n in stored]
+        if self.tables[table]["format"] != "text":
+            return [f"{self.root}/{table}/{folder}" for folder in chosen]
+        places = (self._text_places(table, folder) for folder in chosen)
+        return [own if filesystem.exists(self.spark, own) else fixed for own, fixed in places]
 
     def read(self, table: str, parts: Iterable[str] | None = None) -> DataFrame:
+        """A Parquet table, or only the named parts of it."""
         folders = self.folders(table, parts)
-        stored = self.tables[table]
-        schema = StructType.fromJson(stored["schema"])
+        schema = StructType.fromJson(self.tables[table]["schema"])
         if not folders:
-            return small_frame(self.spark, [], schema)
-        reader = self.spark.read.format(stored["format"]).schema(schema)
-        return reader.load(folders, basePath=f"{self.root}/{table}").select(*schema.names)
+            return small_frame(self.spark, [], schema).drop(BUCKET)
+        rows = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}")
+        return rows.parquet(*folders).select(*schema.names).drop(BUCKET)
+
+    def _text_places(self, table: str, folder: str) -> tuple[str, str]:
+        """A text part's own place, and its fixed path."""
+        partition = folder.split("/")[1:]
+        return f"{self.root}/_{table}/{folder}", "/".join([self.root, table, *partition])
+
+    def _unsettled(self) -> Iterator[tuple[str, str, str]]:
+        """The text that this version wrote and that is not at its fixed path yet."""
+        for table, stored in self.tables.items():
+            for folder in stored["parts"].values() if stored["format"] == "text" else ():
+                own, fixed = self._text_places(table, folder)
+                if folder.startswith(_prefix(self.number)) and filesystem.exists(self.spark, own):
+                    yield table, own, fixed
 
 
 class Draft(Version):
@@ -66,34 +99,46 @@ class Draft(Version):
     ) -> None:
         """Make `rows` the whole table: Parquet, or gzip text if it is one column of lines."""
         folder = self._write(table, rows, partition_by, as_text)
-        self.tables[table]["parts"] = {folder: folder}
+        self.tables[table].update(parts={folder: folder}, continues=None)
 
-    def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        """Add `rows` to the table and return the name of the new part."""
+    def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         folder = self._write(table, rows, partition_by)
-        self.tables[table]["parts"][folder] = folder
-        return folder
+        stored = self.tables[table]
+        if len(stored["parts"]) >= PARTS_PER_LIST:
+            own = [name for name in stored["parts"] if name.startswith(_prefix(self.number))]
+            stored.update(parts=dict(zip(own, own)), continues=self.number - 1)
+        stored["parts"][folder] = folder
+
+    def bucket_of(self, table: str, keys: Sequence[str], buckets: int = KEY_BUCKETS) -> str:
+        """SQL for the part of a declared, keyed table to which a row belongs."""
+        count = self.tables[table].setdefault("buckets", buckets)
+        return f"pmod(xxhash64({', '.join(keys)}), {count}) AS {BUCKET}"
+
+    def upsert(
+        self,
+        table: str,
+        rows: DataFrame,
+        keys: Sequence[str],
+        combine: Combine,
+        buckets: int = KEY_BUCKETS,
+    ) -> None:
+        """Merge `rows` into a table with one row per key, to which `combine` folds a key's rows."""
+        self.declare(table, rows)
+        self.merge(table, rows, self.bucket_of(table, keys, buckets), combine)
 
-    def upsert(self, table: str, rows: DataFrame, combine: Combine) -> None:
-        """Merge `rows` into a keyed table, which is then read as `combine(read(table))`.
+    def merge(self, table: str, rows: DataFrame, part: str, combine: Combine) -> list[str]:
+        """Combine `rows` with the parts that they fall into, and return the names of these.
 
-        `combine` folds the rows of each key into one, in any order and grouping. Most merges write
-        only their own rows. Parts are folded like the digits of a counter, so the number of parts,
-        and how often a row is rewritten, grow with the logarithm of the number of merges.
+        `part` is the SQL, with an alias, for a row's part. No other part is read or written.
         """
         self.declare(table, rows)
-        stored = self.tables[table]
-        merges = stored["merges"] = stored.get("merges", 0) + 1
-        due = 0
-        while merges % PARTS_PER_FOLD == 0:
-            merges //= PARTS_PER_FOLD
-            due += PARTS_PER_FOLD - 1
-        if due:
-            newest = list(stored["parts"])[-due:]
-            rows = combine(self.read(table, newest).unionByName(rows))
-            for name in newest:
-                del stored["parts"][name]
-        self.append(table, rows)
+        with cached(rows):
+            touched = rows.selectExpr(part).distinct()
+            (key,), names = touched.columns, sorted(str(name) for (name,) in touched.collect())
+            merged = combine(self.read(table, names).select(*rows.columns).union(rows))
+            parts = merged.selectExpr("*", part).hint("rebalance", key)
+            self.replace_partitions(table, parts, key, [key], covered=names)
+        return names
 
     def replace_partitions(
         self,
@@ -113,17 +158,20 @@ class Draft(Version):
         for name in covered:
             parts.pop(name, None)
         pattern = "/".join(f"{column}=*" for column in partition_by[: partition_by.index(key) + 1])
-        for entry in filesystem.find(self.spark, f"{self.root}/{table}/{folder}", pattern):
+        for entry in filesystem.find(self.spark, self._place(table, folder, as_text), pattern):
             parts[entry.name.partition("=")[2]] = entry.path[entry.path.rindex(folder) :]
 
+    def _place(self, table: str, folder: str, as_text: bool) -> str:
+        return self._text_places(table, folder)[0] if as_text else f"{self.root}/{table}/{folder}"
+
     def _write(
         self, table: str, rows: DataFrame, partition_by: Sequence[str], as_text: bool = False
     ) -> str:
-        folder = f"version={self.number:06d}_{uuid.uuid4().hex[:8]}"
+        folder = f"{_prefix(self.number)}{uuid.uuid4().hex[:8]}"
         kind = "text" if as_text else "parquet"
         options = {"compression": "gzip"} if as_text else {}
         writer = rows.write.format(kind).options(**options).partitionBy(*partition_by)
-        writer.save(f"{self.root}/{table}/{folder}")
+        writer.save(self._place(table, folder, as_text))
         stored = self.tables.setdefault(table, {"parts": {}})
         stored.update(format=kind, schema=rows.schema.jsonValue())
         return folder
@@ -138,37 +186,74 @@ class OutputFolder:
 
     def current(self) -> Version:
         """The last published version; number 0, without tables, if there is none."""
-        return Version(self.spark, self.root, *self._newest())
+
+        def unpublished(number: int) -> bool:
+            return not filesystem.exists(self.spark, self._listing_path(number))
+
+        beyond = 1
+        while not unpublished(beyond):
+            beyond *= 2
+        number = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=unpublished) - 1
+        return self.version(number) if number else Version(self.spark, self.root, 0, {}, {})
 
     def version(self, number: int) -> Version:
-        return Version(self.spark, self.root, *self._load(number))
+        listing = json.loads(filesystem.read_text(self.spark, self._listing_path(number)))
+        return Version(self.spark, self.root, number, listing["tables"], listing["notes"])
 
     @contextmanager
     def publish(self, **notes) -> Iterator[Draft]:
         """Write a new version in a `with` block. It becomes current only if the block finishes."""
-        number, tables, old_notes = self._newest()
-        draft = Draft(self.spark, self.root, number + 1, tables, old_notes | notes)
+        last = self.current()
+        self._settle(last)
+        draft = Draft(self.spark, self.root, last.number + 1, last.tables, last.notes | notes)
         yield draft
+        for _, _, fixed in draft._unsettled():
+            if filesystem.exists(self.spark, fixed) and not is_published_text(self.spark, fixed):
+                raise FileExistsError(f"{fixed} was not written by this job, so it is not replaced")
         listing = json.dumps({"tables": draft.tables, "notes": draft.notes})
         filesystem.create_text(self.spark, self._listing_path(draft.number), listing)
+        self._settle(draft)
 
     def stale_folders(self) -> list[str]:
         """Folders that the current version does not use. A running job's own are among them."""
-        tables = self.current().tables.values()
-        used = {part.split("/")[0] for stored in tables for part in stored["parts"].values()}
+        current = self.current()
+        used = {
+            part.split("/")[0] for table in current.tables for part in current.parts(table).values()
+        }
         written = filesystem.find(self.spark, self.root, "*/version=*")
         return [entry.path for entry in written if entry.name not in used]
 
     def _listing_path(self, number: int) -> str:
         return f"{self.root}/_versions/{number:010d}.json"
 
-    def _load(self, number: int) -> tuple[int, dict, dict]:
-        listing = json.loads(filesystem.read_text(self.spark, self._listing_path(number)))
-        return number, listing["tables"], listing["notes"]
-
-    def _newest(self) -> tuple[int, dict, dict]:
-        listing = filesystem.find_last(self.spark, self.root, "_versions/*.json")
-        return self._load(int(listing.name.removesuffix(".json"))) if listing else (0, {}, {})
+    def _settle(self, version: Version) -> None:
+        """Move a published version's text to its fixed paths, also after a stop in between."""
+        for table, own, fixed in version._unsettled():
+            filesystem.write_text(self.spark, f"{own}/{_ORIGIN}", own.removeprefix(self.root))
+            if not filesystem.exists(self.spark, fixed):
+                filesystem.rename(self.spark, own, fixed)
+                continue
+            origin = filesystem.read_text(self.spark, f"{fixed}/{_ORIGIN}")
+            if not origin.startswith(f"/_{table}/version=") or ".." in origin:
+                raise FileExistsError(f"{fixed} was not written by this job, so it is not replaced")
+            filesystem.rename(self.spark, fixed, self.root + origin)
+            filesystem.rename(self.spark, own, fixed)
+            self._return_foreign_files(self.root + origin, fixed)
+
+    def _return_foreign_files(self, retired: str, fixed: str) -> None:
+        """Whatever others have put into a replaced folder stays at its path."""
+        for entry in filesystem.find(self.spark, retired, "*"):
+            target = f"{fixed}/{entry.name}"
+            if entry.name.startswith("part-"):
+                continue
+            if not filesystem.exists(self.spark, target):
+                filesystem.rename(self.spark, entry.path, target)
+            elif "=" in entry.name:
+                self._return_foreign_files(entry.path, target)
+
+
+def is_published_text(spark: SparkSession, folder: str) -> bool:
+    return filesystem.exists(spark, f"{folder}/{_ORIGIN}")
 
 
 def publish_table(rows: DataFrame, root: str, table: str) -> DataFrame:
@@ -176,3 +261,7 @@ def publish_table(rows: DataFrame, root: str, table: str) -> DataFrame:
     with OutputFolder(rows.sparkSession, root).publish() as draft:
         draft.replace(table, rows)
     return draft.read(table)
+
+
+def _prefix(number: int) -> str:
+    return f"version={number:06d}_"

@@ -71,12 +71,13 @@ def _follow_log(
     output: str,
     every: str | None,
 ) -> DataFrame:
-    """Parse each batch once, quarantine its bad lines, and merge the rest into a keyed table."""
+    """Parse each batch once, quarantine its bad lines, and merge the rest by its first column."""
 
     def merge(batch: DataFrame, draft: Draft) -> None:
         numbered = batch if "line_id" in batch.columns else with_line_ids(batch)
         with cached(parsing.parse_log(use_all_cores(numbered, "line_id"), log_name)) as parsed:
-            draft.upsert(table, combine(project(parsing.accepted(parsed))), combine)
+            rows = combine(project(parsing.accepted(parsed)))
+            draft.upsert(table, rows, rows.columns[:1], combine)
             draft.append(QUARANTINE, parsing.rejected(parsed))
 
-    return combine(follow(lines, output, merge, every).read(table))
+    return follow(lines, output, merge, every).read(table)

@@ -14,7 +14,7 @@ from itertools import batched
 from pyspark.sql import DataFrame
 
 from feedforge.functions.times import hour_text
-from feedforge.hours import HOUR, TEST_HOURS, TRAIN_HOURS, format_hour, hour_literal, parse_hour
+from feedforge.hours import HOUR, TEST_HOURS, TRAIN_HOURS, format_hour, parse_hour
 from feedforge.operators import examples, labels
 from feedforge.operators.snapshots import with_key
 from feedforge.runtime import cached, side_by_side
@@ -49,7 +49,7 @@ def follow_examples(
 def _take_batch(batch: DataFrame, draft: Draft) -> None:
     """Buffer a batch, note the hours that it affects as `due`, and build the complete ones."""
     new = _buffer(batch, draft)
-    seen = {table: set().union(*draft.notes[table].values()) for table in new}
+    seen = {table: set(draft.parts(table)) for table in new}
     affected = _with_neighbours(new[_SNAPSHOTS], HOUR) & seen[_WINNERS]
     due = draft.notes["due"] = sorted({*draft.notes.get("due", []), *new[_WINNERS], *affected})
     if "examples" not in draft.tables:
@@ -59,28 +59,29 @@ def _take_batch(batch: DataFrame, draft: Draft) -> None:
 
 
 def _buffer(batch: DataFrame, draft: Draft) -> dict[str, list[str]]:
-    """Append both sides of a batch to their tables. Notes, and returns, the hours of each part."""
+    """Merge both sides of a batch into their tables' hourly parts, and return these hours."""
     with cached(batch):
         actions = labels.label_actions(batch.select("action.*"))
         sides = {
-            _WINNERS: (labels.pick_winners(actions, ["log_hour", *PAIR]), "action"),
-            _SNAPSHOTS: (with_key(batch.select("snapshot.*")), "snapshot"),
+            _WINNERS: (_hourly_winners(actions), _hourly_winners),
+            _SNAPSHOTS: (with_key(batch.select("snapshot.*")), with_key),
         }
 
-        def append(table: str) -> list[str]:
-            rows, side = sides[table]
-            found = batch.where(f"{side} IS NOT NULL").select("log_hour").distinct().collect()
-            hours = sorted(format_hour(row.log_hour) for row in found)
-            draft.notes.setdefault(table, {})[draft.append(table, rows)] = hours
-            return hours
+        def merge(table: str) -> list[str]:
+            rows, combine = sides[table]
+            return draft.merge(table, rows, f"{hour_text()} AS hour", combine)
 
-        return dict(zip(sides, side_by_side(draft.spark, append, list(sides))))
+        return dict(zip(sides, side_by_side(draft.spark, merge, list(sides))))
+
+
+def _hourly_winners(labelled: DataFrame) -> DataFrame:
+    return labels.pick_winners(labelled, ["log_hour", *PAIR])
 
 
 def _build(draft: Draft, hours: Sequence[str]) -> None:
     for chosen in batched(hours, HOURS_PER_PASS):
-        winners = _buffered(draft, _WINNERS, chosen)
-        snapshots = _buffered(draft, _SNAPSHOTS, _with_neighbours(chosen, -HOUR))
+        winners = draft.read(_WINNERS, chosen)
+        snapshots = draft.read(_SNAPSHOTS, _with_neighbours(chosen, -HOUR))
         built = _examples_of(winners, snapshots)
         draft.replace_partitions("examples", built, "hour", ["hour"], covered=chosen)
     draft.notes["due"] = sorted(set(draft.notes["due"]) - set(hours))
@@ -96,10 +97,3 @@ def _examples_of(winners: DataFrame, snapshots: DataFrame) -> DataFrame:
         "log_hour", examples.PAIR_KEY, "snapshot_id", *EXAMPLE_COLUMNS, f"{hour_text()} AS hour"
     )
     return built.hint("rebalance", "hour")
-
-
-def _buffered(draft: Draft, table: str, hours: Collection[str]) -> DataFrame:
-    """The given hours of a buffer, read from only the parts that have any of them."""
-    parts = [part for part, held in draft.notes[table].items() if set(held) & set(hours)]
-    listed = ", ".join(hour_literal(parse_hour(hour)) for hour in hours)
-    return draft.read(table, parts).where(f"log_hour IN ({listed})")

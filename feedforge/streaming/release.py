@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from feedforge.operators.skew import HotKeys, salted_join
+from feedforge.operators.skew import salted_join
 from feedforge.runtime import cached
-from feedforge.sources.outputs import Draft
+from feedforge.sources.outputs import BUCKET, Draft
 from feedforge.streaming.runner import follow
 
 _USER = ["user_id"]
@@ -16,28 +16,23 @@ def follow_engaged_users(examples: DataFrame, output: str, every: str | None = N
     """Append train examples to the table `released` once their user has engaged, and return it.
 
     Waiting rows are a table rather than per-user state, so a crawler that never engages may pile
-    up any number of them.
+    up any number of them. That table and the one of engaged users are cut into the same buckets of
+    users, and a batch reads and writes only the buckets that it falls into.
     """
     return follow(examples.where("split = 'train'"), output, _release, every).read("released")
 
 
 def _release(batch: DataFrame, draft: Draft) -> None:
-    draft.declare("engaged", batch.select(*_USER))
     draft.declare("waiting", batch)
-    positive = batch.where("label = 1").select(*_USER).distinct()
-    first_time = positive.join(draft.read("engaged"), _USER, "left_anti")
-    with cached(batch), cached(first_time) as newly_engaged:
-        draft.upsert("engaged", newly_engaged, lambda users: users)
-        engaged = draft.read("engaged")
-
-        # A user is newly engaged in one batch only, so a waiting row is released only once, even
-        # though it stays in `waiting` until its part of that table is next folded.
-        woken = salted_join(draft.read("waiting"), newly_engaged, _USER, "left_semi", "example_id")
-        hot = HotKeys.find(batch, _USER)
-        passing = hot.join(batch, engaged, "left_semi", "example_id")
-        draft.append("released", passing.unionByName(woken).select(*batch.columns))
-        draft.upsert(
-            "waiting",
-            hot.join(batch, engaged, "left_anti", "example_id"),
-            lambda rows: salted_join(rows, engaged, _USER, "left_anti", "example_id"),
-        )
+    bucket = draft.bucket_of("waiting", _USER)
+    with cached(batch):
+        positive = batch.where("label = 1").select(*_USER).distinct()
+        draft.merge("engaged", positive, bucket, lambda users: users.distinct())
+        touched = [str(name) for (name,) in batch.selectExpr(bucket).distinct().collect()]
+        engaged = draft.read("engaged", touched).selectExpr("*", "true AS _engaged")
+        pending = draft.read("waiting", touched).unionByName(batch)
+        with cached(salted_join(pending, engaged, _USER, "left", "example_id")) as judged:
+            draft.append("released", judged.where("_engaged").select(*batch.columns))
+            waiting = judged.where("_engaged IS NULL").selectExpr(*batch.columns, bucket)
+            parts = waiting.hint("rebalance", BUCKET)
+            draft.replace_partitions("waiting", parts, BUCKET, [BUCKET], covered=touched)

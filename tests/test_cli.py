@@ -30,9 +30,8 @@ def roots(tmp_path):
 
 def test_sets_are_built_found_and_trained_on(spark, run, roots, tmp_path, small_table_dir):
     assert "2024022922" in run("build-sets", *roots, tmp_path / "sets", *WINDOW, "--single-file")
-    (written,) = [
-        line for line in run("folders", tmp_path / "sets").split() if "sets/sets/" in line
-    ]
+    written = f"{tmp_path}/sets/sets"
+    assert written in run("folders", tmp_path / "sets").split()
     options = ("--epochs", 1, "--no-shuffle", "--test-csv", f"{written}/split=test")
     run("train", f"{written}/split=train", small_table_dir, tmp_path / "model", *options)
     scores = OutputFolder(spark, tmp_path / "model" / "test_scores").current().read("scores")

@@ -6,8 +6,14 @@ from pathlib import Path
 
 from feedforge.jobs import ingest, sets
 from feedforge.schemas import EXAMPLE_COLUMNS
-from feedforge.sources.example_files import SETS, example_line, parse_example_lines, read_sets
-from tests.builders import example, in_order, table, tuples
+from feedforge.sources.example_files import (
+    SETS,
+    example_line,
+    parse_example_lines,
+    read_example_lines,
+    read_sets,
+)
+from tests.builders import example, in_order, stopped, table, tuples
 
 AWKWARD = [
     "a,b", 'say "hi"', '"', " padded ", "back\\", '\\"', "NA", "null", "#", "日本", "", "x" * 9000
@@ -36,6 +42,28 @@ def test_written_sets_read_back_with_defaults_for_nulls(spark, output):
     version = sets.export_as_csv(table(spark, "examples", [*rows, with_nulls]), output)
     assert version.notes["sizes"] == {"train": len(rows), "test": 1}
     assert tuples(read_sets(version)) == in_order(row[1:] for row in [*rows, example(0, "test", 1)])
+    for_training = parse_example_lines(read_example_lines(spark, f"{output}/sets/split=train"))
+    assert tuples(
+        for_training, *EXAMPLE_COLUMNS, "reason"
+    ) == in_order((*r[2:], None) for r in rows)
+
+
+def test_the_fixed_paths_hold_only_the_last_finished_sets(spark, output):
+    def export(*users):
+        sets.export_as_csv(table(spark, "examples", [example(0, user_id=n) for n in users]), output)
+
+    export(1, 2, 3)
+    foreign = [Path(output, SETS, "_notes"), Path(output, SETS, "split=train", "_notes")]
+    for path in foreign:
+        path.write_text("kept")
+    export(4, 5)
+    with stopped():
+        export(6)
+    assert tuples(spark.read.csv(f"{output}/sets/split=train"), "_c1") == [("4",), ("5",)]
+    assert [
+        spark.read.text(f"{output}/sets/{path}").count() for path in ("", "split=test")
+    ] == [2, 0]
+    assert [path.read_text() for path in foreign] == ["kept", "kept"]
 
 
 def test_a_rerun_replaces_the_sets_and_can_write_one_file_each(spark, output):

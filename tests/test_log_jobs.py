@@ -1,6 +1,8 @@
 """The log lines here, broken ones included, are made up for the tests."""
 
+import gzip
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -37,6 +39,18 @@ def test_line_ids_follow_the_order_of_the_log(spark, roots, monkeypatch, bytes_p
     assert len({line_id for line_id, _, _ in rows}) == len(rows)
 
 
+def test_a_template_finds_files_of_any_name_and_several_per_hour(spark, tmp_path):
+    day = tmp_path / "my logs+%41" / "20240229"
+    day.mkdir(parents=True)
+    for name in ("clicks-2024022922-a", "clicks-2024022922-b", "clicks-2024022923-a", "other"):
+        (day / f"{name}.gz").write_bytes(gzip.compress(f"{name} 1\n{name} 2\n".encode()))
+    template = f"{day.parent}/{{day}}/clicks-{{hour}}-*.gz"
+    lines = log_files.read_hourly_log(spark, template, ACTION_LOG, [hour(0)], partitions=3)
+    assert lines.rdd.getNumPartitions() == 3
+    expected = [(hour(0), f"clicks-2024022922-{file} {n}") for file in "ab" for n in (1, 2)]
+    assert [row[1:] for row in tuples(lines)] == expected
+
+
 def test_coverage_counts_every_line_and_reports_gaps(spark, roots):
     write_hour(roots[ACTION_LOG], ACTION_LOG, 1, ["", "broken", "broken"])
     write_hour(roots[ACTION_LOG], ACTION_LOG, 2, [])
@@ -92,10 +106,12 @@ def test_rebalancing_spreads_equal_lines_and_replaces_only_its_hours(spark, outp
     new = [(n * 20, hour(1), "" if n % 3 else "same") for n in range(4000)]
     dealt = log_upkeep.rebalance_log(table(spark, ACTION_LOG, new), output)
 
-    version = OutputFolder(spark, output).current()
-    stored = tuples(log_upkeep.read_rebalanced(version, HourWindow(hour(1), hour(5))))
-    assert stored == tuples(dealt, "log_hour", "line", "shard")
-    sizes = Counter(shard for _, _, shard in stored)
+    root = f"{output}/{log_upkeep.LINES}"
+    stored = tuples(log_files.read_hourly_log(spark, root, ACTION_LOG))
+    assert [row[1:] for row in stored] == [(hour(0), "old")] * 20 + [row[1:] for row in new]
+    files = sorted(Path(root).glob("*/hour=2024022923/*.gz"))
+    sizes = {
+        shard: gzip.decompress(file.read_bytes()).count(b"\n") for shard, file in enumerate(files)
+    }
+    assert sizes == Counter(shard for (shard,) in tuples(dealt, "shard"))
     assert set(sizes) == set(range(20)) and max(sizes.values()) <= 1.5 * 200 + 20
-    assert log_upkeep.read_rebalanced(version).where("line = 'old'").count() == 20
-    assert log_upkeep.read_rebalanced(version, HourWindow(hour(7), hour(8))).count() == 0

@@ -2,7 +2,7 @@ from pathlib import Path
 
 import pytest
 
-from feedforge.sources import outputs
+from feedforge.sources import filesystem, outputs
 from feedforge.sources.outputs import OutputFolder, publish_table
 from tests.builders import stopped, tuples
 
@@ -38,18 +38,65 @@ def test_reading_an_unpublished_table_says_so(spark, output):
         OutputFolder(spark, output).current().read("numbers")
 
 
-def test_upserts_are_folded_like_the_digits_of_a_counter(spark, output, monkeypatch):
+def test_an_upsert_leaves_one_row_per_key_and_rewrites_only_its_buckets(spark, output):
     def add_up(rows):
         return rows.groupBy("id").sum("amount").toDF("id", "amount")
 
-    monkeypatch.setattr(outputs, "PARTS_PER_FOLD", 2)
-    folder, parts = OutputFolder(spark, output), []
-    for size in range(1, 5):
+    folder, folders = OutputFolder(spark, output), []
+    for size in (40, 3, 1, 0):
         with folder.publish() as draft:
-            draft.upsert("totals", spark.range(size).selectExpr("id", "1L AS amount"), add_up)
-        parts.append(len(draft.folders("totals")))
-    assert parts == [1, 1, 2, 1]
-    assert tuples(add_up(folder.current().read("totals"))) == [(0, 4), (1, 3), (2, 2), (3, 1)]
+            rows = spark.range(size).selectExpr("id", "1L AS amount")
+            draft.upsert("totals", rows, ["id"], add_up, buckets=4)
+        folders.append(set(draft.folders("totals")))
+    stored = spark.read.option("recursiveFileLookup", True).parquet(*folders[-1])
+    assert tuples(stored) == [(0, 3), (1, 2), (2, 2), *((n, 1) for n in range(3, 40))]
+    assert len(folders[1] & folders[2]) == 3 and folders[2] == folders[3]
+
+
+def test_a_list_of_appended_parts_stays_short(spark, output, monkeypatch):
+    monkeypatch.setattr(outputs, "PARTS_PER_LIST", 2)
+    folder = OutputFolder(spark, output)
+    for number in range(1, 8):
+        with folder.publish() as draft:
+            draft.append("numbers", spark.range(number, number + 1, numPartitions=1))
+        assert folder.current().number == number and len(draft.tables["numbers"]["parts"]) <= 2
+    assert tuples(folder.current().read("numbers")) == [(n,) for n in range(1, 8)]
+    assert folder.stale_folders() == []
+
+
+def publish_text(spark, root, text):
+    with OutputFolder(spark, root).publish() as draft:
+        draft.replace("lines", spark.range(1).selectExpr(f"'{text}' AS line"), as_text=True)
+
+
+@pytest.mark.parametrize("renames", [0, 1, 2])
+def test_text_reaches_its_fixed_path_whichever_move_a_job_stops_at(
+    spark, output, monkeypatch, renames
+):
+    def rename_or_stop(*arguments):
+        if not next(allowed, False):
+            raise RuntimeError("stopped")
+        rename(*arguments)
+
+    publish_text(spark, output, "first")
+    rename, allowed = filesystem.rename, iter([True] * renames)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(filesystem, "rename", rename_or_stop)
+        publish_text(spark, output, "second")
+    folder = OutputFolder(spark, output)
+    assert spark.read.text(
+        folder.current().folders("lines")
+    ).first().value == ("second" if renames else "first")
+    publish_text(spark, output, "third")
+    assert tuples(spark.read.text(f"{output}/lines")) == [("third",)]
+    assert tuples(spark.read.text(folder.version(1).folders("lines"))) == [("first",)]
+
+
+def test_a_foreign_folder_at_a_fixed_path_is_not_replaced(spark, tmp_path):
+    (tmp_path / "lines").mkdir()
+    with pytest.raises(FileExistsError, match="not written by this job"):
+        publish_text(spark, str(tmp_path), "text")
+    assert OutputFolder(spark, str(tmp_path)).current().number == 0
 
 
 def test_only_written_and_covered_partitions_are_replaced(spark, output):

@@ -14,9 +14,8 @@ from feedforge.model.stored import StoredModel
 from feedforge.operators import examples, labels
 from feedforge.operators.snapshots import flatten
 from feedforge.schemas import ACTION_LOG, FEATURE_LOG
-from feedforge.sources import outputs
 from feedforge.sources.log_files import stream_hourly_log
-from feedforge.sources.outputs import OutputFolder
+from feedforge.sources.outputs import OutputFolder, Version
 from feedforge.sources.tables import stream_table
 from feedforge.streaming import counters, models
 from feedforge.streaming.examples import follow_examples
@@ -121,8 +120,7 @@ def test_streamed_examples_equal_the_batch_result(
 
 
 @either_side
-def test_waiting_examples_are_released_once(arrive, output, monkeypatch, once_published):
-    monkeypatch.setattr(outputs, "PARTS_PER_FOLD", 2)
+def test_waiting_examples_are_released_once(arrive, output, once_published):
     arrivals = [(0, 1, 0), (0, 2, 0), (0, 3, 0), (1, 1, 1), (2, 1, 1), (2, 1, 0), (3, 2, 1)]
     batches = defaultdict(list, {0: [example(99, "test", 1, user_id=3)]})
     for number, (batch, user, label) in enumerate(arrivals):
@@ -134,6 +132,43 @@ def test_waiting_examples_are_released_once(arrive, output, monkeypatch, once_pu
     assert [number for (number,) in released] == [0, 1, 3, 4, 5, 6]
 
 
+@pytest.fixture
+def parts_read(monkeypatch):
+    """The folders of each table that jobs have read since this was last cleared."""
+    folders, read = defaultdict(set), Version.read
+
+    def note_and_read(version, name, parts=None):
+        folders[name].update(version.folders(name, parts))
+        return read(version, name, parts)
+
+    monkeypatch.setattr(Version, "read", note_and_read)
+    return folders
+
+
+def test_a_small_batch_of_examples_reads_one_bucket_of_the_state(arrive, output, parts_read):
+    many = [example(n, label=n % 2, user_id=n) for n in range(400)]
+    follow_engaged_users(arrive("examples", many), output)
+    parts_read.clear()
+    released = follow_engaged_users(arrive("examples", [example(400, label=1, user_id=0)]), output)
+    assert released.count() == 202
+    assert len(parts_read["waiting"]) == 1 and len(parts_read["engaged"]) == 2
+
+
+def test_a_late_action_reads_only_the_hours_in_its_reach(arrive, output, parts_read):
+    hours = (0, 30, 60)
+    snapshots = arrive("feature_snapshots", [snapshot(at, 1, 1, 10, at=at) for at in hours])
+    follow_examples(
+        arrive("interactions", [action(1, 1, "show", 20, at=at) for at in hours]), snapshots, output
+    )
+    parts_read.clear()
+    built = follow_examples(
+        arrive("interactions", [action(1, 1, "like", 20, at=30)]), snapshots, output
+    )
+    assert tuples(built, "snapshot_id", "label") == [(0, 0), (30, 1), (60, 0)]
+    buffers = parts_read["snapshots"] | parts_read["hourly_winners"]
+    assert {folder.rpartition("/")[2] for folder in buffers} == {"hour=2024030204"}
+
+
 def test_streamed_scores_equal_batch_scores(spark, arrive, model, output):
     rows = [snapshot(n, n + 1, n + 2, None, valid=n != 2) for n in range(6)]
     stream = arrive("feature_snapshots", rows[:3], rows[3:])
