@@ -1,8 +1 @@
 """The joint linear and neural engagement classifier: storage, scoring and training."""
-
-from pyspark import cloudpickle
-
-import feedforge
-
-# Tasks carry the little Python code they run, so executors need only NumPy and PyArrow installed.
-cloudpickle.register_pickle_by_value(feedforge)

@@ -12,31 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedforge.features.encoding import UNSET, hash_ids, set_positions
-from feedforge.features.layout import Embedded, with_offsets
+from feedforge.features.layout import Embedded, FeatureLayout, with_offsets
 from feedforge.model.stored import StoredModel
-from feedforge.operators.skew import HotKeys
+from feedforge.operators.skew import BROADCAST_ROW_BYTES, look_up
 from feedforge.operators.totals import total_for_each
 
-MAX_BROADCAST_BYTES = 128 * 2**20
-# What a row costs in a broadcast table, apart from its weights.
-_ROW_BYTES = 96
-
 BIAS_SLOT = -1
 
 
-def _look_up(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: list[str],
-    most_bytes: int,
-    sample: DataFrame | None = None,
-) -> DataFrame:
-    """Left join to a table of at most `most_bytes`. `sample` is a cheaper source of the keys."""
-    if most_bytes <= MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(table), keys, "left")
-    return HotKeys.find(rows if sample is None else sample, keys).join(rows, table, "left")
-
-
 def _rows_of(feature: Embedded) -> str:
     return f"feature = '{feature.name}' AND hash_bucket BETWEEN 0 AND {feature.buckets - 1}"
 
@@ -45,15 +28,20 @@ def _zeros(width: int | str) -> str:
     return f"array_repeat(0F, {width})"
 
 
-def embedding_rows(examples: DataFrame, model: StoredModel, keep: Sequence[str]) -> DataFrame:
+def embedding_rows(
+    examples: DataFrame,
+    embeddings: DataFrame,
+    features: Sequence[Embedded],
+    hash_name: str,
+    keep: Sequence[str],
+) -> DataFrame:
     """One row per example and id feature: its bucket, if it was `found`, and both vectors."""
-    layout = model.architecture.layout
-    ids = hash_ids(examples, layout.embedded, keep, layout.hash_name)
-    table = model.embeddings.where(" OR ".join(map(_rows_of, layout.embedded)))
-    most_bytes = sum(f.buckets * (_ROW_BYTES + 8 * f.width) for f in layout.embedded)
-    widths = " ".join(f"WHEN '{feature.name}' THEN {feature.width}" for feature in layout.embedded)
+    ids = hash_ids(examples, features, keep, hash_name)
+    table = embeddings.where(" OR ".join(map(_rows_of, features)))
+    most_bytes = sum(f.buckets * (BROADCAST_ROW_BYTES + 8 * f.width) for f in features)
+    widths = " ".join(f"WHEN '{feature.name}' THEN {feature.width}" for feature in features)
     zeros = _zeros(f"CASE feature {widths} END")
-    return _look_up(ids, table, ["feature", "hash_bucket"], most_bytes).selectExpr(
+    return look_up(ids, table, ["feature", "hash_bucket"], most_bytes).selectExpr(
         *keep,
         "feature",
         "hash_bucket",
@@ -63,14 +51,16 @@ def embedding_rows(examples: DataFrame, model: StoredModel, keep: Sequence[str])
     )
 
 
-def embedding_coverage(examples: DataFrame, model: StoredModel) -> DataFrame:
+def embedding_coverage(
+    examples: DataFrame, embeddings: DataFrame, features: Sequence[Embedded], hash_name: str
+) -> DataFrame:
     """Per id feature: the buckets that are stored, used, or both, and the examples they cover."""
-    layout, bucket = model.architecture.layout, ["feature", "hash_bucket"]
-    used = hash_ids(examples, layout.embedded, [], layout.hash_name).groupBy(*bucket).count()
+    bucket = ["feature", "hash_bucket"]
+    used = hash_ids(examples, features, [], hash_name).groupBy(*bucket).count()
     return total_for_each(
-        used.join(model.embeddings.selectExpr(*bucket, "true AS stored"), bucket, "full"),
+        used.join(embeddings.selectExpr(*bucket, "true AS stored"), bucket, "full"),
         "feature STRING",
-        [feature.name for feature in layout.embedded],
+        [feature.name for feature in features],
         stored_buckets="count(stored)",
         used_buckets="count(count)",
         covered_buckets="count(count) FILTER (WHERE stored)",
@@ -79,27 +69,30 @@ def embedding_coverage(examples: DataFrame, model: StoredModel) -> DataFrame:
     )
 
 
-def with_vectors(encoded: DataFrame, model: StoredModel, column: str) -> DataFrame:
+def with_vectors(
+    encoded: DataFrame, embeddings: DataFrame, layout: FeatureLayout, column: str
+) -> DataFrame:
     """Add `vectors`: one side's embeddings of all id features, end to end."""
-    features = model.architecture.layout.embedded
+    features = layout.embedded
     keyed = encoded.selectExpr("*", *(f"buckets[{n}] AS _bucket_{n}" for n in range(len(features))))
     joined = keyed
     for n, feature in enumerate(features):
-        table = model.embeddings.where(_rows_of(feature)).selectExpr(
+        table = embeddings.where(_rows_of(feature)).selectExpr(
             f"hash_bucket AS _bucket_{n}", f"{column} AS _vector_{n}"
         )
-        most_bytes = feature.buckets * (_ROW_BYTES + 4 * feature.width)
-        joined = _look_up(joined, table, [f"_bucket_{n}"], most_bytes, sample=keyed)
+        most_bytes = feature.buckets * (BROADCAST_ROW_BYTES + 4 * feature.width)
+        joined = look_up(joined, table, [f"_bucket_{n}"], most_bytes, sample=keyed)
     parts = ", ".join(f"coalesce(_vector_{n}, {_zeros(f.width)})" for n, f in enumerate(features))
     return joined.selectExpr(*encoded.columns, f"concat({parts}) AS vectors")
 
 
-def linear_input(encoded: DataFrame, model: StoredModel, keep: Sequence[str]) -> DataFrame:
+def linear_input(
+    encoded: DataFrame, embeddings: DataFrame, layout: FeatureLayout, keep: Sequence[str]
+) -> DataFrame:
     """The sparse linear input: the ascending `slots` that are not 0, and their `slot_values`."""
-    layout = model.architecture.layout
     vector_slots = f"sequence({layout.first_embedding_slot}, {layout.linear_width - 1})"
     return (
-        with_vectors(encoded, model, "linear_vector")
+        with_vectors(encoded, embeddings, layout, "linear_vector")
         .selectExpr(*keep, f"{set_positions('slots')} AS ones", "vectors")
         .selectExpr(
             *keep,
@@ -109,9 +102,11 @@ def linear_input(encoded: DataFrame, model: StoredModel, keep: Sequence[str]) ->
     )
 
 
-def network_input(encoded: DataFrame, model: StoredModel, keep: Sequence[str]) -> DataFrame:
+def network_input(
+    encoded: DataFrame, embeddings: DataFrame, layout: FeatureLayout, keep: Sequence[str]
+) -> DataFrame:
     """The dense network input as `features`: numbers, indicators and embeddings."""
-    blocks = with_offsets(model.architecture.layout.indicators)
+    blocks = with_offsets(layout.indicators)
     spans = ", ".join(
         f"struct({start} AS start, {block.width} AS width)" for block, start in blocks
     )
@@ -119,33 +114,35 @@ def network_input(encoded: DataFrame, model: StoredModel, keep: Sequence[str]) -
     one_hot = f"IF(one = {UNSET}, {_zeros('span.width')}, concat({before}, array(1F), {after}))"
     indicators = f"flatten(zip_with(indicators, array({spans}), (one, span) -> {one_hot}))"
     features = f"concat(CAST(numbers AS ARRAY<FLOAT>), {indicators}, vectors) AS features"
-    return with_vectors(encoded, model, "network_vector").selectExpr(*keep, features)
+    return with_vectors(encoded, embeddings, layout, "network_vector").selectExpr(*keep, features)
 
 
 def linear_logits(encoded: DataFrame, model: StoredModel, row_id: str) -> DataFrame:
-    """Per row, the `linear_logit` and the `cross_logit` that the crosses contribute to it."""
+    """Per row, the `linear_logit` and the `cross_logit` that the crosses contribute to it.
+
+    The bias and the embeddings' weights are the same for all rows, so only the slots are joined.
+    """
     layout = model.architecture.layout
-    sparse_terms = len(layout.linear_blocks) + len(layout.crosses) + len(layout.indicators)
-    vector_slots = f"sequence({layout.first_embedding_slot}, {layout.linear_width - 1})"
-    all_slots = f"array({BIAS_SLOT}) || slots || {vector_slots}"
-    # The bias comes first. A later -1 is a block in which nothing is set.
-    value = f"""CASE
-        WHEN place > {sparse_terms} THEN double(vectors[place - {sparse_terms + 1}])
-        WHEN place = 0 OR slot >= 0 THEN 1
-        ELSE 0
-    END"""
-    terms = (
-        with_vectors(encoded, model, "linear_vector")
-        .selectExpr("*", f"posexplode({all_slots}) AS (place, slot)")
-        .selectExpr(row_id, "bigint(slot) AS slot", f"{value} AS value")
+    first = layout.first_embedding_slot
+    shared = f"slot = {BIAS_SLOT} OR slot BETWEEN {first} AND {layout.linear_width - 1}"
+    terms = [
+        f"{weight!r}D" if slot == BIAS_SLOT else f"{weight!r}D * vectors[{slot - first}]"
+        for slot, weight in sorted(model.linear.where(shared).collect())
+    ]
+    slots = (
+        with_vectors(encoded, model.embeddings, layout, "linear_vector")
+        .selectExpr(row_id, "slots", f"{' + '.join(terms) or '0D'} AS dense_part")
+        .selectExpr(row_id, "dense_part", f"explode_outer({set_positions('slots')}) AS slot")
     )
-    weights = model.linear.where(f"slot BETWEEN {BIAS_SLOT} AND {layout.linear_width - 1}")
+    weights = model.linear.where(
+        f"slot BETWEEN 0 AND {first - 1}"
+    ).withColumn("slot", F.expr("int(slot)"))
     is_cross = f"slot >= {layout.first_cross_slot} AND slot < {layout.first_indicator_slot}"
     return (
-        _look_up(terms, weights, ["slot"], layout.linear_width * _ROW_BYTES)
+        look_up(slots, weights, ["slot"], first * BROADCAST_ROW_BYTES)
         .groupBy(row_id)
         .agg(
-            F.expr("coalesce(sum(weight * value), 0) AS linear_logit"),
-            F.expr(f"coalesce(sum(weight * value) FILTER (WHERE {is_cross}), 0) AS cross_logit"),
+            F.expr("first(dense_part) + coalesce(sum(weight), 0) AS linear_logit"),
+            F.expr(f"coalesce(sum(weight) FILTER (WHERE {is_cross}), 0) AS cross_logit"),
         )
     )

@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
+from feedforge.features.layout import with_offsets
 from feedforge.model.architecture import Architecture
 
 Batch = dict[str, np.ndarray]
@@ -23,6 +24,10 @@ def to_numpy(column: pa.Array) -> np.ndarray:
     return column.to_numpy(zero_copy_only=False)
 
 
+def to_batch(rows: pa.Table) -> Batch:
+    return {name: to_numpy(rows[name].combine_chunks()) for name in rows.column_names}
+
+
 def batches_of(arrow_batches: Iterable[pa.RecordBatch], size: int) -> Iterator[Batch]:
     """Recut a partition into batches of `size` rows. Only the last may be shorter."""
     waiting = None
@@ -101,6 +106,21 @@ def embedding_cells(architecture: Architecture, buckets: Iterable[np.ndarray]) -
     return [start + rows[:, None] * f.width + np.arange(f.width) for rows, f, start in tables]
 
 
+def extra_bucket_weights(architecture: Architecture) -> np.ndarray:
+    """A mask of the parameters, on both sides, that weigh a block's buckets for unlisted values."""
+
+    def positions(blocks: Sequence, first: int) -> list[int]:
+        ends = ((start + block.width, block) for block, start in with_offsets(blocks, first))
+        return [place for end, block in ends for place in range(end - block.extra_buckets, end)]
+
+    layout, mask = architecture.layout, Weights(architecture, np.zeros(architecture.size, bool))
+    mask.slot_weights[positions(layout.linear_blocks, 0)] = True
+    mask.slot_weights[positions(layout.indicators, layout.first_indicator_slot)] = True
+    for layer in mask.layers[:1]:
+        layer[:, positions(layout.indicators, len(layout.numbers))] = True
+    return mask.values
+
+
 class Weights:
     """A model's flat parameter vector.
 

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
-from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedforge.features.encoding import ENCODED_COLUMNS, encode, encode_ablations
@@ -26,9 +26,19 @@ CHUNK_ROWS = 480
 
 
 class Scorer(ABC):
-    """A model made ready to score any number of DataFrames."""
+    """A model made ready to score any number of DataFrames.
+
+    In a `with` block, it frees its broadcast at the end. Its DataFrames can't be computed after.
+    """
 
     architecture: Architecture
+    _shared: Broadcast
+
+    def __enter__(self) -> Scorer:
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self._shared.destroy()
 
     def score(self, examples: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The `keep` columns, `logit` and `probability` of every example."""
@@ -47,16 +57,12 @@ class Scorer(ABC):
 class BroadcastScorer(Scorer):
     """Sends the whole model to every executor, so that the examples are never shuffled."""
 
-    def __init__(self, spark: SparkSession, architecture: Architecture, weights: vectors.Sparse):
-        self.architecture = architecture
-        self._weights = spark.sparkContext.broadcast(weights)
-
-    def release(self) -> None:
-        """Free the broadcast. DataFrames of this scorer can't be computed afterwards."""
-        self._weights.destroy()
+    def __init__(self, model: StoredModel):
+        self.architecture = model.architecture
+        self._shared = model.layers.sparkSession.sparkContext.broadcast(model.collect_weights())
 
     def _with_logit(self, encoded: DataFrame) -> DataFrame:
-        shape, shared = self.architecture, self._weights
+        shape, shared = self.architecture, self._shared
 
         def logits(chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
             (values,) = vectors.dense(shared.value, shape.size)
@@ -81,17 +87,17 @@ def _logits(weights: kernels.Weights, batch: kernels.Batch) -> np.ndarray:
 class JoinScorer(Scorer):
     """Joins the examples to the embeddings and linear weights, and broadcasts only the layers."""
 
-    def __init__(self, model: StoredModel, architecture: Architecture):
+    def __init__(self, model: StoredModel):
         model.check_shapes()
-        self.architecture = architecture
+        self.architecture = model.architecture
         self._model = model
         units = model.layers.orderBy("layer", "unit").collect()
         layer_values = np.array([value for unit in units for value in (*unit.weights, unit.bias)])
         layers = kernels.split_layers(model.architecture, layer_values)
-        self._layers = model.layers.sparkSession.sparkContext.broadcast(layers)
+        self._shared = model.layers.sparkSession.sparkContext.broadcast(layers)
 
     def _with_logit(self, encoded: DataFrame) -> DataFrame:
-        layers = self._layers
+        layers = self._shared
 
         def network(*columns: pa.Array) -> pa.Array:
             activations = kernels.network_activations(layers.value, *map(kernels.to_numpy, columns))
@@ -100,7 +106,8 @@ class JoinScorer(Scorer):
         rows = checkpoint(encoded.selectExpr("*", "monotonically_increasing_id() AS _row"))
         joined, logit = rows, F.lit(0.0)
         if self.architecture.has_network:
-            joined = inputs.with_vectors(rows, self._model, "network_vector")
+            layout = self.architecture.layout
+            joined = inputs.with_vectors(rows, self._model.embeddings, layout, "network_vector")
             logit += F.arrow_udf(network, "double")("numbers", "indicators", "vectors")
         if self.architecture.has_linear:
             joined = joined.join(inputs.linear_logits(rows, self._model, "_row"), "_row")
@@ -108,12 +115,17 @@ class JoinScorer(Scorer):
         return joined.withColumn("logit", logit)
 
 
-def scorer_for(model: StoredModel, network_only: bool = False) -> Scorer:
+def scorer_for(model: StoredModel) -> Scorer:
     """Check a model against its layout, and choose how to score by its size."""
-    shape = replace(model.architecture, sides="network") if network_only else model.architecture
-    if model.architecture.size > MAX_BROADCAST_PARAMETERS:
-        return JoinScorer(model, shape)
-    return BroadcastScorer(model.layers.sparkSession, shape, model.collect_weights())
+    fits = model.architecture.size <= MAX_BROADCAST_PARAMETERS
+    return BroadcastScorer(model) if fits else JoinScorer(model)
+
+
+def compare_scores(examples: DataFrame, old: Scorer, new: Scorer, keep: Sequence[str]) -> DataFrame:
+    """The `keep` columns, `old_logit` and `old_probability`, and then the new scorer's result."""
+    renamed = {"logit": "old_logit", "probability": "old_probability"}
+    before = old.score(examples, list(dict.fromkeys([*keep, *FEATURES])))
+    return new.score(before.withColumnsRenamed(renamed), [*keep, *renamed.values()])
 
 
 def recommend(snapshots: DataFrame, scorer: Scorer, limit: int) -> DataFrame:

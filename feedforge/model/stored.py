@@ -5,9 +5,10 @@ A bucket or slot without a row is zero, and slot -1 is the bias.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,21 +16,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedforge.features.vocabularies import read_layout
+from feedforge.model import vectors
 from feedforge.model.architecture import Architecture, require_broadcastable
 from feedforge.model.kernels import split_layers
-from feedforge.model.vectors import Sparse
-from feedforge.runtime import arrow_frame, side_by_side, small_frame
+from feedforge.runtime import arrow_frame, checkpoint, side_by_side, small_frame
 from feedforge.schemas import TABLE_SCHEMAS
 from feedforge.sources.outputs import Draft, Version
 from feedforge.sources.tables import read_table
 
 MODEL_TABLES = ("model_embeddings", "model_linear", "model_layers")
 
+_PIECE_SCHEMA = "key STRING, first BIGINT, row BIGINT, entries ARRAY<FLOAT>"
+
 
 class ModelShapeError(ValueError):
     """A model's tables don't fit its feature layout."""
 
 
+class _Matrix(NamedTuple):
+    """A run of the flat parameter vector whose rows are rows of a table, under one `key`."""
+
+    key: str | int
+    first: int
+    height: int
+    width: int
+
+
 @dataclass(frozen=True)
 class StoredModel:
     architecture: Architecture
@@ -38,10 +50,19 @@ class StoredModel:
     layers: DataFrame
 
     @classmethod
-    def from_tables(cls, spark: SparkSession, table_dir: str) -> StoredModel:
-        """A model without saved settings: the engagement layout over the vocabularies beside it."""
-        tables = [read_table(spark, table_dir, table) for table in MODEL_TABLES]
-        return cls(Architecture(read_layout(spark, table_dir)), *tables)
+    def from_tables(cls, spark: SparkSession, table_dir: str, sides: str = "joint") -> StoredModel:
+        """A model without saved settings: the engagement layout over the vocabularies beside it.
+
+        For one of its `sides` alone, the other side's table is not needed.
+        """
+        unused = {"linear": "model_layers", "network": "model_linear"}.get(sides)
+        tables = [
+            small_frame(spark, [], TABLE_SCHEMAS[name])
+            if name == unused
+            else read_table(spark, table_dir, name)
+            for name in MODEL_TABLES
+        ]
+        return cls(Architecture(read_layout(spark, table_dir), sides), *tables)
 
     @classmethod
     def load(cls, version: Version) -> StoredModel:
@@ -73,7 +94,7 @@ class StoredModel:
         counts = [F.expr("count(*)"), F.expr("count(DISTINCT start)")]
         self._check_counts(self._placed_rows.groupBy("source").agg(*counts).collect())
 
-    def collect_weights(self) -> Sparse:
+    def collect_weights(self) -> vectors.Sparse:
         """The tables as one vector, checked like `check_shapes`. An oversized model is refused."""
         require_broadcastable(self.architecture.size, "the model")
         if self._placed_rows.count() > self.architecture.size:
@@ -84,25 +105,62 @@ class StoredModel:
             (row["source"], row["count_all"], row["start_count_distinct"])
             for row in counts.to_pylist()
         )
-        entries = rows["entries"].combine_chunks()
-        lengths = entries.value_lengths().to_numpy()
-        values = entries.flatten().to_numpy()
-        shifts = rows["start"].to_numpy() - (np.cumsum(lengths) - lengths)
-        return (np.repeat(shifts, lengths) + np.arange(len(values))).astype(np.int32), values[None]
+        return _flat(rows["start"].to_numpy(), rows["entries"].combine_chunks())
+
+    def to_blocks(self, depth: int) -> DataFrame:
+        """The checked tables as the first of `depth` rows of a vector in blocks, of any size."""
+        self.check_shapes()
+
+        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                rows = batch.sort_by("start")
+                places, values = _flat(rows["start"].to_numpy(), rows["entries"])
+                yield vectors.to_blocks((places, np.pad(values, [(0, depth - 1), (0, 0)])))
+
+        pieces = self._placed_rows.mapInArrow(cut, vectors.BLOCK_SCHEMA)
+        return vectors.add_up(pieces, 1, depth, np.float32)
+
+    @classmethod
+    def from_blocks(cls, shape: Architecture, blocks: DataFrame) -> StoredModel:
+        """The tables of the first row of a vector in blocks. Only layers keep rows of zeros."""
+        linear = _pieces(blocks, _slot_matrices(shape)).selectExpr(
+            "row - 1 AS slot", "entries[0] AS weight"
+        )
+        firsts = shape.linear_vectors_start, shape.network_vectors_start
+        embeddings = (
+            _pieces(
+                blocks, [matrix for first in firsts for matrix in _vector_matrices(shape, first)]
+            )
+            .groupBy(F.col("key").alias("feature"), F.expr("int(row) AS hash_bucket"))
+            .agg(
+                F.expr(f"{_sum_of(f'first < {firsts[1]}')} AS linear_vector"),
+                F.expr(f"{_sum_of(f'first >= {firsts[1]}')} AS network_vector"),
+            )
+        )
+        units = [(str(m.key), m.first, m.height, [0.0] * m.width) for m in _layer_matrices(shape)]
+        zeros = small_frame(blocks.sparkSession, units, _PIECE_SCHEMA)
+        layers = (
+            _pieces(blocks, _layer_matrices(shape))
+            .union(zeros.withColumn("row", F.expr("explode(sequence(0, row - 1))")))
+            .groupBy(F.expr("int(key) AS layer"), F.expr("int(row) AS unit"))
+            .agg(F.expr(f"{_sum_of('true')} AS entries"))
+            .selectExpr(
+                "layer",
+                "unit",
+                "element_at(entries, -1) AS bias",
+                "slice(entries, 1, size(entries) - 1) AS weights",
+            )
+        )
+        return cls(shape, embeddings, linear, layers)
 
     @classmethod
     def from_weights(
         cls, spark: SparkSession, architecture: Architecture, values: np.ndarray
     ) -> StoredModel:
-        """The tables of a flat parameter vector, without the rows that are all zero."""
-        used = np.flatnonzero(values[: architecture.linear_vectors_start])
-        linear = pa.table({"slot": used - 1, "weight": values[used]})
-        return cls(
-            architecture,
-            arrow_frame(spark, _embedding_rows(architecture, values)),
-            arrow_frame(spark, linear),
-            layer_table(spark, architecture, values[architecture.layer_starts[0] :]),
-        )
+        """The tables of a flat parameter vector."""
+        blocks = pa.table(vectors.to_blocks(vectors.sparse(values.astype(np.float32)[None])))
+        model = cls.from_blocks(architecture, arrow_frame(spark, blocks))
+        return cls(architecture, *map(checkpoint, (model.embeddings, model.linear, model.layers)))
 
     def _check_counts(self, counts: Iterable) -> None:
         """`counts` has each table's name, its rows, and the distinct places that they take."""
@@ -120,37 +178,31 @@ class StoredModel:
         """Every row's `entries` and their `start` in the flat vector; null if it has no place."""
         shape = self.architecture
 
-        def start(cases: list[tuple[str, int, int, int]], row: str) -> str:
-            """SQL for a table of several matrices: which rows, first place, height and width."""
+        def placed(
+            rows: DataFrame, source: str, key: str, row: str, entries: str, matrices: list[_Matrix]
+        ) -> DataFrame:
             branches = "".join(
-                f" WHEN {which} AND {row} >= 0 AND {row} < {height} AND size(entries) = {width}"
-                f" THEN {first}L + ({row}) * {width}L"
-                for which, first, height, width in cases
+                f" WHEN key = {m.key!r} AND row >= 0 AND row < {m.height}"
+                f" AND size(entries) = {m.width} THEN {m.first}L + row * {m.width}L"
+                for m in matrices
             )
-            return f"CASE WHEN entries IS NULL THEN bigint(NULL){branches} END AS start"
-
-        def placed(rows: DataFrame, source: str, entries: str, cases: list, row: str) -> DataFrame:
-            filled = rows.selectExpr("*", f"{entries} AS entries")
-            return filled.selectExpr(f"'{source}' AS source", start(cases, row), "entries")
+            start = f"CASE WHEN entries IS NULL THEN bigint(NULL){branches} END AS start"
+            named = rows.selectExpr(f"{key} AS key", f"{row} AS row", f"{entries} AS entries")
+            return named.selectExpr(f"'{source}' AS source", start, "entries")
 
         def side(column: str, first: int) -> DataFrame:
-            cases = [
-                (f"feature = '{feature.name}'", first + offset, feature.buckets, feature.width)
-                for feature, offset in zip(shape.layout.embedded, shape.table_starts)
-            ]
-            return placed(self.embeddings, "model_embeddings", column, cases, "hash_bucket")
-
-        slots = [("true", 0, shape.linear_vectors_start, 1)]
-        layers = [
-            (f"layer = {number}", first, *size)
-            for number, (first, size) in enumerate(zip(shape.layer_starts, shape.layer_shapes), 1)
-        ]
-        return (
-            placed(self.linear, "model_linear", "array(weight)", slots, "slot + 1")
-            .union(side("linear_vector", shape.linear_vectors_start))
-            .union(side("network_vector", shape.network_vectors_start))
-            .union(placed(self.layers, "model_layers", "weights || array(bias)", layers, "unit"))
-        )
+            where = "feature", "hash_bucket", column, _vector_matrices(shape, first)
+            return placed(self.embeddings, "model_embeddings", *where)
+
+        units = "layer", "unit", "weights || array(bias)", _layer_matrices(shape)
+        parts = [placed(self.layers, "model_layers", *units)]
+        if shape.has_linear:
+            slots = "0", "slot + 1", "array(weight)", _slot_matrices(shape)
+            parts.append(placed(self.linear, "model_linear", *slots))
+            parts.append(side("linear_vector", shape.linear_vectors_start))
+        if shape.has_network:
+            parts.append(side("network_vector", shape.network_vectors_start))
+        return reduce(DataFrame.union, parts)
 
 
 def layer_table(spark: SparkSession, architecture: Architecture, values: np.ndarray) -> DataFrame:
@@ -163,21 +215,55 @@ def layer_table(spark: SparkSession, architecture: Architecture, values: np.ndar
     return small_frame(spark, units, TABLE_SCHEMAS["model_layers"])
 
 
-def _embedding_rows(architecture: Architecture, values: np.ndarray) -> pa.Table:
-    sides = {
-        "linear_vector": values[architecture.linear_vectors_start :],
-        "network_vector": values[architecture.network_vectors_start :],
-    }
-    tables = []
-    for feature, start in zip(architecture.layout.embedded, architecture.table_starts):
-        span = slice(start, start + feature.buckets * feature.width)
-        matrices = {name: side[span].reshape(feature.buckets, -1) for name, side in sides.items()}
-        used = np.flatnonzero(np.any([matrix.any(axis=1) for matrix in matrices.values()], axis=0))
-        bounds = np.arange(len(used) + 1) * feature.width
-        keys = {"feature": pa.repeat(feature.name, len(used)), "hash_bucket": used.astype(np.int32)}
-        vectors = {
-            name: pa.ListArray.from_arrays(bounds, matrix[used].ravel())
-            for name, matrix in matrices.items()
-        }
-        tables.append(pa.table(keys | vectors))
-    return pa.concat_tables(tables)
+def _slot_matrices(shape: Architecture) -> list[_Matrix]:
+    return [_Matrix(0, 0, shape.linear_vectors_start, 1)]
+
+
+def _vector_matrices(shape: Architecture, first: int) -> list[_Matrix]:
+    tables = zip(shape.layout.embedded, shape.table_starts)
+    return [_Matrix(f.name, first + start, f.buckets, f.width) for f, start in tables]
+
+
+def _layer_matrices(shape: Architecture) -> list[_Matrix]:
+    layers = enumerate(zip(shape.layer_starts, shape.layer_shapes), 1)
+    return [_Matrix(number, first, *size) for number, (first, size) in layers]
+
+
+def _flat(starts: np.ndarray, entries: pa.ListArray) -> vectors.Sparse:
+    lengths, values = entries.value_lengths().to_numpy(), entries.flatten().to_numpy()
+    shifts = starts - (np.cumsum(lengths) - lengths)
+    return np.repeat(shifts, lengths) + np.arange(len(values)), values[None]
+
+
+def _pieces(blocks: DataFrame, matrices: Sequence[_Matrix]) -> DataFrame:
+    """The matrices' rows that are not zero. One that spans blocks comes in pieces that add up."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = (block for batch in batches for block in vectors.from_blocks(batch, np.float32))
+        for places, (weights, *_) in held:
+            for key, first, height, width in matrices:
+                own = (places >= first) & (places < first + height * width) & (weights != 0)
+                if own.any():
+                    rows, owners = np.unique((places[own] - first) // width, return_inverse=True)
+                    entries = np.zeros((len(rows), width), np.float32)
+                    entries[owners, (places[own] - first) % width] = weights[own]
+                    lists = pa.ListArray.from_arrays(
+                        np.arange(len(rows) + 1) * width, entries.ravel()
+                    )
+                    labels = [pa.repeat(label, len(rows)) for label in (str(key), first)]
+                    yield pa.record_batch(
+                        [*labels, rows, lists], ["key", "first", "row", "entries"]
+                    )
+
+    ends = [end for m in matrices for end in (m.first, m.first + m.height * m.width)] or [-1]
+    spanned = F.col("block").between(
+        min(ends) // vectors.BLOCK_SIZE, max(ends) // vectors.BLOCK_SIZE
+    )
+    return blocks.where(spanned).mapInArrow(cut, _PIECE_SCHEMA)
+
+
+def _sum_of(condition: str) -> str:
+    """SQL for the sum of a group's pieces that meet a condition."""
+    pieces = f"collect_list(entries) FILTER (WHERE {condition})"
+    add = "(total, piece) -> zip_with(total, piece, (a, b) -> a + b)"
+    return f"aggregate({pieces}, array_repeat(0F, max(size(entries))), {add})"

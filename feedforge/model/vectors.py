@@ -1,7 +1,6 @@
-"""Model-sized sparse vectors, and their sum over the partitions of a DataFrame.
+"""Model-sized sparse vectors as tables of blocks, and their sums and look-ups.
 
-Each partition's vector is cut into blocks, and a shuffle adds up each block in a task of its own.
-Only the sum is collected, so its size does not grow with the rows or the partitions.
+A block is a run of places. Each is handled by a task of its own, so a vector may be of any size.
 """
 
 from collections.abc import Callable, Iterator
@@ -14,38 +13,43 @@ from pyspark.sql import DataFrame
 Sparse = tuple[np.ndarray, np.ndarray]
 
 BLOCK_SIZE = 2**16
-# With more partitions than this, blocks are added up in two stages.
+# No task serves or adds up more vectors than this. More are split into teams.
 VECTORS_PER_SUM = 128
 BLOCK_SCHEMA = "block INT, offsets BINARY, payload BINARY"
+OWNED_BLOCK_SCHEMA = f"{BLOCK_SCHEMA}, shard INT"
 _BLOCK_FIELDS = pa.schema({"block": pa.int32(), "offsets": pa.binary(), "payload": pa.binary()})
 
 
-def sparse(matrix: np.ndarray, wanted: np.ndarray | None = None) -> Sparse:
-    """The columns of a matrix that the mask `wanted` selects; by default those not all zero."""
-    places = np.flatnonzero(matrix.any(axis=0) if wanted is None else wanted)
-    return places.astype(np.int32), matrix.take(places, axis=1)
+def sparse(matrix: np.ndarray) -> Sparse:
+    """The columns of a matrix that are not all zero."""
+    places = np.flatnonzero(matrix.any(axis=0))
+    return places, matrix.take(places, axis=1)
 
 
-def put(matrix: np.ndarray, vector: Sparse) -> np.ndarray:
-    """Write a vector's columns into the first rows of a matrix, and return the matrix."""
+def dense(vector: Sparse, size: int) -> np.ndarray:
     places, values = vector
-    for row, row_values in zip(matrix, values):
-        row[places] = row_values
+    matrix = np.zeros((len(values), size), values.dtype)
+    add(matrix, places, values)
     return matrix
 
 
-def dense(vector: Sparse, size: int) -> np.ndarray:
-    return put(np.zeros((len(vector[1]), size), vector[1].dtype), vector)
+def add(matrix: np.ndarray, places: np.ndarray, values: np.ndarray) -> None:
+    for row, row_values in zip(matrix, values):
+        row[places] += row_values
 
 
-def to_blocks(vector: Sparse) -> pa.RecordBatch:
+def to_blocks(vector: Sparse, **labels: int) -> pa.RecordBatch:
+    """A row for each block that the vector touches, with a constant column for each label."""
     places, values = vector
     blocks = places // BLOCK_SIZE
     starts = np.flatnonzero(np.diff(blocks, prepend=-1))
     spans = [slice(*span) for span in zip(starts, [*starts[1:], len(places)])]
     offsets = [(places[span] % BLOCK_SIZE).astype(np.uint16).tobytes() for span in spans]
     payloads = [values[:, span].tobytes() for span in spans]
-    return pa.record_batch([blocks[starts].tolist(), offsets, payloads], schema=_BLOCK_FIELDS)
+    rows = pa.record_batch([blocks[starts].tolist(), offsets, payloads], schema=_BLOCK_FIELDS)
+    for name, value in labels.items():
+        rows = rows.append_column(name, pa.array([value] * len(rows), pa.int32()))
+    return rows
 
 
 def from_blocks(blocks: pa.RecordBatch | pa.Table, dtype: np.dtype) -> Iterator[Sparse]:
@@ -55,9 +59,46 @@ def from_blocks(blocks: pa.RecordBatch | pa.Table, dtype: np.dtype) -> Iterator[
         yield block.as_py() * BLOCK_SIZE + offsets, values
 
 
-def _add(matrix: np.ndarray, places: np.ndarray, values: np.ndarray) -> None:
-    for row, row_values in zip(matrix, values):
-        row[places] += row_values
+def add_up(
+    blocks: DataFrame, shards: int, depth: int, dtype: np.dtype, onto: DataFrame | None = None
+) -> DataFrame:
+    """The sum of the vectors that `shards` shards have put in `blocks`, and of `onto`."""
+
+    def add_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Double precision makes a sum of single-precision values all but independent of order.
+        block_sum = np.zeros((depth, BLOCK_SIZE))
+        for batch in batches:
+            start = batch["block"][0].as_py() * BLOCK_SIZE
+            for places, values in from_blocks(batch, dtype):
+                add(block_sum, places - start, values)
+        offsets, values = sparse(block_sum)
+        yield to_blocks((start + offsets, values.astype(dtype)))
+
+    if shards > VECTORS_PER_SUM:
+        blocks = _by_team(blocks).applyInArrow(add_block, BLOCK_SCHEMA)
+    terms = blocks.select(*_BLOCK_FIELDS.names)
+    terms = terms if onto is None else terms.union(onto)
+    return terms.groupBy("block").applyInArrow(add_block, BLOCK_SCHEMA)
+
+
+def look_up(vector: DataFrame, requests: DataFrame, shards: int, dtype: np.dtype) -> DataFrame:
+    """For each `shard` of the `requests`, the part of a vector that lies at its places."""
+
+    def serve(held: pa.Table, wanted: pa.Table) -> pa.Table:
+        answers = []
+        for places, values in from_blocks(held, dtype):
+            for shard, (own, _) in zip(wanted["shard"].to_pylist(), from_blocks(wanted, dtype)):
+                found = np.flatnonzero(np.isin(places, own, kind="table"))
+                answers.append(to_blocks((places[found], values.take(found, axis=1)), shard=shard))
+        return pa.Table.from_batches(answers, _BLOCK_FIELDS.append(pa.field("shard", pa.int32())))
+
+    teams = f"explode(sequence(0L, {(shards - 1) // VECTORS_PER_SUM}L)) AS team"
+    copies = vector.selectExpr("*", teams).groupBy("block", "team")
+    return copies.cogroup(_by_team(requests)).applyInArrow(serve, OWNED_BLOCK_SCHEMA)
+
+
+def _by_team(blocks: DataFrame):
+    return blocks.selectExpr("*", f"shard DIV {VECTORS_PER_SUM} AS team").groupBy("block", "team")
 
 
 def add_over_partitions(
@@ -66,27 +107,16 @@ def add_over_partitions(
     partitions: int,
     contribute: Callable[[Iterator[pa.RecordBatch]], Sparse],
 ) -> np.ndarray:
-    """Add `contribute(partition)` to `total` for each of the `partitions` of `rows`."""
-    depth, dtype = len(total), total.dtype
+    """Add `contribute(partition)` to `total` for each of the `partitions` of `rows`.
+
+    Only the sum is collected, so its size does not grow with the rows or the partitions.
+    """
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield to_blocks(contribute(batches))
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Double precision makes a sum of single-precision values all but independent of order.
-        block_sum = np.zeros((depth, BLOCK_SIZE))
-        for batch in batches:
-            start = batch["block"][0].as_py() * BLOCK_SIZE
-            for places, values in from_blocks(batch, dtype):
-                _add(block_sum, places - start, values)
-        offsets, values = sparse(block_sum)
-        yield to_blocks((start + offsets, values.astype(dtype)))
-
-    blocks = rows.mapInArrow(emit, BLOCK_SCHEMA)
-    if partitions > VECTORS_PER_SUM:
-        grouped = blocks.selectExpr("*", f"spark_partition_id() DIV {VECTORS_PER_SUM} AS team")
-        blocks = grouped.groupBy("block", "team").applyInArrow(add_up, BLOCK_SCHEMA)
-    sums = blocks.groupBy("block").applyInArrow(add_up, BLOCK_SCHEMA)
-    for places, values in from_blocks(sums.toArrow(), dtype):
-        _add(total, places, values)
+    blocks = rows.mapInArrow(emit, BLOCK_SCHEMA).selectExpr("*", "spark_partition_id() AS shard")
+    sums = add_up(blocks, partitions, len(total), total.dtype)
+    for places, values in from_blocks(sums.toArrow(), total.dtype):
+        add(total, places, values)
     return total

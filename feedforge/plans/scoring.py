@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feedforge.features.encoding import encode
+from feedforge.features.layout import ID_FEATURES, STORED_HASH, FeatureLayout
+from feedforge.features.vocabularies import read_layout
 from feedforge.jobs import models
 from feedforge.model import inputs, scoring
 from feedforge.model.stored import StoredModel
@@ -25,22 +27,23 @@ def _scored(spark: SparkSession, table_dir: str, *keep: str) -> DataFrame:
     return _scorer(spark, table_dir).score(_examples(spark, table_dir), ["split", "label", *keep])
 
 
-def _encoded(spark: SparkSession, table_dir: str) -> tuple[DataFrame, StoredModel]:
-    model = StoredModel.from_tables(spark, table_dir)
-    rows = _examples(spark, table_dir)
-    return encode(rows, model.architecture.layout, ["example_id", "label"]), model
+def _encoded(spark: SparkSession, table_dir: str) -> tuple[DataFrame, DataFrame, FeatureLayout]:
+    """The encoded examples, the stored embeddings, and the layout of both."""
+    layout = read_layout(spark, table_dir)
+    encoded = encode(_examples(spark, table_dir), layout, ["example_id", "label"])
+    return encoded, read_table(spark, table_dir, "model_embeddings"), layout
 
 
 def embedding_lookup(spark: SparkSession, table_dir: str) -> DataFrame:
     """The stored vectors of each of every example's five ids."""
-    model = StoredModel.from_tables(spark, table_dir)
-    return inputs.embedding_rows(_examples(spark, table_dir), model, ["example_id"])
+    tables = _examples(spark, table_dir), read_table(spark, table_dir, "model_embeddings")
+    return inputs.embedding_rows(*tables, ID_FEATURES, STORED_HASH, ["example_id"])
 
 
 def embedding_coverage(spark: SparkSession, table_dir: str) -> DataFrame:
     """How many of the examples' ids the stored model has a vector for: a sign of its age."""
-    model = StoredModel.from_tables(spark, table_dir)
-    return inputs.embedding_coverage(_examples(spark, table_dir), model)
+    tables = _examples(spark, table_dir), read_table(spark, table_dir, "model_embeddings")
+    return inputs.embedding_coverage(*tables, ID_FEATURES, STORED_HASH)
 
 
 def linear_input(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -55,12 +58,14 @@ def network_input(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def linear_logits(spark: SparkSession, table_dir: str) -> DataFrame:
     """The linear side's logit for every example, and how much of it comes from crosses."""
-    return inputs.linear_logits(*_encoded(spark, table_dir), "example_id")
+    model = StoredModel.from_tables(spark, table_dir, "linear")
+    encoded = encode(_examples(spark, table_dir), model.architecture.layout, ["example_id"])
+    return inputs.linear_logits(encoded, model, "example_id")
 
 
 def network_logits(spark: SparkSession, table_dir: str) -> DataFrame:
     """The network's logit for every example."""
-    scorer = scoring.scorer_for(StoredModel.from_tables(spark, table_dir), network_only=True)
+    scorer = scoring.scorer_for(StoredModel.from_tables(spark, table_dir, "network"))
     scored = scorer.score(_examples(spark, table_dir), ["example_id"])
     return scored.selectExpr("example_id", "logit AS network_logit")
 

@@ -10,11 +10,16 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark import Broadcast, inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+import feedforge
+
+# Tasks carry the Python code they run, so executors need only the third-party packages installed.
+cloudpickle.register_pickle_by_value(feedforge)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 ARROW_BYTES_PER_PARTITION = 4 * 2**20
 # `monotonically_increasing_id` holds the partition above these bits, and the row within it below.

@@ -22,7 +22,6 @@ def follow_snapshot_scores(
 
     The other snapshots go to the table `invalid`, with their `defect`.
     """
-    scorer = scorer_for(model)
 
     def score(batch: DataFrame, draft: Draft) -> None:
         with cached(use_all_cores(batch, "snapshot_id")) as rows:
@@ -32,7 +31,8 @@ def follow_snapshot_scores(
             invalid = rows.selectExpr("*", f"{FIRST_DEFECT} AS defect").where("defect IS NOT NULL")
             draft.append("invalid", invalid.hint("rebalance"))
 
-    return follow(snapshots, output, score, every).read("scores")
+    with scorer_for(model) as scorer:
+        return follow(snapshots, output, score, every).read("scores")
 
 
 def follow_with_training(
@@ -45,23 +45,20 @@ def follow_with_training(
     """Score each batch, then learn from its train rows in one pass, and return the `scores`.
 
     No score has seen its own label, so the scores measure the model as it would have served. Each
-    batch publishes a model version with its optimizer state, from which a restart goes on.
+    batch publishes the weights once, with their optimizer state. A restart goes on from there, and
+    `open_model` reads them as a model.
     """
     saved = OutputFolder(examples.sparkSession, output).current()
-    trainer = Trainer.from_model(StoredModel.load(saved) if saved.number else model, settings)
-    if saved.number:
-        trainer.restore(saved)
+    trainer = Trainer.load(saved, settings) if saved.number else Trainer.from_model(model, settings)
 
     def score_then_learn(batch: DataFrame, draft: Draft) -> None:
         with cached(use_all_cores(batch, "example_id")) as rows:
-            scorer = trainer.scorer()
-            scored = scorer.score(rows, ["example_id", "split", "label"]).drop("logit")
-            draft.append("scores", scored.selectExpr("*", f"{trainer.epoch} AS batches_learned"))
-            scorer.release()
-            train_rows = rows.where("split = 'train'")
-            with sharded(train_rows, trainer.architecture.layout, settings) as shards:
-                trainer.run_epoch(shards)
-        trainer.save(draft)
-        trainer.model().save(draft)
+            with scorer_for(trainer.model()) as scorer:
+                scored = scorer.score(rows, ["example_id", "split", "label"]).drop("logit")
+                draft.append(
+                    "scores", scored.selectExpr("*", f"{trainer.epoch} AS batches_learned")
+                )
+            with sharded(rows.where("split = 'train'"), trainer.architecture, settings) as shards:
+                trainer.run_epoch(shards, draft)
 
     return follow(examples, output, score_then_learn, every).read("scores")

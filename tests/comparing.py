@@ -7,16 +7,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from feedforge.schemas import TABLE_SCHEMAS
-
 
 def run_sql(sql: str, table_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
-            path = Path(table_dir, f"{name}.parquet")
-            if path.exists():
+        for path in Path(table_dir).glob("*.parquet"):
+            if path.stem in sql:
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+                connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return pa.table(connection.sql(sql))
 
 
@@ -55,3 +52,10 @@ def auc(rows: DataFrame, score: str = "probability") -> float:
     scored = rows.select("label", score).toArrow().to_pandas()
     ranks = scored[score].rank()[scored.label == 1]
     return (ranks.mean() - (len(ranks) + 1) / 2) / (len(scored) - len(ranks))
+
+
+def auc_by_grade(examples: DataFrame) -> float:
+    """The test AUC of ranking by each grade's positive rate in the train set."""
+    filled = examples.fillna("")
+    rates = filled.where("split = 'train'").groupBy("grade").avg("label").toDF("grade", "rate")
+    return auc(filled.where("split = 'test'").join(rates, "grade"), "rate")

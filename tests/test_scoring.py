@@ -1,11 +1,14 @@
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from feedforge.jobs import models
-from feedforge.model import inputs, scoring
+from feedforge.model import scoring
 from feedforge.model.stored import ModelShapeError, StoredModel
+from feedforge.operators import skew
+from feedforge.plans import scoring as queries
 from feedforge.sources.outputs import OutputFolder
 from tests.builders import example, planted_examples, table, tuples
 from tests.dense_model import SHAPE, logit_of, random_values
@@ -42,7 +45,7 @@ def test_equal_examples_get_exactly_equal_scores_wherever_they_stand(spark, mode
 
 def test_a_model_above_the_limits_gives_the_same_scores_by_joins(spark, model, monkeypatch):
     monkeypatch.setattr(scoring, "MAX_BROADCAST_PARAMETERS", 10)
-    monkeypatch.setattr(inputs, "MAX_BROADCAST_BYTES", 10)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 10)
     scorer = scoring.scorer_for(model)
     assert isinstance(scorer, scoring.JoinScorer)
     assert_scores_like_the_dense_model(scorer.score(table(spark, "examples", ROWS), ["example_id"]))
@@ -74,3 +77,22 @@ def test_the_scoring_job_reads_a_saved_model_and_replaces_its_table(spark, model
 def test_tables_that_do_not_fit_the_layout_are_refused(model, part, damage):
     with pytest.raises(ModelShapeError, match=f"model_{part}"):
         scoring.scorer_for(replace(model, **{part: damage(getattr(model, part))}))
+
+
+@pytest.mark.parametrize(
+    "query, tables",
+    [
+        (queries.embedding_lookup, ""),
+        (queries.embedding_coverage, ""),
+        (queries.linear_input, "vocabularies"),
+        (queries.network_input, "vocabularies"),
+        (queries.linear_logits, "vocabularies model_linear"),
+        (queries.network_logits, "vocabularies model_layers"),
+    ],
+)
+def test_a_query_needs_only_the_tables_that_it_reads(
+    spark, small_table_dir, tmp_path, query, tables
+):
+    for name in ["examples", "model_embeddings", *tables.split()]:
+        (tmp_path / f"{name}.parquet").symlink_to(Path(small_table_dir, f"{name}.parquet"))
+    assert query(spark, str(tmp_path)).first() is not None

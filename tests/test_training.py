@@ -1,21 +1,23 @@
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from feedforge.features.encoding import encode
 from feedforge.model import kernels, vectors
+from feedforge.model.architecture import MAX_BROADCAST_PARAMETERS
 from feedforge.model.scoring import scorer_for
 from feedforge.model.settings import TrainingSettings
 from feedforge.model.shards import shard_count, sharded
 from feedforge.model.stored import StoredModel
-from feedforge.model.training import Trainer, train
+from feedforge.model.training import train
 from feedforge.operators.metrics import overall_quality
 from feedforge.sources.outputs import OutputFolder
 from tests import dense_model
 from tests.builders import example, planted_examples, small_architecture, stopped, table, tuples
 
-QUICK = TrainingSettings(linear_rate=0.2, network_rate=0.02, epochs=3, batch_size=32)
+QUICK = TrainingSettings(linear_rate=0.2, network_rate=0.02, epochs=3, batch_size=32, shards=3)
 
 
 @pytest.fixture(scope="module")
@@ -77,6 +79,8 @@ def test_the_model_depends_on_the_seed_and_not_on_the_partitioning(planted):
     assert first == parameters(train(planted.repartition(7), shape, settings))
     assert first != parameters(train(planted, shape, replace(settings, seed=1)))
     assert first != parameters(train(planted, shape, replace(settings, shuffle=False)))
+    one_batch, two = (replace(settings, batch_size=size) for size in (5120, 512))
+    assert parameters(train(planted, shape, one_batch)) != parameters(train(planted, shape, two))
 
 
 def test_a_stopped_run_resumes_and_ends_like_an_unbroken_one(spark, planted, output):
@@ -85,6 +89,7 @@ def test_a_stopped_run_resumes_and_ends_like_an_unbroken_one(spark, planted, out
         train(planted, shape, QUICK, progress)
     resumed = train(planted, shape, QUICK, progress)
     assert progress.current().number == QUICK.epochs
+    assert not list(Path(output).glob("*/version=000001_*"))
     assert parameters(resumed) == parameters(train(planted, shape, QUICK))
 
     train(planted.where("split = 'test'"), shape, QUICK, progress)
@@ -93,18 +98,18 @@ def test_a_stopped_run_resumes_and_ends_like_an_unbroken_one(spark, planted, out
 
 @pytest.mark.parametrize(
     "rows, batch_size, shards", [
-        (0, 5120, 1), (1600, 8, 3), (50_000, 5120, 8), (10**11, 5120, 4420)
+        (0, 5120, 1), (1600, 16, 10), (50_000, 5120, 4), (10**11, 5120, 4420)
     ]
 )
-def test_shards_grow_with_the_rows_but_never_get_tiny(rows, batch_size, shards):
+def test_there_are_as_many_shards_as_each_has_batches(rows, batch_size, shards):
     assert shard_count(rows, TrainingSettings(batch_size=batch_size)) == shards
 
 
 def test_copies_of_one_example_do_not_fill_one_shard(spark):
     others = [example(n, user_id=n + 1) for n in range(8000)]
     rows = table(spark, "examples", others + [example(0)] * 8000).repartition(16)
-    with sharded(rows, small_architecture().layout, replace(QUICK, shards=4)) as shards:
-        sizes = shards.encoded.selectExpr("spark_partition_id() AS shard").groupBy("shard").count()
+    with sharded(rows, small_architecture(), replace(QUICK, shards=4)) as shards:
+        sizes = shards.encoded.groupBy("shard").count()
         assert max(size for _, size in sizes.collect()) < 8000
 
 
@@ -120,7 +125,24 @@ def test_a_warm_start_stays_finite_under_huge_counters(spark):
     assert all(np.isfinite(weights).all() for *_, weights in parameters(model))
 
 
-def test_a_model_that_is_too_large_to_broadcast_is_refused(spark):
-    shape = replace(small_architecture(), hidden_units=(10_000, 10_000))
-    with pytest.raises(ValueError, match="at most"):
-        Trainer.fresh(spark, shape, QUICK)
+def test_a_model_too_large_to_broadcast_learns_in_several_rounds_and_teams(planted, monkeypatch):
+    monkeypatch.setattr(vectors, "VECTORS_PER_SUM", 2)
+    small = small_architecture()
+    users, *others = small.layout.embedded
+    embedded = [replace(users, buckets=2_000_000, width=16), *others]
+    shape = replace(small, layout=replace(small.layout, embedded=embedded))
+    model = train(
+        planted.where("split = 'train'"), shape, replace(QUICK, epochs=2, steps_per_round=9)
+    )
+    assert shape.size > MAX_BROADCAST_PARAMETERS
+    assert model.embeddings.where("feature = 'user_id'").count() == 40
+    held_out = overall_quality(scorer_for(model).score(planted.where("split = 'test'"), ["label"]))
+    assert held_out["auc"] > 0.9 and held_out["log_loss"] < 0.5
+
+
+def test_tables_and_blocks_convert_into_each_other_across_block_borders(spark, monkeypatch):
+    values = dense_model.random_values()
+    monkeypatch.setattr(vectors, "BLOCK_SIZE", 101)
+    model = StoredModel.from_weights(spark, dense_model.SHAPE, values)
+    again = StoredModel.from_blocks(model.architecture, model.to_blocks(depth=3))
+    np.testing.assert_array_equal(vectors.dense(again.collect_weights(), len(values)), [values])
