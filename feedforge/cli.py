@@ -12,13 +12,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from feedforge.hours import TEST_HOURS, TRAIN_HOURS, Run
-from feedforge.jobs import ingest, log_upkeep, models, sets, winners
+from feedforge.jobs import ingest, log_upkeep, models, serving, sets, winners
 from feedforge.model.architecture import SIDES
 from feedforge.model.settings import DEFAULT_SETTINGS, TrainingSettings
 from feedforge.plans import examples, features, logs, scoring, training
 from feedforge.runtime import build_session
 from feedforge.schemas import ACTION_LOG, FEATURE_LOG
-from feedforge.sources.log_files import read_flat_log, read_hourly_log, stream_hourly_log
+from feedforge.sources.example_files import read_example_lines
+from feedforge.sources.log_files import read_hourly_log, stream_hourly_log
 from feedforge.sources.outputs import OutputFolder, publish_table
 from feedforge.sources.tables import read_table, stream_table
 from feedforge.streaming import counters
@@ -29,8 +30,8 @@ from feedforge.streaming.release import follow_engaged_users
 SHOWN_ROWS = 100
 
 ARGUMENT_HELP = {
-    "actions": "the action log",
-    "features": "the feature log",
+    "actions": "the action log: its root, or a path template with {day} and {hour}",
+    "features": "the feature log, given in the same way",
     "tables": "a folder of <name>.parquet tables",
     "model": "the output folder of a training job, or a folder of model tables",
     "output": "the folder to publish in",
@@ -48,7 +49,9 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def build_sets(spark: SparkSession, args: Namespace) -> DataFrame:
     """Turn hourly gzip logs into a train and a test set of gzip CSV."""
-    options = {"single_file": args.single_file, "strict": args.strict}
+    options = {
+        "single_file": args.single_file, "strict": args.strict, "partitions": args.partitions
+    }
     paths = (args.actions, args.features, args.output)
     return sets.build_report(sets.build_from_logs(spark, *paths, _run(args), **options))
 
@@ -91,8 +94,8 @@ def coverage(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def rebalance(spark: SparkSession, args: Namespace) -> None:
-    """Split the hourly action files of a run into even ones."""
-    lines = read_hourly_log(spark, args.actions, ACTION_LOG, _run(args).snapshots.hours)
+    """Split a run's hourly files into even ones, which form a log at <output>/lines."""
+    lines = read_hourly_log(spark, args.log, args.log_name, _run(args).snapshots.hours)
     log_upkeep.rebalance_log(lines, args.output)
 
 
@@ -106,7 +109,7 @@ def train(spark: SparkSession, args: Namespace) -> None:
     shape = models.fresh_architecture(spark, args.tables, args.sides)
     model = models.train_from_csv(spark, args.train_csv, shape, args.output, _settings(args))
     if args.test_csv:
-        lines = read_flat_log(spark, args.test_csv)
+        lines = read_example_lines(spark, args.test_csv)
         models.score_csv_lines(lines, model, f"{args.output}/test_scores")
 
 
@@ -122,6 +125,20 @@ def end_to_end(spark: SparkSession, args: Namespace) -> None:
     models.logs_to_scores(spark, *roots, shape, args.output, _run(args), _settings(args))
 
 
+def refresh(spark: SparkSession, args: Namespace) -> None:
+    """Train the serving model on a run's sets, and replace it if the result is better."""
+    first, paths = models.open_model(spark, args.model), (args.actions, args.features, args.output)
+    options = {"sets_output": args.sets_output, "partitions": args.partitions}
+    serving.refresh_serving_model(first, *paths, [_run(args)], _settings(args), **options)
+
+
+def widen(spark: SparkSession, args: Namespace) -> None:
+    """Give a model buckets for unlisted values, and learn their weights from the train examples."""
+    rows = read_table(spark, args.tables, "examples").where("split = 'train'")
+    model = models.open_model(spark, args.model)
+    models.widen_model(rows, model, args.output, args.extra_buckets, _settings(args))
+
+
 def follow(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job over an hourly log or over a folder of growing tables."""
     job, inputs, needs_model = STREAMS[args.job]
@@ -191,7 +208,6 @@ WINDOW_OPTIONS = {
     "--zone": {"default": "UTC", "help": "the time zone in which log files are named"},
 }
 TRAINING_OPTIONS = {
-    "--sides": {"choices": SIDES, "default": "joint"},
     "--epochs": {"type": int, "default": DEFAULT_SETTINGS.epochs},
     "--batch-size": {"type": int, "default": DEFAULT_SETTINGS.batch_size},
     "--shuffle": {"action": BooleanOptionalAction, "default": True},
@@ -199,14 +215,19 @@ TRAINING_OPTIONS = {
     "--network-rate": {"type": float, "default": DEFAULT_SETTINGS.network_rate},
     "--seed": {"type": int, "default": 0},
     "--shards": {"type": int, "help": "by default from the number of examples"},
+    "--steps-per-round": {"type": int, "default": DEFAULT_SETTINGS.steps_per_round},
 }
+FRESH_OPTIONS = TRAINING_OPTIONS | {"--sides": {"choices": SIDES, "default": "joint"}}
+WIDEN_OPTIONS = TRAINING_OPTIONS | {"--extra-buckets": {"type": int, "default": 1}}
+PARTITIONS = {"--partitions": {"type": int, "help": "tasks that parse a log; by default by size"}}
+REFRESH_OPTIONS = WINDOW_OPTIONS | TRAINING_OPTIONS | PARTITIONS | {"--sets-output": {}}
 SINGLE_FILE = {"--single-file": _switch("write one file per split")}
 STRICT = {"--strict": _switch("fail on a bad line instead of quarantining it")}
 FOLLOW_OPTIONS = {"--model": {}, "--every": {"help": "keep running, such as '5 minutes'"}}
 
 # Each command with its positional arguments and its options.
 COMMANDS = (
-    (build_sets, "actions features output", WINDOW_OPTIONS | SINGLE_FILE | STRICT),
+    (build_sets, "actions features output", WINDOW_OPTIONS | SINGLE_FILE | STRICT | PARTITIONS),
     (build_flat, "actions features output", {}),
     (build_from_tables, "tables output", WINDOW_OPTIONS),
     (slide, "tables output", WINDOW_OPTIONS),
@@ -214,11 +235,13 @@ COMMANDS = (
     (export_csv, "tables output", SINGLE_FILE),
     (load_hours, "actions features output", {}),
     (coverage, "actions features", WINDOW_OPTIONS),
-    (rebalance, "actions output", WINDOW_OPTIONS),
+    (rebalance, "log output", WINDOW_OPTIONS | {"--log-name": {"default": ACTION_LOG}}),
     (upsert_winners, "batch output", {}),
-    (train, "train_csv tables output", TRAINING_OPTIONS | {"--test-csv": {}}),
+    (train, "train_csv tables output", FRESH_OPTIONS | {"--test-csv": {}}),
     (score, "model examples output", {}),
-    (end_to_end, "actions features tables output", WINDOW_OPTIONS | TRAINING_OPTIONS),
+    (end_to_end, "actions features tables output", WINDOW_OPTIONS | FRESH_OPTIONS),
+    (refresh, "actions features model output", REFRESH_OPTIONS),
+    (widen, "model tables output", WIDEN_OPTIONS),
     (follow, "job source output", FOLLOW_OPTIONS),
     (query, "name tables", WINDOW_OPTIONS | {"--output": {}}),
     (folders, "output", {"--stale": _switch("list what a retention job may remove")}),
