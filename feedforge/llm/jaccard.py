@@ -8,6 +8,9 @@ The rest are gathered into blocks of bounded size, likely partners together. Spa
 on their prefix shingles. Inside each pair of blocks, documents that share a prefix shingle pass the
 length, positional and suffix filters and are then verified, once. A large group of near copies is
 thus spread over many tasks, and neither its pairs nor a set per pair are ever shuffled.
+
+Where only classes are wanted, such a group is first compared with its most typical member. Those
+close enough to it form a *core*, whose links follow without comparing its members with each other.
 """
 
 from collections.abc import Iterator
@@ -36,11 +39,43 @@ def jaccard_join(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> Mat
     Words lie between ASCII white space, with A-Z in lower case. A text of fewer words is a single
     shingle. A text without words is linked to nothing, not even to another such text. A similarity
     exactly at the threshold links. Rows without a `doc_id` are left out, and rows that share one
-    are one document, with the greatest of their texts. Classes also carry `n_shingles`.
+    are one document, with the greatest of their texts.
+    """
+    return _search(docs, width, _exact(threshold), core=None)
+
+
+def jaccard_classes(
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, count_links: bool = True
+) -> DataFrame:
+    """Each `doc_id` of `jaccard_join` with its `n_shingles`, `component_id` and maybe `n_links`.
+
+    Jaccard distance is a metric, so sets within half the allowed distance of one set are all linked
+    with each other. If links need no counting, a core takes all that are linked with that one.
     """
-    if width < 1 or not 0 < threshold <= 1:
+    least = _exact(threshold)
+    classes = _search(docs, width, least, (1 + least) / 2 if count_links else least).classes()
+    return classes.select("doc_id", "n_shingles", "component_id", *["n_links"] * count_links)
+
+
+def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
+    """Keep one row of each class of linked documents, that with the smallest `doc_id`.
+
+    Rows without an id or without words belong to no class with others, and stay.
+    """
+    classes = jaccard_classes(docs, width, threshold, count_links=False)
+    surplus = classes.where("doc_id != component_id").select("doc_id")
+    named = one_row_per_id(docs).select("doc_id", carried(docs.columns))
+    kept = with_carried(named.join(surplus, "doc_id", "left_anti"))
+    return kept.union(docs.where(F.col("doc_id").isNull()))
+
+
+def _exact(threshold: float) -> Fraction:
+    return Fraction(threshold).limit_denominator(10**6)
+
+
+def _search(docs: DataFrame, width: int, least: Fraction, core: Fraction | None) -> Matches:
+    if width < 1 or not 0 < least <= 1:
         raise ValueError("width must be at least 1, and threshold above 0 and at most 1")
-    least = Fraction(threshold).limit_denominator(10**6)
     texts = one_row_per_id(
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of().alias("text"))
     )
@@ -55,38 +90,72 @@ def jaccard_join(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> Mat
         .join(representatives, "doc_id")
         .where(f"size(ranks) * {least.denominator}L >= size * {least.numerator}")
     )
-    tiles = _tiles(_in_blocks(sets), least)
-    return Matches(members, copies, "digest", tiles, partial(_find_links, least=least))
+    blocked = _in_blocks(sets, core)
+    tiles, find_links = _tiles(blocked, least), partial(_find_links, least=least)
+    return Matches(members, copies, "digest", tiles, find_links, core and _core_links(blocked))
 
 
-def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Keep one row of each class of linked documents, that with the smallest `doc_id`.
+def _in_blocks(sets: DataFrame, core: Fraction | None) -> DataFrame:
+    """Put each set in a block, which is one `piece` of the `pieces` of a `unit`.
 
-    Rows without an id or without words belong to no class with others, and stay.
+    Sets with one minimum hash go together, which affects only the cost. If they fill several
+    blocks, those at least `core` similar to their hub are one unit, and have its id as `hub`. Every
+    other block is a unit by itself.
     """
-    classes = jaccard_join(docs, width, threshold).classes()
-    surplus = classes.where("doc_id != component_id").select("doc_id")
-    named = one_row_per_id(docs).select("doc_id", carried(docs.columns))
-    kept = with_carried(named.join(surplus, "doc_id", "left_anti"))
-    return kept.union(docs.where(F.col("doc_id").isNull()))
-
-
-def _in_blocks(sets: DataFrame) -> DataFrame:
-    """Add `block`. Sets with one minimum hash go together; this affects only the cost."""
     home = F.expr("array_min(transform(ranks, rank -> xxhash64(rank)))")
     homed = stored(sets.withColumn("home", home), "ranked-shingles")
+    in_core = "false"
+    if core:
+        top, bottom = core.as_integer_ratio()
+        overlap = f"size(array_intersect(ranks, typical.ranks)) * {top + bottom}L"
+        in_core = f"doc_id = typical.doc_id OR {overlap} >= (size + typical.size) * {top}"
+    return (
+        join_per_group(homed, _crowded_homes(homed), "home")
+        .selectExpr(
+            "*",
+            f"IF({in_core}, typical.doc_id, NULL) AS hub",
+            "pmod(xxhash64(doc_id), coalesce(blocks, 1)) AS block",
+        )
+        .selectExpr(
+            *sets.columns,
+            "hub",
+            "xxhash64(home, IF(hub IS NULL, block, -1)) AS unit",
+            "IF(hub IS NULL, 0, block) AS piece",
+            "IF(hub IS NULL, 1, blocks) AS pieces",
+        )
+    )
+
+
+def _crowded_homes(sets: DataFrame) -> DataFrame:
+    """Each `home` that fills several `blocks`, with its most `typical` set.
+
+    That is one of the commonest size, with the fewest shingles of its own and the least rare
+    others.
+    """
     load = F.greatest(F.col("size") / BLOCK_SHINGLES, F.lit(1 / BLOCK_DOCUMENTS))
-    homes = homed.groupBy("home").agg(
-        F.count("*").alias("n_rows"), F.ceil(F.sum(load)).alias("blocks")
+    plainest = F.expr("max(struct(size(ranks), ranks[0], doc_id)).doc_id AS doc_id")
+    sizes = sets.groupBy("home", "size").agg(F.count("*").alias("n"), plainest)
+    homes = sizes.groupBy("home").agg(
+        F.sum("n").alias("n_rows"),
+        F.ceil(F.sum(load * F.col("n"))).alias("blocks"),
+        F.expr("max(struct(n, doc_id)).doc_id AS doc_id"),
     )
-    crowded = stored(homes.where("blocks > 1"), "crowded-blocks")
-    return join_per_group(homed, crowded, "home").selectExpr(
-        "xxhash64(home, pmod(xxhash64(doc_id), coalesce(blocks, 1))) AS block", *sets.columns
+    typical = sets.select("doc_id", F.struct("doc_id", "size", "ranks").alias("typical"))
+    crowded = stored(homes.where("blocks > 1"), "crowded-homes").join(typical, "doc_id")
+    return stored(crowded.drop("doc_id"), "hubs")
+
+
+def _core_links(sets: DataFrame) -> DataFrame:
+    """Each member of a core leads to its hub, and counts all documents of the other members."""
+    members = sets.where("hub IS NOT NULL").select("doc_id", "copies", "hub")
+    cores = members.groupBy("hub").agg(F.count("*").alias("n_rows"), F.sum("copies").alias("total"))
+    return join_per_group(members, stored(cores, "cores"), "hub").selectExpr(
+        "stack(2, greatest(doc_id, hub), least(doc_id, hub), 0L, doc_id, doc_id, total - copies)"
     )
 
 
 def _tiles(sets: DataFrame, least: Fraction) -> DataFrame:
-    """Each block by itself, and each two blocks whose prefixes leave room for a link.
+    """Each block outside a core, and the blocks of any two units whose prefixes allow a link.
 
     A set's `reach` at a shingle is the size of the largest partner that it can still match if that
     is their first common one. It states the length and positional filters in one number.
@@ -94,9 +163,9 @@ def _tiles(sets: DataFrame, least: Fraction) -> DataFrame:
     top, bottom = least.numerator, least.denominator
     prefix = f"slice(ranks, 1, int(size(ranks) - (size * {top} - 1) DIV {bottom}))"
     postings = (
-        sets.selectExpr("block", "size", "size(ranks) AS shared", f"{prefix} AS prefix")
-        .selectExpr("block", "size", "shared", "posexplode(prefix) AS (place, rank)")
-        .groupBy("rank", "block")
+        sets.selectExpr("*", "size(ranks) AS shared", f"{prefix} AS prefix")
+        .selectExpr("unit", "pieces", "size", "shared", "posexplode(prefix) AS (place, rank)")
+        .groupBy("rank", "unit", "pieces")
         .agg(
             F.min("size").alias("size"),
             F.expr(f"max((shared - place) * {top + bottom}L DIV {top} - size) AS reach"),
@@ -105,16 +174,19 @@ def _tiles(sets: DataFrame, least: Fraction) -> DataFrame:
     neighbours = (
         postings.alias("a")
         .join(postings.alias("b"), "rank")
-        .where("a.block < b.block AND a.size <= b.reach AND b.size <= a.reach")
-        .selectExpr("a.block AS block", "b.block AS other")
+        .where("a.unit < b.unit AND a.size <= b.reach AND b.size <= a.reach")
+        .selectExpr("a.unit", "a.pieces", "b.unit AS other", "b.pieces AS other_pieces")
         .distinct()
+        .selectExpr("*", "explode(sequence(0, pieces - 1)) AS piece")
+        .selectExpr("*", "explode(sequence(0, other_pieces - 1)) AS other_piece")
     )
-    blocks = sets.groupBy("block").agg(
+    blocks = sets.groupBy("unit", "piece", "hub").agg(
         F.collect_list(F.struct("doc_id", "copies", "size", "ranks")).alias("probes")
     )
-    others = blocks.selectExpr("block AS other", "probes AS partners")
-    across = neighbours.join(blocks, "block").join(others, "other").select("probes", "partners")
-    within = blocks.where("size(probes) > 1").select("probes")
+    others = blocks.selectExpr("unit AS other", "piece AS other_piece", "probes AS partners")
+    paired = neighbours.join(blocks, ["unit", "piece"]).join(others, ["other", "other_piece"])
+    across = paired.select("probes", "partners")
+    within = blocks.where("hub IS NULL AND size(probes) > 1").select("probes")
     return across.unionByName(within, allowMissingColumns=True)
 
 

@@ -39,21 +39,27 @@ def group_copies(members: DataFrame, *keys: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Matches:
-    """The outcome of a similarity search, to be read as pairs and membership, or as classes."""
+    """The outcome of a similarity search, to be read as pairs and membership, or as classes.
+
+    `settled` sums up links that are known without a tile, in the form in which a tile reports.
+    """
 
     members: DataFrame
     copies: DataFrame
     copy_key: str
     tiles: DataFrame
     find_links: LinkFinder
+    settled: DataFrame | None = None
 
     def membership(self) -> DataFrame:
         """Each `doc_id` with the `representative` of its exact copies."""
         copies = self.copies.select(self.copy_key, "representative", "n_rows")
-        return join_per_group(self.members, copies, self.copy_key).select("doc_id", "representative")
+        return join_per_group(
+            self.members, copies, self.copy_key
+        ).select("doc_id", "representative")
 
     def pairs(self) -> DataFrame:
-        """Every link between representatives, once: `doc_id` < `other_id`, and `similarity`."""
+        """The tiles' links between representatives: `doc_id` < `other_id`, and `similarity`."""
         find_links = self.find_links
 
         def list_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,7 +84,8 @@ class Matches:
             for batch in batches:
                 yield from map(_summary, find_links(batch))
 
-        found = stored(self.tiles.mapInArrow(summarise, "node LONG, parent LONG, n LONG"), "links")
+        found = self.tiles.mapInArrow(summarise, "node LONG, parent LONG, n LONG")
+        found = stored(found if self.settled is None else found.union(self.settled), "links")
         roots = connected_components(found.where("parent < node").select("node", "parent"))
         linked = (
             found.drop("parent")
