@@ -8,10 +8,3 @@ They share these rules, and each docstring adds its own cases:
   can disturb it, whatever its name.
 - Intermediate results are tables under `spark.checkpoint.dir`, so they outlive any executor.
 """
-
-from pyspark import cloudpickle
-
-import feedforge
-
-# Tasks carry the Python code they run, so executors need only the third-party packages.
-cloudpickle.register_pickle_by_value(feedforge)

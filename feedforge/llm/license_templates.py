@@ -52,6 +52,9 @@ _BSD_ENDORSEMENT = f"""
     permission.
 """
 _BSD_DISCLAIMER = f'THIS SOFTWARE IS PROVIDED BY {_HOLDER} "AS IS"'
+_APACHE = f"{_GRANTED} {_TERMS} Apache {_LICENSE}, {_optional('Version')} 2.0" + _optional(
+    '(the "License"); you may not use this file except in compliance with the License.'
+)
 
 NOTICES = (
     ("mit", _MIT),
@@ -59,17 +62,15 @@ NOTICES = (
     ("isc", _ISC),
     ("bsd-2-clause", f"{_BSD_CLAUSES} {_BSD_DISCLAIMER}"),
     ("bsd-3-clause", f"{_BSD_CLAUSES} {_BSD_ENDORSEMENT} {_BSD_DISCLAIMER}"),
-    (
-        "apache-2",
-        f"""{_GRANTED} {_TERMS} Apache {_LICENSE}, {_optional("Version")} 2.0
-        {_optional('(the "License"); you may not use this file except in compliance with the License')}
-        """,
-    ),
+    ("apache-2", _APACHE),
     ("gpl-2", f"{_TERMS} GNU General Public {_LICENSE} {_BY_THE_FSF} version 2"),
     ("gpl-3", f"{_TERMS} GNU General Public {_LICENSE} {_BY_THE_FSF} version 3"),
     ("lgpl-3", f"{_TERMS} GNU Lesser General Public {_LICENSE} {_BY_THE_FSF} version 3"),
     ("agpl-3", f"{_TERMS} GNU Affero General Public {_LICENSE} {_BY_THE_FSF} version 3"),
-    ("mpl-2", f"terms of the Mozilla Public {_LICENSE}, {_replaceable('version', 'v|version')} 2.0"),
+    (
+        "mpl-2",
+        f"terms of the Mozilla Public {_LICENSE}, {_replaceable('version', 'v|version')} 2.0",
+    ),
     ("cc-by", f"{_GRANTED} under {_optional('a')} CC BY {_replaceable('version', '2|3|4')}.0"),
     ("cc-by", f"Creative Commons Attribution {_replaceable('version', '2|3|4')}.0"),
     ("cc-by-sa", f"{_GRANTED} under {_optional('a')} CC BY-SA"),

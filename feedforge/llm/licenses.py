@@ -2,8 +2,8 @@
 
 Outside markup a template's wording is mandatory: the same words must stand in the same order, in
 any case and with any punctuation between them. `<<beginOptional>> ... <<endOptional>>` may be left
-out, and may nest. `<<var;name="...";match="...">>` is replaceable: a match of `.+` or `.*` takes any
-words, and `one|the other` takes one of these wordings.
+out, and may nest. `<<var;name="...";match="...">>` is replaceable: a match of `.+` or `.*` takes
+any words, and `one|the other` takes one of these wordings.
 """
 
 import re
@@ -87,7 +87,9 @@ class Automaton:
         matches, covered = [[] for _ in texts], np.zeros(len(words), bool)
         for start, text in zip(starts, np.searchsorted(offsets, starts, "right") - 1):
             place = start - offsets[text]
-            for template, length in sorted(dict(self._run(words[start : offsets[text + 1]])).items()):
+            for template, length in sorted(
+                dict(self._run(words[start : offsets[text + 1]])).items()
+            ):
                 matches[text].append((self._labels[template], template, place, place + length))
                 covered[start : start + length] = True
         in_matches = np.diff(np.searchsorted(np.flatnonzero(covered), offsets))

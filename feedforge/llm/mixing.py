@@ -43,7 +43,9 @@ def damped_weights(
     sizes = stored(sizes.agg(F.sum(_size(size)).alias("size")), "source-sizes")
     total = sizes.agg(F.sum("size")).first()[0] or 0
     least = total / MAX_LISTED_SOURCES
-    listed = dict(sorted(sizes.where(F.col("name").isNotNull() & (F.col("size") >= least)).collect()))
+    listed = dict(
+        sorted(sizes.where(F.col("name").isNotNull() & (F.col("size") >= least)).collect())
+    )
     if 0 < total - sum(listed.values()) < least:
         del listed[min(listed, key=listed.get)]
     if pooled := total - sum(listed.values()):
@@ -89,7 +91,9 @@ def interleave(
     another in their source.
     """
     if block_size < 1 or min(weights.values(), default=0) < 0 or sum(weights.values()) > MAX_PERIOD:
-        raise ValueError(f"blocks need a size, and weights of 0 or more must sum to {MAX_PERIOD} at most")
+        raise ValueError(
+            f"blocks need a size, and weights of 0 or more must sum to {MAX_PERIOD} at most"
+        )
     names = sorted(weights, key=lambda name: (name is OTHERS, name))
     placed, totals = _place_in_streams(docs, names, source, size, seed)
     active = {at: weights[name] for at, name in enumerate(names) if weights[name] and at in totals}
@@ -106,7 +110,9 @@ def interleave(
     turns = literal_table(spark, turns, "stream INT, turn LONG, phase LONG")
     scheduled = (
         placed.join(F.broadcast(shares), "stream", "left")
-        .selectExpr("*", f"start DIV {block_size} AS block", f"start % {block_size} AS block_offset")
+        .selectExpr(
+            "*", f"start DIV {block_size} AS block", f"start % {block_size} AS block_offset"
+        )
         .selectExpr("*", "block % quota AS turn")
         .join(F.broadcast(turns), ["stream", "turn"], "left")
         .selectExpr(
@@ -172,7 +178,9 @@ def _place_in_streams(
     stripes = stored(drawn.groupBy("stream", "stripe").agg(F.sum("size").alias("size")), "stripes")
     before = _size_before(Window.partitionBy("stream").orderBy("stripe"))
     within = _size_before(Window.partitionBy("stream", "stripe").orderBy("draw", "size"))
-    placed = drawn.join(stripes.select("stream", "stripe", before.alias("base")), ["stream", "stripe"])
+    placed = drawn.join(
+        stripes.select("stream", "stripe", before.alias("base")), ["stream", "stripe"]
+    )
     totals = dict(stripes.groupBy("stream").sum("size").collect())
     return placed.select("row", "stream", (F.col("base") + within).alias("start")), totals
 

@@ -57,7 +57,9 @@ def pack_documents(
                     "doc_id": batch["doc_id"],
                     "doc_tokens": lengths + 1,
                     "hilbert_key": hilbert_keys(_project(ids, lengths, projection)),
-                    "ids": arrays.binary_array(ended, arrays.offsets_of(lengths + 1) * ended.itemsize),
+                    "ids": arrays.binary_array(
+                        ended, arrays.offsets_of(lengths + 1) * ended.itemsize
+                    ),
                 }
             )
 
@@ -66,12 +68,16 @@ def pack_documents(
             yield _cut_into_pieces(batch, id_type, sequence_length)
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of().alias("text"))
-    tokens = texts.mapInArrow(tokenize, "doc_id LONG, doc_tokens LONG, hilbert_key LONG, ids BINARY")
+    tokens = texts.mapInArrow(
+        tokenize, "doc_id LONG, doc_tokens LONG, hilbert_key LONG, ids BINARY"
+    )
     tokens = stored(tokens.withColumn("row_id", F.monotonically_increasing_id()), "tokens")
     return tokens.join(_positions(tokens), "row_id").mapInArrow(cut, PIECE_SCHEMA)
 
 
-def assemble_sequences(pieces: DataFrame, sequence_length: int = 1024, pad_id: int = 0) -> DataFrame:
+def assemble_sequences(
+    pieces: DataFrame, sequence_length: int = 1024, pad_id: int = 0
+) -> DataFrame:
     """One row per sequence: its `doc_ids`, the pieces' `lengths`, and its padded `ids`.
 
     A sequence whose length is a power of two is left as it is.
@@ -110,8 +116,10 @@ def hilbert_keys(points: np.ndarray, key_bits: int = KEY_BITS) -> np.ndarray:
 
 
 def _project(ids: np.ndarray, lengths: np.ndarray, projection: np.ndarray) -> np.ndarray:
-    """Points of the unit cube. Unit vectors project to standard normals, which a sigmoid spreads."""
-    features = (arrays.scramble(np.arange(int(ids.max(initial=0)) + 1)) % HASHED_FEATURES).astype("u2")
+    """Unit vectors project to standard normals, which a sigmoid spreads over the unit cube."""
+    features = (
+        arrays.scramble(np.arange(int(ids.max(initial=0)) + 1)) % HASHED_FEATURES
+    ).astype("u2")
     cells = np.repeat(np.arange(len(lengths)) * HASHED_FEATURES, lengths)
     cells += features[ids]
     counts = np.bincount(cells, minlength=len(lengths) * HASHED_FEATURES)

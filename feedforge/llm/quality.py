@@ -49,7 +49,9 @@ class Rules:
             "repeated_lines": f"100 * n_dup_lines > {self.max_dup_line_percent} * n_lines",
             "word_length": f"word_chars NOT BETWEEN {shortest} * n_words AND {longest} * n_words",
         }
-        return F.array_compact(F.array(*(F.when(F.expr(sql), name) for name, sql in broken.items())))
+        return F.array_compact(
+            F.array(*(F.when(F.expr(sql), name) for name, sql in broken.items()))
+        )
 
 
 def domain_of(url: str) -> Column:
@@ -137,7 +139,9 @@ def _signals(texts: DataFrame) -> DataFrame:
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": _repeated_words(F.col("words")),
     }
-    return split.select("row", "host", *(signals[name].cast("long").alias(name) for name in SIGNALS))
+    return split.select(
+        "row", "host", *(signals[name].cast("long").alias(name) for name in SIGNALS)
+    )
 
 
 def _repeated_words(words: Column) -> Column:

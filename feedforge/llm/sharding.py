@@ -29,11 +29,15 @@ def numbered_shards(count: int) -> list[str]:
 def lookup_table(shards: Shards, size: int = TABLE_SIZE) -> list[str]:
     """The shard of each slot. In a mapping, a shard's weight is its number of turns in a cycle."""
     weights = dict(shards) if isinstance(shards, Mapping) else dict.fromkeys(shards, 1)
-    if not 2 <= size <= MAX_TABLE_SIZE or any(size % d == 0 for d in range(2, math.isqrt(size) + 1)):
+    if not 2 <= size <= MAX_TABLE_SIZE or any(
+        size % d == 0 for d in range(2, math.isqrt(size) + 1)
+    ):
         raise ValueError(f"the table size must be a prime of at most {MAX_TABLE_SIZE}")
     if not weights or min(weights.values()) < 1 or sum(weights.values()) > size:
         raise ValueError("there must be shards, with positive weights that fit into the table")
-    turns = sorted((turn / weight, name) for name, weight in weights.items() for turn in range(weight))
+    turns = sorted(
+        (turn / weight, name) for name, weight in weights.items() for turn in range(weight)
+    )
     preferences = {name: _preferences(name, size) for name in weights}
     table = [None] * size
     for _, name in islice(cycle(turns), size):

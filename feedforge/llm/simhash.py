@@ -3,9 +3,9 @@
 Each term of a text votes on 64 bits with its weight, for or against as its hash says. Similar texts
 get fingerprints that differ in few bits.
 
-If a fingerprint is cut into b blocks, two that differ in at most r bits agree in b - r whole blocks.
-There is a table for each choice of so many blocks, which moves them to the front and groups by
-them. Only fingerprints of one group are compared, and no pair within the radius is missed.
+If a fingerprint is cut into b blocks, two that differ in at most r bits agree in b - r whole
+blocks. There is a table for each choice of so many blocks, which moves them to the front and groups
+by them. Only fingerprints of one group are compared, and no pair within the radius is missed.
 """
 
 from collections.abc import Iterator
@@ -103,7 +103,9 @@ def _fingerprints(texts: pa.Array) -> pa.Array:
     hashes = terms.hashes()[codes]
     in_favour = np.zeros((len(texts), BITS))
     starts = np.flatnonzero(np.diff(docs, prepend=-1))
-    for start, end in pairwise(np.union1d(starts, [*range(0, len(docs), _VOTES_AT_ONCE), len(docs)])):
+    for start, end in pairwise(
+        np.union1d(starts, [*range(0, len(docs), _VOTES_AT_ONCE), len(docs)])
+    ):
         bits = np.unpackbits(hashes[start:end].view(np.uint8)).reshape(-1, BITS)
         in_favour[docs[start]] += weights[start:end] @ bits.astype(np.float32)
     won = 2 * in_favour > np.bincount(docs, weights, len(texts))[:, None]

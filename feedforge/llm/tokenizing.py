@@ -19,8 +19,9 @@ from feedforge.llm.arrays import binary_array, bytes_of
 # The pattern by which the byte-level pre-tokenizer splits a text.
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MAX_CACHED_FRAGMENTS = 500_000
-MAX_CACHED_BYTES = 64
+MAX_CACHED_LENGTH = 64
 
+_END_OF_LATIN = "\u0250"
 _ALPHANUMERIC, _OTHER_ASCII, _NO_SPACE = 1, 2, 4
 # Two-byte characters from U+00C0 on, whose first byte is 0xC3 to 0xDF, include no white space.
 _BYTE_KINDS = bytes(
@@ -101,8 +102,9 @@ class Encoder:
         return ids.view(self._id_type), lengths
 
     def _encode_new(self, fragment: str) -> bytes:
-        short = len(fragment) <= MAX_CACHED_BYTES
-        if short and (fragment.isascii() or max(fragment) < "ɐ") and not self._spells(fragment):
+        short = len(fragment) <= MAX_CACHED_LENGTH
+        latin = fragment.isascii() or max(fragment) < _END_OF_LATIN
+        if short and latin and not self._spells(fragment):
             ids = self._quick.encode_ordinary(fragment)
         else:
             ids = self._general.encode(fragment, add_special_tokens=False).ids

@@ -86,7 +86,9 @@ def with_originals(captures: DataFrame, refers_to: str, *columns: str) -> DataFr
     salted.
     """
     target = F.coalesce(refers_to, F.concat(F.lit("none for "), "capture_id"))
-    revisits = captures.where(F.col(refers_to).isNotNull()).groupBy(F.col(refers_to).alias("target"))
+    revisits = captures.where(F.col(refers_to).isNotNull()).groupBy(
+        F.col(refers_to).alias("target")
+    )
     originals = captures.where("part = 0").select(
         F.col("capture_id").alias("target"), F.struct(*columns).alias("original")
     )

@@ -5,7 +5,6 @@ and a failed task leaves nothing behind. Python only frames and compresses the r
 """
 
 import base64
-import hashlib
 import io
 import re
 import zlib
@@ -33,8 +32,10 @@ _RECORD_START = b"WARC/1."
 _CONTENT_LENGTH = re.compile(rb"(?im)^content-length:[ \t]*(\d{1,18})[ \t]*\r?$")
 _HTTP_BLOCK = re.compile(rb"(?im)^content-type:[ \t]*application/http")
 _END_OF_HEAD = re.compile(rb"\r?\n\r?\n|\Z")
-_SHA1_DIGEST = re.compile(rb"(?im)^warc-payload-digest:[ \t]*sha-?1:(?:([0-9a-f]{40})|([a-z2-7]{32}))")
-_NOT_IN_URL = re.compile(r"[\x00-\x20\x7f-\xa0  <>]")
+_SHA1_DIGEST = re.compile(
+    rb"(?im)^warc-payload-digest:[ \t]*sha-?1:(?:([0-9a-f]{40})|([a-z2-7]{32}))"
+)
+_NOT_IN_URL = re.compile(r"[\s\x00-\x1f\x7f-\x9f<>]")
 _HOST_AND_PATH = re.compile(r"(?:[^:/?#]+:)?(?://([^/?#]*))?/?([^#]*)")
 _FRAMED = pa.schema(
     {
@@ -122,7 +123,9 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
         if rows:
             yield pa.record_batch(list(zip(*rows)), schema=_FRAMED)
 
-    fragments = scan("*.warc.gz", lineSep=_RECORD_START.decode()).union(scan("*.warc", wholetext=True))
+    fragments = scan(
+        "*.warc.gz", lineSep=_RECORD_START.decode()
+    ).union(scan("*.warc", wholetext=True))
     framed = fragments.mapInArrow(
         split,
         "archive STRING, place LONG, warc_head STRING, http_head STRING, payload BINARY,"
@@ -245,5 +248,7 @@ def _read_stream(stream: io.BufferedReader) -> Iterator[tuple]:
             blank = _END_OF_HEAD.search(payload)
             http_head, payload = payload[: blank.start()].decode("latin-1"), payload[blank.end() :]
         if digest := _SHA1_DIGEST.search(head):
-            digest = digest[1].decode().lower() if digest[1] else base64.b32decode(digest[2], True).hex()
+            digest = digest[1].decode().lower() if digest[1] else base64.b32decode(
+                digest[2], True
+            ).hex()
         yield head.decode(errors="replace"), http_head, payload, digest, bool(missing or not stated)
