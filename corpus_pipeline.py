@@ -4,12 +4,14 @@ A stage takes `(spark, docs, sf_dir)` and works on all that the stage before it
 last return the rows they keep unchanged.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedforge.llm import jaccard, mixing, packing, quality
 from feedforge.llm.language import LanguageProfiles
 from feedforge.llm.queries import read_documents, tokenizer_file
-from feedforge.runtime import stored
+from feedforge.runtime import build_session, stored
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,3 +54,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn a table of documents into training sequences.")
+    parser.add_argument("tables", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    args = parser.parse_args()
+    pieces = run(build_session("corpus pipeline"), args.tables)
+    packing.assemble_sequences(pieces).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
