@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from feedforge.hours import TEST_HOURS, TRAIN_HOURS, Run
-from feedforge.jobs import ingest, log_upkeep, models, serving, sets, winners
+from feedforge.jobs import ingest, log_upkeep, models, serving, sets, sliding, winners
 from feedforge.model.architecture import SIDES
 from feedforge.model.settings import DEFAULT_SETTINGS, TrainingSettings
 from feedforge.plans import examples, features, logs, scoring, training
@@ -68,7 +68,7 @@ def build_from_tables(spark: SparkSession, args: Namespace) -> None:
 
 def slide(spark: SparkSession, args: Namespace) -> None:
     """Move a stored train set to a run's window."""
-    sets.slide_train_set(*ingest.open_parsed_logs(spark, args.tables), args.output, _run(args))
+    sliding.slide_train_set(*ingest.open_parsed_logs(spark, args.tables), args.output, _run(args))
 
 
 def backfill(spark: SparkSession, args: Namespace) -> DataFrame:

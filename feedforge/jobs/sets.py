@@ -1,4 +1,4 @@
-"""Building, storing and moving point-in-time train and test sets."""
+"""Building and storing point-in-time train and test sets."""
 
 from __future__ import annotations
 
@@ -162,25 +162,6 @@ def backfill(
     return folder.current()
 
 
-def slide_train_set(
-    actions: DataFrame, snapshots: DataFrame, output: str, run: Run, rule: LabelRule = DEFAULT_RULE
-) -> Version:
-    """Bring the stored table `train`, keyed by pair, to the train set of `run`.
-
-    The inserts, updates and deletes that were merged are published beside it as `changes`, for
-    consumers that keep a copy. The first run inserts everything.
-    """
-    with (
-        examples.finished_sets(actions, snapshots, [run], rule) as sets,
-        OutputFolder(actions.sparkSession, output).publish(run=str(run)) as draft,
-    ):
-        new = sets.where("split = 'train'").drop("test_hour", "split")
-        old = draft.read("train") if "train" in draft.tables else new.limit(0)
-        draft.replace("changes", examples.changes_between(old, new))
-        draft.replace("train", examples.apply_changes(old, draft.read("changes")))
-    return draft
-
-
 @contextmanager
 def _parsed_logs(action_lines: DataFrame, feature_lines: DataFrame) -> Iterator[tuple]:
     """Both logs parsed and cached, by name, and then their accepted actions and snapshots."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedforge.functions.hashing import joined_key
 from feedforge.hours import Run
-from feedforge.jobs import ingest, sets
+from feedforge.jobs import ingest, sets, sliding
 from feedforge.operators import asof, diagnostics, examples, labels, snapshots
 from feedforge.plans.defaults import BACKFILL_HOURS, DEFAULT_RUN
 from feedforge.runtime import scratch_folder
@@ -79,8 +79,8 @@ def backfill_hourly_runs(
 def slide_train_window(spark: SparkSession, table_dir: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The inserts, updates and deletes that bring the previous hour's train set to this run's."""
     logs, output = read_parsed_logs(spark, table_dir), scratch_folder(spark, "sliding")
-    sets.slide_train_set(*logs, output, run.shifted(-1))
-    changes = sets.slide_train_set(*logs, output, run).read("changes")
+    sliding.slide_train_set(*logs, output, run.shifted(-1))
+    changes = sliding.slide_train_set(*logs, output, run).read("changes")
     return changes.selectExpr(
         "pair_user_id AS user_id",
         "pair_item_id AS item_id",

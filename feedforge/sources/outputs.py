@@ -127,17 +127,21 @@ class Draft(Version):
         self.merge(table, rows, self.bucket_of(table, keys, buckets), combine)
 
     def merge(self, table: str, rows: DataFrame, part: str, combine: Combine) -> list[str]:
-        """Combine `rows` with the parts that they fall into, and return the names of these.
+        """Combine `rows` with the parts that they fall into, and return the names of these."""
+        self.declare(table, rows)
+        with cached(rows):
+            return self.rewrite(
+                table, rows, part, lambda held: combine(held.select(*rows.columns).union(rows))
+            )
+
+    def rewrite(self, table: str, keys: DataFrame, part: str, update: Combine) -> list[str]:
+        """Replace the parts that `keys` fall into by the `update` of their rows, and name them.
 
         `part` is the SQL, with an alias, for a row's part. No other part is read or written.
         """
-        self.declare(table, rows)
-        with cached(rows):
-            touched = rows.selectExpr(part).distinct()
-            (key,), names = touched.columns, sorted(str(name) for (name,) in touched.collect())
-            merged = combine(self.read(table, names).select(*rows.columns).union(rows))
-            parts = merged.selectExpr("*", part).hint("rebalance", key)
-            self.replace_partitions(table, parts, key, [key], covered=names)
+        (column,), names = keys.selectExpr(part).columns, parts_of(keys, part)
+        rows = update(self.read(table, names)).selectExpr("*", part).hint("rebalance", column)
+        self.replace_partitions(table, rows, column, [column], covered=names)
         return names
 
     def replace_partitions(
@@ -252,6 +256,11 @@ class OutputFolder:
                 self._return_foreign_files(entry.path, target)
 
 
+def parts_of(rows: DataFrame, part: str) -> list[str]:
+    """The names of the parts that rows fall into, given the SQL for a row's part."""
+    return sorted(str(name) for (name,) in rows.selectExpr(part).distinct().collect())
+
+
 def is_published_text(spark: SparkSession, folder: str) -> bool:
     return filesystem.exists(spark, f"{folder}/{_ORIGIN}")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from feedforge.operators.skew import salted_join
 from feedforge.runtime import cached
-from feedforge.sources.outputs import BUCKET, Draft
+from feedforge.sources.outputs import BUCKET, Draft, parts_of
 from feedforge.streaming.runner import follow
 
 _USER = ["user_id"]
@@ -28,7 +28,7 @@ def _release(batch: DataFrame, draft: Draft) -> None:
     with cached(batch):
         positive = batch.where("label = 1").select(*_USER).distinct()
         draft.merge("engaged", positive, bucket, lambda users: users.distinct())
-        touched = [str(name) for (name,) in batch.selectExpr(bucket).distinct().collect()]
+        touched = parts_of(batch, bucket)
         engaged = draft.read("engaged", touched).selectExpr("*", "true AS _engaged")
         pending = draft.read("waiting", touched).unionByName(batch)
         with cached(salted_join(pending, engaged, _USER, "left", "example_id")) as judged:
