@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from feedforge.operators.skew import HotKeys, salted_join
 from feedforge.operators.snapshots import with_key
+from feedforge.runtime import checkpoint
 from feedforge.schemas import PAIR
 
 # A hot pair's history is cut into slices of this many seconds, which are searched in parallel.
@@ -61,7 +62,8 @@ def join_every_action(actions: DataFrame, snapshots: DataFrame) -> DataFrame:
     hot = HotKeys.find(actions.select(*PAIR).union(history.select(*PAIR)), PAIR)
     if hot:
         ordinary = _carry_forward(hot.without(actions), hot.without(history))
-        joined = ordinary.unionByName(_search_slices(hot.only(actions), hot.only(history)))
+        hot_rows = (checkpoint(hot.only(side)) for side in (actions, history))
+        joined = ordinary.unionByName(_search_slices(*hot_rows))
     else:
         joined = _carry_forward(actions, history)
     return joined.where("snapshot IS NOT NULL").select(*actions.columns, "snapshot.*")

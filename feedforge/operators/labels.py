@@ -63,6 +63,22 @@ def _precedence(rule: LabelRule) -> str:
     return f"struct(1 - label AS passive, {rule.is_play} AS play, ~event_ts AS age, action)"
 
 
+def _tier(rule: LabelRule) -> str:
+    """The first two steps of the precedence as a number from 0 to 3."""
+    return f"2 * (1 - label) + int({rule.is_play}) AS tier"
+
+
+def _timed_winner(condition: str) -> str:
+    """An aggregate for the winner's label and time alone, among the rows that meet a condition.
+
+    It keeps the last time of each tier. These have a fixed width, so Spark hashes and need not
+    sort.
+    """
+    times = [f"max(IF(tier = {tier} AND {condition}, event_ts, NULL))" for tier in range(4)]
+    label = f"int(coalesce({times[0]}, {times[1]}) IS NOT NULL)"
+    return f"struct({label} AS label, coalesce({', '.join(times)}) AS event_ts)"
+
+
 def label_actions(actions: DataFrame, rule: LabelRule = DEFAULT_RULE) -> DataFrame:
     """Keep the actions that can be labelled, and add `play_ratio` and `label`."""
     return actions.where(rule.can_label).selectExpr(
@@ -88,23 +104,25 @@ def pick_winners(
 
 def winning_labels(actions: DataFrame, rule: LabelRule = DEFAULT_RULE) -> DataFrame:
     """From unlabelled actions to the `label` and `event_ts` of each pair's winner."""
-    return pick_winners(label_actions(actions, rule), rule=rule).drop("action")
+    ranked = label_actions(actions, rule).selectExpr(*PAIR, "event_ts", _tier(rule))
+    winners = ranked.groupBy(*PAIR).agg(F.expr(f"{_timed_winner('true')} AS winner"))
+    return winners.select(*PAIR, "winner.*")
 
 
 def winners_by_window(
     labelled: DataFrame, windows: Sequence[HourWindow], rule: LabelRule = DEFAULT_RULE
 ) -> DataFrame:
-    """Each pair's winner within each of several windows, which `window_index` tells apart.
+    """The `label` and `event_ts` of each pair's winner in each window, by `window_index`.
 
     Windows may overlap. The actions are shuffled once, by pair alone, so a join on the pair can
     follow without another shuffle.
     """
-    best = ", ".join(f"min(precedence) FILTER (WHERE {window.condition})" for window in windows)
+    best = ", ".join(_timed_winner(window.condition) for window in windows)
     return (
-        labelled.selectExpr(*PAIR, "log_hour", f"{_precedence(rule)} AS precedence")
+        labelled.selectExpr(*PAIR, "log_hour", "event_ts", _tier(rule))
         .groupBy(*PAIR)
         .agg(F.expr(f"array({best}) AS winners"))
         .selectExpr(*PAIR, "posexplode(winners) AS (window_index, winner)")
-        .where("winner IS NOT NULL")
-        .selectExpr(*PAIR, "window_index", *_WINNER_COLUMNS)
+        .where("winner.event_ts IS NOT NULL")
+        .select(*PAIR, "window_index", "winner.*")
     )

@@ -72,4 +72,4 @@ def test_overlapping_windows_each_have_their_own_winner(spark):
     rows = [action(1, 1, "like", 10, at=0), action(1, 1, "show", 20, at=1)]
     windows = [HourWindow(hour(first), hour(last)) for first, last in [(0, 1), (1, 2), (2, 3)]]
     winners = winners_by_window(labelled(spark, rows), windows)
-    assert tuples(winners, "window_index", "action") == [(0, "like"), (1, "show")]
+    assert tuples(winners, "window_index", "label", "event_ts") == [(0, 1, 10), (1, 0, 20)]

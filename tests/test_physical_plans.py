@@ -39,7 +39,7 @@ def test_a_day_of_runs_shuffles_each_log_once(spark, table_dir, plan_of):
     plan = plan_of(examples.run_examples(*read_parsed_logs(spark, table_dir), runs))
     assert plan.count("Exchange") == 2 and "Python" not in plan
     assert len(re.findall(r"PushedFilters: [^\n]*GreaterThanOrEqual\(log_hour", plan)) == 2
-    assert "partial_min" in plan
+    assert re.search(r"Exchange.*\n.*HashAggregate.*partial_max", plan)
 
 
 def test_a_diagnosis_does_not_read_the_whole_payload(spark, table_dir, plan_of):
