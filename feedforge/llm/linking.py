@@ -54,9 +54,8 @@ class Matches:
     def membership(self) -> DataFrame:
         """Each `doc_id` with the `representative` of its exact copies."""
         copies = self.copies.select(self.copy_key, "representative", "n_rows")
-        return join_per_group(
-            self.members, copies, self.copy_key
-        ).select("doc_id", "representative")
+        joined = join_per_group(self.members, copies, self.copy_key)
+        return joined.select("doc_id", "representative")
 
     def pairs(self) -> DataFrame:
         """The tiles' links between representatives: `doc_id` < `other_id`, and `similarity`."""

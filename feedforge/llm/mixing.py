@@ -13,7 +13,7 @@ import heapq
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from feedforge.llm.frames import carried, literal_table, text_of, with_carried
@@ -43,9 +43,7 @@ def damped_weights(
     sizes = stored(sizes.agg(F.sum(_size(size)).alias("size")), "source-sizes")
     total = sizes.agg(F.sum("size")).first()[0] or 0
     least = total / MAX_LISTED_SOURCES
-    listed = dict(
-        sorted(sizes.where(F.col("name").isNotNull() & (F.col("size") >= least)).collect())
-    )
+    listed = dict(sorted(sizes.where(f"name IS NOT NULL AND size >= {least}").collect()))
     if 0 < total - sum(listed.values()) < least:
         del listed[min(listed, key=listed.get)]
     if pooled := total - sum(listed.values()):
@@ -178,12 +176,11 @@ def _place_in_streams(
     stripes = stored(drawn.groupBy("stream", "stripe").agg(F.sum("size").alias("size")), "stripes")
     before = _size_before(Window.partitionBy("stream").orderBy("stripe"))
     within = _size_before(Window.partitionBy("stream", "stripe").orderBy("draw", "size"))
-    placed = drawn.join(
-        stripes.select("stream", "stripe", before.alias("base")), ["stream", "stripe"]
-    )
+    bases = stripes.select("stream", "stripe", before.alias("base"))
+    placed = drawn.join(bases, ["stream", "stripe"])
     totals = dict(stripes.groupBy("stream").sum("size").collect())
     return placed.select("row", "stream", (F.col("base") + within).alias("start")), totals
 
 
-def _size_before(window: Window) -> Column:
+def _size_before(window: WindowSpec) -> Column:
     return F.sum("size").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")

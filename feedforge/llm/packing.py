@@ -117,9 +117,8 @@ def hilbert_keys(points: np.ndarray, key_bits: int = KEY_BITS) -> np.ndarray:
 
 def _project(ids: np.ndarray, lengths: np.ndarray, projection: np.ndarray) -> np.ndarray:
     """Unit vectors project to standard normals, which a sigmoid spreads over the unit cube."""
-    features = (
-        arrays.scramble(np.arange(int(ids.max(initial=0)) + 1)) % HASHED_FEATURES
-    ).astype("u2")
+    vocabulary = np.arange(int(ids.max(initial=0)) + 1)
+    features = (arrays.scramble(vocabulary) % HASHED_FEATURES).astype(np.uint16)
     cells = np.repeat(np.arange(len(lengths)) * HASHED_FEATURES, lengths)
     cells += features[ids]
     counts = np.bincount(cells, minlength=len(lengths) * HASHED_FEATURES)

@@ -29,9 +29,7 @@ def numbered_shards(count: int) -> list[str]:
 def lookup_table(shards: Shards, size: int = TABLE_SIZE) -> list[str]:
     """The shard of each slot. In a mapping, a shard's weight is its number of turns in a cycle."""
     weights = dict(shards) if isinstance(shards, Mapping) else dict.fromkeys(shards, 1)
-    if not 2 <= size <= MAX_TABLE_SIZE or any(
-        size % d == 0 for d in range(2, math.isqrt(size) + 1)
-    ):
+    if size > MAX_TABLE_SIZE or not _is_prime(size):
         raise ValueError(f"the table size must be a prime of at most {MAX_TABLE_SIZE}")
     if not weights or min(weights.values()) < 1 or sum(weights.values()) > size:
         raise ValueError("there must be shards, with positive weights that fit into the table")
@@ -45,6 +43,10 @@ def lookup_table(shards: Shards, size: int = TABLE_SIZE) -> list[str]:
     return table
 
 
+def _is_prime(number: int) -> bool:
+    return number > 1 and all(number % divisor for divisor in range(2, math.isqrt(number) + 1))
+
+
 def _preferences(name: str, size: int) -> Iterator[int]:
     """A permutation of the slots: as the size is prime, every stride visits them all."""
     digest = hashlib.sha256(name.encode()).digest()

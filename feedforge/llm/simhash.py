@@ -103,9 +103,8 @@ def _fingerprints(texts: pa.Array) -> pa.Array:
     hashes = terms.hashes()[codes]
     in_favour = np.zeros((len(texts), BITS))
     starts = np.flatnonzero(np.diff(docs, prepend=-1))
-    for start, end in pairwise(
-        np.union1d(starts, [*range(0, len(docs), _VOTES_AT_ONCE), len(docs)])
-    ):
+    cuts = np.union1d(starts, [*range(0, len(docs), _VOTES_AT_ONCE), len(docs)])
+    for start, end in pairwise(cuts):
         bits = np.unpackbits(hashes[start:end].view(np.uint8)).reshape(-1, BITS)
         in_favour[docs[start]] += weights[start:end] @ bits.astype(np.float32)
     won = 2 * in_favour > np.bincount(docs, weights, len(texts))[:, None]

@@ -123,10 +123,8 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
         if rows:
             yield pa.record_batch(list(zip(*rows)), schema=_FRAMED)
 
-    fragments = scan(
-        "*.warc.gz", lineSep=_RECORD_START.decode()
-    ).union(scan("*.warc", wholetext=True))
-    framed = fragments.mapInArrow(
+    streamed = scan("*.warc.gz", lineSep=_RECORD_START.decode())
+    framed = streamed.union(scan("*.warc", wholetext=True)).mapInArrow(
         split,
         "archive STRING, place LONG, warc_head STRING, http_head STRING, payload BINARY,"
         " stated_digest STRING, truncated BOOLEAN",
@@ -247,8 +245,11 @@ def _read_stream(stream: io.BufferedReader) -> Iterator[tuple]:
         if _HTTP_BLOCK.search(head):
             blank = _END_OF_HEAD.search(payload)
             http_head, payload = payload[: blank.start()].decode("latin-1"), payload[blank.end() :]
-        if digest := _SHA1_DIGEST.search(head):
-            digest = digest[1].decode().lower() if digest[1] else base64.b32decode(
-                digest[2], True
-            ).hex()
-        yield head.decode(errors="replace"), http_head, payload, digest, bool(missing or not stated)
+        truncated = bool(missing or not stated)
+        yield head.decode(errors="replace"), http_head, payload, _stated_digest(head), truncated
+
+
+def _stated_digest(head: bytes) -> str | None:
+    if not (found := _SHA1_DIGEST.search(head)):
+        return None
+    return found[1].decode().lower() if found[1] else base64.b32decode(found[2].upper()).hex()

@@ -53,9 +53,8 @@ def test_links_and_classes_match_comparing_all_pairs(spark, monkeypatch, width,
     degrees = Counter(end for link in links for end in link)
     expected = [(place, len(own), roots[place], degrees[place]) for place, own in enumerate(sets)]
     assert tuples(matches.classes(), "doc_id", "n_shingles", "component_id", "n_links") == expected
-    assert tuples(
-        jaccard.jaccard_classes(documents(spark, texts), width, float(threshold))
-    ) == expected
+    through_hubs = jaccard.jaccard_classes(documents(spark, texts), width, float(threshold))
+    assert tuples(through_hubs) == expected
 
 
 @pytest.mark.parametrize("count_links", [True, False])

@@ -31,9 +31,8 @@ def encoder():
 @settings(deadline=None, database=None, max_examples=1000)
 def test_fragments_give_the_ids_of_the_whole_text(encoder, tokenize, texts):
     ids, lengths = encoder.encode(pa.array(texts))
-    assert [
-        own.tolist() for own in np.split(ids, np.cumsum(lengths))[:-1]
-    ] == [*map(tokenize, texts)]
+    found = [own.tolist() for own in np.split(ids, np.cumsum(lengths))[:-1]]
+    assert found == list(map(tokenize, texts))
 
 
 @pytest.mark.parametrize("dimensions, bits", [(2, 4), (3, 3), (6, 2)])
@@ -78,6 +77,5 @@ def test_neighbours_on_the_curve_are_alike(spark):
 def test_only_the_last_sequence_is_padded(spark, count, last):
     pieces = pack_documents(documents(spark, [None] * count), tokenizer_file(), 8, end_id=7)
     rows = assemble_sequences(pieces, 8, pad_id=1).orderBy("sequence_id").collect()
-    assert [
-        np.frombuffer(row.ids, "<u4").tolist() for row in rows
-    ] == ([[7] * 8, last] if last else [])
+    found = [np.frombuffer(row.ids, "<u4").tolist() for row in rows]
+    assert found == ([[7] * 8, last] if last else [])

@@ -50,9 +50,8 @@ def test_each_rule_and_its_limit(spark):
 
 
 def test_a_bad_host_loses_its_good_documents_and_an_unlucky_small_one_does_not(spark):
-    hosts = {
-        "spam": (5, 95), "small": (1, 3), None: (1, 50)
-    } | {f"h{n}": (45, 5) for n in range(20)}
+    hosts = {"spam": (5, 95), "small": (1, 3), None: (1, 50)}
+    hosts |= {f"h{n}": (45, 5) for n in range(20)}
     listed = [(host, n < good) for host, (good, bad) in hosts.items() for n in range(good + bad)]
     rows = [(n, prose(30 if good else 3, n), "aa", host) for n, (host, good) in enumerate(listed)]
     kept = quality.keep_good_documents(documents(spark, rows))

@@ -23,9 +23,8 @@ def test_shards_get_their_share_to_within_one_slot():
 def test_the_table_ignores_the_order_of_shards_and_barely_changes_when_one_leaves():
     before, after = lookup_table(SHARDS), lookup_table(SHARDS[:-1])
     assert before == lookup_table(SHARDS[::-1])
-    assert sum(
-        old != new for old, new in zip(before, after) if old != SHARDS[-1]
-    ) < len(before) / 100
+    needless = sum(old != new for old, new in zip(before, after) if old != SHARDS[-1])
+    assert needless < len(before) / 100
 
 
 @pytest.mark.parametrize("shards, size", [(SHARDS, 1000), ([], 7), (SHARDS, 7), ({"a": 0}, 7)])

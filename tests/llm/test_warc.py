@@ -68,14 +68,11 @@ def test_copies_of_large_payloads_revisit_the_largest_id(spark, tmp_path):
 def test_records_meet_across_files_whichever_way_they_point(spark, tmp_path):
     first = record("warcinfo", "info") + record("request", "q1") + record("metadata", "m1", "q1")
     first += "junk\r\n" + record("request", "q2", "r2", "r3") + record("request", "lost", "nowhere")
-    second = record(
-        "response", "r1", "q1"
-    ) + record("revisit", "r2") + record("request", "q2", "r2")
+    second = record("response", "r1", "q1") + record("revisit", "r2")
     (tmp_path / "a.warc.gz").write_bytes(gzip.compress(first.encode()))
     # The last record is deliberately cut off.
-    (tmp_path / "b.warc").write_bytes(
-        (second + record("resource", "r3", block="0123456789")[:-9]).encode()
-    )
+    second += record("request", "q2", "r2") + record("resource", "r3", block="0123456789")[:-9]
+    (tmp_path / "b.warc").write_bytes(second.encode())
     captures = assemble_captures(stored(read_records(spark, str(tmp_path)), "records"))
     shown = "capture_id", "response.truncated", "requests.record_id", "metadata.record_id"
     assert tuples(captures, *shown) == [
