@@ -65,9 +65,8 @@ def with_indices(examples: DataFrame, blocks: Iterable[Categorical]) -> DataFram
             )
             size = terms.nbytes + len(terms) * BROADCAST_ROW_BYTES
             keyed = rows.selectExpr("*", f"{as_text(name)} AS _term")
-            rows = look_up(
-                keyed, arrow_frame(rows.sparkSession, terms), ["_term"], size
-            ).drop("_term")
+            listed = arrow_frame(rows.sparkSession, terms)
+            rows = look_up(keyed, listed, ["_term"], size).drop("_term")
         if block.extra_buckets:
             index = f"coalesce({index}, {_extra_index(block, block.extra_buckets)})"
         indices.append(f"{index} AS _{name}")

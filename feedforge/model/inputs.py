@@ -134,9 +134,7 @@ def linear_logits(encoded: DataFrame, model: StoredModel, row_id: str) -> DataFr
         .selectExpr(row_id, "slots", f"{' + '.join(terms) or '0D'} AS dense_part")
         .selectExpr(row_id, "dense_part", f"explode_outer({set_positions('slots')}) AS slot")
     )
-    weights = model.linear.where(
-        f"slot BETWEEN 0 AND {first - 1}"
-    ).withColumn("slot", F.expr("int(slot)"))
+    weights = model.linear.where(f"slot BETWEEN 0 AND {first - 1}")
     is_cross = f"slot >= {layout.first_cross_slot} AND slot < {layout.first_indicator_slot}"
     return (
         look_up(slots, weights, ["slot"], first * BROADCAST_ROW_BYTES)

@@ -102,9 +102,8 @@ def test_extended_vocabularies_keep_old_indices_and_sort_new_terms(spark):
 def test_a_vocabulary_of_any_length_is_rebuilt_and_indexes_examples(spark):
     province = "format_string('p%06d', example_id) AS user_province"
     one = table(spark, "examples", [example(0)]).drop("example_id", "user_province")
-    rows = one.selectExpr(
-        "explode(sequence(0L, 199999L)) AS example_id", "*"
-    ).selectExpr("*", province)
+    many = one.selectExpr("explode(sequence(0L, 199999L)) AS example_id", "*")
+    rows = many.selectExpr("*", province)
     terms = vocabularies.extend(table(spark, "vocabularies", VOCABULARIES.items()), rows)
     layout = vocabularies.load_layout(vocabularies.as_lists(terms))
     indexed = encoding.index_features(rows, layout.listed_features, ID, fallback=-1)

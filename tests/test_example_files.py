@@ -43,9 +43,8 @@ def test_written_sets_read_back_with_defaults_for_nulls(spark, output):
     assert version.notes["sizes"] == {"train": len(rows), "test": 1}
     assert tuples(read_sets(version)) == in_order(row[1:] for row in [*rows, example(0, "test", 1)])
     for_training = parse_example_lines(read_example_lines(spark, f"{output}/sets/split=train"))
-    assert tuples(
-        for_training, *EXAMPLE_COLUMNS, "reason"
-    ) == in_order((*r[2:], None) for r in rows)
+    accepted = in_order((*row[2:], None) for row in rows)
+    assert tuples(for_training, *EXAMPLE_COLUMNS, "reason") == accepted
 
 
 def test_the_fixed_paths_hold_only_the_last_finished_sets(spark, output):
@@ -60,9 +59,8 @@ def test_the_fixed_paths_hold_only_the_last_finished_sets(spark, output):
     with stopped():
         export(6)
     assert tuples(spark.read.csv(f"{output}/sets/split=train"), "_c1") == [("4",), ("5",)]
-    assert [
-        spark.read.text(f"{output}/sets/{path}").count() for path in ("", "split=test")
-    ] == [2, 0]
+    assert spark.read.text(f"{output}/sets").count() == 2
+    assert spark.read.text(f"{output}/sets/split=test").count() == 0
     assert [path.read_text() for path in foreign] == ["kept", "kept"]
 
 

@@ -84,9 +84,8 @@ def test_text_reaches_its_fixed_path_whichever_move_a_job_stops_at(
         patch.setattr(filesystem, "rename", rename_or_stop)
         publish_text(spark, output, "second")
     folder = OutputFolder(spark, output)
-    assert spark.read.text(
-        folder.current().folders("lines")
-    ).first().value == ("second" if renames else "first")
+    (current,) = spark.read.text(folder.current().folders("lines")).first()
+    assert current == ("second" if renames else "first")
     publish_text(spark, output, "third")
     assert tuples(spark.read.text(f"{output}/lines")) == [("third",)]
     assert tuples(spark.read.text(folder.version(1).folders("lines"))) == [("first",)]

@@ -84,9 +84,8 @@ def test_latest_features_per_pair(run):
 
 
 def test_snapshot_staleness(run):
-    assert tuples(
-        run(examples.snapshot_staleness).where("pairs > 0")
-    ) == [(0, 1, 1), (60, 1, 0), (3600, 1, 1)]
+    bands = tuples(run(examples.snapshot_staleness).where("pairs > 0"))
+    assert bands == [(0, 1, 1), (60, 1, 0), (3600, 1, 1)]
 
 
 def test_hindsight_leakage(run):
@@ -106,15 +105,13 @@ def test_late_label_flips(run):
 
 
 def test_snapshot_lookback_sweep(run):
-    assert tuples(
-        run(examples.snapshot_lookback_sweep, RUN)
-    )[:2] == [(0, 5, 2, 1, 1), (1, 5, 3, 2, 1)]
+    sweep = tuples(run(examples.snapshot_lookback_sweep, RUN))
+    assert sweep[:2] == [(0, 5, 2, 1, 1), (1, 5, 3, 2, 1)]
 
 
 def test_completion_threshold_sweep(run):
-    assert tuples(
-        run(examples.completion_threshold_sweep)
-    )[:2] == [(5, 6, 3, 5, 2, 1), (10, 6, 2, 5, 2, 1)]
+    sweep = tuples(run(examples.completion_threshold_sweep))
+    assert sweep[:2] == [(5, 6, 3, 5, 2, 1), (10, 6, 2, 5, 2, 1)]
 
 
 def test_log_lateness(run):
@@ -202,9 +199,8 @@ def test_feature_ablation(run):
 
 
 def test_ftrl_linear_rounds(spark, tmp_path):
-    for name, rows in {
-        "examples": TABLES["examples"][:1], "vocabularies": VOCABULARIES.items()
-    }.items():
+    tables = {"examples": TABLES["examples"][:1], "vocabularies": VOCABULARIES.items()}
+    for name, rows in tables.items():
         pq.write_table(table(spark, name, rows).toArrow(), tmp_path / f"{name}.parquet")
     # The one example sets the bias and 28 slots, which all move alike.
     weight = squares = 0
