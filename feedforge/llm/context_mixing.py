@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedforge.llm import arrays, bit_prediction
@@ -30,8 +30,7 @@ MAX_SLOTS = 2**28
 FOLDS = 8
 TUNING_GRAMS_PER_TASK = 2**16
 TUNING_PASSES = 3
-MERGE_GRAMS = 2**21
-SCORING_SLICE_BYTES = 4 * 2**20
+MERGE_GRAMS = 2**20
 
 
 @dataclass(frozen=True)
@@ -59,15 +58,18 @@ class MixingModel:
 
         A null, empty or blank text is its end mark alone. Equal texts score equally.
         """
-        shared = docs.sparkSession.sparkContext.broadcast((self.table, self.parameters))
+        scored = docs.select(carried(docs.columns), self.scores(docs.sparkSession).alias("found"))
+        return with_carried(scored.select("row", "found.*"), "score", "bits_per_byte")
+
+    def scores(self, spark: SparkSession) -> Column:
+        """The same two values as a struct, to be computed in one pass with other columns."""
+        shared = spark.sparkContext.broadcast((self.table, self.parameters))
 
         def measure(texts: pa.Array) -> pa.Array:
             bits, lengths = bit_prediction.code_lengths(texts, *shared.value)
             return arrays.struct_array(score=-bits * np.log10(2), bits_per_byte=bits / lengths)
 
-        udf = arrays.text_udf(measure, "score DOUBLE, bits_per_byte DOUBLE", SCORING_SLICE_BYTES)
-        scored = docs.select(carried(docs.columns), udf(text_of()).alias("found"))
-        return with_carried(scored.select("row", "found.*"), "score", "bits_per_byte")
+        return arrays.text_udf(measure, "score DOUBLE, bits_per_byte DOUBLE")(text_of())
 
 
 def count_grams(docs: DataFrame) -> DataFrame:

@@ -44,12 +44,10 @@ def shard_documents(spark: SparkSession, table_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each text's log10 probability by context mixing and by unigrams. A tenth is held out."""
     docs = read_documents(spark, table_dir).select("doc_id", "text", in_fold(0, 10).alias("held_out"))
-    training = ~F.col("held_out")
-    mixed = MixingModel.fit(docs.where(training)).score(docs)
-    carry = "doc_id", "held_out", "score", "bits_per_byte"
-    return score_unigrams(mixed, docs.where(training), carry).select(
-        *carry[:2], "n_tokens", "n_known", "train_tokens", "base_score", *carry[2:]
-    )
+    training = docs.where("NOT held_out")
+    mixed = MixingModel.fit(training).scores(spark)
+    scored = score_unigrams(docs, training, ["doc_id", "held_out"], mixed=mixed)
+    return scored.select("*", "mixed.*").drop("mixed")
 
 
 def identify_languages(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedforge.llm import arrays
@@ -20,7 +20,8 @@ from feedforge.runtime import stored
 MAX_BROADCAST_WORDS = 2**19
 MAX_BROADCAST_WORD_BYTES = 64
 # Words are counted and looked up once per slice, so larger slices repeat less of that work.
-SLICE_BYTES = 16 * 2**20
+COUNTING_SLICE_BYTES = 16 * 2**20
+SCORING_SLICE_BYTES = 4 * 2**20
 _PARTIAL = "n_tokens LONG, n_known LONG, log_counts DOUBLE, rare ARRAY<STRUCT<word BINARY, times LONG>>"
 
 
@@ -28,7 +29,7 @@ def count_words(docs: DataFrame) -> DataFrame:
     """Each distinct `word`, as bytes with A-Z in lower case, and its count `n`."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.small_batches(batches, limit=SLICE_BYTES):
+        for batch in arrays.small_batches(batches, limit=COUNTING_SLICE_BYTES):
             counts = pc.list_flatten(_words(batch["text"])).value_counts()
             yield pa.record_batch(counts.flatten(), ["word", "n"])
 
@@ -42,6 +43,7 @@ def score_unigrams(
     carry: Sequence[str] = ("doc_id",),
     smoothing: float = 0.1,
     broadcast_words: int = MAX_BROADCAST_WORDS,
+    **also: Column,
 ) -> DataFrame:
     """The `carry` columns of each row with `n_tokens`, `n_known`, `train_tokens` and `base_score`.
 
@@ -49,6 +51,8 @@ def score_unigrams(
     log10((c + s) / (N + s * (V + 1))) over them, for the smoothing s, a token's count c, and N and
     V, all and distinct tokens of the `training` texts. Repeated rows each count and each get a
     score. Without training rows no token is known and all scores are 0.
+
+    The columns in `also` are added in the same pass, so their UDFs share its Python worker.
     """
     vocabulary, ends = stored(count_words(training), "vocabulary"), training.count()
     distinct, words = vocabulary.selectExpr("count(*)", "coalesce(sum(n), 0)").first()
@@ -57,10 +61,11 @@ def score_unigrams(
     frequent = most_frequent(short, broadcast_words).toArrow().combine_chunks()
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
     score = arrays.text_udf(
-        lambda texts: _score_frequent(texts, shared.value, ends, smoothing), _PARTIAL, SLICE_BYTES
+        lambda texts: _score_frequent(texts, shared.value, ends, smoothing), _PARTIAL, SCORING_SLICE_BYTES
     )
-    begun = docs.select(carried(carry), score(text_of()).alias("part")).select(
-        "row", "part.*", F.monotonically_increasing_id().alias("row_id")
+    others = [column.alias(name) for name, column in also.items()]
+    begun = docs.select(carried(carry), *others, score(text_of()).alias("part")).select(
+        "row", *also, "part.*", F.monotonically_increasing_id().alias("row_id")
     )
     begun = stored(begun, "unigram-scores")
     rest = (
@@ -74,12 +79,13 @@ def score_unigrams(
     )
     scores = begun.join(rest, "row_id", "left").selectExpr(
         "row",
+        *also,
         "n_tokens",
         "n_known + coalesce(rare_known, 0) AS n_known",
         f"{words + ends}L AS train_tokens",
         f"log_counts + coalesce(rare_log_counts, 0) - n_tokens * {log_total}D AS base_score",
     )
-    return with_carried(scores, "n_tokens", "n_known", "train_tokens", "base_score")
+    return with_carried(scores, "n_tokens", "n_known", "train_tokens", "base_score", *also)
 
 
 def _words(texts: pa.Array) -> pa.ChunkedArray:
