@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from feedforge.llm import mixing, quality, sharding
 from feedforge.llm.context_mixing import MixingModel
-from feedforge.llm.jaccard import jaccard_join
+from feedforge.llm.jaccard import jaccard_classes
 from feedforge.llm.language import LanguageProfiles
 from feedforge.llm.license_templates import MENTIONS
 from feedforge.llm.licenses import scan_licenses
@@ -120,8 +120,7 @@ def license_findings(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each document's class and number of links at a Jaccard similarity of 0.9 on three words."""
-    classes = jaccard_join(read_documents(spark, table_dir), width=3, threshold=0.9).classes()
-    return classes.select("doc_id", "n_shingles", "component_id", "n_links")
+    return jaccard_classes(read_documents(spark, table_dir), width=3, threshold=0.9)
 
 
 def packed_pieces(spark: SparkSession, table_dir: str) -> DataFrame:
