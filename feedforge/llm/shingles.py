@@ -1,7 +1,7 @@
 """Word shingles, and their corpus-wide order from rare to common.
 
 A shingle is a 64-bit hash of its words. There are about as many shingles as words, so they cross
-shuffles as arrays, a row per bucket, and not as a row each.
+shuffles tightly packed, a row per bucket, and not as a row each.
 """
 
 from collections.abc import Iterator
@@ -9,7 +9,6 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,10 +21,11 @@ BUCKET_SHINGLES = 2**20
 # Shingles in at least this many documents are ranked from a broadcast list of bounded length.
 COMMON_DOCUMENTS = 500
 MAX_COMMON = 2**20
-# A rank holds the frequency class above these bits, and a number unique to the shingle below.
-_CLASS_SHIFT = 56
 _COMMON_CLASS = 127
-_DEALT = "bucket LONG, doc_ids ARRAY<LONG>, items ARRAY<LONG>"
+# Within its bucket, a shingle is known by this many bits of its hash.
+_BUCKET_BITS = 48
+_PACKED = "STRUCT<base LONG, width LONG, bytes BINARY>"
+_DEALT = f"bucket LONG, doc_ids {_PACKED}, items {_PACKED}"
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -94,23 +94,27 @@ def rank_shingles(texts: DataFrame, width: int, total: int, common: np.ndarray)
     """
     spark = texts.sparkSession
     buckets = shuffle_partitions(spark) + total // BUCKET_SHINGLES
-    listed = spark.sparkContext.broadcast((np.sort(common), np.argsort(common)))
+    short = 2**_BUCKET_BITS - 1
+    listed = spark.sparkContext.broadcast((np.sort(common & short), np.argsort(common & short)))
+    # A rank holds its frequency class above these bits, and a number of its own below them.
+    class_shift = (4 * buckets * max(BUCKET_SHINGLES, MAX_COMMON)).bit_length()
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.small_batches(batches):
             sets = shingle_sets(batch["text"], width)
             shingles = np.concatenate(sets)
             doc_ids = np.repeat(batch["doc_id"].to_numpy(), list(map(len, sets)))
-            is_common = _common_ranks(shingles, *listed.value) >= 0
-            yield _in_buckets(np.where(is_common, doc_ids, shingles), buckets, doc_ids, shingles)
+            keys = np.where(_places(shingles & short, *listed.value) >= 0, doc_ids, shingles)
+            yield _in_buckets(keys, buckets, doc_ids, shingles & short)
 
     def rank(rows: pa.Table) -> pa.Table:
         doc_ids, shingles = _from_bucket(rows)
         distinct, codes, counts = np.unique(shingles, return_inverse=True, return_counts=True)
         classes = np.minimum(4 * np.log2(counts), _COMMON_CLASS - 1).astype(np.int64)
         numbers = np.cumsum(counts > 1) * buckets + rows["bucket"][0].as_py()
-        counted = np.where(counts > 1, classes << _CLASS_SHIFT | numbers, -1)
-        ranks = np.maximum(counted, _common_ranks(distinct, *listed.value))[codes]
+        counted = np.where(counts > 1, classes << class_shift | numbers, -1)
+        places = _places(distinct, *listed.value)
+        ranks = np.where(places >= 0, _COMMON_CLASS << class_shift | places, counted)[codes]
         doc_ids, ranks = doc_ids[ranks >= 0], ranks[ranks >= 0]
         return pa.table(_in_buckets(doc_ids, buckets, doc_ids, ranks))
 
@@ -121,15 +125,16 @@ def rank_shingles(texts: DataFrame, width: int, total: int, common: np.ndarray)
         return pa.table({"doc_id": distinct, "ranks": ordered})
 
     ranked = texts.mapInArrow(deal, _DEALT).groupBy("bucket").applyInArrow(rank, _DEALT)
-    return ranked.groupBy("bucket").applyInArrow(gather, "doc_id LONG, ranks ARRAY<LONG>")
+    by_document = stored(ranked, "shared-shingles").groupBy("bucket")
+    return by_document.applyInArrow(gather, "doc_id LONG, ranks ARRAY<LONG>")
 
 
-def _common_ranks(shingles: np.ndarray, common: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """The rank of each shingle that is in the sorted list `common`, and -1 for the others."""
+def _places(shingles: np.ndarray, common: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """For each shingle in the sorted list `common` its entry of `places`, and -1 for the others."""
     if not len(common):
         return np.full(len(shingles), -1)
     at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
-    return np.where(common[at] == shingles, _COMMON_CLASS << _CLASS_SHIFT | places[at], -1)
+    return np.where(common[at] == shingles, places[at], -1)
 
 
 def _in_buckets(
@@ -138,9 +143,31 @@ def _in_buckets(
     chosen = (arrays.scramble(keys) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
     order = np.argsort(chosen, kind="stable")
     used, lengths = np.unique(chosen.astype(np.int64), return_counts=True)
-    lists = [arrays.list_array(values[order], lengths) for values in (doc_ids, items)]
-    return pa.record_batch([used, *lists], ["bucket", "doc_ids", "items"])
+    packed = [_pack(values[order], lengths) for values in (doc_ids, items)]
+    return pa.record_batch([used, *packed], ["bucket", "doc_ids", "items"])
 
 
 def _from_bucket(rows: pa.Table) -> list[np.ndarray]:
-    return [pc.list_flatten(rows[name]).to_numpy() for name in ("doc_ids", "items")]
+    return [_unpack(rows[name].combine_chunks()) for name in ("doc_ids", "items")]
+
+
+def _pack(values: np.ndarray, lengths: np.ndarray) -> pa.StructArray:
+    """Runs of integers as their distances from the smallest, in as few bytes as these need."""
+    base = values.min(initial=2**63 - 1)
+    distances = (values - base).astype("<u8")
+    width = -(-int(distances.max(initial=1)).bit_length() // 8)
+    data = distances.view(np.uint8).reshape(-1, 8)[:, :width].flatten()
+    return arrays.struct_array(
+        base=np.full(len(lengths), base),
+        width=np.full(len(lengths), width),
+        bytes=arrays.binary_array(data, width * arrays.offsets_of(lengths)),
+    )
+
+
+def _unpack(runs: pa.StructArray) -> np.ndarray:
+    data, offsets = arrays.bytes_of(runs.field("bytes"))
+    lengths = np.diff(offsets) // runs.field("width").to_numpy()
+    bases, widths = (np.repeat(runs.field(name).to_numpy(), lengths) for name in ("base", "width"))
+    words = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=1)[np.cumsum(widths) - widths]
+    spare = (64 - 8 * widths).view(np.uint64)
+    return bases + (words << spare >> spare).view(np.int64)
