@@ -85,11 +85,8 @@ def _search(docs: DataFrame, width: int, least: Fraction, core: Fraction | None)
     representatives = copies.selectExpr(
         "representative AS doc_id", "n_rows AS copies", "n_shingles AS size"
     )
-    sets = (
-        rank_shingles(texts, width, total, common)
-        .join(representatives, "doc_id")
-        .where(f"size(ranks) * {least.denominator}L >= size * {least.numerator}")
-    )
+    ranked = rank_shingles(texts, width, total, common, representatives)
+    sets = ranked.where(f"size(ranks) * {least.denominator}L >= size * {least.numerator}")
     blocked = _in_blocks(sets, core)
     tiles, find_links = _tiles(blocked, least), partial(_find_links, least=least)
     return Matches(members, copies, "digest", tiles, find_links, core and _core_links(blocked))
@@ -120,7 +117,7 @@ def _in_blocks(sets: DataFrame, core: Fraction | None) -> DataFrame:
             *sets.columns,
             "hub",
             "xxhash64(home, IF(hub IS NULL, block, -1)) AS unit",
-            "IF(hub IS NULL, 0, block) AS piece",
+            "coalesce(IF(hub IS NULL, NULL, block), 0) AS piece",
             "IF(hub IS NULL, 1, blocks) AS pieces",
         )
     )
@@ -180,13 +177,14 @@ def _tiles(sets: DataFrame, least: Fraction) -> DataFrame:
         .selectExpr("*", "explode(sequence(0, pieces - 1)) AS piece")
         .selectExpr("*", "explode(sequence(0, other_pieces - 1)) AS other_piece")
     )
-    blocks = sets.groupBy("unit", "piece", "hub").agg(
-        F.collect_list(F.struct("doc_id", "copies", "size", "ranks")).alias("probes")
+    # No filter, not even for null keys, reaches below this, so its three uses share one shuffle.
+    blocks = sets.groupBy("unit", "piece").agg(
+        F.collect_list(F.struct("doc_id", "copies", "size", "ranks", "hub")).alias("probes")
     )
     others = blocks.selectExpr("unit AS other", "piece AS other_piece", "probes AS partners")
     paired = neighbours.join(blocks, ["unit", "piece"]).join(others, ["other", "other_piece"])
     across = paired.select("probes", "partners")
-    within = blocks.where("hub IS NULL AND size(probes) > 1").select("probes")
+    within = blocks.where("probes[0].hub IS NULL AND size(probes) > 1").select("probes")
     return across.unionByName(within, allowMissingColumns=True)
 
 

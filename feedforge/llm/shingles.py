@@ -9,6 +9,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -85,8 +86,10 @@ def describe_sets(texts: DataFrame, width: int) -> tuple[DataFrame, np.ndarray]:
     return documents.withColumn("digest", digest), common
 
 
-def rank_shingles(texts: DataFrame, width: int, total: int, common: np.ndarray) -> DataFrame:
-    """Per `doc_id`, the ascending `ranks` of those of its shingles that another document has too.
+def rank_shingles(
+    texts: DataFrame, width: int, total: int, common: np.ndarray, wanted: DataFrame
+) -> DataFrame:
+    """The `wanted` documents that share shingles with others, with the ascending `ranks` of these.
 
     A rank stands for one shingle, and rarer shingles have lower ranks. The `total` shingles of all
     documents meet in buckets of bounded size, where they are counted. The `common` ones would
@@ -118,15 +121,23 @@ def rank_shingles(texts: DataFrame, width: int, total: int, common: np.ndarray)
         doc_ids, ranks = doc_ids[ranks >= 0], ranks[ranks >= 0]
         return pa.table(_in_buckets(doc_ids, buckets, doc_ids, ranks))
 
-    def gather(rows: pa.Table) -> pa.Table:
+    def gather(rows: pa.Table, documents: pa.Table) -> pa.Table:
         doc_ids, ranks = _from_bucket(rows)
-        distinct, lengths = np.unique(doc_ids, return_counts=True)
-        ordered = arrays.list_array(ranks[np.lexsort((ranks, doc_ids))], lengths)
-        return pa.table({"doc_id": distinct, "ranks": ordered})
+        own = pc.index_in(doc_ids, documents["doc_id"]).fill_null(-1).to_numpy()
+        own, ranks = own[own >= 0], ranks[own >= 0]
+        found, lengths = np.unique(own, return_counts=True)
+        ordered = arrays.list_array(ranks[np.lexsort((ranks, own))], lengths)
+        return documents.take(found).append_column("ranks", ordered)
+
+    @F.arrow_udf("LONG")
+    def bucket_of(doc_ids: pa.Array) -> pa.Array:
+        return pa.array(_buckets_of(doc_ids.to_numpy(), buckets), pa.int64())
 
     ranked = texts.mapInArrow(deal, _DEALT).groupBy("bucket").applyInArrow(rank, _DEALT)
     by_document = stored(ranked, "shared-shingles").groupBy("bucket")
-    return by_document.applyInArrow(gather, "doc_id LONG, ranks ARRAY<LONG>")
+    placed = wanted.withColumn("bucket", bucket_of("doc_id"))
+    schema = f"{placed.schema.toNullable().toDDL()}, ranks ARRAY<LONG>"
+    return by_document.cogroup(placed.groupBy("bucket")).applyInArrow(gather, schema).drop("bucket")
 
 
 def _places(shingles: np.ndarray, common: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -137,10 +148,14 @@ def _places(shingles: np.ndarray, common: np.ndarray, places: np.ndarray) -> np.
     return np.where(common[at] == shingles, places[at], -1)
 
 
+def _buckets_of(keys: np.ndarray, buckets: int) -> np.ndarray:
+    return (arrays.scramble(keys) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+
+
 def _in_buckets(
     keys: np.ndarray, buckets: int, doc_ids: np.ndarray, items: np.ndarray
 ) -> pa.RecordBatch:
-    chosen = (arrays.scramble(keys) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+    chosen = _buckets_of(keys, buckets)
     order = np.argsort(chosen, kind="stable")
     used, lengths = np.unique(chosen.astype(np.int64), return_counts=True)
     packed = [_pack(values[order], lengths) for values in (doc_ids, items)]
@@ -168,6 +183,8 @@ def _unpack(runs: pa.StructArray) -> np.ndarray:
     data, offsets = arrays.bytes_of(runs.field("bytes"))
     lengths = np.diff(offsets) // runs.field("width").to_numpy()
     bases, widths = (np.repeat(runs.field(name).to_numpy(), lengths) for name in ("base", "width"))
-    words = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=1)[np.cumsum(widths) - widths]
+    words = np.ndarray(
+        len(data), "<u8", np.pad(data, (0, 8)), strides=1
+    )[np.cumsum(widths) - widths]
     spare = (64 - 8 * widths).view(np.uint64)
     return bases + (words << spare >> spare).view(np.int64)
