@@ -11,6 +11,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -82,14 +83,11 @@ def count_grams(docs: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = []
-        for batch in batches:
-            for tuning in (False, True):
-                for rows in arrays.small_batches([batch.filter(pc.equal(batch["tuning"], tuning))]):
-                    grams, n = np.unique(bit_prediction.grams_of(rows["text"])[0], return_counts=True)
-                    parts.append(pa.table({"gram": grams, "n": n, "n_tuning": n * tuning}))
-                    if sum(map(len, parts)) > MERGE_GRAMS:
-                        yield from merged(parts).to_batches()
-                        parts = []
+        for part in chain.from_iterable(map(_count_slices, batches)):
+            parts.append(part)
+            if sum(map(len, parts)) > MERGE_GRAMS:
+                yield from merged(parts).to_batches()
+                parts = []
         if parts:
             yield from merged(parts).to_batches()
 
@@ -99,6 +97,13 @@ def count_grams(docs: DataFrame) -> DataFrame:
     return counts.groupBy("gram").agg(F.sum("n").alias("n"), F.sum("n_tuning").alias("n_tuning"))
 
 
+def _count_slices(batch: pa.RecordBatch) -> Iterator[pa.Table]:
+    for tuning in (False, True):
+        for rows in arrays.small_batches([batch.filter(pc.equal(batch["tuning"], tuning))]):
+            grams, n = np.unique(bit_prediction.grams_of(rows["text"])[0], return_counts=True)
+            yield pa.table({"gram": grams, "n": n, "n_tuning": n * tuning})
+
+
 def _slot_tables(grams: DataFrame, pages: int) -> np.ndarray:
     """The states of all slots, once from all texts and once without the tuning fold."""
     size = pages * PAGE_SLOTS
@@ -123,7 +128,9 @@ def _slot_tables(grams: DataFrame, pages: int) -> np.ndarray:
     def add_up(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, 2 * PAGE_SLOTS))
         for batch in batches:
-            cells, n, tuning = (batch[name].flatten().to_numpy() for name in ("cells", "n", "n_tuning"))
+            cells, n, tuning = (
+                batch[name].flatten().to_numpy() for name in ("cells", "n", "n_tuning")
+            )
             counts += [np.bincount(cells, part, 2 * PAGE_SLOTS) for part in (n, n - tuning)]
         states = bit_prediction.states_of(counts[:, 0::2], counts[:, 1::2])
         yield pa.record_batch({"page": [key[0].as_py()], "states": [states.tobytes()]})

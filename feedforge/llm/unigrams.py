@@ -22,7 +22,9 @@ MAX_BROADCAST_WORD_BYTES = 64
 # Words are counted and looked up once per slice, so larger slices repeat less of that work.
 COUNTING_SLICE_BYTES = 16 * 2**20
 SCORING_SLICE_BYTES = 4 * 2**20
-_PARTIAL = "n_tokens LONG, n_known LONG, log_counts DOUBLE, rare ARRAY<STRUCT<word BINARY, times LONG>>"
+_PARTIAL = (
+    "n_tokens LONG, n_known LONG, log_counts DOUBLE, rare ARRAY<STRUCT<word BINARY, times LONG>>"
+)
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -60,9 +62,11 @@ def score_unigrams(
     short = vocabulary.where(F.length("word") <= MAX_BROADCAST_WORD_BYTES)
     frequent = most_frequent(short, broadcast_words).toArrow().combine_chunks()
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
-    score = arrays.text_udf(
-        lambda texts: _score_frequent(texts, shared.value, ends, smoothing), _PARTIAL, SCORING_SLICE_BYTES
-    )
+
+    def begin(texts: pa.Array) -> pa.Array:
+        return _score_frequent(texts, shared.value, ends, smoothing)
+
+    score = arrays.text_udf(begin, _PARTIAL, SCORING_SLICE_BYTES)
     others = [column.alias(name) for name, column in also.items()]
     begun = docs.select(carried(carry), *others, score(text_of()).alias("part")).select(
         "row", *also, "part.*", F.monotonically_increasing_id().alias("row_id")
@@ -102,10 +106,11 @@ def _score_frequent(texts: pa.Array, frequent: pa.Table, ends: int, smoothing: f
     logs = np.where(counts > 0, np.log10(counts + smoothing), 0)
     rare = counts[codes] == 0
     unknown = np.bincount(docs[rare], times[rare], len(texts)).astype(np.int64)
+    log_counts = np.bincount(docs, times * logs[codes], len(texts))
     return arrays.struct_array(
         n_tokens=lengths.astype(np.int64) + 1,
         n_known=lengths - unknown + bool(ends),
-        log_counts=np.bincount(docs, times * logs[codes], len(texts)) + math.log10(ends + smoothing),
+        log_counts=log_counts + math.log10(ends + smoothing),
         rare=arrays.list_array(
             arrays.struct_array(word=coded.dictionary.take(codes[rare]), times=times[rare]),
             np.bincount(docs[rare], minlength=len(texts)),

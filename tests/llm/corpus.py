@@ -40,7 +40,8 @@ def documents(spark, rows) -> DataFrame:
 
 
 def with_clashes(rows: DataFrame) -> DataFrame:
-    return rows.select("*", *(F.lit("mine").alias(name) for name in CLASHING))
+    odd_types = F.lit(None).alias("untyped"), F.create_map(F.lit("a"), F.lit(1)).alias("a map")
+    return rows.select("*", *(F.lit("mine").alias(name) for name in CLASHING), *odd_types)
 
 
 def by_id(rows: DataFrame) -> dict:
