@@ -98,7 +98,8 @@ def archive_round_trip(spark: SparkSession, table_dir: str) -> DataFrame:
 def mixture_schedule(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every document's place in a Pfair mixture that damps the large sources."""
     docs = read_documents(spark, table_dir)
-    scheduled = mixing.interleave(docs, mixing.damped_weights(docs))
+    sizes = stored(docs.select("doc_id", "source", F.length("text").alias("size")), "sizes")
+    scheduled = mixing.interleave(sizes, mixing.damped_weights(sizes, size="size"), size="size")
     return scheduled.select("doc_id", "source", *mixing.SCHEDULE)
 
 
