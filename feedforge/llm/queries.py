@@ -38,12 +38,14 @@ def in_fold(fold: int, folds: int) -> Column:
 
 def shard_documents(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every document with its slot and its shard, one of 256."""
-    return sharding.assign_shards(read_documents(spark, table_dir), sharding.numbered_shards(SHARDS))
+    shards = sharding.numbered_shards(SHARDS)
+    return sharding.assign_shards(read_documents(spark, table_dir), shards)
 
 
 def language_model_scores(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each text's log10 probability by context mixing and by unigrams. A tenth is held out."""
-    docs = read_documents(spark, table_dir).select("doc_id", "text", in_fold(0, 10).alias("held_out"))
+    held_out = in_fold(0, 10).alias("held_out")
+    docs = read_documents(spark, table_dir).select("doc_id", "text", held_out)
     training = docs.where("NOT held_out")
     mixed = MixingModel.fit(training).scores(spark)
     scored = score_unigrams(docs, training, ["doc_id", "held_out"], mixed=mixed)
