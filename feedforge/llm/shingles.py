@@ -5,13 +5,14 @@ shuffles tightly packed, a row per bucket, and not as a row each.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from feedforge.llm import arrays
@@ -19,6 +20,10 @@ from feedforge.llm.frames import most_frequent
 from feedforge.runtime import shuffle_partitions, stored
 
 BUCKET_SHINGLES = 2**20
+# A slice of shingles is cut into at most this many rows. Relays take them on to further buckets.
+MAX_FAN_OUT = 4096
+# A relay holds about as many shingles as this number of buckets.
+RELAY_BUCKETS = 4
 # Shingles in at least this many documents are ranked from a broadcast list of bounded length.
 COMMON_DOCUMENTS = 500
 MAX_COMMON = 2**20
@@ -97,6 +102,7 @@ def rank_shingles(
     """
     spark = texts.sparkSession
     buckets = shuffle_partitions(spark) + total // BUCKET_SHINGLES
+    route = _Route(buckets, span=-(-buckets // MAX_FAN_OUT))
     short = 2**_BUCKET_BITS - 1
     listed = spark.sparkContext.broadcast((np.sort(common & short), np.argsort(common & short)))
     # A rank holds its frequency class above these bits, and a number of its own below them.
@@ -108,7 +114,7 @@ def rank_shingles(
             shingles = np.concatenate(sets)
             doc_ids = np.repeat(batch["doc_id"].to_numpy(), list(map(len, sets)))
             keys = np.where(_places(shingles & short, *listed.value) >= 0, doc_ids, shingles)
-            yield _in_buckets(keys, buckets, doc_ids, shingles & short)
+            yield route.pack(keys, doc_ids, shingles & short)
 
     def rank(rows: pa.Table) -> pa.Table:
         doc_ids, shingles = _from_bucket(rows)
@@ -119,7 +125,7 @@ def rank_shingles(
         places = _places(distinct, *listed.value)
         ranks = np.where(places >= 0, _COMMON_CLASS << class_shift | places, counted)[codes]
         doc_ids, ranks = doc_ids[ranks >= 0], ranks[ranks >= 0]
-        return pa.table(_in_buckets(doc_ids, buckets, doc_ids, ranks))
+        return pa.table(route.pack(doc_ids, doc_ids, ranks))
 
     def gather(rows: pa.Table, documents: pa.Table) -> pa.Table:
         doc_ids, ranks = _from_bucket(rows)
@@ -133,13 +139,49 @@ def rank_shingles(
     def bucket_of(doc_ids: pa.Array) -> pa.Array:
         return pa.array(_buckets_of(doc_ids.to_numpy(), buckets), pa.int64())
 
-    ranked = texts.mapInArrow(deal, _DEALT).groupBy("bucket").applyInArrow(rank, _DEALT)
-    by_document = stored(ranked, "shared-shingles").groupBy("bucket")
+    ranked = route.deliver(texts.mapInArrow(deal, route.schema)).applyInArrow(rank, route.schema)
+    by_document = route.deliver(stored(ranked, "shared-shingles"))
     placed = wanted.withColumn("bucket", bucket_of("doc_id"))
     schema = f"{placed.schema.toNullable().toDDL()}, ranks ARRAY<LONG>"
     return by_document.cogroup(placed.groupBy("bucket")).applyInArrow(gather, schema).drop("bucket")
 
 
+@dataclass(frozen=True)
+class _Route:
+    """How pairs of a document and an item get to one of `buckets` in packed rows.
+
+    Cut into millions of buckets at once, a slice would be left with a row per pair. So a row holds
+    the pairs of `span` neighbouring buckets. If these are several, a relay merges such rows from
+    many tasks and cuts them again.
+    """
+
+    buckets: int
+    span: int
+
+    @property
+    def schema(self) -> str:
+        return _DEALT if self.span == 1 else f"{_DEALT}, within {_PACKED}"
+
+    def pack(self, keys: np.ndarray, doc_ids: np.ndarray, items: np.ndarray) -> pa.RecordBatch:
+        chosen = _buckets_of(keys, self.buckets)
+        if self.span == 1:
+            return _in_buckets(chosen, doc_ids=doc_ids, items=items)
+        spans, within = np.divmod(chosen, self.span)
+        return _in_buckets(spans, doc_ids=doc_ids, items=items, within=within.astype(np.int64))
+
+    def deliver(self, packed: DataFrame) -> GroupedData:
+        if self.span > 1:
+            relay = F.spark_partition_id() % -(-self.span // RELAY_BUCKETS)
+            relays = packed.withColumn("relay", relay).groupBy("bucket", "relay")
+            packed = relays.applyInArrow(lambda rows: self._cut_again(rows), _DEALT)
+        return packed.groupBy("bucket")
+
+    def _cut_again(self, rows: pa.Table) -> pa.Table:
+        doc_ids, items = _from_bucket(rows)
+        chosen = rows["bucket"][0].as_py() * self.span + _unpack(rows["within"].combine_chunks())
+        return pa.table(_in_buckets(chosen, doc_ids=doc_ids, items=items))
+
+
 def _places(shingles: np.ndarray, common: np.ndarray, places: np.ndarray) -> np.ndarray:
     """For each shingle in the sorted list `common` its entry of `places`, and -1 for the others."""
     if not len(common):
@@ -152,14 +194,11 @@ def _buckets_of(keys: np.ndarray, buckets: int) -> np.ndarray:
     return (arrays.scramble(keys) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
 
 
-def _in_buckets(
-    keys: np.ndarray, buckets: int, doc_ids: np.ndarray, items: np.ndarray
-) -> pa.RecordBatch:
-    chosen = _buckets_of(keys, buckets)
+def _in_buckets(chosen: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     order = np.argsort(chosen, kind="stable")
     used, lengths = np.unique(chosen.astype(np.int64), return_counts=True)
-    packed = [_pack(values[order], lengths) for values in (doc_ids, items)]
-    return pa.record_batch([used, *packed], ["bucket", "doc_ids", "items"])
+    packed = {name: _pack(values[order], lengths) for name, values in columns.items()}
+    return pa.record_batch({"bucket": used, **packed})
 
 
 def _from_bucket(rows: pa.Table) -> list[np.ndarray]:

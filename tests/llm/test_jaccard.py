@@ -57,6 +57,21 @@ def test_links_and_classes_match_comparing_all_pairs(spark, monkeypatch, width,
     assert tuples(through_hubs) == expected
 
 
+def test_shingles_that_pass_through_relays_give_the_same_links(spark, monkeypatch):
+    monkeypatch.setattr(shingles, "BUCKET_SHINGLES", 32)
+    monkeypatch.setattr(shingles, "MAX_FAN_OUT", 16)
+    monkeypatch.setattr(shingles, "COMMON_DOCUMENTS", 40)
+    texts = drifting_texts()
+    sets = [shingle_set(text, 3) for text in texts]
+    assert sum(map(len, sets)) > 32 * 16 * shingles.RELAY_BUCKETS
+    firsts = [(place, own) for place, own in enumerate(sets) if own and sets.index(own) == place]
+    assert tuples(jaccard.jaccard_join(documents(spark, texts), 3, 0.9).pairs()) == [
+        (a, b, len(one & other) / len(one | other))
+        for (a, one), (b, other) in combinations(firsts, 2)
+        if 10 * len(one & other) >= 9 * len(one | other)
+    ]
+
+
 @pytest.mark.parametrize("count_links", [True, False])
 def test_a_crowd_of_near_copies_is_settled_through_its_hub(spark, monkeypatch, count_links):
     monkeypatch.setattr(jaccard, "BLOCK_DOCUMENTS", 16)
