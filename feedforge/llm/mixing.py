@@ -25,7 +25,9 @@ BLOCK_SIZE = 4096
 MAX_PERIOD = 2**20
 MAX_LISTED_SOURCES = 1000
 WEIGHT_RESOLUTION = 10 * MAX_LISTED_SOURCES
-SCHEDULE = ("target_share", "block", "block_offset", "release", "deadline", "slot", "in_mixture")
+SCHEDULE = (
+    "target_share", "epoch", "block", "block_offset", "release", "deadline", "slot", "in_mixture"
+)
 
 Weights = Mapping[str | None, int]
 
@@ -76,6 +78,7 @@ def interleave(
     source: str = "source",
     size: str | None = None,
     seed: int = 0,
+    epochs: Mapping[str | None, int] | None = None,
 ) -> DataFrame:
     """Add the `SCHEDULE` columns to every row. Its order is `slot`, then `block_offset`.
 
@@ -84,6 +87,9 @@ def interleave(
     following blocks too. `in_mixture` holds up to the first slot for which a source has run out;
     later rows are the surplus that the weights leave no room for.
 
+    A source is read once, unless `epochs` lets a scarce one be read more often. Each of its rows
+    then comes out once per `epoch`, counted from 0, and each epoch is shuffled anew.
+
     A source without documents is left out, and the others share its weight. Rows of a source with
     no weight, or weight 0, get no slot. Repeated rows stay. Rows with equal or null ids follow one
     another in their source.
@@ -92,8 +98,11 @@ def interleave(
         raise ValueError(
             f"blocks need a size, and weights of 0 or more must sum to {MAX_PERIOD} at most"
         )
+    epochs = epochs or {}
+    if min(epochs.values(), default=1) < 1 or not epochs.keys() <= weights.keys():
+        raise ValueError("epochs must be at least 1, and name only sources that have a weight")
     names = sorted(weights, key=lambda name: (name is OTHERS, name))
-    placed, totals = _place_in_streams(docs, names, source, size, seed)
+    placed, totals = _place_in_streams(docs, names, epochs, source, size, seed)
     active = {at: weights[name] for at, name in enumerate(names) if weights[name] and at in totals}
     quotas = [weight // math.gcd(*active.values()) for weight in active.values()]
     period, plan = sum(quotas) or 1, dict(zip(active, period_slots(quotas)))
@@ -133,12 +142,13 @@ def mix_sources(
     source: str = "source",
     size: str | None = None,
     seed: int = 0,
+    epochs: Mapping[str | None, int] | None = None,
 ) -> DataFrame:
-    """The longest mixture that keeps to the weights without repeating a row, in its order."""
+    """The longest mixture that keeps to the weights, in its order. Only `epochs` repeats a row."""
     wrapped = docs.select(
         carried(docs.columns), "doc_id", F.col(source).alias("source"), _size(size).alias("size")
     )
-    scheduled = interleave(wrapped, weights, block_size, size="size", seed=seed)
+    scheduled = interleave(wrapped, weights, block_size, size="size", seed=seed, epochs=epochs)
     return with_carried(scheduled.where("in_mixture").orderBy("slot", "block_offset"))
 
 
@@ -147,16 +157,23 @@ def _size(column: str | None) -> Column:
 
 
 def _place_in_streams(
-    docs: DataFrame, names: list[str | None], source: str, size: str | None, seed: int
+    docs: DataFrame,
+    names: list[str | None],
+    epochs: Mapping[str | None, int],
+    source: str,
+    size: str | None,
+    seed: int,
 ) -> tuple[DataFrame, dict[int, int]]:
-    """Each row's `stream`, a place in `names`, and its `start` there; and the streams' sizes.
+    """Per row and `epoch` its `stream`, a place in `names`, and `start`; and the streams' sizes.
 
-    A stream is ordered by a hash of the ids. It is cut into stripes by the hash's leading bits, and
+    An epoch is ordered by a hash of the ids. It is cut into stripes by the hash's leading bits, and
     each stripe keeps its own running total, so that a large source is summed by all tasks.
     """
     spark = docs.sparkSession
     stripe_bits = (4 * shuffle_partitions(spark)).bit_length()
-    streams = literal_table(spark, enumerate(names), "listed INT, name STRING")
+    listed = [(at, name, epochs.get(name, 1)) for at, name in enumerate(names)]
+    streams = literal_table(spark, listed, "listed INT, name STRING, epochs INT")
+    last_epoch = F.coalesce("epochs", F.lit(epochs.get(OTHERS, 1))) - 1
     drawn = (
         docs.select(
             carried(docs.columns),
@@ -165,12 +182,15 @@ def _place_in_streams(
             F.xxhash64(F.lit(seed), "doc_id").alias("draw"),
         )
         .join(F.broadcast(streams), "name", "left")
+        .withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
+        .withColumn("draw", F.expr("IF(epoch = 0, draw, xxhash64(draw, epoch))"))
         .selectExpr(
             "row",
+            "epoch",
             "size",
             "draw",
             f"coalesce(listed, {names.index(OTHERS) if OTHERS in names else -1}) AS stream",
-            f"shiftright(draw, {64 - stripe_bits}) AS stripe",
+            f"epoch * {2**stripe_bits}L + shiftright(draw, {64 - stripe_bits}) AS stripe",
         )
     )
     stripes = stored(drawn.groupBy("stream", "stripe").agg(F.sum("size").alias("size")), "stripes")
@@ -179,7 +199,7 @@ def _place_in_streams(
     bases = stripes.select("stream", "stripe", before.alias("base"))
     placed = drawn.join(bases, ["stream", "stripe"])
     totals = dict(stripes.groupBy("stream").sum("size").collect())
-    return placed.select("row", "stream", (F.col("base") + within).alias("start")), totals
+    return placed.select("row", "epoch", "stream", (F.col("base") + within).alias("start")), totals
 
 
 def _size_before(window: WindowSpec) -> Column:

@@ -47,6 +47,17 @@ def test_the_mixture_comes_in_order_with_its_own_columns(spark):
     assert "".join(row.source for row in mixed.collect()) == "aab" * 10 + "aa"
 
 
+@pytest.mark.parametrize("scarce", ["b", OTHERS])
+def test_a_scarce_source_is_read_again_in_a_new_order(spark, scarce):
+    docs, weights = sources(spark, a=200, b=20), {"a": 2, scarce: 1}
+    mixed = mix_sources(docs, weights, block_size=10, epochs={scarce: 3}).collect()
+    assert "".join(row.source for row in mixed) == "aab" * 60 + "aa"
+    assert len({row.doc_id for row in mixed if row.source == "a"}) == 122
+    repeated = [row.doc_id for row in mixed if row.source == "b"]
+    epochs = {tuple(repeated[first : first + 20]) for first in (0, 20, 40)}
+    assert [sorted(epoch) for epoch in epochs] == [list(range(200, 220))] * 3
+
+
 def test_damped_weights_use_small_sources_in_full(spark):
     docs = sources(spark, hot=1600, b=200, c=200, tiny=1)
     weights = damped_weights(docs)
@@ -66,3 +77,5 @@ def test_odd_rows(spark):
     assert mix_sources(docs.limit(0), damped_weights(docs.limit(0))).isEmpty()
     with pytest.raises(ValueError):
         interleave(docs, {"web": -1})
+    with pytest.raises(ValueError, match="epochs"):
+        interleave(docs, {"web": 1}, epochs={"books": 2})
