@@ -15,6 +15,7 @@ from feedforge.features.encoding import ENCODED_COLUMNS, encode, encode_ablation
 from feedforge.functions.probability import log_loss, sigmoid
 from feedforge.model import inputs, kernels, vectors
 from feedforge.model.architecture import MAX_BROADCAST_PARAMETERS, Architecture
+from feedforge.model.shards import Reach, requests_of
 from feedforge.model.stored import StoredModel
 from feedforge.operators.ordering import top_per_key
 from feedforge.operators.snapshots import current_features
@@ -23,6 +24,8 @@ from feedforge.schemas import FEATURES
 
 # Rows per matrix product: few enough for the activations to stay in the processor's cache.
 CHUNK_ROWS = 480
+# About this many examples share one look-up of the weights that they read.
+LOOK_UP_ROWS = 2**14
 
 
 class Scorer(ABC):
@@ -32,13 +35,14 @@ class Scorer(ABC):
     """
 
     architecture: Architecture
-    _shared: Broadcast
+    _shared: Broadcast | None = None
 
     def __enter__(self) -> Scorer:
         return self
 
     def __exit__(self, *failure) -> None:
-        self._shared.destroy()
+        if self._shared:
+            self._shared.destroy()
 
     def score(self, examples: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The `keep` columns, `logit` and `probability` of every example."""
@@ -88,12 +92,9 @@ class JoinScorer(Scorer):
     """Joins the examples to the embeddings and linear weights, and broadcasts only the layers."""
 
     def __init__(self, model: StoredModel):
-        model.check_shapes()
         self.architecture = model.architecture
         self._model = model
-        units = model.layers.orderBy("layer", "unit").collect()
-        layer_values = np.array([value for unit in units for value in (*unit.weights, unit.bias)])
-        layers = kernels.split_layers(model.architecture, layer_values)
+        layers = kernels.split_layers(model.architecture, model.collect_layers())
         self._shared = model.layers.sparkSession.sparkContext.broadcast(layers)
 
     def _with_logit(self, encoded: DataFrame) -> DataFrame:
@@ -103,16 +104,60 @@ class JoinScorer(Scorer):
             activations = kernels.network_activations(layers.value, *map(kernels.to_numpy, columns))
             return pa.array(activations[-1][:, 0])
 
-        rows = checkpoint(encoded.selectExpr("*", "monotonically_increasing_id() AS _row"))
-        joined, logit = rows, F.lit(0.0)
+        logit = F.col("linear_logit")
         if self.architecture.has_network:
-            layout = self.architecture.layout
-            joined = inputs.with_vectors(rows, self._model.embeddings, layout, "network_vector")
             logit += F.arrow_udf(network, "double")("numbers", "indicators", "vectors")
-        if self.architecture.has_linear:
-            joined = joined.join(inputs.linear_logits(rows, self._model, "_row"), "_row")
-            logit += F.col("linear_logit")
-        return joined.withColumn("logit", logit)
+        return join_model(encoded, self._model).withColumn("logit", logit)
+
+
+def join_model(encoded: DataFrame, model: StoredModel) -> DataFrame:
+    """Add all that the layers have no part in: `linear_logit` and, for a network, its `vectors`."""
+    shape = model.architecture
+    joined = rows = _numbered(encoded)
+    if shape.has_network:
+        joined = inputs.with_vectors(rows, model.embeddings, shape.layout, "network_vector")
+    if shape.has_linear:
+        return joined.join(inputs.linear_logits(rows, model, "_row"), "_row")
+    return joined.withColumn("linear_logit", F.lit(0.0))
+
+
+class LookUpScorer(Scorer):
+    """Sends each shard of the examples the places that it reads of a vector in blocks.
+
+    This suits weights that are still being trained: nothing is converted, collected or broadcast.
+    """
+
+    def __init__(self, architecture: Architecture, blocks: DataFrame):
+        self.architecture = architecture
+        self._blocks = blocks
+
+    def _with_logit(self, encoded: DataFrame) -> DataFrame:
+        shape, rows = self.architecture, _numbered(encoded)
+
+        def score(examples: pa.Table, blocks: pa.Table) -> pa.Table:
+            reach = Reach(kernels.to_batch(examples.select(ENCODED_COLUMNS)), shape)
+            weights = kernels.Weights(reach.narrowed, reach.values(blocks, 1)[0].astype(float))
+            columns = reach.renumbered().items()
+            logits = [
+                _logits(weights, {name: own[first : first + CHUNK_ROWS] for name, own in columns})
+                for first in range(0, len(examples), CHUNK_ROWS)
+            ]
+            return examples.append_column("logit", pa.array(np.concatenate(logits)))
+
+        count = 1 + rows.count() // LOOK_UP_ROWS
+        dealt = rows.selectExpr("*", f"int(pmod(xxhash64(_row), {count})) AS shard")
+        dealt = dealt.repartitionById(count, "shard")
+        requests = requests_of(dealt, shape, "shard")
+        reached = vectors.look_up(self._blocks, requests, count, np.float32)
+        return (
+            dealt.groupBy("shard")
+            .cogroup(reached.repartitionById(count, "shard").groupBy("shard"))
+            .applyInArrow(score, dealt.withColumn("logit", F.lit(None).cast("double")).schema)
+        )
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    return checkpoint(rows.selectExpr("*", "monotonically_increasing_id() AS _row"))
 
 
 def scorer_for(model: StoredModel) -> Scorer:

@@ -107,6 +107,12 @@ class StoredModel:
         )
         return _flat(rows["start"].to_numpy(), rows["entries"].combine_chunks())
 
+    def collect_layers(self) -> np.ndarray:
+        """The layers' part of the vector, whose size the checked architecture bounds."""
+        self.check_shapes()
+        units = self.layers.orderBy("layer", "unit").collect()
+        return np.array([value for unit in units for value in (*unit.weights, unit.bias)])
+
     def to_blocks(self, depth: int) -> DataFrame:
         """The checked tables as the first of `depth` rows of a vector in blocks, of any size."""
         self.check_shapes()

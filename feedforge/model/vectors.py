@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 # Ascending places, and a matrix with one column of values for each.
@@ -18,6 +19,7 @@ VECTORS_PER_SUM = 128
 BLOCK_SCHEMA = "block INT, offsets BINARY, payload BINARY"
 OWNED_BLOCK_SCHEMA = f"{BLOCK_SCHEMA}, shard INT"
 _BLOCK_FIELDS = pa.schema({"block": pa.int32(), "offsets": pa.binary(), "payload": pa.binary()})
+_OWNED_FIELDS = _BLOCK_FIELDS.append(pa.field("shard", pa.int32()))
 
 
 def sparse(matrix: np.ndarray) -> Sparse:
@@ -85,12 +87,17 @@ def look_up(vector: DataFrame, requests: DataFrame, shards: int, dtype: np.dtype
     """For each `shard` of the `requests`, the part of a vector that lies at its places."""
 
     def serve(held: pa.Table, wanted: pa.Table) -> pa.Table:
-        answers = []
-        for places, values in from_blocks(held, dtype):
-            for shard, (own, _) in zip(wanted["shard"].to_pylist(), from_blocks(wanted, dtype)):
-                found = np.flatnonzero(np.isin(places, own, kind="table"))
-                answers.append(to_blocks((places[found], values.take(found, axis=1)), shard=shard))
-        return pa.Table.from_batches(answers, _BLOCK_FIELDS.append(pa.field("shard", pa.int32())))
+        if not len(held):
+            return _OWNED_FIELDS.empty_table()
+        ((places, values),) = from_blocks(held, dtype)
+        column_of = np.full(BLOCK_SIZE, -1, np.int32)
+        column_of[places % BLOCK_SIZE] = np.arange(len(places))
+        asked = (np.frombuffer(offsets, np.uint16) for offsets in wanted["offsets"].to_pylist())
+        found = [offsets[column_of[offsets] >= 0] for offsets in asked]
+        payloads = [values.take(column_of[own], axis=1).tobytes() for own in found]
+        columns = [wanted["block"], [own.tobytes() for own in found], payloads, wanted["shard"]]
+        answers = pa.table(columns, schema=_OWNED_FIELDS)
+        return answers.filter(pc.not_equal(answers["offsets"], b""))
 
     teams = f"explode(sequence(0L, {(shards - 1) // VECTORS_PER_SUM}L)) AS team"
     copies = vector.selectExpr("*", teams).groupBy("block", "team")

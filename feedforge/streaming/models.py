@@ -53,11 +53,8 @@ def follow_with_training(
 
     def score_then_learn(batch: DataFrame, draft: Draft) -> None:
         with cached(use_all_cores(batch, "example_id")) as rows:
-            with scorer_for(trainer.model()) as scorer:
-                scored = scorer.score(rows, ["example_id", "split", "label"]).drop("logit")
-                draft.append(
-                    "scores", scored.selectExpr("*", f"{trainer.epoch} AS batches_learned")
-                )
+            scored = trainer.scorer().score(rows, ["example_id", "split", "label"]).drop("logit")
+            draft.append("scores", scored.selectExpr("*", f"{trainer.epoch} AS batches_learned"))
             with sharded(rows.where("split = 'train'"), trainer.architecture, settings) as shards:
                 trainer.run_epoch(shards, draft)
 

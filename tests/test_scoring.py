@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from feedforge.jobs import models
-from feedforge.model import scoring
+from feedforge.model import scoring, vectors
 from feedforge.model.stored import ModelShapeError, StoredModel
 from feedforge.operators import skew
 from feedforge.plans import scoring as queries
@@ -51,6 +51,14 @@ def test_a_model_above_the_limits_gives_the_same_scores_by_joins(spark, model, m
     assert_scores_like_the_dense_model(scorer.score(table(spark, "examples", ROWS), ["example_id"]))
 
 
+def test_looking_weights_up_in_blocks_gives_the_same_scores(spark, model, monkeypatch):
+    monkeypatch.setattr(scoring, "LOOK_UP_ROWS", 9)
+    monkeypatch.setattr(vectors, "VECTORS_PER_SUM", 2)
+    scorer = scoring.LookUpScorer(SHAPE, model.to_blocks(depth=3))
+    assert_scores_like_the_dense_model(scorer.score(table(spark, "examples", ROWS), ["example_id"]))
+    assert scorer.score(table(spark, "examples", []), ["example_id"]).isEmpty()
+
+
 def test_the_scoring_job_reads_a_saved_model_and_replaces_its_table(spark, model, tmp_path, output):
     model_path, examples_path = str(tmp_path / "model"), str(tmp_path / "examples")
     with OutputFolder(spark, model_path).publish() as draft:
