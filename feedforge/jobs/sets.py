@@ -12,10 +12,10 @@ from feedforge.hours import HourWindow, Run, format_hour
 from feedforge.jobs.ingest import QUARANTINE, count_lines
 from feedforge.operators import examples, parsing
 from feedforge.operators.labels import DEFAULT_RULE, LabelRule
-from feedforge.runtime import cached, side_by_side, small_frame
+from feedforge.runtime import cached, side_by_side, small_frame, spooled
 from feedforge.schemas import ACTION_LOG, EXAMPLE_COLUMNS, FEATURE_LOG
 from feedforge.sources.example_files import SETS, write_sets
-from feedforge.sources.log_files import read_flat_log, read_hourly_log
+from feedforge.sources.log_files import read_flat_log, read_hourly_log, with_file_ranks
 from feedforge.sources.outputs import OutputFolder, Version
 
 logger = logging.getLogger(__name__)
@@ -98,7 +98,7 @@ def build_from_flat_logs(
         OutputFolder(spark, output).publish() as draft,
     ):
         draft.replace(QUARANTINE, parsing.rejected_by_log(parsed))
-        built = examples.all_examples(actions, snapshots, rule)
+        built = examples.all_examples(actions, with_file_ranks(snapshots, "snapshot_id"), rule)
         draft.replace("examples", built.selectExpr(examples.PAIR_KEY, *EXAMPLE_COLUMNS))
         first = draft.read("examples").first()
         draft.notes["preview"] = first.asDict() if first else None
@@ -147,14 +147,13 @@ def backfill(
     """
     spark = actions.sparkSession
     folder = OutputFolder(spark, output)
-    finished = folder.current().notes.get("finished", [])
-    due = [r for r in Run.hourly(first_test_hour, last_test_hour) if r.test_hour not in finished]
+    wanted = Run.hourly(first_test_hour, last_test_hour)
+    due = [run for run in wanted if not folder.has_finished(run.test_hour)]
     for start in range(0, len(due), runs_per_pass):
         runs = due[start : start + runs_per_pass]
-        finished = finished + [run.test_hour for run in runs]
         with (
             cached(examples.run_examples(actions, snapshots, runs, rule)) as built,
-            folder.publish(finished=finished) as draft,
+            folder.publish(finishes=[run.test_hour for run in runs]) as draft,
         ):
             stored = examples.finish(built).selectExpr("test_hour", *_STORED_COLUMNS)
             draft.replace_partitions(SETS, stored, "test_hour", ["test_hour", "split"])
@@ -164,12 +163,15 @@ def backfill(
 
 @contextmanager
 def _parsed_logs(action_lines: DataFrame, feature_lines: DataFrame) -> Iterator[tuple]:
-    """Both logs parsed and cached, by name, and then their accepted actions and snapshots."""
-    with (
-        cached(parsing.parse_log(action_lines, ACTION_LOG)) as actions,
-        cached(parsing.parse_log(feature_lines, FEATURE_LOG)) as snapshots,
-    ):
-        parsed = {ACTION_LOG: actions, FEATURE_LOG: snapshots}
+    """Both logs parsed, by name, and then their accepted actions and snapshots.
+
+    They lie in the shared folder, so they take no room on the executors, and the loss of one does
+    not mean unzipping and parsing its hours again.
+    """
+    lines = {ACTION_LOG: action_lines, FEATURE_LOG: feature_lines}
+    tables = {name: parsing.parse_log(own, name) for name, own in lines.items()}
+    with spooled(action_lines.sparkSession, tables) as parsed:
+        actions, snapshots = parsed.values()
         yield parsed, parsing.accepted(actions), parsing.accepted_snapshots(snapshots)
 
 

@@ -19,11 +19,9 @@ def upsert_batch(
     The first batch cuts the table into `buckets` of pairs. Later ones rewrite those they touch.
     """
     folder = OutputFolder(actions.sparkSession, output)
-    current = folder.current()
-    merged = current.notes.get("batches", [])
-    if batch_name in merged:
-        return current
-    with folder.publish(batches=[*merged, batch_name]) as draft:
+    if folder.has_finished(batch_name):
+        return folder.current()
+    with folder.publish(finishes=[batch_name]) as draft:
         merge_actions(actions, draft, buckets)
     return draft
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import feedforge
+from feedforge.sources import filesystem
 
 # Tasks carry the Python code they run, so executors need only the third-party packages installed.
 cloudpickle.register_pickle_by_value(feedforge)
@@ -71,8 +72,22 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     Unlike a checkpoint, the table can be read column by column and Spark knows its size. The
     shuffle files that led to it are released at once, since nothing will need them again.
     """
+    return _stored_in(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def spooled(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Iterator[dict[str, DataFrame]]:
+    """Store tables side by side for the length of a `with` block, in a new folder of their own."""
+    folder = scratch_folder(spark, "spool")
+    placed = [(rows, f"{folder}/{number}") for number, rows in enumerate(tables.values())]
+    try:
+        yield dict(zip(tables, side_by_side(spark, lambda table: _stored_in(*table), placed)))
+    finally:
+        filesystem.remove(spark, folder)
+
+
+def _stored_in(rows: DataFrame, folder: str) -> DataFrame:
     spark = rows.sparkSession
-    folder = scratch_folder(spark, purpose)
     with _enabled_unless_set(spark, _SHUFFLE_CLEANUP_SETTING):
         rows.write.parquet(folder, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)

@@ -145,6 +145,20 @@ def read_flat_log(spark: SparkSession, path: str) -> DataFrame:
     return use_all_cores(lines, "line_id")
 
 
+def with_file_ranks(rows: DataFrame, line_id: str) -> DataFrame:
+    """Stored rows of a flat log, whose ids hold their file's rank in place of its name.
+
+    The ids sort as before and are smaller to shuffle. What is broadcast has one name per file, so
+    it is smaller than Spark's own listing of the log.
+    """
+    name = F.col(line_id)["file"]
+    names = sorted(found for (found,) in rows.select(name).distinct().collect())
+    ranks = small_frame(rows.sparkSession, enumerate(names), "_rank INT, _name STRING")
+    ranked = rows.join(F.broadcast(ranks), name == F.col("_name"))
+    compact = F.col(line_id).withField("file", F.col("_rank"))
+    return ranked.withColumn(line_id, compact).drop(*ranks.columns)
+
+
 def stream_hourly_log(
     spark: SparkSession, root: str, log_name: str, files_per_batch: int = 24
 ) -> DataFrame:

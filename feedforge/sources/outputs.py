@@ -11,6 +11,7 @@ and, once it is published, changes places with the last version at the fixed pat
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 from bisect import bisect_left
@@ -204,16 +205,35 @@ class OutputFolder:
         listing = json.loads(filesystem.read_text(self.spark, self._listing_path(number)))
         return Version(self.spark, self.root, number, listing["tables"], listing["notes"])
 
+    def has_finished(self, work: str) -> bool:
+        """Whether a published version `finishes` the named work, however long the history is.
+
+        A marker points at that version. It is written first, so the version has to confirm it.
+        """
+        marker = self._marker_path(work)
+        if not filesystem.exists(self.spark, marker):
+            return False
+        number = int(filesystem.read_text(self.spark, marker) or 0)
+        published = filesystem.exists(self.spark, self._listing_path(number))
+        return published and work in self.version(number).notes.get("finishes", ())
+
     @contextmanager
-    def publish(self, **notes) -> Iterator[Draft]:
-        """Write a new version in a `with` block. It becomes current only if the block finishes."""
+    def publish(self, finishes: Sequence[str] = (), **notes) -> Iterator[Draft]:
+        """Write a new version in a `with` block. It becomes current only if the block finishes.
+
+        `finishes` names work that must not be done twice, such as a batch or an hour.
+        """
         last = self.current()
         self._settle(last)
+        if finishes:
+            notes["finishes"] = list(finishes)
         draft = Draft(self.spark, self.root, last.number + 1, last.tables, last.notes | notes)
         yield draft
         for _, _, fixed in draft._unsettled():
             if filesystem.exists(self.spark, fixed) and not is_published_text(self.spark, fixed):
                 raise FileExistsError(f"{fixed} was not written by this job, so it is not replaced")
+        for work in finishes:
+            filesystem.write_text(self.spark, self._marker_path(work), str(draft.number))
         listing = json.dumps({"tables": draft.tables, "notes": draft.notes})
         filesystem.create_text(self.spark, self._listing_path(draft.number), listing)
         self._settle(draft)
@@ -230,6 +250,9 @@ class OutputFolder:
     def _listing_path(self, number: int) -> str:
         return f"{self.root}/_versions/{number:010d}.json"
 
+    def _marker_path(self, work: str) -> str:
+        return f"{self.root}/_finished/{hashlib.sha256(work.encode()).hexdigest()}"
+
     def _settle(self, version: Version) -> None:
         """Move a published version's text to its fixed paths, also after a stop in between."""
         for table, own, fixed in version._unsettled():

@@ -33,6 +33,20 @@ def test_the_slower_of_two_writers_fails(spark, output):
         publish_table(spark.range(1), output, "numbers")
 
 
+def test_work_is_finished_only_once_its_version_is_published(spark, output):
+    folder = OutputFolder(spark, output)
+    with stopped(), folder.publish(finishes=["a/1"]):
+        pass
+    assert not folder.has_finished("a/1")
+    for names in (["b", "c"], ["d"]):
+        with folder.publish(finishes=names):
+            pass
+    assert list(filter(folder.has_finished, ["a/1", "b", "c", "d", "e"])) == ["b", "c", "d"]
+    with folder.publish(finishes=["a/1"]):
+        pass
+    assert folder.has_finished("a/1") and folder.current().notes == {"finishes": ["a/1"]}
+
+
 def test_reading_an_unpublished_table_says_so(spark, output):
     with pytest.raises(FileNotFoundError, match="numbers"):
         OutputFolder(spark, output).current().read("numbers")

@@ -1,8 +1,9 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from feedforge.runtime import CHECKPOINT_SETTING, cached, scratch_folder, use_all_cores
+from feedforge.runtime import CHECKPOINT_SETTING, cached, scratch_folder, spooled, use_all_cores
 
 
 def test_a_cluster_must_name_its_shared_folder():
@@ -21,6 +22,16 @@ def test_a_small_shuffle_is_cached_as_one_partition_and_the_session_is_left_as_i
     assert spark.conf.getAll == before
 
 
+def test_spooled_tables_are_removed_even_if_the_job_fails(spark):
+    shared = Path(spark.conf.get(CHECKPOINT_SETTING))
+    given = {"few": spark.range(3), "none": spark.range(0)}
+    with pytest.raises(InterruptedError), spooled(spark, given) as tables:
+        assert {name: rows.count() for name, rows in tables.items()} == {"few": 3, "none": 0}
+        assert list(shared.glob("spool-*"))
+        raise InterruptedError
+    assert not list(shared.glob("spool-*"))
+
+
 def test_only_a_scan_with_few_partitions_is_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     assert use_all_cores(spark.range(100, numPartitions=1), "id").rdd.getNumPartitions() == cores
