@@ -145,18 +145,25 @@ def _signals(texts: DataFrame) -> DataFrame:
 
 
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that occurs twice or more. Only such texts are sorted."""
-    starts = F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS)
-    windows = F.transform(
-        starts, lambda start: F.concat_ws(" ", *(words[start + k] for k in range(WINDOW_WORDS)))
-    )
+    """How many words lie in a window that occurs twice or more.
+
+    Distinct hashes prove that none does. Only the other texts' windows are spelled out and sorted.
+    """
+    starts = F.sequence(F.lit(1), F.size(words) - WINDOW_WORDS + 1)
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda text, at: F.struct(text.alias("text"), at.alias("at")))
-        covered = _let(_let(F.sort_array(placed), _repeated_starts), _covered_words)
-        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), covered).otherwise(0)
+    def window(start: Column) -> Column:
+        return F.slice(words, start, WINDOW_WORDS)
 
-    return F.when(F.size(words) > WINDOW_WORDS, _let(windows, count)).otherwise(0)
+    def spelled(start: Column) -> Column:
+        return F.struct(F.concat_ws(" ", window(start)).alias("text"), start.alias("at"))
+
+    hashes = F.array_distinct(F.transform(starts, lambda start: F.xxhash64(window(start))))
+    ordered = F.sort_array(F.transform(starts, spelled))
+    return (
+        F.when(F.size(words) <= WINDOW_WORDS, 0)
+        .when(F.size(hashes) > F.size(words) - WINDOW_WORDS, 0)
+        .otherwise(_let(_let(ordered, _repeated_starts), _covered_words))
+    )
 
 
 def _repeated_starts(ordered: Column) -> Column:
