@@ -1,5 +1,7 @@
 """Batches of texts as flat NumPy arrays, for the work that corpus operators do inside tasks."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -88,11 +90,19 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> list[slice]:
     return slices(pc.binary_length(texts).to_numpy() + ROW_BYTES, limit)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A reused worker would else stay at its largest size."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def small_batches(
     batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield from (batch[part] for part in text_slices(batch[column], limit))
+    release_memory()
 
 
 def text_udf(
@@ -104,7 +114,9 @@ def text_udf(
     """
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[part]) for part in text_slices(texts, limit)])
+        results = [function(texts[part]) for part in text_slices(texts, limit)]
+        release_memory()
+        return pa.concat_arrays(results)
 
     return F.arrow_udf(apply, result_type).asNondeterministic()
 

@@ -1,7 +1,11 @@
+import mmap
+import platform
 import re
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -18,3 +22,16 @@ def test_words_are_those_of_the_pattern(texts):
 def test_slices_cover_all_rows_and_isolate_no_more_than_one_heavy_row():
     assert arrays.slices(np.array([1, 1, 9, 1, 1, 1]), 3) == [slice(0, 3), slice(3, 4), slice(4, 6)]
     assert arrays.slices(np.array([], int), 3) == []
+
+
+@pytest.mark.skipif(platform.libc_ver()[0] != "glibc", reason="other allocators can't be trimmed")
+def test_freed_memory_is_handed_back_after_the_last_batch():
+    def resident_mb() -> float:
+        return int(Path("/proc/self/statm").read_text().split()[1]) * mmap.PAGESIZE / 2**20
+
+    blocks = [np.ones(2**16, np.uint8) for _ in range(2000)]
+    # The survivors keep the allocator from shrinking its heap by itself.
+    blocks = blocks[99::100]
+    before = resident_mb()
+    assert len(list(arrays.small_batches([pa.record_batch({"text": ["one"]})]))) == 1
+    assert resident_mb() < before - 60
