@@ -6,68 +6,85 @@ the released block with the earliest deadline. After any number of slots, every
 than one block away from its share.
 
 With whole-number weights the order repeats after as many slots as they sum to. One period follows
-from the weights alone, so each block finds its slot by arithmetic and a broadcast lookup.
+from the weights alone, so each block finds its slot by arithmetic and a lookup. Sources of equal
+weight are planned together, so the sources themselves can stay in a table of any size.
 """
 
 import heapq
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import accumulate, batched
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from feedforge.llm.frames import carried, literal_table, text_of, with_carried
-from feedforge.runtime import shuffle_partitions, stored
+from feedforge.llm.frames import carried, join_per_group, literal_table, text_of, with_carried
+from feedforge.runtime import scratch_folder, shuffle_partitions, small_frame, stored
 
 # Under this key, weights name the pool of all sources that they don't list, the null one included.
 OTHERS = None
 BLOCK_SIZE = 4096
 MAX_PERIOD = 2**20
-MAX_LISTED_SOURCES = 1000
-WEIGHT_RESOLUTION = 10 * MAX_LISTED_SOURCES
+# A period is shortened only as far as leaves every source this many blocks in it.
+WEIGHT_RESOLUTION = 10_000
+# Larger tables of sources or of slots are joined by a shuffle.
+BROADCAST_SOURCES = 2**16
+BROADCAST_SLOTS = 2**20
+RUNS_AT_ONCE = 2**16
+RUN_SLOTS = 2**16
 SCHEDULE = (
     "target_share", "epoch", "block", "block_offset", "release", "deadline", "slot", "in_mixture"
 )
 
-Weights = Mapping[str | None, int]
+Weights = Mapping[str | None, int] | DataFrame
+# Pairs of a quota, the blocks that a stream has in a period, and how many streams in a row have it.
+Quotas = Sequence[tuple[int, int]]
 
 
 def damped_weights(
     docs: DataFrame, temperature: float = 2.0, source: str = "source", size: str | None = None
-) -> Weights:
+) -> DataFrame:
     """Weights under which small sources are used in full and large ones give up some share.
 
     A source with x times the mean size weighs x if x is at most 1, and else x ** (1 / temperature).
-    Sources with under a thousandth of the corpus are pooled, which bounds what is collected. If the
-    pool is that small itself, it takes in the smallest other source.
+    The table has every source's `name`, null included, and as `weight` that many mean sizes.
     """
     sizes = docs.groupBy(F.col(source).cast("string").alias("name"))
     sizes = stored(sizes.agg(F.sum(_size(size)).alias("size")), "source-sizes")
-    total = sizes.agg(F.sum("size")).first()[0] or 0
-    least = total / MAX_LISTED_SOURCES
-    listed = dict(sorted(sizes.where(f"name IS NOT NULL AND size >= {least}").collect()))
-    if 0 < total - sum(listed.values()) < least:
-        del listed[min(listed, key=listed.get)]
-    if pooled := total - sum(listed.values()):
-        listed[OTHERS] = pooled
-    relative = {name: amount * len(listed) / total for name, amount in listed.items()}
-    damped = {name: min(x, x ** (1 / temperature)) for name, x in relative.items()}
-    scale = WEIGHT_RESOLUTION / (sum(damped.values()) or 1)
-    return {name: max(1, int(weight * scale)) for name, weight in damped.items()}
+    total, count = sizes.agg(F.sum("size"), F.count("*")).first()
+    mean = total / count if count else 1
+    damped = F.ceil(mean * (F.col("size") / mean) ** (1 / temperature))
+    return sizes.select("name", F.least("size", damped).alias("weight"))
+
+
+def period_runs(quotas: Quotas) -> Iterator[tuple[int, int, int, int]]:
+    """One period in runs of (first stream, length, turn, first slot), for positive quotas.
+
+    In a run, consecutive streams take consecutive slots, each with its block number `turn`. Streams
+    of one quota share their releases and deadlines, so they wait in the queues as one entry.
+    """
+    period = sum(quota * count for quota, count in quotas)
+    bounds = [0, *accumulate(count for _, count in quotas)]
+    waiting, ready, slot = [(0, group, 0) for group in range(len(quotas))], [], 0
+    while slot < period:
+        while waiting[0][0] <= slot:
+            _, group, turn = waiting[0]
+            release, rest = divmod((turn + 1) * period, quotas[group][0])
+            heapq.heapreplace(waiting, (release, group, turn + 1))
+            heapq.heappush(ready, (release + bool(rest), bounds[group], bounds[group + 1], turn))
+        deadline, first, stop, turn = heapq.heappop(ready)
+        length = min(stop - first, waiting[0][0] - slot, RUN_SLOTS)
+        yield first, length, turn, slot
+        slot += length
+        if first + length < stop:
+            heapq.heappush(ready, (deadline, first + length, stop, turn))
 
 
 def period_slots(weights: Sequence[int]) -> list[list[int]]:
     """For each positive weight, the slots that its blocks take in one period."""
-    period = sum(weights)
-    released = [[] for _ in range(period)]
-    for stream, weight in enumerate(weights):
-        for block in range(weight):
-            released[block * period // weight].append((-(-(block + 1) * period // weight), stream))
-    slots, ready = [[] for _ in weights], []
-    for slot, blocks in enumerate(released):
-        for block in blocks:
-            heapq.heappush(ready, block)
-        slots[heapq.heappop(ready)[1]].append(slot)
+    slots = [[] for _ in weights]
+    for stream, _, _, slot in period_runs([(weight, 1) for weight in weights]):
+        slots[stream].append(slot)
     return slots
 
 
@@ -87,6 +104,10 @@ def interleave(
     following blocks too. `in_mixture` holds up to the first slot for which a source has run out;
     later rows are the surplus that the weights leave no room for.
 
+    `weights` map names to whole numbers, or are a table like that of `damped_weights`, with one row
+    per source. Its weights are sizes, which are rounded up to whole blocks, and its null name
+    stands for the null source alone.
+
     A source is read once, unless `epochs` lets a scarce one be read more often. Each of its rows
     then comes out once per `epoch`, counted from 0, and each epoch is shuffled anew.
 
@@ -94,43 +115,43 @@ def interleave(
     no weight, or weight 0, get no slot. Repeated rows stay. Rows with equal or null ids follow one
     another in their source.
     """
-    if block_size < 1 or min(weights.values(), default=0) < 0 or sum(weights.values()) > MAX_PERIOD:
-        raise ValueError(
-            f"blocks need a size, and weights of 0 or more must sum to {MAX_PERIOD} at most"
-        )
     epochs = epochs or {}
-    if min(epochs.values(), default=1) < 1 or not epochs.keys() <= weights.keys():
-        raise ValueError("epochs must be at least 1, and name only sources that have a weight")
-    names = sorted(weights, key=lambda name: (name is OTHERS, name))
-    placed, totals = _place_in_streams(docs, names, epochs, source, size, seed)
-    active = {at: weights[name] for at, name in enumerate(names) if weights[name] and at in totals}
-    quotas = [weight // math.gcd(*active.values()) for weight in active.values()]
-    period, plan = sum(quotas) or 1, dict(zip(active, period_slots(quotas)))
-
-    def first_empty_slot(stream: int) -> int:
-        cycles, turn = divmod(-(-totals[stream] // block_size), len(plan[stream]))
-        return cycles * period + plan[stream][turn]
-
-    spark = docs.sparkSession
-    shares = literal_table(spark, zip(active, quotas), "stream INT, quota LONG")
-    turns = [(stream, *turn) for stream, slots in plan.items() for turn in enumerate(slots)]
-    turns = literal_table(spark, turns, "stream INT, turn LONG, phase LONG")
+    if block_size < 1 or min(epochs.values(), default=1) < 1:
+        raise ValueError("the block size and all epochs must be at least 1")
+    rows = docs.select(
+        carried(docs.columns),
+        F.col(source).cast("string").alias("name"),
+        _size(size).alias("size"),
+        F.xxhash64(F.lit(seed), "doc_id").alias("draw"),
+    )
+    if isinstance(weights, DataFrame):
+        rows, quotas = _streams_by_table(rows, weights, epochs, block_size)
+    else:
+        rows, quotas = _streams_by_mapping(rows, weights, epochs)
+    placed, totals = _place_in_streams(rows)
+    period = sum(quota * count for quota, count in quotas) or 1
+    turns = _turns(docs.sparkSession, quotas)
+    turns = F.broadcast(turns) if period <= BROADCAST_SLOTS else turns
+
+    def with_slots(blocks: DataFrame) -> DataFrame:
+        phased = blocks.selectExpr("*", "block % quota AS turn")
+        phased = phased.join(turns, ["stream", "turn"], "left")
+        return phased.selectExpr("*", f"block DIV quota * {period} + phase AS slot")
+
     scheduled = (
-        placed.join(F.broadcast(shares), "stream", "left")
-        .selectExpr(
+        placed.selectExpr(
             "*", f"start DIV {block_size} AS block", f"start % {block_size} AS block_offset"
         )
-        .selectExpr("*", "block % quota AS turn")
-        .join(F.broadcast(turns), ["stream", "turn"], "left")
+        .transform(with_slots)
         .selectExpr(
             "*",
             f"quota / {period} AS target_share",
             f"block * {period} DIV quota AS release",
             f"((block + 1) * {period} + quota - 1) DIV quota AS deadline",
-            f"block DIV quota * {period} + phase AS slot",
         )
     )
-    end = min(map(first_empty_slot, plan), default=0)
+    first_empty = totals.selectExpr("*", f"(size + {block_size - 1}) DIV {block_size} AS block")
+    end = with_slots(first_empty).agg(F.min("slot")).first()[0] or 0
     in_mixture = F.coalesce(F.col("slot") < end, F.lit(False))
     return with_carried(scheduled.withColumn("in_mixture", in_mixture), *SCHEDULE)
 
@@ -156,50 +177,109 @@ def _size(column: str | None) -> Column:
     return F.greatest(F.col(column) if column else F.length(text_of()), F.lit(1)).cast("long")
 
 
-def _place_in_streams(
-    docs: DataFrame,
-    names: list[str | None],
-    epochs: Mapping[str | None, int],
-    source: str,
-    size: str | None,
-    seed: int,
-) -> tuple[DataFrame, dict[int, int]]:
-    """Per row and `epoch` its `stream`, a place in `names`, and `start`; and the streams' sizes.
+def _streams_by_mapping(
+    rows: DataFrame, weights: Mapping[str | None, int], epochs: Mapping[str | None, int]
+) -> tuple[DataFrame, Quotas]:
+    """Add each row's `stream`, `quota` and `epochs`. Streams without a quota are negative."""
+    if min(weights.values(), default=0) < 0 or sum(weights.values()) > MAX_PERIOD:
+        raise ValueError(f"weights of 0 or more must sum to {MAX_PERIOD} at most")
+    if not epochs.keys() <= weights.keys():
+        raise ValueError("epochs must name only sources that have a weight")
+    spark, names = rows.sparkSession, [*sorted(weights.keys() - {OTHERS}), OTHERS]
+    listed = literal_table(spark, enumerate(names), "listed INT, name STRING")
+    rows = rows.join(F.broadcast(listed), "name", "left").fillna(len(names) - 1, "listed")
+    present = [names[at] for (at,) in sorted(rows.select("listed").distinct().collect())]
+    active = {name: weights[name] for name in present if weights.get(name)}
+    unit = math.gcd(*active.values())
+    plan = {name: (stream, active[name] // unit) for stream, name in enumerate(active)}
+    streams = [
+        (at, *plan.get(name, (-1 - at, None)), epochs.get(name, 1)) for at, name in enumerate(names)
+    ]
+    streams = literal_table(spark, streams, "listed INT, stream LONG, quota LONG, epochs INT")
+    return rows.join(F.broadcast(streams), "listed"), [(quota, 1) for _, quota in plan.values()]
+
+
+def _streams_by_table(
+    rows: DataFrame, weights: DataFrame, epochs: Mapping[str | None, int], block_size: int
+) -> tuple[DataFrame, Quotas]:
+    """Add each row's `stream`, `quota` and `epochs`. Streams are numbered by rising quota.
+
+    Only the distinct quotas are collected, and a period of p slots has under (2 * p) ** 0.5.
+    """
+    spark = rows.sparkSession
+    # Never null, so that the null source joins like any other.
+    key = F.expr("coalesce(concat('=', name), '') AS key")
+    weighted = weights.where("weight > 0").select(key, "weight")
+    repeats = literal_table(spark, epochs.items(), "name STRING, epochs INT").select(key, "epochs")
+    if epochs and not repeats.join(weighted, "key", "anti").isEmpty():
+        raise ValueError("epochs must name only sources that have a weight")
+    rows = rows.select("*", key)
+    sources = rows.groupBy("key").agg(F.count("*").alias("n_rows")).join(weighted, "key")
+    sources = stored(sources.selectExpr("*", f"ceil(weight / {block_size}) AS blocks"), "sources")
+    least, count = sources.agg(F.min("blocks"), F.count("*")).first()
+    sources = sources.selectExpr(
+        "key",
+        "n_rows",
+        f"blocks DIV {max(1, (least or 0) // WEIGHT_RESOLUTION)} AS quota",
+        f"pmod(xxhash64(key), {shuffle_partitions(spark)}) AS stripe",
+    )
+    quotas = sorted(map(tuple, sources.groupBy("quota").count().collect()))
+    firsts = zip(dict(quotas), accumulate((n for _, n in quotas), initial=0))
+    stripes = sources.groupBy("quota", "stripe").agg(F.count("*").alias("size"))
+    before = _size_before(Window.partitionBy("quota").orderBy("stripe"))
+    within = F.row_number().over(Window.partitionBy("quota", "stripe").orderBy("key")) - 1
+    streams = (
+        sources.join(stripes.select("quota", "stripe", before.alias("base")), ["quota", "stripe"])
+        .join(F.broadcast(literal_table(spark, firsts, "quota LONG, first LONG")), "quota")
+        .select("key", "n_rows", "quota", (F.col("first") + F.col("base") + within).alias("stream"))
+    )
+    streams = stored(streams, "streams")
+    if count <= BROADCAST_SOURCES:
+        rows = rows.join(F.broadcast(streams), "key", "left")
+    else:
+        rows = join_per_group(rows, streams, "key")
+    rows = rows.join(F.broadcast(repeats), "key", "left")
+    return rows.fillna({"stream": -1, "epochs": 1}), quotas
+
+
+def _turns(spark: SparkSession, quotas: Quotas) -> DataFrame:
+    """Per `stream` and `turn` its `phase`, the slot in a period. It is stored a part at a time."""
+    folder, schema = scratch_folder(spark, "turns"), "first LONG, length LONG, turn LONG, slot LONG"
+    for part in batched(period_runs(quotas), RUNS_AT_ONCE) if quotas else [()]:
+        small_frame(spark, part, schema).coalesce(1).write.parquet(folder, "append")
+    runs = spark.read.schema(schema).parquet(folder)
+    steps = runs.selectExpr("*", "explode(sequence(0L, length - 1)) AS step")
+    return steps.selectExpr("first + step AS stream", "turn", "slot + step AS phase")
+
+
+def _place_in_streams(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per row and `epoch` its `start` in its stream; and the streams' sizes.
 
     An epoch is ordered by a hash of the ids. It is cut into stripes by the hash's leading bits, and
     each stripe keeps its own running total, so that a large source is summed by all tasks.
     """
-    spark = docs.sparkSession
-    stripe_bits = (4 * shuffle_partitions(spark)).bit_length()
-    listed = [(at, name, epochs.get(name, 1)) for at, name in enumerate(names)]
-    streams = literal_table(spark, listed, "listed INT, name STRING, epochs INT")
-    last_epoch = F.coalesce("epochs", F.lit(epochs.get(OTHERS, 1))) - 1
+    stripe_bits = (4 * shuffle_partitions(rows.sparkSession)).bit_length()
     drawn = (
-        docs.select(
-            carried(docs.columns),
-            F.col(source).cast("string").alias("name"),
-            _size(size).alias("size"),
-            F.xxhash64(F.lit(seed), "doc_id").alias("draw"),
-        )
-        .join(F.broadcast(streams), "name", "left")
-        .withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
+        rows.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("epochs") - 1)))
         .withColumn("draw", F.expr("IF(epoch = 0, draw, xxhash64(draw, epoch))"))
         .selectExpr(
             "row",
             "epoch",
             "size",
             "draw",
-            f"coalesce(listed, {names.index(OTHERS) if OTHERS in names else -1}) AS stream",
+            "stream",
+            "quota",
             f"epoch * {2**stripe_bits}L + shiftright(draw, {64 - stripe_bits}) AS stripe",
         )
     )
-    stripes = stored(drawn.groupBy("stream", "stripe").agg(F.sum("size").alias("size")), "stripes")
+    size = F.sum("size").alias("size")
+    stripes = stored(drawn.groupBy("stream", "quota", "stripe").agg(size), "stripes")
     before = _size_before(Window.partitionBy("stream").orderBy("stripe"))
     within = _size_before(Window.partitionBy("stream", "stripe").orderBy("draw", "size"))
     bases = stripes.select("stream", "stripe", before.alias("base"))
-    placed = drawn.join(bases, ["stream", "stripe"])
-    totals = dict(stripes.groupBy("stream").sum("size").collect())
-    return placed.select("row", "epoch", "stream", (F.col("base") + within).alias("start")), totals
+    placed = drawn.join(bases, ["stream", "stripe"]).withColumn("start", F.col("base") + within)
+    totals = stripes.groupBy("stream", "quota").agg(size)
+    return placed.select("row", "epoch", "stream", "quota", "start"), totals
 
 
 def _size_before(window: WindowSpec) -> Column:

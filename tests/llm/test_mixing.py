@@ -1,3 +1,4 @@
+import math
 from collections import Counter
 from itertools import accumulate
 
@@ -5,6 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from feedforge.llm import mixing
 from feedforge.llm.mixing import OTHERS, damped_weights, interleave, mix_sources, period_slots
 from tests.builders import tuples
 from tests.llm.corpus import documents, runs_python, with_clashes
@@ -61,13 +63,66 @@ def test_a_scarce_source_is_read_again_in_a_new_order(spark, scarce):
 def test_damped_weights_use_small_sources_in_full(spark):
     docs = sources(spark, hot=1600, b=200, c=200, tiny=1)
     weights = damped_weights(docs)
-    assert weights.keys() == {"hot", "c", OTHERS}
+    assert dict(weights.collect()) == {"hot": 8947, "b": 2000, "c": 2000, "tiny": 10}
     kept = dict(mix_sources(docs, weights, block_size=10).groupBy("source").count().collect())
     assert kept == pytest.approx(
-        {"hot": (1600 * 667) ** 0.5, "b": 200, "c": 200, "tiny": 1}, rel=0.01
+        {"hot": (1600 * 2001 / 4) ** 0.5, "b": 200, "c": 200, "tiny": 1}, rel=0.01
     )
 
 
+def test_thousands_of_small_sources_stay_whole_beside_a_hot_one(spark):
+    small = {f"s{n}": 3 for n in range(2000)}
+    docs = sources(spark, hot=3000, **small)
+    mixed = mix_sources(docs, damped_weights(docs), block_size=10)
+    kept = dict(mixed.groupBy("source").count().collect())
+    assert kept.items() >= small.items()
+    # The mixture ends when the small sources' fourth blocks fall due, at the latest.
+    damped = (3000 * 9000 / 2001) ** 0.5
+    assert damped <= kept["hot"] <= (damped + 1) * 4 / 3
+
+
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_every_source_is_scheduled_by_its_own_weight(spark, monkeypatch, shuffled):
+    if shuffled:
+        for setting in ("BROADCAST_SOURCES", "BROADCAST_SLOTS", "RUNS_AT_ONCE", "RUN_SLOTS"):
+            monkeypatch.setattr(mixing, setting, 100)
+    counts = Counter({"hot": 2000, None: 2} | {f"s{n}": 1 + n % 7 for n in range(1200)})
+    rows = [(place, "x" * 10, "aa", name) for place, name in enumerate(counts.elements())]
+    docs, mean = with_clashes(documents(spark, rows)), counts.total() / len(counts)
+    quotas = {name: math.ceil(min(n, (n * mean) ** 0.5)) for name, n in counts.items()}
+    period, served = sum(quotas.values()), Counter()
+    scheduled = interleave(docs, damped_weights(docs), block_size=10)
+    assert not runs_python(scheduled)
+    for slot, row in enumerate(scheduled.where("in_mixture").orderBy("slot").collect()):
+        quota = quotas[row.source]
+        assert row.release <= row.slot == slot < row.deadline
+        assert row.target_share == pytest.approx(quota / period)
+        assert abs(served[row.source] * period - slot * quota) < period
+        served[row.source] += 1
+        assert abs(served[row.source] * period - (slot + 1) * quota) < period
+    assert served >= Counter(quotas)
+
+
+@given(st.lists(st.tuples(st.integers(1, 20), st.integers(1, 5)), min_size=1, max_size=6))
+@settings(deadline=None, database=None)
+def test_planning_equal_weights_together_changes_no_slot(quotas):
+    weights = [quota for quota, count in quotas for _ in range(count)]
+    slots = [[] for _ in weights]
+    for first, length, _, slot in mixing.period_runs(quotas):
+        for step in range(length):
+            slots[first + step].append(slot + step)
+    assert slots == period_slots(weights)
+
+
+def test_a_table_of_weights_with_epochs_and_absent_or_unlisted_sources(spark):
+    weights = damped_weights(sources(spark, a=10, b=10, absent=10))
+    docs = sources(spark, a=30, b=10, unlisted=5)
+    mixed = mix_sources(docs, weights, block_size=10, epochs={"b": 3})
+    assert Counter(row.source for row in mixed.collect()) == {"a": 30, "b": 30}
+    with pytest.raises(ValueError, match="epochs"):
+        interleave(docs, weights, epochs={"unlisted": 2})
+
+
 def test_odd_rows(spark):
     rows = [(None, None, None, None), (1, ""), (1, ""), (2, "x" * 100_000), (3, "x", "aa", "off")]
     docs = with_clashes(documents(spark, rows))
