@@ -3,7 +3,7 @@
 Outside markup a template's wording is mandatory: the same words must stand in the same order, in
 any case and with any punctuation between them. `<<beginOptional>> ... <<endOptional>>` may be left
 out, and may nest. `<<var;name="...";match="...">>` is replaceable: a match of `.+` or `.*` takes
-any words, and `one|the other` takes one of these wordings.
+any number of words, and `one|the other` takes one of these wordings.
 """
 
 import re
@@ -18,9 +18,6 @@ from feedforge.llm import arrays
 from feedforge.llm.frames import carried, text_of, with_carried
 from feedforge.llm.license_templates import TEMPLATES
 
-# The most words that a freely replaceable region takes, such as the name of a copyright holder.
-MAX_REPLACED_WORDS = 20
-
 _ANY_WORD, _OTHER_WORD = -1, 0
 _MATCH = pa.struct(
     {"label": pa.string(), "template": pa.int32(), "start": pa.int64(), "end": pa.int64()}
@@ -34,7 +31,7 @@ _FINDINGS = (
 def scan_licenses(
     docs: DataFrame,
     templates: Sequence[tuple[str, str]] = TEMPLATES,
-    max_replaced_words: int = MAX_REPLACED_WORDS,
+    max_replaced_words: int | None = None,
 ) -> DataFrame:
     """Add `n_words`, `matches` and `coverage`, the share of words in a match. Nothing is shuffled.
 
@@ -43,6 +40,10 @@ def scan_licenses(
     every place where a template is accepted, with the longest reading, in order of start; matches
     may overlap. Words lie between ASCII characters other than letters and digits. A null or empty
     text has no words and no matches. Repeated rows each get their result.
+
+    A freely replaceable region grows until the wording after it completes the template, so a match
+    does not run on to a later repeat of that wording. With `max_replaced_words`, it takes the
+    longest reading of at most so many words instead.
     """
     automaton = Automaton(templates, max_replaced_words)
     scan = arrays.text_udf(automaton.scan, _FINDINGS)
@@ -54,17 +55,20 @@ class Automaton:
     """A nondeterministic automaton without empty moves. State 0 starts all templates.
 
     Each word of a template is a state, which is entered from all states where the wording before
-    it can end.
+    it can end. A freely replaceable region is one state that loops on any word.
     """
 
-    def __init__(self, templates: Sequence[tuple[str, str]], max_replaced_words: int):
+    def __init__(self, templates: Sequence[tuple[str, str]], max_replaced_words: int | None = None):
         self._labels = [label for label, _ in templates]
         self._max_replaced_words = max_replaced_words
         self._numbers = {b"": _OTHER_WORD}
         self._moves: list[dict[int, list[int]]] = [{}]
         self._accepts: dict[int, int] = {}
+        self._inner_loops: list[set[int]] = []
         for number, (_, markup) in enumerate(templates):
+            self._inner_loops.append(set())
             self._accepts |= dict.fromkeys(self._add_template(markup), number)
+            self._inner_loops[number].difference_update(self._accepts)
         second = [(word, state) for word, states in self._moves[0].items() for state in states]
         if any(state in self._accepts for state in [0, *(state for _, state in second)]):
             raise ValueError("a template needs at least two mandatory words")
@@ -111,7 +115,9 @@ class Automaton:
             }
             if not states:
                 return
-            yield from ((self._accepts[state], length) for state in states & self._accepts.keys())
+            for state in states & self._accepts.keys():
+                yield self._accepts[state], length
+                states -= self._inner_loops[self._accepts[state]]
 
     def _add_template(self, markup: str) -> set[int]:
         """Add a template's states, and return those in which it can end."""
@@ -142,6 +148,11 @@ class Automaton:
                 raise ValueError(f"a match is .+, .* or a choice of wordings, not {match}")
             return set().union(*(self._add_wording(ends, choice) for choice in match.split("|")))
         exits = set(ends) if match == ".*" else set()
+        if self._max_replaced_words is None:
+            (loop,) = self._add_state(ends, _ANY_WORD)
+            self._moves[loop][_ANY_WORD] = [loop]
+            self._inner_loops[-1].add(loop)
+            return exits | {loop}
         for _ in range(self._max_replaced_words):
             ends = self._add_state(ends, _ANY_WORD)
             exits |= ends

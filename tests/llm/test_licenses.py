@@ -59,6 +59,22 @@ def test_mandatory_wording_decides(text, labels):
     assert {match["label"] for match in found["matches"]} == labels
 
 
+@pytest.mark.parametrize("count", [1, 20, 21, 5000])
+def test_a_list_of_holders_may_have_any_length(count):
+    three = re.sub("Example Widgets, Inc|THE COPYRIGHT HOLDERS AND CONTRIBUTORS", prose(count), BSD)
+    two = re.sub(r"3\. Neither.*permission", "", three, flags=re.DOTALL)
+    found = Automaton(TEMPLATES).scan(pa.array([two, three])).to_pylist()
+    labels = [[match["label"] for match in text["matches"]] for text in found]
+    assert labels == [["bsd-2-clause"], ["bsd-3-clause"]]
+
+
+def test_a_long_free_region_does_not_swallow_the_text_after_its_license(spark):
+    text = BSD.replace("THE COPYRIGHT HOLDERS", prose(30))
+    found = by_id(scan_licenses(documents(spark, [text, f"{text} {prose(99)} as is {text}"])))
+    (alone,) = found[0].matches
+    assert [match.end - match.start for match in found[1].matches] == [alone.end] * 2
+
+
 @pytest.mark.parametrize(
     "markup",
     ["", "one", "a b <<beginOptional>> c", "a b <<endOptional>>", 'a <<var;match="[0-9]+">> b'],
