@@ -7,6 +7,7 @@ adding them, a language bundles its texts, and a text gets the language with the
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +16,20 @@ from pyspark.sql import functions as F
 
 from feedforge.llm import arrays
 from feedforge.llm.frames import carried, text_of, with_carried
+from feedforge.runtime import small_frame
 
 UNDETERMINED = "und"
 DIMENSIONS = 2048
 GRAM_LETTERS = 3
 # Prototypes are broadcast, and this bounds them. It exceeds the number of written languages.
 MAX_LANGUAGES = 8192
+# The least score for a language that has too few labelled texts to set its own.
 MIN_SCORE = 0.1
+# Texts are banded by their distinct grams, with two bands to each doubling.
+BANDS = 64
+MIN_BAND_TEXTS = 5
+# A score within so many interquartile ranges below the lower quartile is no outlier (Tukey, 1977).
+FENCE = 3
 
 _POINT_BITS = 21
 _VECTORS_AT_ONCE = 512
@@ -31,10 +39,11 @@ _DENSE_FROM = 16
 
 @dataclass(frozen=True)
 class LanguageProfiles:
-    """The `languages` in order, and one row of `prototypes` for each."""
+    """The `languages` in order, one row of `prototypes` for each, and the `labelled` texts."""
 
     languages: list[str]
     prototypes: np.ndarray
+    labelled: DataFrame | None = None
 
     @classmethod
     def fit(cls, docs: DataFrame, dimensions: int = DIMENSIONS) -> "LanguageProfiles":
@@ -67,7 +76,31 @@ class LanguageProfiles:
             .agg(F.sort_array(F.collect_list(F.struct("axis", "value")))["value"])
         )
         found = {lang: vector for lang, vector in sorted(sums.collect()) if any(vector)}
-        return cls(list(found), np.array(list(found.values()), float).reshape(-1, dimensions))
+        prototypes = np.array(list(found.values()), float).reshape(-1, dimensions)
+        return cls(list(found), prototypes, labelled)
+
+    @cached_property
+    def thresholds(self) -> list[tuple[str, list[float], list[float]]]:
+        """Each language with the score and the margin that mark its texts, per band of length.
+
+        On first use, all labelled texts are scored, and those that get their own label count. Were
+        their language not learned, they would score lower by their margin. Both thresholds
+        allow for half of that loss, and the score's for more where scores scatter widely.
+        """
+        known = {language: {} for language in self.languages}
+        if self.labelled is not None:
+            agreed = self._identified(self.labelled, ["lang"]).where("row.lang = lang_pred")
+            bands = agreed.groupBy("lang_pred", "band").agg(
+                F.count("*").alias("n"),
+                # Rounding bounds the distinct values that an exact percentile has to hold.
+                F.percentile(F.round("score", 3), [0.25, 0.5, 0.75]),
+                F.median(F.round("margin", 3)),
+            )
+            filled = bands.where(F.col("n") >= MIN_BAND_TEXTS).collect()
+            for language, band, _, (low, median, high), margin in filled:
+                score = min(median - margin / 2, low - FENCE * (high - low))
+                known[language][band] = score, margin / 2
+        return [(language, *_for_all_bands(bands)) for language, bands in known.items()]
 
     def identify(self, docs: DataFrame) -> DataFrame:
         """Add `lang_pred`, its cosine as `score` from 0 to 1, and its `margin` over the runner-up.
@@ -75,36 +108,52 @@ class LanguageProfiles:
         Only the text is read. One that is null or has no letter is `und` with score 0, and so is
         every text if no language was learned. A tie goes to the first language by name.
         """
-        return with_carried(self._identified(docs), "lang_pred", "score", "margin")
+        return with_carried(self._identified(docs, docs.columns), "lang_pred", "score", "margin")
 
     def keep_identified(
-        self, docs: DataFrame, languages: list[str] | None = None, min_score: float = MIN_SCORE
+        self, docs: DataFrame, languages: list[str] | None = None, min_score: float | None = None
     ) -> DataFrame:
-        """The unchanged rows that reach `min_score` for one of `languages`, or for any language.
+        """The unchanged rows that are in one of `languages`, or in any learned language.
 
+        A text has to reach `min_score` if that is given, and else one of the two `thresholds` for
+        its language and length. What it has of a second learned language then adds to its score.
         If no language was learned and none is asked for, only texts without a letter go.
         """
         if not self.languages and languages is None:
             return docs.where(text_of().rlike(r"\p{L}"))
         wanted = F.col("lang_pred").isin(self.languages if languages is None else languages)
-        return with_carried(self._identified(docs).where(wanted & (F.col("score") >= min_score)))
-
-    def _identified(self, docs: DataFrame) -> DataFrame:
+        found = self._identified(docs, docs.columns).where(wanted)
+        if min_score is not None:
+            return with_carried(found.where(F.col("score") >= min_score))
+        schema = "lang_pred STRING, scores ARRAY<DOUBLE>, margins ARRAY<DOUBLE>"
+        least = F.broadcast(small_frame(docs.sparkSession, self.thresholds, schema))
+        # Twin languages leave each other hardly any margin, so a margin alone proves nothing.
+        clear = "margin >= greatest(margins[band], scores[band] / 2)"
+        kept = found.join(least, "lang_pred").where(f"blend >= scores[band] OR {clear}")
+        return with_carried(kept)
+
+    def _identified(self, docs: DataFrame, carry: list[str]) -> DataFrame:
         names = np.array([*self.languages, UNDETERMINED], object)
         units = self.prototypes / np.linalg.norm(self.prototypes, axis=1, keepdims=True)
         shared = docs.sparkSession.sparkContext.broadcast(units)
 
         def compare(texts: pa.Array) -> pa.Array:
-            vectors = text_vectors(texts, shared.value.shape[1])
+            entries = _weighted_grams(texts)
+            vectors = _bundle(len(texts), *entries, shared.value.shape[1])
+            bands = arrays.damped(np.bincount(entries[0], minlength=len(texts)) ** 2)
             norms = np.linalg.norm(vectors, axis=1, keepdims=True)
             cosines = vectors @ shared.value.T / np.maximum(norms, 1)
             # A last column for `und`, which beats every cosine or none.
             best = np.hstack([cosines, np.where(norms > 0, -2, 2)]).argmax(axis=1)
             second, first = np.sort(np.pad(cosines.clip(0, 1), [(0, 0), (0, 2)]))[:, -2:].T
-            return arrays.struct_array(lang_pred=names[best], score=first, margin=first - second)
-
-        udf = arrays.text_udf(compare, "lang_pred STRING, score DOUBLE, margin DOUBLE")
-        found = docs.select(carried(docs.columns), udf(text_of()).alias("found"))
+            blend = _blend(cosines, shared.value) if len(shared.value) > 1 else first
+            return arrays.struct_array(
+                lang_pred=names[best], score=first, margin=first - second, blend=blend, band=bands
+            )
+
+        fields = "lang_pred STRING, score DOUBLE, margin DOUBLE, blend DOUBLE, band INT"
+        udf = arrays.text_udf(compare, fields)
+        found = docs.select(carried(carry), udf(text_of()).alias("found"))
         return found.select("row", "found.*")
 
 
@@ -117,6 +166,27 @@ def letter_bits(points: np.ndarray, dimensions: int) -> np.ndarray:
     return arrays.scramble(points[:, None] << 32 | np.arange(dimensions // 64)).view(np.uint8)
 
 
+def _blend(cosines: np.ndarray, units: np.ndarray) -> np.ndarray:
+    """Each text's highest cosine with any mixture of its two nearest prototypes."""
+    nearest = np.argsort(cosines)[:, -2:]
+    second, first = np.take_along_axis(cosines, nearest, axis=1).clip(0, 1).T
+    overlap = np.vecdot(units[nearest[:, 0]], units[nearest[:, 1]])
+    beyond = (second - overlap * first).clip(0) / np.sqrt(np.maximum(1 - overlap**2, 1e-9))
+    return np.hypot(first, beyond)
+
+
+def _for_all_bands(known: dict[int, tuple[float, float]]) -> list[list[float]]:
+    """A band without thresholds takes the nearest ones, scaled down if they are for longer texts.
+
+    A cosine falls about as fast as the root of the number of grams, at most.
+    """
+    if not known:
+        return [[MIN_SCORE] * BANDS] * 2
+    nearest = [min(known, key=lambda at: (abs(at - band), at)) for band in range(BANDS)]
+    scale = 2 ** (np.minimum(np.arange(BANDS) - nearest, 0) / 4)
+    return (np.transpose([known[at] for at in nearest]) * scale).tolist()
+
+
 def _weighted_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Entries (text, code, weight) for each text's distinct grams, and the gram of each code.
 

@@ -1,5 +1,7 @@
+import random
 import re
 from collections import Counter
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -61,6 +63,24 @@ def test_the_filter_keeps_known_languages_unchanged(spark, profiles):
     assert tuples(profiles.keep_identified(docs, ["cc"]), "doc_id") == [(1,)]
 
 
+def test_unlearned_languages_and_random_letters_go_and_short_texts_stay(spark, profiles):
+    # The related language and the gibberish are made up for the test.
+    dice, syllables = random.Random(0), "ka lo mi ve du ri an os".split()
+    related = " ".join("".join(dice.choices(syllables, k=3)) for _ in range(300))
+    gibberish = " ".join("".join(dice.choices(ascii_lowercase, k=5)) for _ in range(3000))
+    foreign = documents(spark, [(0, related, "aa"), (1, related, None), (2, gibberish, None)])
+    assert profiles.keep_identified(foreign, min_score=0.1).count() == 3
+    clean = labelled(spark, 100, 60, 3).union(labelled(spark, 200, 60, 200))
+    docs = clean.union(foreign)
+    for learned in (profiles, LanguageProfiles.fit(docs)):
+        assert tuples(learned.keep_identified(docs)) == tuples(clean)
+
+
+def test_texts_in_two_learned_languages_stay(spark, profiles):
+    docs = documents(spark, [f"{prose(n, n)} {prose(n, n, 'bb')}" for n in (3, 30, 300)])
+    assert tuples(profiles.keep_identified(docs)) == tuples(docs)
+
+
 def test_texts_without_letters_are_undetermined(spark, profiles):
     found = by_id(profiles.identify(with_clashes(documents(spark, [*ODD_TEXTS, "x"]))))
     undetermined = {place: row.score for place, row in found.items() if row.lang_pred == "und"}
