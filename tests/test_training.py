@@ -1,3 +1,4 @@
+import time
 from dataclasses import replace
 from pathlib import Path
 
@@ -11,11 +12,12 @@ from feedforge.model.scoring import scorer_for
 from feedforge.model.settings import TrainingSettings
 from feedforge.model.shards import shard_count, sharded
 from feedforge.model.stored import StoredModel
-from feedforge.model.training import train
+from feedforge.model.training import Trainer, train
 from feedforge.operators.metrics import overall_quality
 from feedforge.sources.outputs import OutputFolder
 from tests import dense_model
 from tests.builders import example, planted_examples, small_architecture, stopped, table, tuples
+from tests.measuring import shuffle_files
 
 QUICK = TrainingSettings(linear_rate=0.2, network_rate=0.02, epochs=3, batch_size=32, shards=3)
 
@@ -146,3 +148,17 @@ def test_tables_and_blocks_convert_into_each_other_across_block_borders(spark, m
     model = StoredModel.from_weights(spark, dense_model.SHAPE, values)
     again = StoredModel.from_blocks(model.architecture, model.to_blocks(depth=3))
     np.testing.assert_array_equal(vectors.dense(again.collect_weights(), len(values)), [values])
+
+
+@pytest.mark.parametrize("resumable", [False, True])
+def test_finished_epochs_leave_no_shuffle_files(spark, planted, output, resumable):
+    shape, settings = small_architecture(), replace(QUICK, epochs=1)
+    folder = OutputFolder(spark, output)
+    with sharded(planted, shape, settings) as shards, folder.publish() as draft:
+        trainer = Trainer.fresh(spark, shape, settings).fit(shards)
+        before = shuffle_files(spark)
+        trainer.run_epoch(shards, draft if resumable else None)
+        deadline = time.monotonic() + 3
+        while shuffle_files(spark) - before and time.monotonic() < deadline:
+            time.sleep(0.1)
+        assert not shuffle_files(spark) - before
