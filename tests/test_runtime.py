@@ -1,9 +1,17 @@
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from feedforge.runtime import CHECKPOINT_SETTING, cached, scratch_folder, spooled, use_all_cores
+from feedforge.runtime import (
+    CHECKPOINT_SETTING,
+    cached,
+    releasing_shuffles,
+    scratch_folder,
+    spooled,
+    use_all_cores,
+)
 
 
 def test_a_cluster_must_name_its_shared_folder():
@@ -37,3 +45,14 @@ def test_only_a_scan_with_few_partitions_is_spread(spark):
     assert use_all_cores(spark.range(100, numPartitions=1), "id").rdd.getNumPartitions() == cores
     wide = spark.range(100, numPartitions=cores)
     assert use_all_cores(wide, "id") is wide
+
+
+def test_shuffles_are_released_until_the_last_of_overlapping_blocks_ends(spark):
+    before = spark.conf.getAll
+    with ExitStack() as first:
+        first.enter_context(releasing_shuffles(spark))
+        within = spark.conf.getAll
+        with releasing_shuffles(spark):
+            first.close()
+            assert spark.conf.getAll == within != before
+    assert spark.conf.getAll == before
