@@ -1,5 +1,6 @@
 import time
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -17,7 +18,7 @@ from feedforge.operators.metrics import overall_quality
 from feedforge.sources.outputs import OutputFolder
 from tests import dense_model
 from tests.builders import example, planted_examples, small_architecture, stopped, table, tuples
-from tests.measuring import shuffle_files
+from tests.measuring import shuffle_files, shuffled_bytes
 
 QUICK = TrainingSettings(linear_rate=0.2, network_rate=0.02, epochs=3, batch_size=32, shards=3)
 
@@ -162,3 +163,28 @@ def test_finished_epochs_leave_no_shuffle_files(spark, planted, output, resumabl
         while shuffle_files(spark) - before and time.monotonic() < deadline:
             time.sleep(0.1)
         assert not shuffle_files(spark) - before
+
+
+def flat_weights(model: StoredModel) -> np.ndarray:
+    return vectors.dense(model.collect_weights(), model.architecture.size)[0]
+
+
+@pytest.mark.parametrize("shards, tolerance", [(3, 0), (20, 1e-6)])
+def test_reading_the_whole_model_learns_the_same_as_looking_it_up(
+    planted, monkeypatch, shards, tolerance
+):
+    settings = replace(QUICK, epochs=1, shards=shards, steps_per_round=40 // shards)
+    whole = flat_weights(train(planted, small_architecture(), settings))
+    monkeypatch.setattr("feedforge.model.shards.MAX_BROADCAST_PARAMETERS", 10)
+    looked_up = flat_weights(train(planted, small_architecture(), settings))
+    np.testing.assert_allclose(whole, looked_up, rtol=0, atol=tolerance)
+
+
+def test_more_shards_do_not_shuffle_more_of_the_model(spark, planted):
+    shape, sizes = small_architecture(), []
+    for count in (20, 60):
+        settings = replace(QUICK, epochs=1, shards=count)
+        with sharded(planted, shape, settings) as shards:
+            trainer = Trainer.fresh(spark, shape, settings).fit(shards)
+            sizes.append(shuffled_bytes(spark, partial(trainer.run_epoch, shards)))
+    assert sizes[1] < 1.2 * sizes[0]
