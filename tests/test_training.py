@@ -188,3 +188,23 @@ def test_more_shards_do_not_shuffle_more_of_the_model(spark, planted):
             trainer = Trainer.fresh(spark, shape, settings).fit(shards)
             sizes.append(shuffled_bytes(spark, partial(trainer.run_epoch, shards)))
     assert sizes[1] < 1.2 * sizes[0]
+
+
+def test_a_coarse_block_is_small_and_keeps_values_of_any_size():
+    random = np.random.default_rng(0)
+    values = random.normal(size=(3, 60_000)) * [[1], [1e-25], [1e25]]
+    values[:, ::10] = 0
+    row = vectors.to_coarse_block(2, values.astype(np.float32))
+    ((places, found),) = vectors.from_blocks(row, np.float32)
+    assert places[0] == 2 * vectors.BLOCK_SIZE and not found[:, 60_000:].any()
+    np.testing.assert_allclose(found[:, :60_000], values, rtol=2**-8)
+    assert row.nbytes < 1.6 * values.size
+
+
+def test_coarse_sums_change_a_round_only_by_their_rounding(planted, monkeypatch):
+    settings = replace(QUICK, epochs=1, shards=20, batch_size=512)
+    exact = flat_weights(train(planted, small_architecture(), settings))
+    monkeypatch.setattr("feedforge.model.training.MAX_EXACT_PLACES", 0)
+    coarse = flat_weights(train(planted, small_architecture(), settings))
+    # Each shard takes one step, which moves no weight by more than the larger rate.
+    assert 0 < np.abs(coarse - exact).max() < settings.linear_rate / 256
