@@ -152,12 +152,13 @@ def backfill(
     for start in range(0, len(due), runs_per_pass):
         runs = due[start : start + runs_per_pass]
         with (
-            cached(examples.run_examples(actions, snapshots, runs, rule)) as built,
+            cached(examples.shared_examples(actions, snapshots, runs, rule)) as shared,
             folder.publish(finishes=[run.test_hour for run in runs]) as draft,
         ):
-            stored = examples.finish(built).selectExpr("test_hour", *_STORED_COLUMNS)
+            stored = examples.finish_shared(shared, runs).selectExpr("test_hour", *_STORED_COLUMNS)
             draft.replace_partitions(SETS, stored, "test_hour", ["test_hour", "split"])
-            draft.append("runs", small_frame(spark, _measure(built, runs), RUNS_SCHEMA).coalesce(1))
+            sizes = _measure(examples.by_set(shared, runs), runs)
+            draft.append("runs", small_frame(spark, sizes, RUNS_SCHEMA).coalesce(1))
     return folder.current()
 
 

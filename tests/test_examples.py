@@ -1,5 +1,9 @@
+import random
+
+import pytest
+
 from feedforge.hours import Run, format_hour
-from feedforge.operators import diagnostics, examples
+from feedforge.operators import asof, diagnostics, examples, skew
 from feedforge.operators.snapshots import flatten
 from feedforge.sources.example_files import example_line
 from tests.builders import action, hour, snapshot, table, tuples
@@ -76,3 +80,39 @@ def test_reports_on_empty_logs_have_all_their_rows(spark):
     lookback = diagnostics.lookback_sweep(actions, snapshots, RUN, [0, 3])
     assert tuples(lookback) == [(0, 0, 0, 0, 0), (3, 0, 0, 0, 0)]
     assert tuples(diagnostics.threshold_sweep(actions, [10])) == [(10, 0, 0, 0, 0, 0)]
+
+
+def test_an_example_that_many_runs_hold_is_built_once(spark):
+    runs = Run.hourly(format_hour(hour(1)), format_hour(hour(12)))
+    given = logs(spark, [action(1, 1, "like", 20)], [snapshot(7, 1, 1, 10)])
+    shared = examples.shared_examples(*given, runs)
+    assert shared.count() == 1
+    copies = tuples(examples.by_set(shared, runs), "test_hour", "split", "snapshot_id")
+    assert copies == [(run.test_hour, "train", 7) for run in runs]
+
+
+@pytest.mark.parametrize("sampled", [0.0, 1.0])
+def test_runs_built_together_equal_a_search_by_hand(spark, monkeypatch, sampled):
+    monkeypatch.setattr(asof, "WINDOWS_PER_PAGE", 3)
+    monkeypatch.setattr(skew, "SAMPLE_FRACTION", sampled)
+    dice = random.Random(0).randrange
+    pairs = [(1, 1)] * 40 + [(1 + dice(12), 1 + dice(3)) for _ in range(200)]
+    deeds = [(pair, int(dice(4) == 0), dice(30), dice(7)) for pair in pairs]
+    shots = [(pair, dice(30), number, dice(7)) for number, pair in enumerate(pairs)]
+    runs = [Run.plan(format_hour(hour(n - 1)), 3, format_hour(hour(n)), 1) for n in range(3, 7)]
+    expected = []
+    for n, run in enumerate(runs, 3):
+        for split, hours in {"train": range(n - 3, n), "test": [n]}.items():
+            found = []
+            for pair in {pair for pair, *_, at in deeds if at in hours}:
+                label, time = max(d[1:3] for d in deeds if d[0] == pair and d[3] in hours)
+                seen = [s[1:3] for s in shots if s[0] == pair and s[1] < time and 0 <= n - s[3] < 4]
+                if seen and max(seen)[1] % 5:
+                    found.append((pair[0], label, max(seen)[1]))
+            kept = {user for user, label, _ in found if label or split == "test"}
+            expected += [(run.test_hour, split, *row) for row in found if row[0] in kept]
+    actions = [action(*pair, "like" if y else "show", time, at=at) for pair, y, time, at in deeds]
+    snapshots = [snapshot(n, *pair, time, n % 5 > 0, at) for pair, time, n, at in shots] * 2
+    with examples.finished_sets(*logs(spark, actions, snapshots), runs) as sets:
+        rows = tuples(sets, "test_hour", "split", "user_id", "label", "snapshot_id")
+    assert rows == sorted(expected)
