@@ -208,3 +208,13 @@ def test_coarse_sums_change_a_round_only_by_their_rounding(planted, monkeypatch)
     coarse = flat_weights(train(planted, small_architecture(), settings))
     # Each shard takes one step, which moves no weight by more than the larger rate.
     assert 0 < np.abs(coarse - exact).max() < settings.linear_rate / 256
+
+
+@pytest.mark.parametrize("sides, most", [("linear", 0.6), ("network", 0.6), ("joint", 1)])
+def test_optimizer_state_is_kept_only_where_a_side_has_gradients(planted, sides, most):
+    shape = small_architecture(sides)
+    batch = kernels.to_batch(encode(planted, shape.layout, ["label"]).toArrow())
+    kept = np.zeros(shape.size, bool)
+    kept[shape.learned_span] = True
+    gradients = kernels.Weights(shape, np.full(shape.size, 0.01)).gradients(batch)
+    assert all(kept[places].all() for _, places, _ in gradients) and kept.mean() <= most
