@@ -24,12 +24,12 @@ def follow_snapshot_scores(
     """
 
     def score(batch: DataFrame, draft: Draft) -> None:
-        with cached(use_all_cores(batch, "snapshot_id")) as rows:
-            valid = flatten(rows, "snapshot_id")
-            scored = scorer.score(valid, ["snapshot_id", "user_id", "item_id"])
-            draft.append("scores", scored.drop("logit"))
-            invalid = rows.selectExpr("*", f"{FIRST_DEFECT} AS defect").where("defect IS NOT NULL")
-            draft.append("invalid", invalid.hint("rebalance"))
+        # The batch is scanned twice: cached, nested rows take many times the room of their files.
+        valid = flatten(use_all_cores(batch, "snapshot_id"), "snapshot_id")
+        scored = scorer.score(valid, ["snapshot_id", "user_id", "item_id"])
+        draft.append("scores", scored.drop("logit"))
+        invalid = batch.selectExpr("*", f"{FIRST_DEFECT} AS defect").where("defect IS NOT NULL")
+        draft.append("invalid", invalid.hint("rebalance"))
 
     with scorer_for(model) as scorer:
         return follow(snapshots, output, score, every).read("scores")

@@ -202,3 +202,15 @@ def test_online_training_scores_before_it_learns_and_survives_a_stop(
     untrained = scorer_for(model).score(table(spark, "examples", rows), []).first().probability
     assert resumed[0][1] == pytest.approx(untrained)
     assert resumed[0][1] < resumed[1][1] < resumed[2][1]
+
+
+def test_streamed_snapshots_are_scored_without_a_cached_copy(
+    spark, arrive, model, output, monkeypatch
+):
+    stream = arrive("feature_snapshots", [snapshot(n, 1, 2, 3, valid=n > 0) for n in range(3)])
+    persisted = []
+    monkeypatch.setattr(type(stream), "persist", lambda rows: persisted.append(rows))
+    scores = models.follow_snapshot_scores(stream, model, output)
+    assert not persisted
+    assert tuples(scores, "snapshot_id") == [(1,), (2,)]
+    assert tuples(OutputFolder(spark, output).current().read("invalid"), "snapshot_id") == [(0,)]
