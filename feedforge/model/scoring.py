@@ -19,13 +19,13 @@ from feedforge.model.shards import Reach, requests_of
 from feedforge.model.stored import StoredModel
 from feedforge.operators.ordering import top_per_key
 from feedforge.operators.snapshots import current_features
-from feedforge.runtime import checkpoint
+from feedforge.runtime import checkpoint, tasks_for
 from feedforge.schemas import FEATURES
 
 # Rows per matrix product: few enough for the activations to stay in the processor's cache.
 CHUNK_ROWS = 480
-# About this many examples share one look-up of the weights that they read.
-LOOK_UP_ROWS = 2**14
+# Up to about this many examples share one look-up of the weights that they read.
+LOOK_UP_ROWS = 2**17
 
 
 class Scorer(ABC):
@@ -145,11 +145,11 @@ class LookUpScorer(Scorer):
             ]
             return examples.append_column("logit", pa.array(np.concatenate(logits)))
 
-        count = 1 + rows.count() // LOOK_UP_ROWS
+        count = tasks_for(rows.sparkSession, rows.count(), LOOK_UP_ROWS)
         dealt = rows.selectExpr("*", f"int(pmod(xxhash64(_row), {count})) AS shard")
         dealt = dealt.repartitionById(count, "shard")
         requests = requests_of(dealt, shape, "shard")
-        reached = vectors.look_up(self._blocks, requests, count, np.float32)
+        reached = vectors.look_up(self._blocks, requests, count, np.float32, depth=1)
         return (
             dealt.groupBy("shard")
             .cogroup(reached.repartitionById(count, "shard").groupBy("shard"))

@@ -2,6 +2,7 @@ from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from feedforge.jobs import models
@@ -12,6 +13,7 @@ from feedforge.plans import scoring as queries
 from feedforge.sources.outputs import OutputFolder
 from tests.builders import example, planted_examples, table, tuples
 from tests.dense_model import SHAPE, logit_of, random_values
+from tests.measuring import stages_run
 
 ROWS = [
     *planted_examples(40),
@@ -104,3 +106,14 @@ def test_a_query_needs_only_the_tables_that_it_reads(
     for name in ["examples", "model_embeddings", *tables.split()]:
         (tmp_path / f"{name}.parquet").symlink_to(Path(small_table_dir, f"{name}.parquet"))
     assert query(spark, str(tmp_path)).first() is not None
+
+
+def test_scoring_by_look_up_sends_the_examples_no_optimizer_state(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "LOOK_UP_ROWS", 3)
+    state, largest = np.random.default_rng(0).random((3, SHAPE.size), np.float32), []
+    for held in (state[:1], state):
+        blocks = spark.createDataFrame(pa.table(vectors.to_blocks(vectors.sparse(held))))
+        with stages_run(spark) as stages:
+            scoring.LookUpScorer(SHAPE, blocks).score(table(spark, "examples", ROWS), []).collect()
+        largest.append(max(stage.shuffled_bytes for stage in stages))
+    assert largest[1] < 1.5 * largest[0]
