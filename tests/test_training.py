@@ -218,3 +218,21 @@ def test_optimizer_state_is_kept_only_where_a_side_has_gradients(planted, sides,
     kept[shape.learned_span] = True
     gradients = kernels.Weights(shape, np.full(shape.size, 0.01)).gradients(batch)
     assert all(kept[places].all() for _, places, _ in gradients) and kept.mean() <= most
+
+
+@pytest.mark.parametrize("grades", [["A", "new", "B", "other"], ["A", "B"]])
+def test_extra_buckets_get_the_gradient_of_the_whole_batch(spark, grades):
+    shape = small_architecture()
+    shape = replace(shape, layout=shape.layout.with_extra_buckets(1))
+    rows = [example(n, label=1, grade=grade, song_src=2) for n, grade in enumerate(grades)]
+    encoded = encode(table(spark, "examples", rows), shape.layout, ["label"])
+    batch, free = kernels.to_batch(encoded.toArrow()), kernels.extra_bucket_weights(shape)
+    weights = kernels.Weights(shape, np.random.default_rng(0).normal(0, 0.1, shape.size))
+    whole, found = np.zeros((2, shape.size))
+    for _, places, piece in weights.gradients(batch):
+        whole[places] += piece
+    for _, places, piece in weights.bucket_gradients(batch, free):
+        assert free[places].all()
+        found[places] += piece
+    np.testing.assert_allclose(found, whole * free, atol=1e-14)
+    assert found.any() == ("new" in grades)
