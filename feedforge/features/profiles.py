@@ -12,12 +12,15 @@ from feedforge.features.layout import Cross, Embedded
 from feedforge.features.vocabularies import terms_of
 from feedforge.functions.hashing import md5_hash
 from feedforge.functions.sketches import SKETCHES_PER_MERGE, distinct_sketch, for_sketching
+from feedforge.operators.skew import HotKeys
 from feedforge.operators.totals import total_for_each
-from feedforge.runtime import checkpoint
+from feedforge.runtime import checkpoint, tasks_for
 from feedforge.schemas import SPLITS
 
 # Quantiles are off by at most this inverse share of the rows.
 QUANTILE_ACCURACY = 2_000
+# A task counts at most about this many values, which bounds its hash table.
+VALUES_PER_TASK = 2**22
 _EXACT_DOUBLES = 2**53
 
 
@@ -42,7 +45,9 @@ def distinct_keys(examples: DataFrame, hashed: Sequence[Embedded | Cross]) -> Da
 def hash_collisions(examples: DataFrame, hashed: Sequence[Embedded | Cross]) -> DataFrame:
     """How many values of each hashed feature share a bucket under the MD5 hash.
 
-    Values are counted first, so each is hashed once however many examples hold it.
+    Values are counted first, so each is hashed once however many examples hold it. Most values of
+    a cross are rare, so they are dealt to as many tasks as their number calls for, and only hot
+    ones are combined before the shuffle.
     """
     rows = (
         {
@@ -54,12 +59,16 @@ def hash_collisions(examples: DataFrame, hashed: Sequence[Embedded | Cross]) ->
         for key in hashed
     )
     occurrences = unpivot(examples, [], rows)
+    keyed = occurrences.selectExpr("*", "xxhash64(feature, left_value, right_value) AS _key")
+    hot, value = HotKeys.find(keyed, ["_key"]), occurrences.columns
+    tasks = tasks_for(examples.sparkSession, examples.count() * len(hashed), VALUES_PER_TASK)
+    ordinary = hot.without(keyed).select(*value) if hot else occurrences
+    counted = ordinary.repartition(tasks, *value).groupBy(*value).count()
+    if hot:
+        counted = counted.union(hot.only(keyed).groupBy(*value).count())
     key_hash = md5_hash("concat_ws('|', left_value, right_value)")
-    buckets = (
-        occurrences.groupBy(*occurrences.columns)
-        .count()
-        .groupBy("feature", F.expr(f"pmod({key_hash}, buckets) AS bucket"))
-        .agg(F.expr("count(*) AS held"), F.expr("sum(count) AS holders"))
+    buckets = counted.groupBy("feature", F.expr(f"pmod({key_hash}, buckets) AS bucket")).agg(
+        F.expr("count(*) AS held"), F.expr("sum(count) AS holders")
     )
     return total_for_each(
         buckets,

@@ -9,10 +9,11 @@ import pytest
 from feedforge.features import profiles
 from feedforge.features.encoding import with_defaults
 from feedforge.features.layout import CROSSES, ID_FEATURES
-from feedforge.operators import log_health
+from feedforge.operators import log_health, skew
 from feedforge.plans import features, logs
 from feedforge.sources.tables import read_table
-from tests.builders import action, example, hour, table, tuples
+from tests.builders import action, example, hour, planted_examples, table, tuples
+from tests.measuring import stages_run
 
 HASHED = {key.name: key for key in (*ID_FEATURES, *CROSSES)}
 
@@ -101,3 +102,13 @@ def test_profiles_of_no_examples_are_zeros(spark):
     assert tuples(profiles.distinct_keys(empty, hashed), "distinct_estimate") == [(0,)] * 22
     assert [row[1:] for row in tuples(profiles.hash_collisions(empty, hashed))] == [(0,) * 5] * 22
     assert tuples(profiles.split_overlap(empty, {"user": ["user_id"]})) == [("user", 0, 0, 0, 0, 0)]
+
+
+def test_more_values_are_counted_by_more_tasks_to_the_same_collisions(spark, monkeypatch):
+    rows, hashed = table(spark, "examples", planted_examples(200)), [*ID_FEATURES, CROSSES[0]]
+    expected = tuples(profiles.hash_collisions(rows, hashed))
+    monkeypatch.setattr(profiles, "VALUES_PER_TASK", 100)
+    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
+    with stages_run(spark) as stages:
+        assert tuples(profiles.hash_collisions(rows, hashed)) == expected
+    assert max(stage.tasks for stage in stages) >= 12
