@@ -17,7 +17,7 @@ from feedforge.functions.times import hour_text
 from feedforge.hours import HOUR, TEST_HOURS, TRAIN_HOURS, format_hour, parse_hour
 from feedforge.operators import examples, labels
 from feedforge.operators.snapshots import with_key
-from feedforge.runtime import cached, side_by_side
+from feedforge.runtime import side_by_side
 from feedforge.schemas import EXAMPLE_COLUMNS, PAIR
 from feedforge.sources.outputs import Draft, OutputFolder
 from feedforge.streaming.runner import follow
@@ -60,18 +60,13 @@ def _take_batch(batch: DataFrame, draft: Draft) -> None:
 
 def _buffer(batch: DataFrame, draft: Draft) -> dict[str, list[str]]:
     """Merge both sides of a batch into their tables' hourly parts, and return these hours."""
-    with cached(batch):
-        actions = labels.label_actions(batch.select("action.*"))
-        sides = {
-            _WINNERS: (_hourly_winners(actions), _hourly_winners),
-            _SNAPSHOTS: (with_key(batch.select("snapshot.*")), with_key),
-        }
-
-        def merge(table: str) -> list[str]:
-            rows, combine = sides[table]
-            return draft.merge(table, rows, f"{hour_text()} AS hour", combine)
-
-        return dict(zip(sides, side_by_side(draft.spark, merge, list(sides))))
+    part = f"{hour_text()} AS hour"
+    winners = _hourly_winners(labels.label_actions(batch.select("action.*")))
+    steps = {
+        _WINNERS: lambda: draft.merge(_WINNERS, winners, part, _hourly_winners),
+        _SNAPSHOTS: lambda: draft.extend(_SNAPSHOTS, with_key(batch.select("snapshot.*")), part),
+    }
+    return dict(zip(steps, side_by_side(draft.spark, lambda table: steps[table](), list(steps))))
 
 
 def _hourly_winners(labelled: DataFrame) -> DataFrame:
@@ -93,7 +88,6 @@ def _with_neighbours(hours: Collection[str], step: timedelta) -> set[str]:
 
 
 def _examples_of(winners: DataFrame, snapshots: DataFrame) -> DataFrame:
-    built = examples.hourly_examples(winners, snapshots, SNAPSHOT_HOURS).selectExpr(
+    return examples.hourly_examples(winners, snapshots, SNAPSHOT_HOURS).selectExpr(
         "log_hour", examples.PAIR_KEY, "snapshot_id", *EXAMPLE_COLUMNS, f"{hour_text()} AS hour"
     )
-    return built.hint("rebalance", "hour")

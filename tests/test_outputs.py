@@ -5,6 +5,7 @@ import pytest
 from feedforge.sources import filesystem, outputs
 from feedforge.sources.outputs import OutputFolder, publish_table
 from tests.builders import stopped, tuples
+from tests.measuring import shuffled_bytes
 
 
 def test_a_stopped_job_leaves_the_last_version_readable(spark, output):
@@ -119,3 +120,14 @@ def test_only_written_and_covered_partitions_are_replaced(spark, output):
         with folder.publish() as draft:
             draft.replace_partitions("rows", rows, "id", ["id"], covered)
     assert tuples(folder.current().read("rows")) == [(0, "new"), (2, "old")]
+
+
+def test_rows_are_added_to_their_parts_without_being_shuffled(spark, output):
+    rows = spark.range(30_000).selectExpr("id", "xxhash64(id) AS payload")
+    part, folder = "id % 3 AS third", OutputFolder(spark, output)
+    with folder.publish() as draft:
+        assert shuffled_bytes(spark, lambda: draft.extend("rows", rows, part)) < 5_000
+    with folder.publish() as later:
+        assert later.extend("rows", rows.where("id = 4"), part) == ["1"]
+    assert later.folders("rows", ["0", "2"]) == draft.folders("rows", ["0", "2"])
+    assert later.read("rows").count() == 30_001
