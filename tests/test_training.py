@@ -236,3 +236,50 @@ def test_extra_buckets_get_the_gradient_of_the_whole_batch(spark, grades):
         found[places] += piece
     np.testing.assert_allclose(found, whole * free, atol=1e-14)
     assert found.any() == ("new" in grades)
+
+
+def test_rare_indicators_get_their_gradient_without_being_multiplied(monkeypatch):
+    shape, random = small_architecture("network"), np.random.default_rng(0)
+    layout, widths, multiply = shape.layout, [], kernels.network_gradients
+    indicators = np.full((200, len(layout.indicators)), -1)
+    indicators[:, 0], indicators[:, 1] = 0, 1 + np.arange(200) % 20
+    indicators[::3, 2] = random.integers(21, layout.indicator_width, 67)
+    batch = {
+        "label": random.integers(0, 2, 200),
+        "numbers": random.normal(size=(200, len(layout.numbers))),
+        "indicators": indicators,
+        "buckets": random.integers(0, 5, (200, len(layout.embedded))),
+    }
+
+    def recorded(layers, activations, errors):
+        widths.append(activations[0].shape[1])
+        return multiply(layers, activations, errors)
+
+    monkeypatch.setattr(kernels, "network_gradients", recorded)
+    weights = kernels.Weights(shape, random.normal(0, 0.1, shape.size))
+    *_, (_, _, found) = weights.gradients(batch)
+    logits, _, activations = weights.forward(batch)
+    expected, _ = multiply(weights.layers, activations, kernels.sigmoid(logits) - batch["label"])
+    np.testing.assert_allclose(found, np.concatenate(expected, None), rtol=0, atol=1e-12)
+    assert widths == [layout.network_width - layout.indicator_width + 1]
+
+
+@pytest.mark.parametrize("scale, likes", [(1, 3), (10, 2**63 - 1)])
+def test_training_takes_the_steps_of_both_optimizers_in_double_precision(spark, scale, likes):
+    shape, start = dense_model.SHAPE, dense_model.random_values() * scale
+    made_up = [example(n, label=n % 2, user_id=n % 7, like_num=likes) for n in range(200)]
+    rows, settings = table(spark, "examples", made_up), TrainingSettings(epochs=2)
+    batch = kernels.to_batch(encode(rows, shape.layout, ["label"]).toArrow())
+    values, (means, squares) = start.astype(float), np.zeros((2, shape.size))
+    for step in (1, 2):
+        for side, places, gradient in list(kernels.Weights(shape, values).gradients(batch)):
+            mean, square = means[places], squares[places]
+            values[places] += (
+                kernels.ftrl_move(gradient, square, settings.linear_rate)
+                if side == "linear"
+                else kernels.adam_move(gradient, mean, square, settings.network_rate, step)
+            )
+            means[places], squares[places] = mean, square
+    assert (squares.max() > np.finfo(np.float32).max) == (scale > 1)
+    found = flat_weights(train(rows, StoredModel.from_weights(spark, shape, start), settings))
+    np.testing.assert_allclose(found, values, rtol=0, atol=1e-5)
