@@ -201,6 +201,20 @@ def test_a_coarse_block_is_small_and_keeps_values_of_any_size():
     assert row.nbytes < 1.6 * values.size
 
 
+@pytest.mark.parametrize("dtype", [np.float32, np.float64])
+@pytest.mark.parametrize("share", [0, 0.3, 0.95, 1])
+def test_a_packed_block_is_exact_and_smaller_than_its_values(dtype, share):
+    random, size = np.random.default_rng(0), vectors.BLOCK_SIZE
+    values = (random.normal(size=(3, size)) * [[1], [1e-25], [1e25]]).astype(dtype)
+    values[:, random.random(size // 16).repeat(16) >= share] = 0
+    row, found = vectors.to_packed_block(1, values), np.zeros((3, 2 * size), dtype)
+    for places, part in vectors.from_blocks(row, dtype):
+        vectors.add(found, places, part)
+    np.testing.assert_array_equal(found, np.pad(values, [(0, 0), (size, 0)]))
+    sent = sum(len(payload) for payload in row["payload"].to_pylist())
+    assert sent <= 0.95 * values.itemsize * np.count_nonzero(values)
+
+
 def test_coarse_sums_change_a_round_only_by_their_rounding(planted, monkeypatch):
     settings = replace(QUICK, epochs=1, shards=20, batch_size=512)
     exact = flat_weights(train(planted, small_architecture(), settings))
