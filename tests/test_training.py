@@ -13,7 +13,7 @@ from feedforge.model.scoring import scorer_for
 from feedforge.model.settings import TrainingSettings
 from feedforge.model.shards import shard_count, sharded
 from feedforge.model.stored import StoredModel
-from feedforge.model.training import Trainer, train
+from feedforge.model.training import STATE_TABLE, Trainer, train
 from feedforge.operators.metrics import overall_quality
 from feedforge.sources.outputs import OutputFolder
 from tests import dense_model
@@ -215,6 +215,14 @@ def test_a_packed_block_is_exact_and_smaller_than_its_values(dtype, share):
     assert sent <= 0.95 * values.itemsize * np.count_nonzero(values)
 
 
+def test_a_saved_epoch_is_smaller_than_its_values(spark, planted, output):
+    progress = OutputFolder(spark, output)
+    train(planted, small_architecture(), replace(QUICK, epochs=1), progress)
+    saved = progress.current().read(STATE_TABLE).toArrow()
+    held = sum(values.nbytes for _, values in vectors.from_blocks(saved, np.float32))
+    assert saved.nbytes < held
+
+
 def test_coarse_sums_change_a_round_only_by_their_rounding(planted, monkeypatch):
     settings = replace(QUICK, epochs=1, shards=20, batch_size=512)
     exact = flat_weights(train(planted, small_architecture(), settings))
