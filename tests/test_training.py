@@ -11,7 +11,7 @@ from feedforge.model import kernels, vectors
 from feedforge.model.architecture import MAX_BROADCAST_PARAMETERS
 from feedforge.model.scoring import scorer_for
 from feedforge.model.settings import TrainingSettings
-from feedforge.model.shards import shard_count, sharded
+from feedforge.model.shards import shard_count, sharded, task_count
 from feedforge.model.stored import StoredModel
 from feedforge.model.training import STATE_TABLE, Trainer, train
 from feedforge.operators.metrics import overall_quality
@@ -108,6 +108,13 @@ def test_there_are_as_many_shards_as_each_has_batches(rows, batch_size, shards):
     assert shard_count(rows, TrainingSettings(batch_size=batch_size)) == shards
 
 
+@pytest.mark.parametrize(
+    "shards, cores, tasks", [(13, 12, 13), (17, 12, 9), (41, 12, 11), (237, 12, 12), (20, 64, 20)]
+)
+def test_no_task_sends_a_model_without_shortening_the_round(shards, cores, tasks):
+    assert task_count(shards, cores) == tasks
+
+
 def test_copies_of_one_example_do_not_fill_one_shard(spark):
     others = [example(n, user_id=n + 1) for n in range(8000)]
     rows = table(spark, "examples", others + [example(0)] * 8000).repartition(16)
