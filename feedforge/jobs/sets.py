backfill_hourly_runs: read and join the logs once for a day of runs

Symptom: Every pass of 12 runs scanned, shuffled and joined both logs again, although neighbouring runs share nearly all of their hours.
Evidence: On 3.3 million log rows the job read 8,876,634 rows in 6 log scans and 47 stages; each window added four aggregates per pair, so larger passes would have needed more memory.
Fix: Reduce the actions to hourly winners and sort them together with the snapshots, with one bit per window; build, filter and count a day's examples once, and still write and record 12 runs at a time.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2950 -> 1234 s, shuffle 8.91 -> 4.30 GB, spill 0.00 -> 0.00 GB, read 6.38 -> 5.14 GB, longest task 26 -> 7 s, peak JVM execution memory of a task 638 -> 268 MB; at 6 GB of input CPU 12694 -> 5375 s, shuffle 56.60 -> 26.51 GB, spill 5.71 -> 1.07 GB, read 41.81 -> 33.12 GB, longest task 77 -> 15 s, peak JVM execution memory of a task 1644 -> 638 MB; with hot keys, at 1 GB of input CPU 2168 -> 1187 s, shuffle 6.74 -> 3.53 GB, spill 0.00 -> 0.00 GB, read 4.31 -> 3.28 GB, longest task 27 -> 6 s, peak JVM execution memory of a task 738 -> 252 MB.

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedforge.hours import HourWindow, Run, format_hour
 from feedforge.jobs.ingest import QUARANTINE, count_lines
-from feedforge.operators import examples, parsing
+from feedforge.operators import asof, examples, parsing
 from feedforge.operators.labels import DEFAULT_RULE, LabelRule
 from feedforge.runtime import cached, side_by_side, small_frame, spooled
-from feedforge.schemas import ACTION_LOG, EXAMPLE_COLUMNS, FEATURE_LOG
+from feedforge.schemas import ACTION_LOG, EXAMPLE_COLUMNS, FEATURE_LOG, SPLITS
 from feedforge.sources.example_files import SETS, write_sets
 from feedforge.sources.log_files import read_flat_log, read_hourly_log, with_file_ranks
 from feedforge.sources.outputs import OutputFolder, Version
@@ -141,27 +142,39 @@ def backfill(
 ) -> Version:
     """Do the hourly runs of a range of test hours that are not finished yet.
 
-    Each run gets folders of its own under `sets`, and rows in the table `runs`. Neighbouring runs
-    share nearly all of their input, so `runs_per_pass` of them are built from one read of the logs
-    and recorded together. A stop costs at most one such pass.
+    Each run gets folders of its own under `sets`, and rows in the table `runs`. A pass writes and
+    records `runs_per_pass` runs together. Neighbouring runs share nearly all of their input, so as
+    many passes as fit on a page of windows are built from one read of the logs. A stop costs at
+    most that read and one pass.
     """
-    spark = actions.sparkSession
-    folder = OutputFolder(spark, output)
+    folder = OutputFolder(actions.sparkSession, output)
     wanted = Run.hourly(first_test_hour, last_test_hour)
     due = [run for run in wanted if not folder.has_finished(run.test_hour)]
-    for start in range(0, len(due), runs_per_pass):
-        runs = due[start : start + runs_per_pass]
-        with (
-            cached(examples.shared_examples(actions, snapshots, runs, rule)) as shared,
-            folder.publish(finishes=[run.test_hour for run in runs]) as draft,
-        ):
-            stored = examples.finish_shared(shared, runs).selectExpr("test_hour", *_STORED_COLUMNS)
-            draft.replace_partitions(SETS, stored, "test_hour", ["test_hour", "split"])
-            sizes = _measure(examples.by_set(shared, runs), runs)
-            draft.append("runs", small_frame(spark, sizes, RUNS_SCHEMA).coalesce(1))
+    passes_per_read = max(1, asof.WINDOWS_PER_PAGE // (len(SPLITS) * runs_per_pass))
+    for runs in batched(due, passes_per_read * runs_per_pass):
+        with ExitStack() as stack:
+            with cached(examples.shared_examples(actions, snapshots, runs, rule)) as shared:
+                finished = examples.finish_shared(shared, runs, runs_per_pass)
+                stack.enter_context(cached(finished))
+                # Measuring fills the second cache, so the first can go before anything is written.
+                sizes = _measure(examples.by_set(finished, runs), runs)
+            for chosen in batched(runs, runs_per_pass):
+                built = examples.by_set(examples.held_by(finished, runs, chosen), runs)
+                _record_runs(folder, [run.test_hour for run in chosen], built, sizes)
     return folder.current()
 
 
+def _record_runs(
+    folder: OutputFolder, hours: Sequence[str], built: DataFrame, sizes: Sequence[examples.SetSize]
+) -> None:
+    """Publish the sets that were `built` for some test hours, together with these hours' sizes."""
+    stored = built.selectExpr("test_hour", *_STORED_COLUMNS)
+    own = [size for size in sizes if size.test_hour in hours]
+    with folder.publish(finishes=hours) as draft:
+        draft.replace_partitions(SETS, stored, "test_hour", ["test_hour", "split"])
+        draft.append("runs", small_frame(folder.spark, own, RUNS_SCHEMA).coalesce(1))
+
+
 @contextmanager
 def _parsed_logs(action_lines: DataFrame, feature_lines: DataFrame) -> Iterator[tuple]:
     """Both logs parsed, by name, and then their accepted actions and snapshots.

@@ -7,12 +7,14 @@ must not share a column name.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedforge.hours import HourWindow, hour_literal
+from feedforge.operators.labels import TIERS
 from feedforge.operators.skew import SALT, HotKeys, salted_join
 from feedforge.operators.snapshots import with_key
 from feedforge.runtime import checkpoint
@@ -25,6 +27,7 @@ WINDOWS_PER_PAGE = 62
 
 _ORDER = ("feature_ts", "snapshot_id")
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
 def _packed(snapshots: DataFrame) -> str:
@@ -64,35 +67,81 @@ def window_masks(conditions: Sequence[str]) -> str:
     return f"array({', '.join(pages)})"
 
 
-def join_windows(winners: DataFrame, snapshots: DataFrame, visible: Sequence[str]) -> DataFrame:
-    """The as-of join for pairs that hold an array of `winners`, one per window.
+def _with_windows(rows: DataFrame, windows: Sequence[HourWindow]) -> DataFrame:
+    """Each row once per `page`, with the bits of the `windows` that hold its `log_hour`.
 
-    `visible` has the SQL for the snapshots that each window may take. A snapshot comes out once per
+    These are the windows that have begun and not ended, and both are looked up by the hour. A
+    comparison for each window would generate a method that is too large for the JVM to compile.
+    """
+    span = HourWindow.spanning(windows)
+    hours_gone = f"int((log_hour - {hour_literal(span.first)}) DIV INTERVAL 1 HOUR)"
+    hours_left = f"int(({hour_literal(span.last)} - log_hour) DIV INTERVAL 1 HOUR)"
+
+    def mask(bits: Iterable[bool]) -> str:
+        return f"{sum(bit << place for place, bit in enumerate(bits))}L"
+
+    def holding(page: Sequence[HourWindow]) -> str:
+        begun = ", ".join(mask(w.first <= hour for w in page) for hour in span.hours)
+        unended = ", ".join(mask(w.last >= hour for w in page) for hour in reversed(span.hours))
+        return f"get(array({begun}), {hours_gone}) & get(array({unended}), {hours_left})"
+
+    pages = ", ".join(map(holding, batched(windows, WINDOWS_PER_PAGE)))
+    return (
+        rows.where(span.condition)
+        .selectExpr("*", f"posexplode(array({pages})) AS (page, windows)")
+        .where("windows != 0")
+    )
+
+
+def join_windows(
+    winners: DataFrame,
+    snapshots: DataFrame,
+    windows: Sequence[HourWindow],
+    visible: Sequence[HourWindow],
+) -> DataFrame:
+    """The as-of join for a pair's winner in each of the `windows`, given its hourly `winners`.
+
+    `visible` has the hours whose snapshots each window may take. A snapshot comes out once per
     `page` and `label`, with the bits of the `windows` that take it, and is not copied for each.
+    Both sides are sorted together, and each further window widens their rows by only a bit.
     """
     snapshots = with_key(snapshots)
-    usable = [f"feature_ts < winners[{n}].event_ts AND ({own})" for n, own in enumerate(visible)]
     payload = [name for name in snapshots.columns if name not in (*PAIR, *_ORDER)]
-    latest_first = ", ".join(f"{name} DESC" for name in (*_ORDER, *payload))
+    ties = ", ".join(f"{name} DESC" for name in ("snapshot_id", *payload))
+    # A snapshot has no `tier`, so it sorts ahead of the actions of its second: the join is strict.
+    latest_first = f"feature_ts DESC, tier NULLS FIRST, {ties}"
+
+    def windows_of(condition: str, keys: Sequence[str], frame: str = _EARLIER_ROWS) -> str:
+        timeline = f"PARTITION BY {', '.join(keys)}, page ORDER BY {latest_first} {frame}"
+        return f"coalesce(bit_or(IF({condition}, windows, 0)) OVER ({timeline}), 0)"
 
-    def untaken(rows: DataFrame, *keys: str) -> DataFrame:
-        later = f"PARTITION BY {', '.join(keys)}, page ORDER BY {latest_first} {_EARLIER_ROWS}"
-        left = F.expr(f"windows & ~coalesce(bit_or(windows) OVER ({later}), 0)")
+    def untaken(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        left = F.expr(f"windows & ~{windows_of('true', keys)}")
         return rows.withColumn("windows", left).where("windows != 0")
 
     hot = HotKeys.find(snapshots, PAIR)
-    positive = [f"winners[{n}].label = 1" for n in range(len(visible))]
+    keys = [*PAIR, SALT] if hot else PAIR
+    actions = _with_windows(winners, windows).selectExpr(
+        *PAIR, "event_ts AS feature_ts", "tier", "label", "page", "windows"
+    )
+    # A window's winner follows a snapshot if any action of the window's lowest tier does.
+    won_later = " | ".join(
+        f"({windows_of(f'tier = {n}', keys)} & ~{windows_of(f'tier < {n}', keys, _ALL_ROWS)})"
+        for n in TIERS
+    )
+    masks = {
+        "windows": F.expr(f"windows & ({won_later})"),
+        "positive": F.expr(windows_of("label = 1", keys, _ALL_ROWS)),
+    }
     offered = (
-        hot.join(snapshots, winners, row_id="snapshot_id")
-        .selectExpr("*", f"posexplode({window_masks(usable)}) AS (page, windows)")
-        .where("windows != 0")
-        .selectExpr("*", f"{window_masks(positive)}[page] AS positive")
-        .drop("winners")
+        hot.union(_with_windows(snapshots, visible), actions, row_id="snapshot_id")
+        .withColumns(masks)
+        .where("tier IS NULL AND windows != 0")
     )
     if hot:
-        offered = untaken(hot.scatter(offered, "snapshot_id"), *PAIR, SALT)
+        offered = untaken(offered, keys)
     by_label = "posexplode(array(windows & ~positive, windows & positive)) AS (label, windows)"
-    taken = untaken(offered, *PAIR).selectExpr(*snapshots.columns, "page", by_label)
+    taken = untaken(offered, PAIR).selectExpr(*snapshots.columns, "page", by_label)
     return taken.where("windows != 0")
 
 

@@ -49,6 +49,8 @@ class LabelRule:
 
 
 DEFAULT_RULE = LabelRule()
+# Of two actions, the one of the lower tier wins, whatever their times.
+TIERS = range(4)
 
 _WINNER_COLUMNS = ("1 - winner.passive AS label", "~winner.age AS event_ts", "winner.action")
 
@@ -110,18 +112,23 @@ def winning_labels(actions: DataFrame, rule: LabelRule = DEFAULT_RULE) -> DataFr
 
 
 def winners_per_pair(
-    labelled: DataFrame, windows: Sequence[HourWindow], rule: LabelRule = DEFAULT_RULE
+    labelled: DataFrame,
+    windows: Sequence[HourWindow],
+    rule: LabelRule = DEFAULT_RULE,
+    hourly: bool = False,
 ) -> DataFrame:
     """One row per pair, whose `winners` hold a `label` and an `event_ts`, or null, per window.
 
     Windows may overlap. The actions are shuffled once, by pair alone, so a join on the pair can
-    follow without another shuffle.
+    follow without another shuffle. With `hourly`, a pair gets one row per `log_hour` instead.
+    `tier` is the lowest among a row's actions.
     """
     best = ", ".join(_timed_winner(window.condition) for window in windows)
+    keys = [*PAIR, "log_hour"] if hourly else PAIR
     return (
         labelled.selectExpr(*PAIR, "log_hour", "event_ts", _tier(rule))
-        .groupBy(*PAIR)
-        .agg(F.expr(f"array({best}) AS winners"))
+        .groupBy(*keys)
+        .agg(F.expr(f"array({best}) AS winners"), F.expr("min(tier) AS tier"))
     )
 
 

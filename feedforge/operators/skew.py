@@ -80,6 +80,13 @@ class HotKeys:
             many = many.repartition(partitions, *keys)
         return many.join(few, keys, how).drop(SALT)
 
+    def union(self, many: DataFrame, few: DataFrame, row_id: str | None = None) -> DataFrame:
+        """The rows of both sides, salted as for `join` if any key is hot, for a window by key."""
+        if self:
+            many = self.scatter(many, row_id)
+            few = self._with_salt(few, "explode(sequence(0, coalesce(_ways, 1) - 1))")
+        return many.unionByName(few, allowMissingColumns=True)
+
     def only(self, rows: DataFrame) -> DataFrame:
         return rows.join(self.table, self.keys, "left_semi")
 

@@ -9,6 +9,7 @@ from typing import NamedTuple
 class Stage(NamedTuple):
     tasks: int
     shuffled_bytes: int
+    rows_read: int
 
 
 @contextmanager
@@ -21,7 +22,8 @@ def stages_run(spark) -> Iterator[list[Stage]]:
     for number in range(first, context.dagScheduler().nextStageId()):
         if spark.sparkContext.statusTracker().getStageInfo(number):
             stage = context.statusStore().lastStageAttempt(number)
-            stages.append(Stage(stage.numCompleteTasks(), stage.shuffleWriteBytes()))
+            counts = stage.numCompleteTasks(), stage.shuffleWriteBytes(), stage.inputRecords()
+            stages.append(Stage(*counts))
 
 
 def shuffled_bytes(spark, work) -> int:

@@ -91,6 +91,32 @@ def test_an_example_that_many_runs_hold_is_built_once(spark):
     assert copies == [(run.test_hour, "train", 7) for run in runs]
 
 
+def test_rows_without_a_key_match_nothing_and_repeated_rows_count_once(spark):
+    keys = [(None, 1, 20), (1, None, 20), (1, 1, None), (1, 2, 20)]
+    actions = [action(user, item, "like", time) for user, item, time in keys]
+    snapshots = [snapshot(n, *key[:2], 10, payload_user=1) for n, key in enumerate(keys)]
+    snapshots += [snapshot(8, 1, 2, None), snapshot(9, 1, 2, 20)]
+    assert built(spark, actions * 2, snapshots * 2) == [("train", 1, 2, 1, 3)]
+
+
+def test_an_action_of_an_earlier_hour_wins_over_a_later_one_that_says_less(spark):
+    ranked = [("like", 0.0), ("duration", 90.0), ("show", 0.0), ("duration", 1.0)]
+    actions = [
+        action(1, item, name, 20 + 20 * at, played=played, at=at)
+        for item in (1, 2, 3)
+        for at, (name, played) in enumerate(ranked[item - 1 : item + 1])
+    ]
+    snapshots = [snapshot(time + item, 1, item, time) for item in (1, 2, 3) for time in (10, 30)]
+    expected = [("train", 1, 1, 1, 11), ("train", 1, 2, 1, 12), ("train", 1, 3, 0, 13)]
+    assert built(spark, actions, snapshots) == expected
+
+
+def test_a_log_time_between_two_hours_needs_both_in_its_window(spark):
+    actions = [action(1, n, "like", 20, at=at) for n, at in enumerate([-0.5, 0.5, 1.5, 2.5], 1)]
+    snapshots = [snapshot(item, 1, item, 10, at=1.5) for item in (1, 2, 3, 4)]
+    assert built(spark, actions, snapshots) == [("train", 1, 2, 1, 2)]
+
+
 @pytest.mark.parametrize("sampled", [0.0, 1.0])
 def test_runs_built_together_equal_a_search_by_hand(spark, monkeypatch, sampled):
     monkeypatch.setattr(asof, "WINDOWS_PER_PAGE", 3)

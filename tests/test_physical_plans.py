@@ -42,6 +42,13 @@ def test_a_day_of_runs_shuffles_each_log_once(spark, table_dir, plan_of):
     assert re.search(r"Exchange.*\n.*HashAggregate.*partial_max", plan)
 
 
+def test_more_runs_add_no_state_per_pair_and_stay_compilable(spark, table_dir, plan_of):
+    logs, runs = read_parsed_logs(spark, table_dir), Run.hourly("2024022100", "2024022123")
+    one, day = (examples.shared_examples(*logs, chosen) for chosen in (runs[:1], runs))
+    assert plan_of(day).count("partial_max") == plan_of(one).count("partial_max")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(day, "codegen")))) < 8000
+
+
 def test_a_diagnosis_does_not_read_the_whole_payload(spark, table_dir, plan_of):
     plan = plan_of(example_plans.lost_pairs(spark, table_dir))
     assert not re.search(r"ReadSchema: [^\n]*(country|language|like_num)", plan)
