stream_examples: read batches and buffered snapshots less often

Symptom: Each batch was scanned three times, and while catching up every batch read and shuffled the last day of snapshots again.
Evidence: On 3.3 million log rows the query read 23,540,160 rows in 71 stages; 3.3 million only listed the batches' hours, and four builds read 5.1 million buffered snapshots.
Fix: Take a batch's hours from the folders that it writes; without a trigger interval, let complete hours wait until they fill a pass, with tasks in proportion to the hours read and one shuffle of the winners.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1228 -> 1001 s, shuffle 7.58 -> 6.40 GB, spill 0.00 -> 0.00 GB, read 5.68 -> 4.47 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 436 -> 453 MB; at 6 GB of input CPU 5685 -> 3996 s, shuffle 45.77 -> 38.65 GB, spill 0.00 -> 0.00 GB, read 34.75 -> 27.43 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1380 -> 971 s, shuffle 7.17 -> 5.95 GB, spill 0.00 -> 0.00 GB, read 5.49 -> 4.30 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -17,6 +17,7 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from copy import deepcopy
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -128,12 +129,22 @@ class Draft(Version):
         self.merge(table, rows, self.bucket_of(table, keys, buckets), combine)
 
     def extend(self, table: str, rows: DataFrame, part: str) -> list[str]:
-        """Add `rows` to the parts that they fall into, without a shuffle, and name these."""
+        """Add `rows` to the parts that they fall into, without a shuffle, and name these.
+
+        `rows` are read only once. The folders that they make tell which parts they touch, and what
+        these parts held is then copied beside them.
+        """
         self.declare(table, rows)
-        (column,), names = rows.selectExpr(part).columns, parts_of(rows, part)
-        both = self.read(table, names).select(*rows.columns).union(rows)
-        self.replace_partitions(table, both.selectExpr("*", part), column, [column], covered=names)
-        return names
+        listed = {table: deepcopy(self.tables[table])}
+        last = Version(self.spark, self.root, self.number, listed, self.notes)
+        (column,), held = rows.selectExpr(part).columns, last.parts(table)
+        self.replace_partitions(table, rows.selectExpr("*", part), column, [column])
+        written = dict(self.parts(table).items() - held.items())
+        if grown := sorted(written.keys() & held.keys()):
+            place = self._place(table, written[grown[0]].split("/")[0], as_text=False)
+            kept = last.read(table, grown).selectExpr(*rows.columns, part)
+            kept.write.parquet(place, mode="append", partitionBy=column)
+        return sorted(written)
 
     def merge(self, table: str, rows: DataFrame, part: str, combine: Combine) -> list[str]:
         """Combine `rows` with the parts that they fall into, and return the names of these."""

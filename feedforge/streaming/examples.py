@@ -1,14 +1,16 @@
 """Point-in-time examples from an action stream and a snapshot stream.
 
 Each log hour is treated like a test hour. Event clocks are too often wrong to drive a watermark,
-so progress is measured in log hours: an hour is built once both streams have moved past it.
+so progress is measured in log hours: an hour can be built once both streams have moved past it.
 Should rows for it arrive after all, the hour is built again and replaces its partition.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Collection, Sequence
 from datetime import timedelta
+from functools import partial
 from itertools import batched
 
 from pyspark.sql import DataFrame
@@ -17,7 +19,7 @@ from feedforge.functions.times import hour_text
 from feedforge.hours import HOUR, TEST_HOURS, TRAIN_HOURS, format_hour, parse_hour
 from feedforge.operators import examples, labels
 from feedforge.operators.snapshots import with_key
-from feedforge.runtime import side_by_side
+from feedforge.runtime import shuffle_partitions, side_by_side
 from feedforge.schemas import EXAMPLE_COLUMNS, PAIR
 from feedforge.sources.outputs import Draft, OutputFolder
 from feedforge.streaming.runner import follow
@@ -34,19 +36,21 @@ def follow_examples(
 ) -> DataFrame:
     """Keep the table `examples`, partitioned by `hour`, up with both streams, and return it.
 
-    When the input is worked off, the hours that are still open are built from what has arrived.
+    With an interval, each batch builds the hours that it completes. Without one, complete hours
+    wait until they fill a pass, since each pass reads a day of earlier snapshots again. When the
+    input is worked off, the hours that still wait or are open are built from what has arrived.
     """
     both = actions.selectExpr("log_hour", "struct(*) AS action").unionByName(
         snapshots.selectExpr("log_hour", "struct(*) AS snapshot"), allowMissingColumns=True
     )
-    version = follow(both, output, _take_batch, every)
+    version = follow(both, output, partial(_take_batch, whole_passes=not every), every)
     if version.notes["due"]:
         with OutputFolder(version.spark, output).publish() as version:
             _build(version, version.notes["due"])
     return version.read("examples").drop("hour")
 
 
-def _take_batch(batch: DataFrame, draft: Draft) -> None:
+def _take_batch(batch: DataFrame, draft: Draft, whole_passes: bool) -> None:
     """Buffer a batch, note the hours that it affects as `due`, and build the complete ones."""
     new = _buffer(batch, draft)
     seen = {table: set(draft.parts(table)) for table in new}
@@ -55,7 +59,9 @@ def _take_batch(batch: DataFrame, draft: Draft) -> None:
     if "examples" not in draft.tables:
         draft.declare("examples", _examples_of(*(draft.read(table, []) for table in new)))
     slower_head = min(max(hours, default="") for hours in seen.values())
-    _build(draft, [hour for hour in due if hour < slower_head])
+    complete = [hour for hour in due if hour < slower_head]
+    waiting = len(complete) % HOURS_PER_PASS if whole_passes else 0
+    _build(draft, complete[: len(complete) - waiting])
 
 
 def _buffer(batch: DataFrame, draft: Draft) -> dict[str, list[str]]:
@@ -75,9 +81,13 @@ def _hourly_winners(labelled: DataFrame) -> DataFrame:
 
 def _build(draft: Draft, hours: Sequence[str]) -> None:
     for chosen in batched(hours, HOURS_PER_PASS):
-        winners = draft.read(_WINNERS, chosen)
-        snapshots = draft.read(_SNAPSHOTS, _with_neighbours(chosen, -HOUR))
-        built = _examples_of(winners, snapshots)
+        in_reach = _with_neighbours(chosen, -HOUR) & draft.parts(_SNAPSHOTS).keys()
+        # However long the pass, a task gets no more snapshots than it would for a single hour.
+        windows = max(1, len(in_reach) / SNAPSHOT_HOURS)
+        tasks = math.ceil(windows * shuffle_partitions(draft.spark))
+        # A pair has one winner per hour, so this shuffle is even. It also serves the join.
+        winners = draft.read(_WINNERS, chosen).hint("rebalance", tasks, *PAIR)
+        built = _examples_of(winners, draft.read(_SNAPSHOTS, in_reach))
         draft.replace_partitions("examples", built, "hour", ["hour"], covered=chosen)
     draft.notes["due"] = sorted(set(draft.notes["due"]) - set(hours))
 

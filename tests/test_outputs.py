@@ -5,7 +5,7 @@ import pytest
 from feedforge.sources import filesystem, outputs
 from feedforge.sources.outputs import OutputFolder, publish_table
 from tests.builders import stopped, tuples
-from tests.measuring import shuffled_bytes
+from tests.measuring import shuffled_bytes, stages_run
 
 
 def test_a_stopped_job_leaves_the_last_version_readable(spark, output):
@@ -131,3 +131,16 @@ def test_rows_are_added_to_their_parts_without_being_shuffled(spark, output):
         assert later.extend("rows", rows.where("id = 4"), part) == ["1"]
     assert later.folders("rows", ["0", "2"]) == draft.folders("rows", ["0", "2"])
     assert later.read("rows").count() == 30_001
+
+
+def test_added_rows_are_read_once_and_may_repeat_be_null_or_be_none(spark, output):
+    rows = spark.range(900).selectExpr("id", "nullif(id % 2, 0) AS payload")
+    part, folder = "id % 3 AS third", OutputFolder(spark, output)
+    with folder.publish() as first, stages_run(spark) as stages:
+        assert first.extend("rows", rows, part) == ["0", "1", "2"]
+    assert sum(stage.rows_read for stage in stages) == 900
+    with folder.publish() as second:
+        assert second.extend("rows", rows.where("id < 0"), part) == []
+        assert second.extend("rows", rows, part) == ["0", "1", "2"]
+    assert tuples(second.read("rows"), *rows.columns) == tuples(rows.union(rows))
+    assert tuples(first.read("rows"), *rows.columns) == tuples(rows)

@@ -18,8 +18,10 @@ from feedforge.sources.log_files import stream_hourly_log
 from feedforge.sources.outputs import OutputFolder, Version
 from feedforge.sources.tables import stream_table
 from feedforge.streaming import counters, models
+from feedforge.streaming import examples as streamed_examples
 from feedforge.streaming.examples import follow_examples
 from feedforge.streaming.release import follow_engaged_users
+from feedforge.streaming.runner import follow
 from tests import builders, dense_model
 from tests.builders import action, example, snapshot, stopped, table, tuples
 
@@ -169,6 +171,21 @@ def test_a_late_action_reads_only_the_hours_in_its_reach(arrive, output, parts_r
     assert {folder.rpartition("/")[2] for folder in buffers} == {"hour=2024030204"}
 
 
+@pytest.mark.parametrize("every, built", [(None, [0, 0, 2, 3]), ("1 minute", [0, 1, 2, 3])])
+def test_only_a_backlog_waits_for_whole_passes(spark, arrive, output, monkeypatch, every, built):
+    monkeypatch.setattr(streamed_examples, "HOURS_PER_PASS", 2)
+    # Without its interval the stream ends by itself.
+    monkeypatch.setattr(streamed_examples, "follow", lambda *given: follow(*given[:3]))
+    keys = [(1, 1, 20), (1, 1, 20), (None, 1, 20), (1, None, 20), (1, 2, None)]
+    actions = ([action(*key[:2], "like", key[2], at=at) for key in keys] for at in range(3))
+    snapshots = ([snapshot(at, *key[:2], 10, at=at) for key in keys] for at in range(3))
+    streams = arrive("interactions", *actions), arrive("feature_snapshots", *snapshots)
+    found = tuples(follow_examples(*streams, output, every), "log_hour", "pair_key", "snapshot_id")
+    assert found == [(builders.hour(at), "1|1", at) for at in range(3)]
+    versions = map(OutputFolder(spark, output).version, range(1, 5))
+    assert [len(version.parts("examples")) for version in versions] == built
+
+
 def test_streamed_scores_equal_batch_scores(spark, arrive, model, output):
     rows = [snapshot(n, n + 1, n + 2, None, valid=n != 2) for n in range(6)]
     stream = arrive("feature_snapshots", rows[:3], rows[3:])
