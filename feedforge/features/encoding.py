linear_logits: run the hashes and the dot product as compiled code

Symptom: One scan with broadcast joins took 1927 CPU seconds a GB, nearly all of it in a single stage.
Evidence: The 17 cross hashes were arguments of zip_with, which Spark interprets, and the joins and the 68-term dot product made one generated method of 15,163 bytes, above the 8,000 that the JVM compiles.
Fix: Build the cross slots outside zip_with, and compute the dot product in a projection that Spark cuts into small methods; the arithmetic and its order are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 677 -> 429 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 52 -> 28 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 2796 -> 1645 s, shuffle 0.89 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 134 -> 83 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 644 -> 457 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 46 -> 29 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -202,17 +202,23 @@ def _assemble(
 ) -> DataFrame:
     """Build the four arrays, given the SQL for the bucket of each id and cross.
 
-    The hashes stand inside `zip_with` on purpose. As plain columns, Spark would fuse them into one
-    generated method that is too large for the JVM to compile, and runs three times slower.
+    The blocks stand inside `zip_with` on purpose. Without it, Spark would fuse the hashes into one
+    generated method that is too large for the JVM to compile, and runs three times slower. The
+    hashes themselves stay outside, since Spark interprets the arguments of such a function.
     """
     blocks = [*layout.linear_blocks, *layout.indicators]
-    places = {block.name: f"_{block.name}" for block in blocks} | dict(buckets)
 
-    def positions(parts: Sequence[Categorical | Cross]) -> str:
-        found = ", ".join(places[part.name] for part in parts)
-        starts = ", ".join(str(start) for _, start in with_offsets(parts))
-        return f"zip_with(array({found}), array({starts}), (i, start) -> nvl(start + i, {UNSET}))"
+    def positions(parts: Sequence[Categorical], first: int = 0) -> str:
+        found = ", ".join(f"_{part.name}" for part in parts)
+        starts = ", ".join(str(start) for _, start in with_offsets(parts, first))
+        position = f"int(nvl(start + i, {UNSET}))"
+        return f"zip_with(array({found}), array({starts}), (i, start) -> {position})"
 
+    crosses = ", ".join(
+        f"nvl({start} + {buckets[cross.name]}, {UNSET})"
+        for cross, start in with_offsets(layout.crosses, layout.first_cross_slot)
+    )
+    indicators = positions(layout.indicators, layout.first_indicator_slot)
     numbers = f"CAST(array({', '.join(layout.numbers)}) AS ARRAY<DOUBLE>)"
     if layout.log_numbers:
         numbers = f"transform({numbers}, x -> signum(x) * log1p(abs(x)) / {LOG_SCALE})"
@@ -220,6 +226,6 @@ def _assemble(
         *keep,
         f"{numbers} AS numbers",
         f"{positions(layout.indicators)} AS indicators",
-        f"{positions([*layout.linear_blocks, *layout.crosses, *layout.indicators])} AS slots",
+        f"concat({positions(layout.linear_blocks)}, array({crosses}), {indicators}) AS slots",
         f"array({', '.join(buckets[feature.name] for feature in layout.embedded)}) AS buckets",
     )

@@ -129,10 +129,13 @@ def linear_logits(encoded: DataFrame, model: StoredModel, row_id: str) -> DataFr
         f"{weight!r}D" if slot == BIAS_SLOT else f"{weight!r}D * vectors[{slot - first}]"
         for slot, weight in sorted(model.linear.where(shared).collect())
     ]
+    # Unlike a cast, `transform` lets Spark cut the long sum beside it into small methods. Fused
+    # with the joins, the sum would make a method that is too large for the JVM to compile.
+    ones = f"transform({set_positions('slots')}, slot -> bigint(slot)) AS ones"
     slots = (
         with_vectors(encoded, model.embeddings, layout, "linear_vector")
-        .selectExpr(row_id, "slots", f"{' + '.join(terms) or '0D'} AS dense_part")
-        .selectExpr(row_id, "dense_part", f"explode_outer({set_positions('slots')}) AS slot")
+        .selectExpr(row_id, ones, f"{' + '.join(terms) or '0D'} AS dense_part")
+        .selectExpr(row_id, "dense_part", "explode_outer(ones) AS slot")
     )
     weights = model.linear.where(f"slot BETWEEN 0 AND {first - 1}")
     is_cross = f"slot >= {layout.first_cross_slot} AND slot < {layout.first_indicator_slot}"

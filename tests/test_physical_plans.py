@@ -10,6 +10,7 @@ from feedforge.hours import Run
 from feedforge.operators import examples, parsing
 from feedforge.operators.ordering import top_per_key
 from feedforge.plans import examples as example_plans
+from feedforge.plans import scoring as scoring_plans
 from feedforge.schemas import FEATURE_LOG
 from feedforge.sources.tables import read_parsed_logs, read_table
 
@@ -70,3 +71,15 @@ def test_the_encoder_is_small_enough_for_the_jvm_to_compile(spark, table_dir, pl
     encoded = encode(read_table(spark, table_dir, "examples"), read_layout(spark, table_dir), [])
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(encoded, "codegen"))
     assert sizes and max(map(int, sizes)) < 8000
+
+
+def test_the_linear_side_is_small_enough_for_the_jvm_to_compile(spark, table_dir, plan_of):
+    plan = plan_of(scoring_plans.linear_logits(spark, table_dir), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan))) < 8000
+
+
+def test_no_hash_is_an_argument_of_an_interpreted_function(spark, table_dir, plan_of):
+    encoded = encode(read_table(spark, table_dir, "examples"), read_layout(spark, table_dir), [])
+    plan = plan_of(encoded.select("slots"))
+    assert plan.count("md5(") == 17
+    assert not any("md5(" in own for own in re.findall(r"zip_with\(.*?lambdafunction", plan))

@@ -5,11 +5,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from feedforge.features.encoding import encode
 from feedforge.jobs import models
-from feedforge.model import scoring, vectors
+from feedforge.model import inputs, scoring, vectors
 from feedforge.model.stored import ModelShapeError, StoredModel
 from feedforge.operators import skew
 from feedforge.plans import scoring as queries
+from feedforge.schemas import FEATURES
 from feedforge.sources.outputs import OutputFolder
 from tests.builders import example, planted_examples, table, tuples
 from tests.dense_model import SHAPE, logit_of, random_values
@@ -53,6 +55,28 @@ def test_a_model_above_the_limits_gives_the_same_scores_by_joins(spark, model, m
     assert_scores_like_the_dense_model(scorer.score(table(spark, "examples", ROWS), ["example_id"]))
 
 
+def test_linear_logits_default_nulls_and_give_one_row_per_id(spark, model):
+    def logits(rows):
+        encoded = encode(table(spark, "examples", rows), SHAPE.layout, ["example_id"])
+        return tuples(inputs.linear_logits(encoded, model, "example_id"))
+
+    rows = [example(None), example(1), example(2, **dict.fromkeys(FEATURES)), *[example(3)] * 2]
+    unnamed, plain, nulls, repeated = logits(rows)
+    assert unnamed[1:] == plain[1:] == nulls[1:]
+    assert repeated[2] == pytest.approx(2 * plain[2])
+    assert logits([]) == []
+
+
+@pytest.mark.parametrize("left_out, slots", [("linear_blocks", 29), ("crosses", 17)])
+def test_a_layout_may_go_without_blocks_or_crosses(spark, left_out, slots):
+    layout = replace(SHAPE.layout, **{left_out: []})
+    encoded = encode(table(spark, "examples", ROWS[:1]), layout, []).select("slots")
+    assert encoded.dtypes == [("slots", "array<int>")]
+    (found,) = encoded.first()
+    assert len(found) == slots
+    assert found[-1] == layout.first_embedding_slot - layout.indicators[-1].width
+
+
 def test_looking_weights_up_in_blocks_gives_the_same_scores(spark, model, monkeypatch):
     monkeypatch.setattr(scoring, "LOOK_UP_ROWS", 9)
     monkeypatch.setattr(vectors, "VECTORS_PER_SUM", 2)
